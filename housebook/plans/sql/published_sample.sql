@@ -1,0 +1 @@
+SELECT house_id, maintenance_year, region FROM published ORDER BY ALL LIMIT 5
