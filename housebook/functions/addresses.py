@@ -1,7 +1,7 @@
 """Reading the parts of a Russian street address out of free text.
 
-Each part is found by its own marker word, so commas are optional and parts may be missing. The
-extractors expect text that has been through ``tidy`` and give null where they find nothing.
+The parts are expected in the usual order: region, town, street, house, wing. They are told apart by
+their marker words, so commas are optional and any part may be missing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,8 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from housebook.functions.text import normal_name
-
 # Marker words: the standard spelling of each, and the spellings that stand for it.
 REGION_TYPES = {
     "область": ("область", "обл"),
@@ -49,80 +47,83 @@ MarkerWords = Mapping[str, Sequence[str]]
 
 
 def _any_of(*markers: MarkerWords) -> str:
-    return "|".join(word for marker in markers for words in marker.values() for word in words)
-
-
-_WORD_START = r"(?<![\p{L}-])"
-_NAME_END = rf"(?=,|\z| [0-9][^ ,]*+(?:,|\z)| (?:{_any_of(HOUSE_TYPES)}) ?[0-9])"
-_REGION = rf"\A([^,]*?)(?=,|\z| (?:{_any_of(LOCALITY_TYPES, STREET_TYPES)}) )"
-_LOCALITY = (
-    rf"{_WORD_START}({_any_of(LOCALITY_TYPES)}) (\p{{L}}[^,]*?)"
-    rf"(?:(?= (?:{_any_of(STREET_TYPES)}) )|{_NAME_END})"
+    words = (word for marker in markers for spellings in marker.values() for word in spellings)
+    return f"(?:{'|'.join(words)})"
+
+
+def _name_until(*stops: str) -> str:
+    """One or more words, ending at a comma or before one of the stops."""
+    return rf"[^ ,]++(?: (?!{'|'.join(stops)})[^ ,]++)*+"
+
+
+_AT_LOCALITY = rf"{_any_of(LOCALITY_TYPES)} \p{{L}}"
+_AT_STREET = f"{_any_of(STREET_TYPES)} "
+_AT_WING = f"{_any_of(WING_TYPES)} ?[0-9]"
+_NUMBER = rf"[0-9]++(?:[ -]?(?!{_AT_WING})\p{{L}}(?!\p{{L}}))?+(?:/[0-9]++)?+"
+_AT_HOUSE = rf"{_any_of(HOUSE_TYPES)} ?[0-9]|{_NUMBER}(?:,|\z| ?{_AT_WING})"
+
+# The capturing groups of the address pattern, in their order.
+_GROUPS = (
+    "region",
+    "locality_type",
+    "locality_name",
+    "street_type",
+    "street",
+    "house",
+    "wing_type",
+    "wing",
 )
-_STREET = rf"{_WORD_START}({_any_of(STREET_TYPES)}) ([^,]+?){_NAME_END}"
-_NUMBER = r"[0-9]++(?:[ -]?\p{L}(?![\p{L}0-9]| ?[0-9]))?+(?:/[0-9]++\p{L}?)?+"
-_MARKED_HOUSE = rf"{_WORD_START}(?:{_any_of(HOUSE_TYPES)}) ?({_NUMBER})"
-_BARE_HOUSE = rf"\p{{L}},? ({_NUMBER})(?=,|\z| ?(?:{_any_of(WING_TYPES)}) ?[0-9])"
-_WING = rf"{_WORD_START}({_any_of(WING_TYPES)}) ?([0-9]++\p{{L}}?)"
+_SECTIONS = (
+    r"[0-9]{6}(?![^ ,])",
+    rf"(?!{_AT_LOCALITY}|{_AT_STREET})({_name_until(_AT_LOCALITY, _AT_STREET)})",
+    rf"(?:({_any_of(LOCALITY_TYPES)}) )?+(?!{_AT_STREET}|{_AT_HOUSE})"
+    rf"({_name_until(_AT_STREET, _AT_HOUSE)})",
+    rf"(?:({_any_of(STREET_TYPES)}) |(?!{_AT_HOUSE}))({_name_until(_AT_HOUSE)})",
+    rf"(?:{_any_of(HOUSE_TYPES)} ?(?=[0-9]))?+({_NUMBER})",
+    rf"({_any_of(WING_TYPES)}) ?([0-9]++\p{{L}}?)",
+)
+_ADDRESS = r"(?s)\A" + "".join(rf"[ ,]*+(?:{section})?" for section in _SECTIONS) + ".*"
 
 
 def tidy(text: Column) -> Column:
-    """Lower case and single spaces, without dots, and with Latin look-alikes made Cyrillic."""
-    spaced = normal_name(F.replace(text, F.lit("."), F.lit(" ")))
-    plain = F.replace(spaced, F.lit(" ,"), F.lit(","))
-    is_mixed = plain.rlike(r"[a-z][а-я]|[а-я0-9][a-z]")
-    return F.when(
-        is_mixed, F.translate(plain, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
-    ).otherwise(plain)
-
-
-def _found(text: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-
-
-def _standard(word: Column, markers: MarkerWords) -> Column:
-    pairs = [(each, standard) for standard, words in markers.items() for each in words]
-    return F.try_element_at(F.create_map(*(F.lit(text) for pair in pairs for text in pair)), word)
-
+    """Lower case with ё as е, and a single space for any run of dots and white space."""
+    lowered = F.replace(F.lower(text), F.lit("ё"), F.lit("е"))
+    return F.trim(F.regexp_replace(lowered, r"[.\s\xA0]++", " "))
 
-def proper_name(text: Column) -> Column:
-    """Tidy text with capital initials, or null if it has no letter."""
-    return F.when(text.rlike(r"\p{L}"), F.initcap(text))
 
+def without_lookalikes(text: Column) -> Column:
+    """Tidy text with Latin look-alikes made Cyrillic, if it has words that mix the two."""
+    is_mixed = text.rlike(r"[a-z](?:[а-я]|(?<=[а-я0-9].))")
+    return F.when(is_mixed, F.translate(text, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)).otherwise(text)
 
-def region(text: Column) -> Column:
-    """The leading region, with its type written out: 'тверская обл' gives 'Тверская область'."""
-    head = _found(text, _REGION, 1)
-    is_other_part = head.rlike(rf"\A(?:{_any_of(LOCALITY_TYPES, STREET_TYPES)}) ")
-    last_word = F.substring_index(head, " ", -1)
-    name = F.regexp_replace(head, r" [^ ]++\z", "")
-    typed = F.concat(proper_name(name), F.lit(" "), _standard(last_word, REGION_TYPES))
-    return F.when(~is_other_part, F.coalesce(typed, proper_name(head)))
 
+def split(text: Column) -> Column:
+    """The pieces of a tidy address, from one match, as input for ``standard_parts``."""
+    pieces = "\t".join(f"${group}" for group in range(1, len(_GROUPS) + 1))
+    return F.split(F.regexp_replace(text, _ADDRESS, pieces), "\t")
 
-def locality_type(text: Column) -> Column:
-    return _standard(_found(text, _LOCALITY, 1), LOCALITY_TYPES)
 
-
-def locality_name(text: Column) -> Column:
-    return F.initcap(_found(text, _LOCALITY, 2))
-
-
-def street_type(text: Column) -> Column:
-    return _standard(_found(text, _STREET, 1), STREET_TYPES)
-
-
-def street(text: Column) -> Column:
-    return F.initcap(_found(text, _STREET, 2))
-
-
-def house(text: Column) -> Column:
-    """The house number with its letter or fraction, such as '12а' or '7/1'."""
-    number = F.coalesce(_found(text, _MARKED_HOUSE, 1), _found(text, _BARE_HOUSE, 1))
-    return F.regexp_replace(number, "[ -]", "")
-
-
-def wing(text: Column) -> Column:
-    """The wing or outbuilding, such as 'корп. 2' or 'стр. 3'."""
-    kind = _standard(_found(text, _WING, 1), WING_TYPES)
-    return F.concat(kind, F.lit(" "), _found(text, _WING, 2))
+def _standard(word: Column, markers: MarkerWords) -> Column:
+    return F.coalesce(*(F.when(word.isin(*words), each) for each, words in markers.items()))
+
+
+def _proper(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{L}"), F.initcap(name))
+
+
+def standard_parts(pieces: Column) -> dict[str, Column]:
+    """The parts in standard spelling, each null if absent: 'тверская обл' is 'Тверская область'."""
+    found = {name: F.nullif(pieces[index], F.lit("")) for index, name in enumerate(_GROUPS)}
+    region, last_word = found["region"], F.substring_index(found["region"], " ", -1)
+    before_type = F.initcap(F.left(region, F.length(region) - F.length(last_word)))
+    return {
+        "region": F.coalesce(
+            F.concat(before_type, _standard(last_word, REGION_TYPES)), _proper(region)
+        ),
+        "locality_type": _standard(found["locality_type"], LOCALITY_TYPES),
+        "locality_name": _proper(found["locality_name"]),
+        "street_type": _standard(found["street_type"], STREET_TYPES),
+        "street": _proper(found["street"]),
+        "house": F.translate(found["house"], " -", ""),
+        "wing": F.concat(_standard(found["wing_type"], WING_TYPES), F.lit(" "), found["wing"]),
+    }

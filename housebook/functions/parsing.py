@@ -1,7 +1,7 @@
 """Lenient parsing of the register's numeric text.
 
 Unreadable text becomes null and never fails a job, whatever ``spark.sql.ansi.enabled`` says. A
-pattern is tested before each cast, because a failing cast costs an exception per value.
+failing cast costs an exception, so the usual junk is turned away first by cheap comparisons.
 """
 
 from pyspark.sql import Column
@@ -12,36 +12,24 @@ FIRST_VALID_YEAR = 1800
 LAST_VALID_YEAR = 2025
 DEFAULT_YEAR = 1900
 
+_WITH_FRACTION = r"\A[\x00-\x20]*+([+-]?+)(?=\.?[0-9])([0-9]*+)\.[0-9]*+[\x00-\x20]*+\z"
+_YEAR_AND_LINE_BREAK = r"\A[0-9]{4}\r?+\n?+\z"
 
-def _padded(pattern: str) -> str:
-    return rf"\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z"
 
-
-_DIGITS_FIRST = r"[0-9]++(?:\.[0-9]*+)?+"
-_POINT_FIRST = r"\.[0-9]++"
-_DOUBLE = _padded(
-    rf"[+-]?+(?:{_DIGITS_FIRST}|{_POINT_FIRST})(?:[eE][+-]?+[0-9]++)?+"
-    r"|(?i:[+-]?+inf(?:inity)?+|nan)"
-)
-_FOUR_DIGITS = r"\A[0-9]{4}\r?+\n?+\z"
-
-
-def is_double(text: Column) -> Column:
-    """Whether the text is a decimal number, NaN or an infinity; outer padding is allowed."""
-    return text.rlike(_DOUBLE)
+def _may_be_number(text: Column) -> Column:
+    """False for empty text, decimal commas, and dashes and words outside ASCII."""
+    return (text > "") & (text < "~") & ~text.contains(",")
 
 
 def to_double(text: Column) -> Column:
-    """Read a double. Inner spaces, decimal commas and units make the text unreadable."""
-    return F.when(is_double(text), text.try_cast("double"))
+    """Read a double, NaN or an infinity. Outer padding is ignored; inner spaces and units fail."""
+    return F.when(_may_be_number(text), text.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:
     """Read a 32-bit integer, cutting off any fraction: '12.7' gives 12 and '1e3' null."""
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_padded(f"[+-]?+{_DIGITS_FIRST}")), whole_part).when(
-        text.rlike(_padded(f"[+-]?+{_POINT_FIRST}")), 0
-    )
+    whole = F.when(text.contains("."), F.regexp_replace(text, _WITH_FRACTION, r"$1\0$2"))
+    return F.when(_may_be_number(text), whole.otherwise(text).try_cast("int"))
 
 
 def spaced_double(text: Column) -> Column:
@@ -59,8 +47,10 @@ def valid_year(text: Column, first: int = FIRST_VALID_YEAR, last: int = LAST_VAL
 
     One final line break is tolerated; signs, padding and fractions are not.
     """
-    year = text.try_cast("int")
-    return F.when(text.rlike(_FOUR_DIGITS) & year.between(first, last), year)
+    # Four bytes that give 1000 or more can only be four digits.
+    is_short = (F.octet_length(text) == 4) | text.rlike(_YEAR_AND_LINE_BREAK)
+    year = F.when(is_short, text.try_cast("int"))
+    return F.when(year.between(max(first, 1000), last), year)
 
 
 def year_or_default(text: Column, default: int = DEFAULT_YEAR) -> Column:

@@ -1,7 +1,6 @@
 """Tables that grow with each daily export. A job reads only the exports that it has not seen."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,7 @@ from housebook.operators.exports import (
     sketch_addresses,
 )
 from housebook.schema import CLEAN, EXPORTS, RAW
-from housebook.session import concurrently
 from housebook.sources.folders import Folder
-from housebook.sources.scratch import materialize, temporary_files
 from housebook.sources.store import Store, Version
 
 OPEN_VERSIONS = "open_versions"
@@ -73,18 +70,16 @@ def merge_into_history(exports: DataFrame, store: Store) -> None:
     Versions that are no longer listed never change again. They are kept apart, and a merge neither
     reads nor rewrites them.
     """
-    spark = store.spark
+    table = F.when(F.col("valid_to").isNull(), OPEN_VERSIONS).otherwise(CLOSED_VERSIONS)
     for _, *days in passes(_timeline(exports, store.current(), "history_until")):
-        with temporary_files(spark), store.update() as update:
+        with store.update() as update:
             update.create(OPEN_VERSIONS, _VERSION_COLUMNS)
             update.create(CLOSED_VERSIONS, _VERSION_COLUMNS)
             if days:
-                runs = materialize(extend_versions(update.read(OPEN_VERSIONS), exports, days))
-                is_open = F.col("valid_to").isNull()
-                concurrently(
-                    spark,
-                    partial(update.replace, OPEN_VERSIONS, runs.where(is_open)),
-                    partial(update.append, CLOSED_VERSIONS, runs.where(~is_open)),
+                runs = extend_versions(update.read(OPEN_VERSIONS), exports, days)
+                update.drop(OPEN_VERSIONS)
+                update.route(
+                    runs.withColumn("table", table), "table", [CLOSED_VERSIONS, OPEN_VERSIONS]
                 )
                 update.notes["history_until"] = days[-1].isoformat()
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from housebook.functions.geo import is_located
-from housebook.functions.parsing import is_positive, valid_year
+from housebook.functions.parsing import is_positive
+from housebook.operators.cleaning import known_year
 from housebook.operators.geography import TOWN, distance_from_centre_km, town_centres
 from housebook.operators.joins import join_lookup
 from housebook.operators.ordering import running_counts
@@ -66,7 +67,7 @@ def suspicious_records(houses: DataFrame) -> DataFrame:
     A large house with many residents is ordinary; the same house with two is not. Missing values
     add nothing, and equal scores share a rank.
     """
-    year_built = valid_year(F.col("maintenance_year")).alias("year_built")
+    year_built = known_year().alias("year_built")
     facts = houses.select(
         "house_id",
         *TOWN,

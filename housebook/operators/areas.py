@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from housebook.operators.cleaning import with_usable_area
 from housebook.operators.joins import join_lookup
-from housebook.operators.ordering import exact_quantiles, running_counts, top_per_group
+from housebook.operators.ordering import running_counts, top_per_group
 from housebook.operators.publishing import AREA_THRESHOLD, TOP_BY_AREA
+from housebook.operators.quantiles import exact_quantiles
 from housebook.sources.scratch import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)

@@ -7,8 +7,8 @@ The feed delivers at least once and in any order. A building's changes are order
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import is_positive, valid_year, year_or_default
-from housebook.operators.cleaning import is_complete, parsed
+from housebook.functions.parsing import is_positive, valid_year
+from housebook.operators.cleaning import counted_year, is_complete, parsed
 from housebook.operators.duplicates import has_usable_id
 from housebook.operators.joins import join_lookup
 from housebook.operators.ordering import with_previous
@@ -66,7 +66,7 @@ def typed_changes(classified: DataFrame) -> DataFrame:
         "changed_at",
         "outcome",
         parsed("house_id").alias("house_id"),
-        year_or_default(F.col("maintenance_year")).alias("year_built"),
+        counted_year().alias("year_built"),
         parsed("square").alias("square"),
         parsed("population").alias("population"),
         "region",

@@ -1,7 +1,7 @@
 """From raw register rows to clean ones: drop the incomplete, then parse the numbers."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from housebook.functions.parsing import (
     spaced_int,
     to_double,
     to_int,
+    valid_year,
     year_or_default,
 )
 from housebook.schema import REQUIRED_COLUMNS, YEAR
@@ -27,18 +28,33 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+# Nearly every job uses the next few expressions, and building one takes many calls to the JVM.
+@cache
 def parsed(column: str) -> Column:
     """The number that a raw register column holds, or null."""
     return PARSERS[column](F.col(column))
 
 
-def is_complete(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
+@cache
+def known_year() -> Column:
+    """The valid year of a raw or clean row, or null."""
+    return valid_year(F.col("maintenance_year"))
+
+
+@cache
+def counted_year() -> Column:
+    """The year in which a raw or clean row counts: the valid one, or else the stand-in."""
+    return year_or_default(F.col("maintenance_year"))
+
+
+@cache
+def is_complete(required: tuple[str, ...] = REQUIRED_COLUMNS) -> Column:
     """Whether a raw row has all required values. Blank or unreadable text is a value."""
     return reduce(and_, (F.col(name).isNotNull() for name in required))
 
 
 def drop_incomplete(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    return raw.where(is_complete(required))
+    return raw.where(is_complete(tuple(required)))
 
 
 def count_complete(raw: DataFrame) -> DataFrame:
@@ -49,7 +65,7 @@ def count_complete(raw: DataFrame) -> DataFrame:
 def parse_numbers(raw: DataFrame) -> DataFrame:
     """Type the numeric columns and add the validated year. Other columns pass through."""
     columns = {name: parsed(name) for name in PARSERS}
-    return raw.withColumns({**columns, YEAR: year_or_default(F.col("maintenance_year"))})
+    return raw.withColumns({**columns, YEAR: counted_year()})
 
 
 def clean(raw: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import is_positive, valid_year
+from housebook.functions.parsing import is_positive
 from housebook.functions.text import address_key
-from housebook.operators.cleaning import drop_incomplete, parsed
+from housebook.operators.cleaning import drop_incomplete, known_year, parsed
 from housebook.operators.components import connected_components
 from housebook.operators.joins import join_lookup
 from housebook.schema import REGISTER_COLUMNS
@@ -45,7 +45,7 @@ def best_records(raw: DataFrame) -> DataFrame:
     """
     nulls = [F.col(name).isNull() for name in REGISTER_COLUMNS]
     standing = F.struct(
-        valid_year(F.col("maintenance_year")).isNull(),
+        known_year().isNull(),
         ~F.coalesce(is_positive(parsed("square")), F.lit(False)),
         sum(null.cast("int") for null in nulls),
         *(part for null, name in zip(nulls, REGISTER_COLUMNS) for part in (null, F.col(name))),

@@ -11,9 +11,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import DEFAULT_YEAR, is_positive, valid_year
+from housebook.functions.parsing import DEFAULT_YEAR, is_positive
 from housebook.functions.text import address_key
-from housebook.operators.cleaning import with_usable_area
+from housebook.operators.cleaning import known_year, with_usable_area
 from housebook.operators.joins import join_lookup
 from housebook.sources.scratch import materialize
 
@@ -110,7 +110,7 @@ def _predict(
 
 def estimate_years(houses: DataFrame) -> DataFrame:
     """A year for each missing or test row, from its walls, size, town and street."""
-    year, square = valid_year(F.col("maintenance_year")), F.col("square")
+    year, square = known_year(), F.col("square")
     numbers = {"log_area": F.when(is_positive(square), F.log(square)), "log_floors": _log_floors()}
     peers = {
         "walls": F.xxhash64(_described("стены", "[^.,]*+")), "town": _town(), "street": _street()
@@ -131,7 +131,7 @@ def estimate_populations(houses: DataFrame) -> DataFrame:
     numbers = {
         "log_area": F.log("square"),
         "log_floors": _log_floors(),
-        "year": valid_year(F.col("maintenance_year")).cast("double"),
+        "year": known_year().cast("double"),
     }
     peers = {"town": _town()}
     predicted = _predict(

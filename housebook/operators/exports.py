@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import decade, valid_year, year_or_default
-from housebook.operators.cleaning import drop_incomplete, parsed
+from housebook.functions.parsing import decade
+from housebook.operators.cleaning import counted_year, drop_incomplete, known_year, parsed
 from housebook.schema import REGISTER_COLUMNS
 
 # New exports handled in one pass. With the one before them they must fit in a 63-bit mask.
@@ -106,7 +106,7 @@ def export_drift(exports: DataFrame, min_rows: int = 10) -> DataFrame:
     than 0.25. Both need ``min_rows`` and are decided in integers, free of rounding.
     """
     days = export_dates(exports)
-    is_bad = valid_year(F.col("maintenance_year")).isNull()
+    is_bad = known_year().isNull()
     counts = (
         _on(exports.where(F.col("region").isNotNull()), days)
         .groupBy("day", "region")
@@ -187,7 +187,7 @@ def decade_flows(exports: DataFrame, days: Sequence[date | None]) -> DataFrame:
         )
         for day, before, now in zip(days[1:], listed, listed[1:])
     ]
-    built = decade(year_or_default(F.col("maintenance_year"))).alias("decade")
+    built = decade(counted_year()).alias("decade")
     report = (
         versions.groupBy(built)
         .agg(F.array(*flows).alias("flows"))

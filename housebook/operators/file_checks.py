@@ -1,12 +1,14 @@
 """Checks of delivered CSV files, made before their rows are loaded."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import is_double
+from housebook.functions.parsing import to_double
 from housebook.operators.joins import join_lookup
 from housebook.schema import REGISTER_COLUMNS, REQUIRED_COLUMNS
-from housebook.sources.deliveries import byte_order, field_value, split_records
+from housebook.sources.deliveries import byte_order, field_at, open_files
 from housebook.sources.scratch import materialize
 
 # Column types from the narrowest to the widest.
@@ -17,41 +19,41 @@ def _type_rank(value: Column) -> Column:
     """The index of the narrowest type that holds a value; null for null."""
     whole = F.when(value.rlike(r"\A[+-]?+[0-9]++\z"), value.try_cast("bigint"))
     return (
-        F.when(value.isNull(), None)
-        .when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        F.when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
         .when(whole.isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(is_double(value), INFERRED_TYPES.index("double"))
-        .otherwise(INFERRED_TYPES.index("string"))
+        .when(to_double(value).isNotNull(), INFERRED_TYPES.index("double"))
+        .when(value.isNotNull(), INFERRED_TYPES.index("string"))
     )
 
 
 def infer_types(files: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each header column of each readable file."""
-    records = split_records(files, names=F.col("header"))
+    records = open_files(files).withColumn("fields", F.explode_outer("records"))
     cells = records.select(
-        "file_id", "fields", F.posexplode("names").alias("index", "column_name")
-    ).withColumn("value", field_value(F.get("fields", F.col("index"))))
-    widest = F.coalesce(F.max(_type_rank(F.col("value"))), F.lit(INFERRED_TYPES.index("string")))
+        "file_id", "fields", F.posexplode("header").alias("index", "column_name")
+    )
+    rank = _type_rank(field_at("fields", F.col("index")))
+    widest = F.coalesce(F.max(rank), F.lit(INFERRED_TYPES.index("string")))
     columns = cells.groupBy("file_id", (F.col("index") + 1).alias("column_position"), "column_name")
     return columns.agg(F.get(F.lit(list(INFERRED_TYPES)), widest).alias("data_type"))
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """One row per file: byte order, status, ragged records, absent columns and earlier copy."""
-    header, width = F.col("header"), F.size("fields")
-    absent = F.array_except(F.lit(sorted(REGISTER_COLUMNS)), header)
-    records = split_records(
-        files,
-        header_width=F.size(header),
-        missing_columns=F.array_join(absent, ","),
-        lacks_required=F.arrays_overlap(absent, F.lit(list(REQUIRED_COLUMNS))),
-    )
-    has_record = F.col("fields").isNotNull()
-    readable = records.groupBy("file_id", "missing_columns", "lacks_required").agg(
-        F.count_if(has_record).alias("record_count"),
-        F.count_if(has_record & (width < F.col("header_width"))).alias("short_records"),
-        F.count_if(has_record & (width > F.col("header_width"))).alias("long_records"),
+def _record_counts(files: DataFrame) -> DataFrame:
+    """Per readable file, the register columns that are ``absent`` and the shape of its records."""
+
+    def records_where(test: Callable[[Column], Column]) -> Column:
+        return F.sum(F.size(F.filter("records", lambda record: test(F.size(record)))))
+
+    absent = F.array_except(F.lit(sorted(REGISTER_COLUMNS)), "header").alias("absent")
+    return open_files(files).groupBy("file_id", absent).agg(
+        F.sum(F.size("records")).alias("record_count"),
+        records_where(lambda width: width < F.size("header")).alias("short_records"),
+        records_where(lambda width: width > F.size("header")).alias("long_records"),
     )
+
+
+def _with_originals(files: DataFrame) -> DataFrame:
+    """What each file's bytes alone tell, and ``copy_of``: the first file with the same digest."""
     labels = materialize(
         files.select(
             "file_id",
@@ -60,23 +62,32 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.sha2("content", 256).alias("digest"),
         )
     )
-    originals = labels.groupBy("digest").agg(
-        F.min("file_id").alias("original"), F.count("*").alias("n")
+    ids = labels.groupBy("digest").agg(
+        F.min("file_id").alias("first"), F.max("file_id").alias("last")
+    )
+    resent = ids.where(F.col("first") < F.col("last"))
+    return join_lookup(labels, resent, ["digest"], "left").withColumn(
+        "copy_of", F.nullif("first", "file_id")
     )
-    resent = originals.where(F.col("n") > 1).drop("n")
+
+
+def audit_files(files: DataFrame) -> DataFrame:
+    """One row per file: byte order, status, ragged records, absent columns and earlier copy."""
     status = (
         F.when(F.col("is_empty"), "empty")
-        .when(F.col("lacks_required").isNull(), "unreadable")
-        .when(F.col("lacks_required"), "missing_required")
+        .when(F.col("absent").isNull(), "unreadable")
+        .when(F.arrays_overlap("absent", F.lit(list(REQUIRED_COLUMNS))), "missing_required")
         .otherwise("ok")
     )
     counts = ["record_count", "short_records", "long_records"]
-    audited = join_lookup(labels, resent, ["digest"], "left").join(readable, "file_id", "left")
-    return audited.fillna(0, counts).select(
+    audited = (
+        _with_originals(files).join(_record_counts(files), "file_id", "left").fillna(0, counts)
+    )
+    return audited.select(
         "file_id",
         "byte_order",
         status.alias("status"),
         *counts,
-        "missing_columns",
-        F.nullif("original", "file_id").alias("copy_of"),
+        F.array_join("absent", ",").alias("missing_columns"),
+        "copy_of",
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from housebook.functions.aggregates import total_population
 from housebook.functions.geo import distance_m, grid_index, is_located
-from housebook.functions.parsing import valid_year
+from housebook.operators.cleaning import known_year
 from housebook.operators.components import connected_components
 from housebook.operators.joins import join_lookup
 from housebook.operators.neighbours import count_neighbours
-from housebook.operators.ordering import exact_quantiles
+from housebook.operators.quantiles import exact_quantiles
 from housebook.sources.scratch import materialize
 
 TOWN = ("region", "locality_name")
@@ -34,7 +34,7 @@ def grid_density(houses: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     return located(houses).groupBy(*_cell(cells_per_degree)).agg(
         F.count("*").alias("building_count"),
         total_population(),
-        F.avg(valid_year(F.col("maintenance_year"))).alias("avg_valid_year"),
+        F.avg(known_year()).alias("avg_valid_year"),
     )
 
 

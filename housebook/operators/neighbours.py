@@ -1,23 +1,31 @@
 """Exact counts of the points within a radius, without comparing all points of a crowded place.
 
-Points are grouped into cubes of space, and the work is done on pairs of cubes. A pair that is out
-of reach is dropped. A pair that is wholly within reach is settled by its totals. A pair with few
-points is compared point by point. Any other pair is looked at again with smaller cubes. Sparse
-data is finished by the first pass; a crowd costs only the cubes along the rim of each circle.
+Points are grouped into cubes of space, and each is compared with the points of the cubes around it.
+A crowded cube is instead handled through its bounding box, one pair of cubes at a time:
+
+* a pair that is out of reach is dropped;
+* a pair that is wholly within reach is settled by its totals;
+* a pair with few points is compared point by point;
+* any other pair is looked at again with smaller cubes.
+
+So a crowd costs only the cubes along the rim of each point's circle.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housebook.functions.geo import EARTH_RADIUS_M, cartesian_m
-from housebook.operators.joins import join_lookup
+from housebook.operators.joins import join_lookup, sized_for_join
+from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
-# Two cubes are compared point by point if that takes no more comparisons than this.
-COMPARISONS_PER_PAIR = 65_536
+# A cube with more distinct points than this is crowded.
+CROWD = 256
 
 _AXES = ("x", "y", "z")
 _POSITION = ("latitude", "longitude")
@@ -28,13 +36,17 @@ _SMALLEST_SIDE_M = 1e-9
 
 
 def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+    return F.concat_ws(",", *(F.floor(F.col(axis) / side) for axis in _AXES))
 
 
-def _length(parts) -> Column:
+def _length(parts: Iterable[Column]) -> Column:
     return F.sqrt(sum(part * part for part in parts))
 
 
+def _point_as_box() -> Column:
+    return F.struct(*(F.col(x).alias(f"{end}_{x}") for end in ("low", "high") for x in _AXES))
+
+
 def _gap(a: Column, b: Column) -> Column:
     """The least distance between two boxes."""
     return _length(
@@ -50,41 +62,52 @@ def _span(a: Column, b: Column) -> Column:
     )
 
 
+def _with_cubes_around(rows: DataFrame, box: Column, side: float, reach: float) -> DataFrame:
+    """Repeat each row for every ``cube_b`` that its box touches when widened by the reach."""
+    indexes = [f"index_{axis}" for axis in _AXES]
+    for axis, index in zip(_AXES, indexes):
+        first = F.floor((box[f"low_{axis}"] - reach) / side)
+        last = F.floor((box[f"high_{axis}"] + reach) / side)
+        rows = rows.withColumn(index, F.explode(F.sequence(first, last)))
+    return rows.withColumn("cube_b", F.concat_ws(",", *indexes)).drop(*indexes)
+
+
+def _compare(askers: DataFrame, points: DataFrame, side: float, reach: float) -> DataFrame:
+    """The weight ``found`` by each asking point in its ``cube_b``, and the ``chord`` to it."""
+    others = points.select(
+        *(F.col(name).alias(f"other_{name}") for name in points.columns),
+        _cube(side).alias("cube_b"),
+    )
+    chord = _length(F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
+    is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POSITION))
+    found = askers.join(others.hint("merge"), "cube_b").where(chord <= reach)
+    return found.select(
+        *_POSITION, F.col("other_weight").alias("found"), F.when(is_another, chord).alias("chord")
+    )
+
+
+def _credit(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
+    """For the points of each first cube, the weight of the cubes wholly within their reach."""
+    totals = pairs.groupBy("cube_a").agg(F.sum("b.weight").alias("found"))
+    credited = join_lookup(points.withColumn("cube_a", _cube(side)), totals, ["cube_a"])
+    return credited.select(*_POSITION, "found", F.lit(None).cast("double").alias("chord"))
+
+
 def _boxes(points: DataFrame, side: float) -> DataFrame:
-    """Each occupied ``cube`` with its ``parent``, and the bounding ``box`` of its points."""
+    """Each occupied cube, the larger cube that it lies in, and the bounding box of its points."""
     box = F.struct(
         F.count("*").alias("points"),
         F.sum("weight").alias("weight"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    cubes = points.groupBy(_cube(side).alias("cube"), _cube(side * _SHRINK).alias("parent"))
-    return cubes.agg(box.alias("box"))
-
-
-def _first_pairs(points: DataFrame, side: float, reach: float) -> DataFrame:
-    """Each cube with the cubes that its box touches when widened by the reach."""
-    boxes = _boxes(points, side)
-    probes = boxes.toDF("cube_a", "parent_a", "a")
-    for axis in _AXES:
-        low, high = F.col(f"a.low_{axis}") - reach, F.col(f"a.high_{axis}") + reach
-        probes = probes.withColumn(
-            axis, F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
-        )
-    probes = probes.select(
-        "cube_a", "a", F.struct(*_AXES).alias("cube_b"), F.lit(reach).alias("near")
+    return materialize(
+        points.groupBy(_cube(side), _cube(side * _SHRINK)).agg(box).toDF("cube", "parent", "box")
     )
-    return probes.join(boxes.toDF("cube_b", "parent_b", "b").hint("merge"), "cube_b")
 
 
-def _child_pairs(points: DataFrame, unsettled: DataFrame, side: float) -> DataFrame:
-    """The pairs of smaller cubes within the unsettled pairs."""
-    boxes = materialize(_boxes(points, side))
-    parents = unsettled.select(
-        F.col("cube_a").alias("parent_a"), F.col("cube_b").alias("parent_b"), "near"
-    )
-    with_a = parents.join(boxes.toDF("cube_a", "parent_a", "a"), "parent_a")
-    return with_a.join(boxes.toDF("cube_b", "parent_b", "b").hint("merge"), "parent_b")
+def _as_side(boxes: DataFrame, name: str) -> DataFrame:
+    return boxes.toDF(f"cube_{name}", f"parent_{name}", name)
 
 
 def _classify(pairs: DataFrame, reach: float, comparisons: float) -> DataFrame:
@@ -93,88 +116,86 @@ def _classify(pairs: DataFrame, reach: float, comparisons: float) -> DataFrame:
     ``near`` bounds the distance from any point of the first cube to its nearest neighbour. Only
     a pair that lies farther apart than that may be settled as a whole.
     """
-    a, b = F.col("a"), F.col("b")
-    near = F.least("near", F.when(a["points"] > 1, _span(a, a)))
+    a, b, gap, near = map(F.col, ("a", "b", "gap", "near"))
+    measured = pairs.withColumns(
+        {"gap": _gap(a, b), "near": F.least(near, F.when(a["points"] > 1, _span(a, a)))}
+    )
     verdict = (
-        F.when((_span(a, b) <= reach) & (_gap(a, b) > near), "whole")
+        F.when((_span(a, b) <= reach) & (gap > near), "whole")
         .when(a["points"].cast("double") * b["points"] <= comparisons, "compare")
         .otherwise("split")
     )
-    within_reach = pairs.where(_gap(a, b) <= reach)
-    return within_reach.select(
-        "cube_a", "cube_b", "b", near.alias("near"), verdict.alias("verdict")
-    )
+    within_reach = measured.where(gap <= reach)
+    return materialize(within_reach.select("cube_a", "cube_b", b, near, verdict.alias("verdict")))
 
 
-def _compare(points: DataFrame, pairs: DataFrame, side: float, reach: float) -> DataFrame:
-    """For the points of each first cube, what they find among the points of the second."""
-    as_box = F.struct(*(F.col(x).alias(f"{end}_{x}") for end in ("low", "high") for x in _AXES))
-    askers = points.withColumn("cube_a", _cube(side)).join(pairs, "cube_a")
-    askers = askers.where(_gap(as_box, F.col("b")) <= reach).select("cube_b", *_POSITION, *_AXES)
-    others = points.select(
-        _cube(side).alias("cube_b"),
-        *(F.col(name).alias(f"other_{name}") for name in points.columns),
-    )
-    chord = _length(F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
-    is_itself = (
-        (F.col("latitude") == F.col("other_latitude"))
-        & (F.col("longitude") == F.col("other_longitude"))
-    )
-    found = askers.join(others.hint("merge"), "cube_b").where(chord <= reach)
-    return found.select(
-        *_POSITION, F.col("other_weight").alias("found"), F.when(~is_itself, chord).alias("chord")
-    )
-
-
-def _credit(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
-    """For the points of each first cube, the weight of the cubes wholly within their reach."""
-    totals = pairs.groupBy("cube_a").agg(F.sum("b.weight").alias("found"))
-    cubes = [f"cube_{axis}" for axis in _AXES]
-    placed = points.select(*_POSITION, *(_cube(side)[x].alias(n) for x, n in zip(_AXES, cubes)))
-    credited = join_lookup(placed, totals.select("cube_a.*", "found").toDF(*cubes, "found"), cubes)
-    return credited.select(*_POSITION, "found", F.lit(None).cast("double").alias("chord"))
+def _points_in(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
+    cubes = pairs.select(F.explode(F.array("cube_a", "cube_b")).alias("cube")).distinct()
+    inside = join_lookup(points.withColumn("cube", _cube(side)), cubes, ["cube"], "left_semi")
+    return materialize(inside.drop("cube"))
 
 
-def _points_in(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
-    cubes = materialize(
-        pairs.select(F.explode(F.array("cube_a", "cube_b")).alias("cube")).distinct()
-    )
-    return materialize(points.join(cubes, _cube(side) == F.col("cube"), "left_semi"))
+def _search_crowds(points: DataFrame, side: float, reach: float, crowd: int) -> Iterator[DataFrame]:
+    """What every point finds in the crowded cubes, one result for each size of cube."""
+    tasks = shuffle_partitions(points.sparkSession)
+    boxes = _boxes(points, side)
+    probes = _with_cubes_around(_as_side(boxes, "a"), F.col("a"), side, reach)
+    crowded = _as_side(boxes.where(F.col("box.points") > crowd), "b")
+    candidates = probes.join(crowded, "cube_b").withColumn("near", F.lit(reach))
+    while True:
+        pairs = _classify(candidates, reach, crowd**2 if side > _SMALLEST_SIDE_M else math.inf)
+        verdicts = {row.verdict for row in pairs.select("verdict").distinct().collect()}
+        whole, compared, split = (
+            pairs.where(F.col("verdict") == each) for each in ("whole", "compare", "split")
+        )
+        if "whole" in verdicts:
+            yield _credit(points, whole, side)
+        if "compare" in verdicts:
+            # Pairs are small but stand for much work, so they are spread whatever their size.
+            placed = points.withColumn("cube_a", _cube(side)).hint("merge")
+            askers = compared.repartition(tasks, "cube_a").join(placed, "cube_a")
+            yield _compare(
+                askers.where(_gap(_point_as_box(), F.col("b")) <= reach), points, side, reach
+            )
+        if "split" not in verdicts:
+            return
+        points = _points_in(points, split, side)
+        side /= _SHRINK
+        boxes = _boxes(points, side)
+        parents = split.select("cube_a", "cube_b", "near").toDF("parent_a", "parent_b", "near")
+        candidates = (
+            parents.repartition(tasks, "parent_a")
+            .join(_as_side(boxes, "a"), "parent_a")
+            .join(_as_side(boxes, "b"), "parent_b")
+        )
 
 
-def count_neighbours(
-    located: DataFrame, radius_m: float, comparisons: int = COMPARISONS_PER_PAIR
-) -> DataFrame:
+def count_neighbours(located: DataFrame, radius_m: float, crowd: int = CROWD) -> DataFrame:
     """Per distinct position, the ``neighbour_count`` and ``nearest_m`` of a row standing there.
 
     Rows at one position are taken together as one weighted point, and are neighbours at 0 m.
     """
     reach = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    side = _FIRST_SIDE_IN_RADII * reach
     positions = located.groupBy(*_POSITION).agg(F.count("*").alias("weight"))
     points = materialize(positions.withColumns(cartesian_m(*map(F.col, _POSITION))))
-    findings = [
-        points.where(F.col("weight") > 1).select(
-            *_POSITION, F.lit(0).alias("found"), F.lit(0.0).alias("chord")
-        )
-    ]
-
-    side = _FIRST_SIDE_IN_RADII * reach
-    candidates = _first_pairs(points, side, reach)
-    while True:
-        limit = comparisons if side > _SMALLEST_SIDE_M else math.inf
-        pairs = materialize(_classify(candidates, reach, limit))
-        verdicts = {row.verdict for row in pairs.select("verdict").distinct().collect()}
-        findings.append(_compare(points, pairs.where(F.col("verdict") == "compare"), side, reach))
-        if "whole" in verdicts:
-            findings.append(_credit(points, pairs.where(F.col("verdict") == "whole"), side))
-        if "split" not in verdicts:
-            break
-        unsettled = pairs.where(F.col("verdict") == "split")
-        points = _points_in(points, unsettled, side)
-        side /= _SHRINK
-        candidates = _child_pairs(points, unsettled, side)
+    placed = points.withColumn("cube", _cube(side))
+    crowded = materialize(placed.groupBy("cube").count().where(F.col("count") > crowd))
+
+    askers = _with_cubes_around(points, _point_as_box(), side, reach)
+    if crowded.isEmpty():
+        findings = [_compare(askers, points, side, reach)]
+    else:
+        scattered = placed.join(sized_for_join(crowded), "cube", "left_anti").drop("cube")
+        findings = [
+            _compare(askers, scattered, side, reach), *_search_crowds(points, side, reach, crowd)
+        ]
+    shared = points.where(F.col("weight") > 1).select(
+        *_POSITION, F.lit(0).alias("found"), F.lit(0.0).alias("chord")
+    )
 
-    return reduce(DataFrame.unionByName, findings).groupBy(*_POSITION).agg(
+    # Every point has also found itself.
+    return reduce(DataFrame.unionByName, findings, shared).groupBy(*_POSITION).agg(
         (F.sum("found") - 1).alias("neighbour_count"),
         (2 * EARTH_RADIUS_M * F.asin(F.min("chord") / (2 * EARTH_RADIUS_M))).alias("nearest_m"),
     )

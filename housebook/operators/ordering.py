@@ -1,12 +1,11 @@
-"""Sorting, ranking and quantiles that stay distributed when one group holds much of the data.
+"""Sorting and ranking that stay distributed when one group holds much of the data.
 
 A window over a group sends the whole group to one task. Here the rows are cut into slices by
 range instead, so a large group spans many slices. Windows run within a slice, and one summary row
 per slice carries totals and neighbours across the cuts.
 """
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,23 +72,6 @@ def running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return accumulated.withColumn("count_up_to", total).drop(_SLICE, "_offset")
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per group, its ``group_count`` n and for each quantile q the value at position ceil(qn)."""
-    accumulated = running_counts(rows.groupBy(*keys, value).count(), keys, value)
-
-    def at(quantile: Fraction) -> Column:
-        scaled_position = F.col("group_count") * quantile.numerator
-        reached = F.col("count_up_to") * quantile.denominator >= scaled_position
-        return F.min(F.when(reached, F.col(value)))
-
-    return accumulated.groupBy(*keys).agg(
-        F.max("group_count").alias("group_count"),
-        *(at(quantile).alias(name) for name, quantile in quantiles.items()),
-    )
-
-
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:

@@ -1,14 +1,13 @@
 """From clean rows to the typed, null-free rows of the published table."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from housebook.functions.parsing import valid_year
-from housebook.operators.cleaning import is_complete, parsed
+from housebook.operators.cleaning import counted_year, is_complete, parsed
 from housebook.schema import PUBLISHED, REGISTER_COLUMNS, UNSIGNED_COLUMNS, YEAR
 
 # The years of construction that are published.
@@ -40,9 +39,8 @@ def fill_defaults(rows: DataFrame, number: float = 0, text: str = "") -> DataFra
 
 def conform(rows: DataFrame, schema: StructType = PUBLISHED) -> DataFrame:
     """Cast the columns that the schema names to its types."""
-    return rows.withColumns(
-        {field.name: F.col(field.name).cast(field.dataType) for field in schema}
-    )
+    differing = [each for each in schema if rows.schema[each.name].dataType != each.dataType]
+    return rows.withColumns({each.name: F.col(each.name).cast(each.dataType) for each in differing})
 
 
 def shape(houses: DataFrame, *extra: str) -> DataFrame:
@@ -50,27 +48,24 @@ def shape(houses: DataFrame, *extra: str) -> DataFrame:
     return conform(fill_defaults(year_between(publish_columns(houses, *extra))))
 
 
+@cache
 def is_rejected() -> Column:
     """Whether a shaped row has a negative value where consumers expect an unsigned one."""
     return reduce(or_, (F.col(name) < 0 for name in UNSIGNED_COLUMNS))
 
 
-def publishable(houses: DataFrame, *extra: str) -> DataFrame:
+def publishable(houses: DataFrame) -> DataFrame:
     """The rows that the published table stores for these clean rows."""
-    return shape(houses, *extra).where(~is_rejected())
-
-
-def rejected(houses: DataFrame, *extra: str) -> DataFrame:
-    """The rows of the published years that are set aside for a negative value."""
-    return shape(houses, *extra).where(is_rejected())
+    return shape(houses).where(~is_rejected())
 
 
+@cache
 def raw_year_is_published() -> Column:
     """Whether a raw row's year is valid and one of the published years; never null."""
-    year = valid_year(F.col("maintenance_year"), FIRST_PUBLISHED_YEAR, LAST_PUBLISHED_YEAR)
-    return year.isNotNull()
+    return counted_year().between(FIRST_PUBLISHED_YEAR, LAST_PUBLISHED_YEAR)
 
 
+@cache
 def raw_has_negative_value() -> Column:
     """Whether a raw row parses to a negative value in an unsigned column; never null."""
     return F.least(F.lit(0), *map(parsed, UNSIGNED_COLUMNS)) < 0

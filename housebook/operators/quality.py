@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from housebook.functions.aggregates import most_frequent
 from housebook.functions.parsing import valid_year
 from housebook.functions.text import is_blank
-from housebook.operators.cleaning import PARSERS, drop_incomplete
+from housebook.operators.cleaning import PARSERS, drop_incomplete, known_year
 from housebook.operators.publishing import raw_has_negative_value, raw_year_is_published
 
 _MISSING_REASONS = {
@@ -71,7 +71,7 @@ def unpublished_rows(raw: DataFrame) -> DataFrame:
     reason = F.coalesce(
         *(F.when(F.col(name).isNull(), label) for name, label in _MISSING_REASONS.items()),
         F.when(raw_year_is_published(), F.when(raw_has_negative_value(), "negative_value"))
-        .when(valid_year(F.col("maintenance_year")).isNull(), "invalid_year")
+        .when(known_year().isNull(), "invalid_year")
         .otherwise("before_1970"),
     )
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import valid_year
-from housebook.operators.cleaning import with_usable_area
+from housebook.operators.cleaning import known_year, with_usable_area
 from housebook.sources.scratch import materialize
 
 AXES = ("year", "log_area", "log_population")
@@ -28,7 +27,7 @@ _SEGMENT_COLUMNS = pa.schema(
 
 def _points(houses: DataFrame) -> DataFrame:
     inhabited = with_usable_area(houses).where(F.col("population") > 0)
-    year = valid_year(F.col("maintenance_year")).cast("double")
+    year = known_year().cast("double")
     return inhabited.select(year, F.log("square"), F.log("population")).toDF(*AXES).dropna()
 
 

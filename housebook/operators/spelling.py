@@ -12,11 +12,14 @@ from housebook.operators.cleaning import is_complete
 from housebook.operators.joins import join_lookup
 from housebook.operators.quality import value_counts
 from housebook.schema import REQUIRED_COLUMNS
+from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
 # A street name is taken for a slip when a name one edit away is this many times as common.
 SLIP_RATIO = 4
 
+_SIGNATURES_PER_TASK = 500_000
+
 
 def name_variants(
     raw: DataFrame, columns: Sequence[str] = ("region", "locality_name")
@@ -52,7 +55,7 @@ def recover_regions(raw: DataFrame) -> DataFrame:
         .agg(most_frequent(F.col("region"), F.col("count")).alias("recovered_region"))
         .where(F.col("name") != "")
     )
-    others = [name for name in REQUIRED_COLUMNS if name != "region"]
+    others = tuple(name for name in REQUIRED_COLUMNS if name != "region")
     orphans = raw.where(F.col("region").isNull() & is_complete(others)).select(
         F.col("house_id").alias("raw_house_id"),
         "full_address",
@@ -72,17 +75,22 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
     """
     numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
     cut = F.col("cut")
+    cuts = numbered.select("_row", text, F.xxhash64(*block).alias("block")).withColumn(
+        "cut", F.explode(F.sequence(F.lit(0), F.length(text)))
+    )
     remainder = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    cuts = numbered.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-    signatures = cuts.select(F.xxhash64(*block, remainder).alias("signature"), "cut", "_row")
-
-    left = signatures.toDF("signature", "left_cut", "left")
-    right = signatures.toDF("signature", "right_cut", "right").hint("merge")
+    signatures = cuts.select(F.xxhash64("block", remainder).alias("signature"), cut, "_row")
+    # Hashes spread evenly, so partitions of a known size can be joined in memory without sorting.
+    total = numbered.agg(F.sum(F.length(text) + 1)).first()[0] or 0
+    partitions = max(total // _SIGNATURES_PER_TASK, shuffle_partitions(texts.sparkSession))
+    spread = signatures.repartition(partitions, "signature")
+
+    left = spread.toDF("signature", "left_cut", "left")
+    right = spread.toDF("signature", "right_cut", "right").hint("shuffle_hash")
     replaced = (F.col("left_cut") == F.col("right_cut")) & (F.col("left") < F.col("right"))
     inserted = (F.col("left_cut") == 0) & (F.col("right_cut") > 0)
-    matches = (
-        left.join(right, "signature").where(replaced | inserted).select("left", "right").distinct()
-    )
+    matches = left.join(right, "signature").where(replaced | inserted)
+    matches = matches.select("left", "right").distinct()
 
     for side in ("left", "right"):
         rows = numbered.select(
@@ -123,22 +131,20 @@ def similar_addresses(houses: DataFrame) -> DataFrame:
 def split_addresses(raw: DataFrame) -> DataFrame:
     """The parts of each raw row's address in standard spelling.
 
-    They come from ``full_address``; where it lacks a part, the separate columns fill in.
+    They come from ``full_address``, or from the separate columns where it has no house number.
     """
-    sources = ["full_address", "address", "region", "locality_name"]
-    tidied = raw.withColumns({f"tidy_{name}": addresses.tidy(F.col(name)) for name in sources})
-    full, short, region, locality = (F.col(f"tidy_{name}") for name in sources)
-    street_parts = [addresses.street_type, addresses.street, addresses.house, addresses.wing]
-    return tidied.select(
-        F.col("house_id").alias("raw_house_id"),
-        "full_address",
-        F.coalesce(addresses.region(full), addresses.region(region)).alias("region"),
-        addresses.locality_type(full).alias("locality_type"),
-        F.coalesce(
-            addresses.locality_name(full), addresses.proper_name(locality)
-        ).alias("locality_name"),
-        *(F.coalesce(part(full), part(short)).alias(part.__name__) for part in street_parts),
+    full = F.col("full_address")
+    # A dash keeps the place of a missing name, so that the next one is not taken for it.
+    names = [
+        F.coalesce(F.nullif(F.trim(name), F.lit("")), F.lit("-"))
+        for name in ("region", "locality_name")
+    ]
+    text = F.when(full.rlike("[0-9]"), full).otherwise(F.concat_ws(", ", *names, "address"))
+    tidied = raw.select(
+        F.col("house_id").alias("raw_house_id"), full, addresses.tidy(text).alias("text")
     )
+    cut = tidied.withColumn("pieces", addresses.split(addresses.without_lookalikes(F.col("text"))))
+    return cut.withColumns(addresses.standard_parts(F.col("pieces"))).drop("text", "pieces")
 
 
 def street_corrections(parts: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:

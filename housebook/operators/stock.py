@@ -14,8 +14,8 @@ from housebook.functions.aggregates import (
     total_population,
     total_square,
 )
-from housebook.functions.parsing import DEFAULT_YEAR, LAST_VALID_YEAR, decade, valid_year
-from housebook.operators.cleaning import with_usable_area
+from housebook.functions.parsing import DEFAULT_YEAR, LAST_VALID_YEAR, decade
+from housebook.operators.cleaning import known_year, with_usable_area
 from housebook.operators.joins import join_lookup
 from housebook.operators.ordering import top_per_group
 from housebook.operators.reports import TOP_GROUPS, count_by
@@ -36,7 +36,7 @@ def _summed_totals() -> list[Column]:
 
 
 def _year_built() -> Column:
-    return valid_year(F.col("maintenance_year")).alias("year_built")
+    return known_year().alias("year_built")
 
 
 def year_profile(houses: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, in its fixed schema and column order."""
     columns = SCHEMAS[table]
     rows = spark.read.schema(columns).parquet(table_path(data_dir, table))
-    return rows.select(columns.fieldNames())
+    # Spark puts the columns that name partition folders last.
+    return rows if rows.columns == columns.fieldNames() else rows.select(columns.fieldNames())
 
 
 def stream_table(

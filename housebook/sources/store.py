@@ -12,6 +12,7 @@ folders that ``Store.unused_folders`` lists.
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -22,6 +23,9 @@ from pyspark.sql.types import StructType
 from housebook.sources.folders import Folder, OwnFolder
 from housebook.sources.scratch import scratch_path
 
+# The path of a written file from the store down.
+_FILE_IN_STORE = re.compile(r"[^/]+/v\d{9}-[0-9a-f]{32}/(?:[^/]+=[^/]+/)?[^/]+$")
+
 
 class Version:
     """The tables of a store at one moment, and the notes that jobs left about their progress."""
@@ -41,7 +45,7 @@ class Version:
 
     def files(self, table: str) -> list[str]:
         """The Parquet files that hold an unpartitioned table, relative to the store."""
-        return ["/".join(uri.split("/")[-3:]) for uri in self.read(table).inputFiles()]
+        return [_FILE_IN_STORE.search(uri).group() for uri in self.read(table).inputFiles()]
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table, or some parts of it. The result does not change with later versions."""
@@ -49,7 +53,7 @@ class Version:
             raise LookupError(f"{self.root.path} holds no table {table!r}")
         schema = StructType.fromJson(self.tables[table]["schema"])
         paths = map(self.root.path_of, self.parts(table) if parts is None else parts)
-        return self.root.spark.read.schema(schema).parquet(*paths).select(schema.fieldNames())
+        return self.root.spark.read.schema(schema).parquet(*paths)
 
 
 class Update(Version):
@@ -64,8 +68,9 @@ class Update(Version):
         """Add an empty table, unless there is one of that name."""
         self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
 
-    def drop(self, table: str) -> None:
-        self.tables.pop(table, None)
+    def drop(self, *tables: str) -> None:
+        for table in tables:
+            self.tables.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
@@ -79,12 +84,24 @@ class Update(Version):
         self, table: str, rows: DataFrame, keep: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the table consist of the parts in ``keep`` and ``rows``; return the latter."""
+        part = self._write_folder(table, rows, partition_by)
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*keep, part]}
+        return self.read(table, [part])
+
+    def route(self, rows: DataFrame, by: str, tables: Sequence[str]) -> None:
+        """Append each row to the table that its column ``by`` names, all in one pass."""
+        folder = self._write_folder(tables[0], rows, [by])
+        filled = self.root.names(f"{folder}/{by}=*")
+        for table in tables:
+            parts = [f"{folder}/{name}" for name in filled if name == f"{by}={table}"]
+            schema = rows.drop(by).schema.jsonValue()
+            self.tables[table] = {"schema": schema, "parts": [*self.parts(table), *parts]}
+
+    def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = OwnFolder(self.root.spark, self.root.path_of(table), f"v{self.number:09d}")
         self._written.append(folder)
         rows.write.partitionBy(*partition_by).parquet(folder.path)
-        part = f"{table}/{folder.name}"
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*keep, part]}
-        return self.read(table, [part])
+        return f"{table}/{folder.name}"
 
     def commit(self) -> None:
         """Make this the current version, unless it changes nothing."""

@@ -1,19 +1,15 @@
 """Streams over an export that is still arriving."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from housebook.jobs.publish import HOUSES, REJECTED
+from housebook.jobs.publish import HOUSES, REJECTED, routed
 from housebook.operators.cleaning import clean
-from housebook.operators.publishing import is_rejected, shape
+from housebook.operators.publishing import shape
 from housebook.schema import DELIVERED_FILES, PUBLISHED
-from housebook.session import concurrently
 from housebook.sources.deliveries import open_files, read_records
-from housebook.sources.scratch import materialize
 from housebook.sources.store import Store, Update
 from housebook.streaming.sink import AVAILABLE_NOW, KeyedTable, Trigger, start_stream
 
@@ -35,16 +31,15 @@ def ingest_files(
     """
 
     def write_batch(batch: DataFrame, update: Update) -> None:
-        shaped = materialize(shape(clean(read_records(batch)), "file_id"))
-        # A file that gave rows was readable, so only the others are opened a second time.
-        barren = batch.join(shaped.select("file_id").distinct(), "file_id", "left_anti")
-        unreadable = open_files(barren).where(~F.col("readable")).select(_FILE_LABELS.fieldNames())
-        concurrently(
-            batch.sparkSession,
-            partial(update.append, HOUSES, shaped.where(~is_rejected())),
-            partial(update.append, REJECTED, shaped.where(is_rejected())),
-            partial(update.append, UNREADABLE_FILES, unreadable),
+        before = set(update.parts(HOUSES))
+        update.route(
+            routed(shape(clean(read_records(batch)), "file_id")), "table", [HOUSES, REJECTED]
         )
+        # A file that gave rows was readable, so only the others are opened a second time.
+        loaded = update.read(HOUSES, [part for part in update.parts(HOUSES) if part not in before])
+        barren = batch.join(loaded.select("file_id").distinct(), "file_id", "left_anti")
+        unreadable = barren.join(open_files(barren), "file_id", "left_anti")
+        update.append(UNREADABLE_FILES, unreadable.select(_FILE_LABELS.fieldNames()))
 
     with store.update() as update:
         update.create(HOUSES, _INGESTED)

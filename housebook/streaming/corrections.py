@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from housebook.functions.parsing import decade, year_or_default
+from housebook.functions.parsing import decade
 from housebook.operators import changes as feed
-from housebook.operators.cleaning import is_complete, parsed
+from housebook.operators.cleaning import counted_year, is_complete, parsed
 from housebook.operators.joins import sized_for_join
 from housebook.schema import REGISTER_COLUMNS
 from housebook.session import concurrently
@@ -108,7 +108,7 @@ def alert_area_jumps(
 
 def _counted_decade() -> Column:
     """The decade in which a raw row counts, or null if it is incomplete."""
-    return F.when(is_complete(), decade(year_or_default(F.col("maintenance_year"))))
+    return F.when(is_complete(), decade(counted_year()))
 
 
 def _post(update: Update, entries: DataFrame) -> None:

@@ -67,7 +67,7 @@ def _plain(value):
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
+    return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
