@@ -107,23 +107,27 @@ def _standard(word: Column, markers: MarkerWords) -> Column:
     return F.coalesce(*(F.when(word.isin(*words), each) for each, words in markers.items()))
 
 
-def _proper(name: Column) -> Column:
+def proper_name(name: Column) -> Column:
+    """A tidy name with capital initials, or null if it has no letter."""
     return F.when(name.rlike(r"\p{L}"), F.initcap(name))
 
 
+def region_name(name: Column) -> Column:
+    """A tidy region in standard spelling: 'лесная обл' gives 'Лесная область'."""
+    last_word = F.substring_index(name, " ", -1)
+    before_type = F.initcap(F.left(name, F.length(name) - F.length(last_word)))
+    return F.coalesce(F.concat(before_type, _standard(last_word, REGION_TYPES)), proper_name(name))
+
+
 def standard_parts(pieces: Column) -> dict[str, Column]:
-    """The parts in standard spelling, each null if absent: 'тверская обл' is 'Тверская область'."""
+    """The parts of a split address in standard spelling, each null if absent."""
     found = {name: F.nullif(pieces[index], F.lit("")) for index, name in enumerate(_GROUPS)}
-    region, last_word = found["region"], F.substring_index(found["region"], " ", -1)
-    before_type = F.initcap(F.left(region, F.length(region) - F.length(last_word)))
     return {
-        "region": F.coalesce(
-            F.concat(before_type, _standard(last_word, REGION_TYPES)), _proper(region)
-        ),
+        "region": region_name(found["region"]),
         "locality_type": _standard(found["locality_type"], LOCALITY_TYPES),
-        "locality_name": _proper(found["locality_name"]),
+        "locality_name": proper_name(found["locality_name"]),
         "street_type": _standard(found["street_type"], STREET_TYPES),
-        "street": _proper(found["street"]),
+        "street": proper_name(found["street"]),
         "house": F.translate(found["house"], " -", ""),
         "wing": F.concat(_standard(found["wing_type"], WING_TYPES), F.lit(" "), found["wing"]),
     }

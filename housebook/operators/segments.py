@@ -2,8 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,10 +10,14 @@ from housebook.sources.scratch import materialize
 
 AXES = ("year", "log_area", "log_population")
 
-# In standard deviations: the side of the grid cells, and how far a centre may be from its mean.
+# In standard deviations: the grid's cells and extent, and how far a centre may be from its mean.
 _CELL_SIDE = 0.25
+_GRID_EDGE = 6.0
 _TOLERANCE = 0.05
 
+_STARTS = 5
+_GRID_ITERATIONS = 30
+
 _SEGMENT_COLUMNS = pa.schema(
     [
         ("segment", pa.int32()),
@@ -31,16 +33,35 @@ def _points(houses: DataFrame) -> DataFrame:
     return inhabited.select(year, F.log("square"), F.log("population")).toDF(*AXES).dropna()
 
 
-def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Cluster the weighted cells of a fine grid, whose number does not grow with the rows."""
-    cell = [F.floor(F.col(axis) / _CELL_SIDE).alias(f"cell_{axis}") for axis in AXES]
-    cells = points.groupBy(*cell).agg(
-        array_to_vector(F.array(*map(F.avg, AXES))).alias("features"), F.count("*").alias("weight")
-    )
-    # A fixed order makes the seeded start the same for any partitioning of the rows.
-    ordered = materialize(cells.orderBy(*cells.columns[: len(AXES)]))
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=0.02).fit(ordered)
-    return np.array(model.clusterCenters())
+def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the rows of each occupied grid cell: 49³ cells at the very most.
+
+    Points beyond the edge of the grid fall into its outermost cells.
+    """
+    inside = [F.least(F.greatest(axis, F.lit(-_GRID_EDGE)), F.lit(_GRID_EDGE)) for axis in AXES]
+    cells = points.groupBy(*(F.floor(each / _CELL_SIDE) for each in inside))
+    summary = np.array(sorted(cells.agg(F.count("*"), *map(F.avg, AXES)).collect()))
+    return summary[:, -len(AXES) :], summary[:, len(AXES)]
+
+
+def _first_centres(cells: np.ndarray, rows: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ runs on the weighted cells."""
+    rng = np.random.default_rng(seed)
+
+    def errors(centres: np.ndarray) -> np.ndarray:
+        return rows[:, None] * ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres = rng.choice(cells, 1, p=rows / rows.sum())
+        while len(centres) < k and (left := errors(centres).min(axis=1)).any():
+            centres = np.vstack([centres, rng.choice(cells, p=left / left.sum())])
+        for _ in range(_GRID_ITERATIONS):
+            shares = np.eye(len(centres))[errors(centres).argmin(axis=1)].T * rows
+            shares = shares[shares.any(axis=1)]
+            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+        return centres
+
+    return min((run() for _ in range(_STARTS)), key=lambda each: errors(each).min(axis=1).sum())
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -82,9 +103,9 @@ def _settle(points: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray,
 def building_segments(houses: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """The centres and sizes of ``k`` segments, numbered by ascending area.
 
-    Distances are measured in standard deviations of each axis. The centres are found on a grid
-    summary and then settled against all rows, so the rows are scanned a few times rather than once
-    per iteration. There are fewer segments only if there are fewer distinct points.
+    Distances are measured in standard deviations of each axis. Starting centres come from a grid
+    summary of bounded size and are then settled against all rows, so the rows are scanned a few
+    times rather than dozens. There are fewer segments only if there are fewer distinct points.
     """
     points = materialize(_points(houses))
     moments = points.agg(F.array(*map(F.avg, AXES)), F.array(*map(F.stddev_pop, AXES))).first()
@@ -97,7 +118,7 @@ def building_segments(houses: DataFrame, k: int = 6, seed: int = 7) -> DataFrame
                 for axis, mean, spread in zip(AXES, means.tolist(), spreads.tolist())
             )
         )
-        centres, counts = _settle(standard, _first_centres(standard, k, seed), k)
+        centres, counts = _settle(standard, _first_centres(*_grid_summary(standard), k, seed), k)
         segments = sorted(zip((means + centres * spreads).tolist(), counts), key=lambda s: s[0][1])
     rows = [
         dict(zip(_SEGMENT_COLUMNS.names, [number, count, *centre]))

@@ -131,28 +131,30 @@ def similar_addresses(houses: DataFrame) -> DataFrame:
 def split_addresses(raw: DataFrame) -> DataFrame:
     """The parts of each raw row's address in standard spelling.
 
-    They come from ``full_address``, or from the separate columns where it has no house number.
+    They come from ``full_address``, or from ``address`` where that has no house number. A region or
+    town that the text does not name is taken from its own column.
     """
     full = F.col("full_address")
-    # A dash keeps the place of a missing name, so that the next one is not taken for it.
-    names = [
-        F.coalesce(F.nullif(F.trim(name), F.lit("")), F.lit("-"))
-        for name in ("region", "locality_name")
-    ]
-    text = F.when(full.rlike("[0-9]"), full).otherwise(F.concat_ws(", ", *names, "address"))
-    tidied = raw.select(
-        F.col("house_id").alias("raw_house_id"), full, addresses.tidy(text).alias("text")
-    )
+    # Dashes keep the places of region and town, so that the street is not taken for either.
+    short = F.concat(F.lit("-, -, "), "address")
+    text = F.coalesce(F.when(full.rlike("[0-9]"), full), short, full)
+    tidied = raw.withColumn("text", addresses.tidy(text))
     cut = tidied.withColumn("pieces", addresses.split(addresses.without_lookalikes(F.col("text"))))
-    return cut.withColumns(addresses.standard_parts(F.col("pieces"))).drop("text", "pieces")
-
-
-def street_corrections(parts: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:
-    """For each rare street name, the far commoner name in its town that is one edit away."""
-    place = ["region", "locality_name", "street_type"]
-    streets = parts.dropna(subset=[*place, "street"]).groupBy(*place, "street").count()
-    numbered = streets.withColumn("numbers", digit_runs(F.col("street")))
-    pairs = one_edit_pairs(numbered, [*place, "numbers"], "street")
+    parts = addresses.standard_parts(F.col("pieces"))
+    for name, standard in ("region", addresses.region_name), (
+        "locality_name", addresses.proper_name
+    ):
+        own = addresses.without_lookalikes(addresses.tidy(F.col(name)))
+        parts[name] = F.coalesce(parts[name], standard(own))
+    named = (part.alias(name) for name, part in parts.items())
+    return cut.select(F.col("house_id").alias("raw_house_id"), full, *named)
+
+
+def street_corrections(streets: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:
+    """For each rare ``street``, the far commoner name one edit away in the same ``place``."""
+    counts = streets.dropna(subset="street").groupBy("place", "street").count()
+    numbered = counts.withColumn("numbers", digit_runs(F.col("street")))
+    pairs = one_edit_pairs(numbered, ["place", "numbers"], "street")
     a_is_rare = F.col("a.count") < F.col("b.count")
     oriented = pairs.select(
         F.when(a_is_rare, F.col("a")).otherwise(F.col("b")).alias("rare"),
@@ -160,27 +162,25 @@ def street_corrections(parts: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:
     )
     slips = oriented.where(F.col("rare.count") * ratio <= F.col("common.count"))
     intended = most_frequent(F.col("common.street"), F.col("common.count"))
-    return slips.groupBy(*(f"rare.{name}" for name in [*place, "street"])).agg(
-        intended.alias("intended")
-    )
+    return slips.groupBy("rare.place", "rare.street").agg(intended.alias("intended"))
+
+
+def _joined(separator: str, *pieces: Column | str) -> Column:
+    return F.nullif(F.concat_ws(separator, *pieces), F.lit(""))
 
 
 def canonical_addresses(raw: DataFrame) -> DataFrame:
     """Each raw row's address in parts and as one standard line, with slips in streets mended."""
     parts = materialize(split_addresses(raw))
-    street = ["region", "locality_name", "street_type", "street"]
-    mended = join_lookup(parts, street_corrections(parts), street, "left").withColumns(
-        {"street": F.coalesce("intended", "street"), "street_mended": F.col("intended").isNotNull()}
-    )
-
-    def joined(separator: str, *pieces: Column | str) -> Column:
-        return F.nullif(F.concat_ws(separator, *pieces), F.lit(""))
-
-    line = joined(
+    streets = parts.withColumn("place", F.concat_ws(",", "region", "locality_name", "street_type"))
+    corrected = join_lookup(streets, street_corrections(streets), ["place", "street"], "left")
+    mended = corrected.withColumn("street", F.coalesce("intended", "street"))
+    line = _joined(
         ", ",
         "region",
-        joined(" ", "locality_type", "locality_name"),
-        joined(" ", "street_type", "street"),
-        joined(" ", F.concat(F.lit("д. "), "house"), "wing"),
+        _joined(" ", "locality_type", "locality_name"),
+        _joined(" ", "street_type", "street"),
+        _joined(" ", F.concat(F.lit("д. "), "house"), "wing"),
     )
-    return mended.select(*parts.columns, line.alias("canonical_address"), "street_mended")
+    was_mended = F.col("intended").isNotNull().alias("street_mended")
+    return mended.select(*parts.columns, line.alias("canonical_address"), was_mended)

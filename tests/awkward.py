@@ -16,14 +16,14 @@ JUNK = {
     "longitude": ["0", "NaN", "37,1", "181", "180", "-180", "-0.005", "1e1"],
     "maintenance_year": [
         *("1799", "1800", "1900", "1969", "1970", "2025", "2026", "1985.0", "+1985", "01985"),
-        *("1985\n", "1985\r\n", "1985\n\n", " 1985", "１９８５", "1985 "),
+        *("1985\n", "1985\r\n", "1985\n\n", " 1985", "１９８５", "1985\u2028"),
     ],
     "square": [
         *("60", "60.01", "0", "-0.0", "-41.5", "NaN", "Infinity", "-inf", "1 200.50", "1200.5"),
         *("1.2e3", ".5", "5.", "75,5", "1\xa0000", "\t88.4", "99 м²", "1e400", "9 999 999"),
     ],
     "population": ["0", "-1", "-0.9", "12.7", ".7", "+8", "1 200", "1e3", "NaN", "3000000000"],
-    "region": ["СЕВЕР", "Север ", "север", "Юг  край", "￮", "😀"],
+    "region": ["СЕВЕР", "Север ", "север", "Юг  край", "\uffee", "😀"],
     "locality_name": ["АЛЬФА", " Альфа", "Aльфа", "Берёза", "Береза", "Бере\xa0за", "Бере за"],
     "address": ["ул Мира д 1", "УЛ. МИРА, Д. 1", "ул. Мира, д. 1 2", "ул. Мира, д. 12", "!", "я"],
     "full_address": ["без номера", "СЕВЕР, д. 1", " север ,д 1", "Север", ",", "Юг, 😀 7"],

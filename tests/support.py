@@ -1,7 +1,9 @@
 """Building small tables, running the SQL specifications and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -66,8 +68,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    others = [repr(value) for value in row if not isinstance(value, float)]
+    return others, [round(value, 6) for value in floats], floats
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -95,3 +98,11 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it stands after any action that has run on the DataFrame."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        rows.explain()
+    return text.getvalue()
