@@ -9,7 +9,7 @@ from housebook.jobs.publish import APPLIED_CHANGES, HOUSES
 from housebook.jobs.runlog import logged_run
 from housebook.operators.changes import CHANGE_ORDER, effective_changes, is_upsert, latest_changes
 from housebook.operators.cleaning import clean
-from housebook.operators.joins import sized_for_join
+from housebook.operators.joins import join_written
 from housebook.operators.ordering import sort_evenly
 from housebook.operators.publishing import publishable
 from housebook.session import concurrently
@@ -24,16 +24,15 @@ def _not_yet_applied(latest: DataFrame, version: Version) -> DataFrame:
     applied = version.read(APPLIED_CHANGES).select(
         F.col("house_key").alias("applied_key"), F.struct(*CHANGE_ORDER).alias("applied")
     )
-    superseded = (
-        (F.col("house_key") == F.col("applied_key")) & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
-    )
+    is_same_house = F.col("house_key") == F.col("applied_key")
+    superseded = is_same_house & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
     return latest.join(applied, superseded, "left_anti")
 
 
 def _files_holding(ids: DataFrame, version: Version) -> set[str]:
     """The names of the table's files that hold one of the ids; reads the id column only."""
     located = version.read(HOUSES).select("house_id", F.col("_metadata.file_name"))
-    holding = located.join(ids, "house_id", "left_semi").select("file_name").distinct()
+    holding = join_written(located, ids, ["house_id"], "left_semi").select("file_name").distinct()
     return {row.file_name for row in holding.collect()}
 
 
@@ -49,12 +48,12 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
         winners = materialize(_not_yet_applied(latest_changes(effective_changes(changes)), update))
         if winners.isEmpty():
             return
-        ids = sized_for_join(winners.select(F.col("house_key").alias("house_id")))
+        ids = winners.select(F.col("house_key").alias("house_id"))
         touched_names = _files_holding(ids, update)
         touched, untouched = [], []
         for file in update.files(HOUSES):
             (touched if file.rpartition("/")[2] in touched_names else untouched).append(file)
-        survivors = update.read(HOUSES, touched).join(ids, "house_id", "left_anti")
+        survivors = join_written(update.read(HOUSES, touched), ids, ["house_id"], "left_anti")
         merged = survivors.unionByName(publishable(clean(winners.where(is_upsert()))))
         concurrently(
             spark,

@@ -4,11 +4,15 @@ The feed delivers at least once and in any order. A building's changes are order
 ``changed_at``, then ``change_id``; when they were logged plays no part.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import is_positive, valid_year
-from housebook.operators.cleaning import counted_year, is_complete, parsed
+from housebook.functions.parsing import is_positive
+from housebook.operators.cleaning import counted_year, is_complete, known_year, parsed
 from housebook.operators.duplicates import has_usable_id
 from housebook.operators.joins import join_lookup
 from housebook.operators.ordering import with_previous
@@ -42,9 +46,23 @@ def latest_changes(effective: DataFrame) -> DataFrame:
     """The last change of each ``house_key``, reduced within partitions before the shuffle."""
     others = [name for name in effective.columns if name != "house_key"]
     latest = F.max_by(F.struct(*others), F.struct(*CHANGE_ORDER))
-    return (
-        effective.groupBy("house_key").agg(latest.alias("latest")).select("house_key", "latest.*")
-    )
+    houses = effective.groupBy("house_key").agg(latest.alias("latest"))
+    return houses.select("house_key", "latest.*")
+
+
+def drop_redelivered(changes: DataFrame) -> DataFrame:
+    """One row per ``change_id``, in a batch or over the whole life of a stream.
+
+    A stream shuffles every row before it drops duplicates. Copies are therefore thinned out where
+    they are read, so that a change which is delivered over and over cannot flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["change_id"], return_index=True)
+            yield batch.take(first_rows)
+
+    return changes.mapInArrow(thin_out, changes.schema).dropDuplicates(["change_id"])
 
 
 def classify_changes(changes: DataFrame) -> DataFrame:
@@ -80,9 +98,7 @@ def hourly_quality(changes: DataFrame) -> DataFrame:
     defects = {
         "delete_count": is_delete(),
         "incomplete_count": is_upsert() & ~is_complete(),
-        "bad_year_count": is_upsert() & is_complete() & valid_year(
-            F.col("maintenance_year")
-        ).isNull(),
+        "bad_year_count": is_upsert() & is_complete() & known_year().isNull(),
         "late_count": logged - edited > _HOUR_SECONDS * 10**6,
     }
     flagged = changes.where(F.col("changed_at").isNotNull()).select(
@@ -90,9 +106,9 @@ def hourly_quality(changes: DataFrame) -> DataFrame:
         F.timestamp_micros(hour).alias("hour_start"),
         *(flag.alias(name) for name, flag in defects.items()),
     )
-    return flagged.dropDuplicates(["change_id"]).groupBy("hour_start").agg(
-        F.count("*").alias("change_count"), *(F.count_if(name).alias(name) for name in defects)
-    )
+    hours = drop_redelivered(flagged).groupBy("hour_start")
+    counts = (F.count_if(name).alias(name) for name in defects)
+    return hours.agg(F.count("*").alias("change_count"), *counts)
 
 
 def area_readings(changes: DataFrame) -> DataFrame:
@@ -107,31 +123,31 @@ def area_readings(changes: DataFrame) -> DataFrame:
     return readings.where(is_positive(F.col("square")))
 
 
-def judge_jumps(history: DataFrame, arrived: DataFrame, factor: float = 2) -> DataFrame:
-    """Judge newly arrived area readings, and the known ones that they may have cut in before.
-
-    Both inputs hold distinct ``area_readings``. Each judged reading comes with its predecessor, and
-    with ``is_jump`` if its area is ``factor`` times greater or smaller. Of a building's history,
-    only the part from its earliest new reading on is compared again, and the one reading before.
-    """
+def _to_judge(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per building with new readings: all from the earliest new one on, and the last before it."""
     moment = F.struct(*CHANGE_ORDER)
-    earliest = arrived.groupBy("house_id").agg(F.min(moment).alias("since")).select(
-        "house_id", *(F.col(f"since.{name}").alias(f"since_{name}") for name in CHANGE_ORDER)
-    )
-    since = F.struct(*(F.col(f"since_{name}").alias(name) for name in CHANGE_ORDER))
-    related = join_lookup(history, earliest, ["house_id"]).select(
-        *history.columns, (moment < since).alias("is_before")
-    )
+    earliest = arrived.groupBy("house_id").agg(F.min(moment).alias("since"))
+    flat = earliest.select("house_id", "since.*").toDF("house_id", "since_at", "since_id")
+    since = F.struct(F.col("since_at").alias("changed_at"), F.col("since_id").alias("change_id"))
+    related = join_lookup(history, flat, ["house_id"])
     anchors = (
-        related.where("is_before")
+        related.where(moment < since)
         .groupBy("house_id")
         .agg(F.max(F.struct(*CHANGE_ORDER, "square")).alias("anchor"))
         .select("house_id", "anchor.*")
     )
-    judged = related.where(~F.col("is_before")).drop("is_before").unionByName(arrived).distinct()
-    linked = with_previous(
-        materialize(judged.unionByName(anchors)), ["house_id"], CHANGE_ORDER, ["square"]
-    )
+    later = related.where(moment >= since).select(history.columns)
+    return later.unionByName(arrived).distinct().unionByName(anchors)
+
+
+def judge_jumps(history: DataFrame, arrived: DataFrame, factor: float = 2) -> DataFrame:
+    """Judge newly arrived ``area_readings``, and the known ones that they may have cut in before.
+
+    Each judged reading comes with its predecessor, and with ``is_jump`` if its area is at least
+    ``factor`` times greater or smaller. A building's first reading is not judged.
+    """
+    readings = materialize(_to_judge(history, arrived))
+    linked = with_previous(readings, ["house_id"], CHANGE_ORDER, ["square"])
     square, previous = F.col("square"), F.col("previous.square")
     return linked.where(F.col("previous").isNotNull()).select(
         *history.columns,

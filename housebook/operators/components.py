@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.operators.joins import join_lookup, sized_for_join
+from housebook.operators.joins import join_lookup, join_written
 from housebook.sources.scratch import materialize
 
 # Once no more links than this are left, one task finishes the job in a few megabytes.
@@ -28,20 +28,18 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``target`` that it merges into."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("target"))
-    return materialize(
-        offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
-    )
+    chosen = F.min_by("target", priority("target"))
+    return materialize(offers.groupBy("node").agg(chosen.alias("target")))
 
 
 def _apply_merges(links: DataFrame, merges: DataFrame) -> DataFrame:
-    sized = sized_for_join(merges)
     for end in ("a", "b"):
-        moved = links.join(sized.withColumnRenamed("node", end), end)
+        moved = join_written(links, merges.withColumnRenamed("node", end), [end])
         links = moved.drop(end).withColumnRenamed("target", end)
     return _distinct_links(links)
 

@@ -26,20 +26,29 @@ def size_in_memory(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def sized_for_join(table: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if it measures small enough, else for a merge join."""
+def join_written(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a written table without letting one key's rows pile up in one task.
+
+    The table is measured first. A small one is broadcast, so the rows do not move at all. A large
+    one is joined through a shuffle, in which adaptive execution splits the hot keys. The keys must
+    have the same types on both sides.
+    """
     if size_in_memory(table) <= BROADCAST_LIMIT_BYTES:
-        return F.broadcast(table)
-    return table.hint("merge")
+        return rows.join(F.broadcast(table), list(keys), how)
+    # Spark leaves a hot key whole if a later step could reuse the join's partitioning. None can
+    # once it includes a column that is dropped. The hash is also quicker to sort by than text.
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right.hint("merge"), ["_hash", *keys], how).drop("_hash")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` without letting one key's rows pile up in one task.
+    """As ``join_written``, for a lookup that is still to be computed.
 
-    The lookup is written and measured first. A small one is broadcast, so the rows do not move at
-    all. A large one is joined through a shuffle in which adaptive execution splits the hot keys;
-    it can do so only because the lookup is a plain scan by then and no longer an aggregate.
+    It is written first: it can then be measured, and Spark splits hot keys only in a join whose
+    sides do not come straight from an aggregation.
     """
-    return rows.join(sized_for_join(materialize(lookup)), list(keys), how)
+    return join_written(rows, materialize(lookup), keys, how)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housebook.functions.geo import EARTH_RADIUS_M, cartesian_m
-from housebook.operators.joins import join_lookup, sized_for_join
+from housebook.operators.joins import join_lookup, join_written
 from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
@@ -72,25 +72,46 @@ def _with_cubes_around(rows: DataFrame, box: Column, side: float, reach: float)
     return rows.withColumn("cube_b", F.concat_ws(",", *indexes)).drop(*indexes)
 
 
+def _findings(rows: DataFrame, weight: Column, chord: Column) -> DataFrame:
+    """What points have found: some ``weight`` within reach, and a ``chord`` to another point."""
+    return rows.select(*_POSITION, weight.alias("found"), chord.cast("double").alias("chord"))
+
+
 def _compare(askers: DataFrame, points: DataFrame, side: float, reach: float) -> DataFrame:
-    """The weight ``found`` by each asking point in its ``cube_b``, and the ``chord`` to it."""
-    others = points.select(
-        *(F.col(name).alias(f"other_{name}") for name in points.columns),
-        _cube(side).alias("cube_b"),
-    )
+    """What each asking point finds among the points of its ``cube_b``."""
+    renamed = (F.col(name).alias(f"other_{name}") for name in points.columns)
+    others = points.select(_cube(side).alias("cube_b"), *renamed)
     chord = _length(F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
     is_another = reduce(or_, (F.col(name) != F.col(f"other_{name}") for name in _POSITION))
     found = askers.join(others.hint("merge"), "cube_b").where(chord <= reach)
-    return found.select(
-        *_POSITION, F.col("other_weight").alias("found"), F.when(is_another, chord).alias("chord")
-    )
+    return _findings(found, F.col("other_weight"), F.when(is_another, chord))
+
+
+def _points_in(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
+    """The points of the cubes that take part in the pairs."""
+    cubes = pairs.select(F.explode(F.array("cube_a", "cube_b")).alias("cube")).distinct()
+    inside = join_lookup(points.withColumn("cube", _cube(side)), cubes, ["cube"], "left_semi")
+    return materialize(inside.drop("cube"))
+
+
+def _spread(pairs: DataFrame, key: str) -> DataFrame:
+    """Pairs take few bytes but stand for much work, so they must not be coalesced by size."""
+    return pairs.repartition(shuffle_partitions(pairs.sparkSession), key)
+
 
+def _compare_pairs(points: DataFrame, pairs: DataFrame, side: float, reach: float) -> DataFrame:
+    """What the points of each first cube find among those of the second."""
+    involved = _points_in(points, pairs, side)
+    askers = _spread(pairs, "cube_a").join(involved.withColumn("cube_a", _cube(side)), "cube_a")
+    in_reach = askers.where(_gap(_point_as_box(), F.col("b")) <= reach)
+    return _compare(_spread(in_reach, "cube_b"), involved, side, reach)
 
-def _credit(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
-    """For the points of each first cube, the weight of the cubes wholly within their reach."""
-    totals = pairs.groupBy("cube_a").agg(F.sum("b.weight").alias("found"))
+
+def _credit_pairs(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
+    """The points of each first cube find the whole weight of the second."""
+    totals = pairs.groupBy("cube_a").agg(F.sum("b.weight").alias("total"))
     credited = join_lookup(points.withColumn("cube_a", _cube(side)), totals, ["cube_a"])
-    return credited.select(*_POSITION, "found", F.lit(None).cast("double").alias("chord"))
+    return _findings(credited, F.col("total"), F.lit(None))
 
 
 def _boxes(points: DataFrame, side: float) -> DataFrame:
@@ -101,9 +122,8 @@ def _boxes(points: DataFrame, side: float) -> DataFrame:
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return materialize(
-        points.groupBy(_cube(side), _cube(side * _SHRINK)).agg(box).toDF("cube", "parent", "box")
-    )
+    cubes = points.groupBy(_cube(side).alias("cube"), _cube(side * _SHRINK).alias("parent"))
+    return materialize(cubes.agg(box.alias("box")))
 
 
 def _as_side(boxes: DataFrame, name: str) -> DataFrame:
@@ -117,9 +137,8 @@ def _classify(pairs: DataFrame, reach: float, comparisons: float) -> DataFrame:
     a pair that lies farther apart than that may be settled as a whole.
     """
     a, b, gap, near = map(F.col, ("a", "b", "gap", "near"))
-    measured = pairs.withColumns(
-        {"gap": _gap(a, b), "near": F.least(near, F.when(a["points"] > 1, _span(a, a)))}
-    )
+    diagonal = F.when(a["points"] > 1, _span(a, a))
+    measured = pairs.withColumns({"gap": _gap(a, b), "near": F.least(near, diagonal)})
     verdict = (
         F.when((_span(a, b) <= reach) & (gap > near), "whole")
         .when(a["points"].cast("double") * b["points"] <= comparisons, "compare")
@@ -129,42 +148,30 @@ def _classify(pairs: DataFrame, reach: float, comparisons: float) -> DataFrame:
     return materialize(within_reach.select("cube_a", "cube_b", b, near, verdict.alias("verdict")))
 
 
-def _points_in(points: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
-    cubes = pairs.select(F.explode(F.array("cube_a", "cube_b")).alias("cube")).distinct()
-    inside = join_lookup(points.withColumn("cube", _cube(side)), cubes, ["cube"], "left_semi")
-    return materialize(inside.drop("cube"))
-
-
 def _search_crowds(points: DataFrame, side: float, reach: float, crowd: int) -> Iterator[DataFrame]:
-    """What every point finds in the crowded cubes, one result for each size of cube."""
-    tasks = shuffle_partitions(points.sparkSession)
+    """What every point finds in the crowded cubes, from the largest cubes to the smallest."""
     boxes = _boxes(points, side)
     probes = _with_cubes_around(_as_side(boxes, "a"), F.col("a"), side, reach)
     crowded = _as_side(boxes.where(F.col("box.points") > crowd), "b")
     candidates = probes.join(crowded, "cube_b").withColumn("near", F.lit(reach))
     while True:
-        pairs = _classify(candidates, reach, crowd**2 if side > _SMALLEST_SIDE_M else math.inf)
-        verdicts = {row.verdict for row in pairs.select("verdict").distinct().collect()}
-        whole, compared, split = (
-            pairs.where(F.col("verdict") == each) for each in ("whole", "compare", "split")
-        )
-        if "whole" in verdicts:
-            yield _credit(points, whole, side)
-        if "compare" in verdicts:
-            # Pairs are small but stand for much work, so they are spread whatever their size.
-            placed = points.withColumn("cube_a", _cube(side)).hint("merge")
-            askers = compared.repartition(tasks, "cube_a").join(placed, "cube_a")
-            yield _compare(
-                askers.where(_gap(_point_as_box(), F.col("b")) <= reach), points, side, reach
-            )
-        if "split" not in verdicts:
+        classified = _classify(candidates, reach, crowd**2 if side > _SMALLEST_SIDE_M else math.inf)
+        pairs = {
+            verdict: classified.where(F.col("verdict") == verdict)
+            for (verdict,) in classified.select("verdict").distinct().collect()
+        }
+        if "whole" in pairs:
+            yield _credit_pairs(points, pairs["whole"], side)
+        if "compare" in pairs:
+            yield _compare_pairs(points, pairs["compare"], side, reach)
+        if "split" not in pairs:
             return
-        points = _points_in(points, split, side)
+        points = _points_in(points, pairs["split"], side)
         side /= _SHRINK
         boxes = _boxes(points, side)
-        parents = split.select("cube_a", "cube_b", "near").toDF("parent_a", "parent_b", "near")
+        parents = pairs["split"].withColumnsRenamed({"cube_a": "parent_a", "cube_b": "parent_b"})
         candidates = (
-            parents.repartition(tasks, "parent_a")
+            _spread(parents.drop("b"), "parent_a")
             .join(_as_side(boxes, "a"), "parent_a")
             .join(_as_side(boxes, "b"), "parent_b")
         )
@@ -179,23 +186,20 @@ def count_neighbours(located: DataFrame, radius_m: float, crowd: int = CROWD) ->
     side = _FIRST_SIDE_IN_RADII * reach
     positions = located.groupBy(*_POSITION).agg(F.count("*").alias("weight"))
     points = materialize(positions.withColumns(cartesian_m(*map(F.col, _POSITION))))
-    placed = points.withColumn("cube", _cube(side))
-    crowded = materialize(placed.groupBy("cube").count().where(F.col("count") > crowd))
-
-    askers = _with_cubes_around(points, _point_as_box(), side, reach)
-    if crowded.isEmpty():
-        findings = [_compare(askers, points, side, reach)]
-    else:
-        scattered = placed.join(sized_for_join(crowded), "cube", "left_anti").drop("cube")
-        findings = [
-            _compare(askers, scattered, side, reach), *_search_crowds(points, side, reach, crowd)
-        ]
-    shared = points.where(F.col("weight") > 1).select(
-        *_POSITION, F.lit(0).alias("found"), F.lit(0.0).alias("chord")
-    )
+    findings = [_findings(points.where(F.col("weight") > 1), F.lit(0), F.lit(0))]
+
+    askers, scattered = _with_cubes_around(points, _point_as_box(), side, reach), points
+    placed = points.withColumn("cube_b", _cube(side))
+    crowded = materialize(placed.groupBy("cube_b").count().where(F.col("count") > crowd))
+    if not crowded.isEmpty():
+        askers = join_written(askers, crowded, ["cube_b"], "left_anti")
+        scattered = join_written(placed, crowded, ["cube_b"], "left_anti").drop("cube_b")
+        findings += _search_crowds(points, side, reach, crowd)
+    findings.append(_compare(askers, scattered, side, reach))
 
     # Every point has also found itself.
-    return reduce(DataFrame.unionByName, findings, shared).groupBy(*_POSITION).agg(
+    by_position = reduce(DataFrame.unionByName, findings).groupBy(*_POSITION)
+    return by_position.agg(
         (F.sum("found") - 1).alias("neighbour_count"),
         (2 * EARTH_RADIUS_M * F.asin(F.min("chord") / (2 * EARTH_RADIUS_M))).alias("nearest_m"),
     )

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from housebook.functions.aggregates import most_frequent
 from housebook.functions.parsing import valid_year
+from housebook.functions.repairs import repaired_number, repaired_year
 from housebook.functions.text import is_blank
 from housebook.operators.cleaning import PARSERS, drop_incomplete, known_year
 from housebook.operators.publishing import raw_has_negative_value, raw_year_is_published
 
+_PARSERS_WITH_YEAR = {**PARSERS, "maintenance_year": valid_year}
+
+# A guess at an identifier could merge different things, so none is suggested.
+_IDENTIFIERS = ("house_id", "communal_service_id")
+
 _MISSING_REASONS = {
     "maintenance_year": "missing_year",
     "square": "missing_square",
@@ -50,7 +56,6 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 def cast_losses(raw: DataFrame) -> DataFrame:
     """Per region and parsed column of the complete rows: values missing, lost and kept."""
-    parsers = {**PARSERS, "maintenance_year": valid_year}
     measures = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -58,7 +63,7 @@ def cast_losses(raw: DataFrame) -> DataFrame:
             (F.count(name) - F.count(parse(F.col(name)))).alias("lost_count"),
             F.count(parse(F.col(name))).alias("kept_count"),
         )
-        for name, parse in parsers.items()
+        for name, parse in _PARSERS_WITH_YEAR.items()
     ]
     regions = drop_incomplete(raw).groupBy("region").agg(F.array(*measures).alias("columns"))
     lost, kept = F.col("lost_count"), F.col("kept_count")
@@ -66,6 +71,30 @@ def cast_losses(raw: DataFrame) -> DataFrame:
     return losses.withColumn("lost_share", F.try_divide(lost, lost + kept))
 
 
+def repairable_values(raw: DataFrame) -> DataFrame:
+    """The texts that cleaning loses from complete rows but that have a plain ``suggested_value``.
+
+    Only lost values are counted, and each distinct text is then read once.
+    """
+    lost = {
+        name: F.when(parse(F.col(name)).isNull(), F.col(name))
+        for name, parse in _PARSERS_WITH_YEAR.items()
+        if name not in _IDENTIFIERS
+    }
+    texts = value_counts(drop_incomplete(raw).withColumns(lost), *lost)
+    name, text = F.col("column_name"), F.col("value")
+    number = repaired_number(text)
+    suggestion = (
+        F.when(name == "maintenance_year", repaired_year(text).cast("double"))
+        .when((name != "population") | (F.abs(number) < 2**31), number)
+        .alias("suggested_value")
+    )
+    suggested = texts.select(
+        name, text.alias("raw_text"), suggestion, F.col("count").alias("row_count")
+    )
+    return suggested.dropna(subset="suggested_value")
+
+
 def unpublished_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that publishing does not store, unchanged, with the first ``reason`` why."""
     reason = F.coalesce(

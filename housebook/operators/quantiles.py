@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from housebook.operators.joins import sized_for_join
+from housebook.operators.joins import join_written
 from housebook.sources.scratch import materialize
 
 BINS = 4096
@@ -75,7 +75,7 @@ def exact_quantiles(
     finer = F.when(F.col("_rows") <= bins, x).otherwise(F.floor((x - low) / (high - low) * bins))
     settled = [searches.where(low == high)]
     while not (unsettled := searches.where(low < high)).isEmpty():
-        inside = values.join(sized_for_join(unsettled), list(keys)).where(x.between(low, high))
+        inside = join_written(values, unsettled, keys).where(x.between(low, high))
         histogram = _histogram(
             inside.withColumn("_bin", finer), *keys, "_name", "group_count", "_position"
         )

@@ -166,7 +166,7 @@ def frequent_localities(houses: DataFrame, min_share: float = 0.005) -> DataFram
 
     Counting by name combines within partitions, so exact counts cost no more than a sketch.
     """
-    counts = count_by(houses, "locality_name")
+    counts = materialize(count_by(houses, "locality_name"))
     total = counts.agg(F.sum("building_count")).scalar()
     names = counts.select(
         "locality_name", F.col("building_count").alias("estimated_count"), total.alias("total_rows")

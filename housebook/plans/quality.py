@@ -29,6 +29,11 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cast_losses(raw_rows(spark, data_dir))
 
 
+def repairable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that cleaning loses although their meaning is plain, with the value to put back."""
+    return quality.repairable_values(raw_rows(spark, data_dir))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every raw row that is not published, with the reason, and return them as stored."""
     store = Store(spark, output_dir)

@@ -88,14 +88,19 @@ class Update(Version):
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*keep, part]}
         return self.read(table, [part])
 
-    def route(self, rows: DataFrame, by: str, tables: Sequence[str]) -> None:
-        """Append each row to the table that its column ``by`` names, all in one pass."""
+    def route(self, rows: DataFrame, by: str, tables: Sequence[str]) -> list[DataFrame]:
+        """Append each row to the table that its column ``by`` names, all in one pass.
+
+        Returns what each of the tables was given, as written.
+        """
         folder = self._write_folder(tables[0], rows, [by])
-        filled = self.root.names(f"{folder}/{by}=*")
+        schema = rows.drop(by).schema.jsonValue()
+        written = []
         for table in tables:
-            parts = [f"{folder}/{name}" for name in filled if name == f"{by}={table}"]
-            schema = rows.drop(by).schema.jsonValue()
+            parts = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{by}={table}")]
             self.tables[table] = {"schema": schema, "parts": [*self.parts(table), *parts]}
+            written.append(self.read(table, parts))
+        return written
 
     def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = OwnFolder(self.root.spark, self.root.path_of(table), f"v{self.number:09d}")

@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from housebook.jobs.publish import HOUSES, REJECTED, routed
 from housebook.operators.cleaning import clean
+from housebook.operators.joins import join_lookup
 from housebook.operators.publishing import shape
 from housebook.schema import DELIVERED_FILES, PUBLISHED
 from housebook.sources.deliveries import open_files, read_records
+from housebook.sources.scratch import materialize
 from housebook.sources.store import Store, Update
 from housebook.streaming.sink import AVAILABLE_NOW, KeyedTable, Trigger, start_stream
 
@@ -22,6 +24,13 @@ _FILE_LABELS = StructType(
 _INGESTED = StructType([DELIVERED_FILES["file_id"], *PUBLISHED.fields])
 
 
+def _unreadable(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The unreadable files. One that gave rows is readable, so only the others are opened again."""
+    fruitful = loaded.select("file_id").distinct()
+    barren = materialize(join_lookup(files, fruitful, ["file_id"], "left_anti"))
+    return barren.select(_FILE_LABELS.fieldNames()).join(open_files(barren), "file_id", "left_anti")
+
+
 def ingest_files(
     files: DataFrame, store: Store, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -31,15 +40,9 @@ def ingest_files(
     """
 
     def write_batch(batch: DataFrame, update: Update) -> None:
-        before = set(update.parts(HOUSES))
-        update.route(
-            routed(shape(clean(read_records(batch)), "file_id")), "table", [HOUSES, REJECTED]
-        )
-        # A file that gave rows was readable, so only the others are opened a second time.
-        loaded = update.read(HOUSES, [part for part in update.parts(HOUSES) if part not in before])
-        barren = batch.join(loaded.select("file_id").distinct(), "file_id", "left_anti")
-        unreadable = barren.join(open_files(barren), "file_id", "left_anti")
-        update.append(UNREADABLE_FILES, unreadable.select(_FILE_LABELS.fieldNames()))
+        shaped = shape(clean(read_records(batch)), "file_id")
+        loaded, _ = update.route(routed(shaped), "table", [HOUSES, REJECTED])
+        update.append(UNREADABLE_FILES, _unreadable(batch, loaded))
 
     with store.update() as update:
         update.create(HOUSES, _INGESTED)
@@ -51,10 +54,13 @@ def ingest_files(
 def running_extremes(raw: DataFrame) -> DataFrame:
     """Each region's least and greatest area so far, with the lowest address that holds it."""
     square, address = F.col("square"), F.col("full_address")
-    regions = clean(raw).where(square.isNotNull()).groupBy("region").agg(
+    # Among equal areas the lowest address wins, so the greatest area is found as a minimum too.
+    descending = [~F.isnan(square), -square]
+    measured = clean(raw).where(square.isNotNull())
+    regions = measured.groupBy("region").agg(
         F.count("*").alias("measured_count"),
         F.min(F.struct(square, address)).alias("least"),
-        F.min(F.struct(~F.isnan(square), -square, address, square)).alias("greatest"),
+        F.min(F.struct(*descending, address, square)).alias("greatest"),
     )
     return regions.select(
         "region",

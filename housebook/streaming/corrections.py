@@ -6,15 +6,13 @@ the order of arrival, on the borders of micro-batches or on restarts.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from housebook.functions.parsing import decade
 from housebook.operators import changes as feed
-from housebook.operators.cleaning import counted_year, is_complete, parsed
-from housebook.operators.joins import sized_for_join
+from housebook.operators import ledger
 from housebook.schema import REGISTER_COLUMNS
 from housebook.session import concurrently
 from housebook.sources.scratch import materialize
@@ -35,7 +33,7 @@ def clean_changes(
     changes: DataFrame, store: Store, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Drop redelivered changes, then append the usable ones typed and quarantine the others raw."""
-    classified = feed.classify_changes(changes.dropDuplicates(["change_id"]))
+    classified = feed.classify_changes(feed.drop_redelivered(changes))
     is_unusable = F.col("outcome").isin("invalid", "incomplete")
 
     def write_batch(batch: DataFrame, update: Update) -> None:
@@ -55,9 +53,8 @@ def clean_changes(
 def read_clean_changes(store: Store) -> DataFrame:
     """Every distinct change so far, typed and with its outcome, wherever it was routed."""
     version = store.current()
-    return version.read(ACCEPTED_CHANGES).unionByName(
-        feed.typed_changes(version.read(QUARANTINED_CHANGES))
-    )
+    quarantined = feed.typed_changes(version.read(QUARANTINED_CHANGES))
+    return version.read(ACCEPTED_CHANGES).unionByName(quarantined)
 
 
 def track_current_houses(
@@ -106,20 +103,12 @@ def alert_area_jumps(
     return start_stream(readings, store, write_batch, trigger)
 
 
-def _counted_decade() -> Column:
-    """The decade in which a raw row counts, or null if it is incomplete."""
-    return F.when(is_complete(), decade(counted_year()))
-
-
 def _post(update: Update, entries: DataFrame) -> None:
-    """Append entries to the ledger and add their weights to the report."""
-    posted = update.append(DECADE_LEDGER, entries).select("decade", "building_count")
+    """Append entries to the ledger and add them to the report."""
+    posted = update.append(DECADE_LEDGER, entries)
     if DECADE_REPORT in update:
-        posted = posted.unionByName(update.read(DECADE_REPORT))
-    totals = posted.groupBy("decade").agg(F.sum("building_count").alias("building_count"))
-    update.replace(
-        DECADE_REPORT, totals.where(F.col("decade").isNotNull() & (F.col("building_count") > 0))
-    )
+        posted = posted.unionByName(update.read(DECADE_REPORT), allowMissingColumns=True)
+    update.replace(DECADE_REPORT, ledger.add_up(posted))
 
 
 def track_decades(
@@ -127,43 +116,13 @@ def track_decades(
 ) -> StreamingQuery:
     """Keep ``DECADE_REPORT`` equal to the report on ``raw`` with the corrections applied.
 
-    A narrow ledger records what each id adds to which decade; ``raw`` is read only to open it. A
-    change that is newer than its id's entries reverses their balance and posts its own record, and
-    the report moves by just those entries.
+    ``raw`` is read only once, to open the ledger when the store is new.
     """
-    counted = feed.effective_changes(changes).select(
-        "house_key", F.when(feed.is_upsert(), _counted_decade()).alias("decade"), *feed.CHANGE_ORDER
-    )
-    moment = F.struct(*feed.CHANGE_ORDER)
 
     def write_batch(batch: DataFrame, update: Update) -> None:
-        latest = materialize(feed.latest_changes(batch))
-        entries = update.read(DECADE_LEDGER).join(
-            sized_for_join(latest.select("house_key")), "house_key", "left_semi"
-        )
-        balances = entries.groupBy("house_key", "decade").agg(
-            F.sum("building_count").alias("balance"), F.max(moment).alias("moment")
-        )
-        # An id has at most one balance per decade, however many rows it has.
-        reversal = F.struct("decade", (-F.col("balance")).alias("building_count"))
-        accounts = balances.groupBy("house_key").agg(
-            F.collect_list(F.when(F.col("balance") != 0, reversal)).alias("reversals"),
-            F.max("moment").alias("last_posted"),
-        )
-        newer = latest.join(accounts, "house_key", "left").where(
-            F.col("last_posted").isNull() | (moment > F.col("last_posted"))
-        )
-        own = F.array(F.struct("decade", F.lit(1).cast("long").alias("building_count")))
-        postings = F.inline(F.coalesce(F.concat("reversals", own), own))
-        _post(update, newer.select("house_key", *feed.CHANGE_ORDER, postings))
+        _post(update, ledger.correcting_entries(update.read(DECADE_LEDGER), batch))
 
     with store.update() as update:
         if DECADE_LEDGER not in update:
-            opening = raw.where(is_complete()).groupBy(
-                parsed("house_id").alias("house_key"),
-                F.lit(None).cast("timestamp").alias("changed_at"),
-                F.lit(None).cast("long").alias("change_id"),
-                _counted_decade().alias("decade"),
-            )
-            _post(update, opening.agg(F.count("*").alias("building_count")))
-    return start_stream(counted, store, write_batch, trigger)
+            _post(update, ledger.opening_entries(raw))
+    return start_stream(changes, store, write_batch, trigger)

@@ -45,7 +45,7 @@ def test_ragged_records_and_plain_characters(spark):
     assert ids_and_regions(spark, little_endian(text)) == expected
 
 
-def test_a_large_file_is_parsed_by_several_tasks(spark):
+def test_a_large_file_is_parsed_by_several_tasks(spark, many_partitions):
     rows = [house(house_id=str(n), description=f'строка\n"{n}",\r\n') for n in range(500)]
     delivered = files(
         spark, little_endian("\n" + csv_text(rows)), little_endian(csv_text([])), b"x" * 9001
