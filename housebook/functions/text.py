@@ -26,3 +26,8 @@ def address_key(text: Column) -> Column:
 def digit_runs(text: Column) -> Column:
     """The text's runs of digits in their order, separated by spaces."""
     return F.trim(F.regexp_replace(text, r"\P{Nd}++", " "))
+
+
+def without_numbers(text: Column) -> Column:
+    """The text with a single 0 for each run of digits."""
+    return F.regexp_replace(text, r"\p{Nd}++", "0")

@@ -82,13 +82,12 @@ def suspicious_records(houses: DataFrame) -> DataFrame:
     norms = _norms(signals)
     deviations = {name: _deviation(name, norms[name]) for name in _EXPECTED_BY}
     deviations["position"] = F.greatest(deviations["position"], F.lit(0.0))
+    latitude, longitude = (F.abs(F.nanvl(axis, F.lit(0))) for axis in ("latitude", "longitude"))
     impossible = {
         "year": F.lit(False),
         "area": ~is_positive(F.col("square")),
         "residents": F.col("population") < 0,
-        "position": (F.abs(F.nanvl("latitude", F.lit(0))) > 90) | (
-            F.abs(F.nanvl("longitude", F.lit(0))) > 180
-        ),
+        "position": (latitude > 90) | (longitude > 180),
     }
     sized = signals.withColumns(
         {

@@ -94,9 +94,8 @@ def _predict(
     mean, lowest, highest = rows.agg(F.avg("label"), F.min("label"), F.max("label")).first()
     wanted = F.col("role") != "train"
     if lowest == highest:
-        return rows.where(wanted).withColumn(
-            "prediction", F.lit(fallback if mean is None else lowest)
-        )
+        constant = fallback if mean is None else lowest
+        return rows.where(wanted).withColumn("prediction", F.lit(constant))
 
     filled = {f"{name}_or_0": F.coalesce(name, F.lit(0.0)) for name in numbers}
     absent = {f"{name}_is_absent": F.col(name).isNull().cast("double") for name in numbers}
@@ -112,9 +111,8 @@ def estimate_years(houses: DataFrame) -> DataFrame:
     """A year for each missing or test row, from its walls, size, town and street."""
     year, square = known_year(), F.col("square")
     numbers = {"log_area": F.when(is_positive(square), F.log(square)), "log_floors": _log_floors()}
-    peers = {
-        "walls": F.xxhash64(_described("стены", "[^.,]*+")), "town": _town(), "street": _street()
-    }
+    walls = F.xxhash64(_described("стены", "[^.,]*+"))
+    peers = {"walls": walls, "town": _town(), "street": _street()}
     predicted = _predict(houses, year, year.cast("double"), numbers, peers, DEFAULT_YEAR)
     return predicted.select(
         "house_id",

@@ -1,4 +1,4 @@
-"""Joining many rows to a table that has one row per key."""
+"""Joining many rows to a table that has one row, or a few, per key."""
 
 from collections.abc import Sequence
 

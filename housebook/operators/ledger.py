@@ -31,18 +31,24 @@ def opening_entries(raw: DataFrame) -> DataFrame:
     )
 
 
+def balances(entries: DataFrame) -> DataFrame:
+    """The same ledger with one entry per id and decade, stamped with its latest change."""
+    totals = entries.groupBy("house_key", "decade").agg(
+        F.max(F.struct(*CHANGE_ORDER)).alias("last"),
+        F.sum("building_count").alias("building_count"),
+    )
+    return totals.select("house_key", "last.*", "decade", "building_count")
+
+
 def _accounts(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     """Per key, when it was ``last_posted`` and the ``reversals`` that would bring it to zero."""
-    balances = (
-        join_written(ledger, keys, ["house_key"], "left_semi")
-        .groupBy("house_key", "decade")
-        .agg(F.sum("building_count").alias("balance"), F.max(F.struct(*CHANGE_ORDER)).alias("at"))
-    )
+    touched = balances(join_written(ledger, keys, ["house_key"], "left_semi"))
+    balance = F.col("building_count")
     # An id has at most one balance per decade, however many rows it has.
-    reversal = F.struct("decade", (-F.col("balance")).alias("building_count"))
-    return balances.groupBy("house_key").agg(
-        F.collect_list(F.when(F.col("balance") != 0, reversal)).alias("reversals"),
-        F.max("at").alias("last_posted"),
+    reversal = F.when(balance != 0, F.struct("decade", (-balance).alias("building_count")))
+    return touched.groupBy("house_key").agg(
+        F.collect_list(reversal).alias("reversals"),
+        F.max(F.struct(*CHANGE_ORDER)).alias("last_posted"),
     )
 
 

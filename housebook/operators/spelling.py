@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from housebook.functions import addresses
 from housebook.functions.aggregates import most_frequent
-from housebook.functions.text import address_key, digit_runs, normal_name
+from housebook.functions.text import address_key, digit_runs, normal_name, without_numbers
 from housebook.operators.cleaning import is_complete
 from housebook.operators.joins import join_lookup
 from housebook.operators.quality import value_counts
 from housebook.schema import REQUIRED_COLUMNS
-from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
 # A street name is taken for a slip when a name one edit away is this many times as common.
 SLIP_RATIO = 4
 
-_SIGNATURES_PER_TASK = 500_000
-
 
 def name_variants(
     raw: DataFrame, columns: Sequence[str] = ("region", "locality_name")
@@ -64,63 +61,63 @@ def recover_regions(raw: DataFrame) -> DataFrame:
     return join_lookup(orphans, known, ["name"], "left").drop("name")
 
 
-def one_edit_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """Pairs of rows, ``a`` and ``b``, of one block whose texts differ by one character.
+def _shared_deletions(wordings: DataFrame) -> DataFrame:
+    """Each ``_cut`` that leaves a wording with a ``_remainder`` which its block has more than once.
+
+    Cut 0 leaves the wording whole. Blocks, wordings and remainders are passed on as hashes.
+    """
+    cut, wording = F.col("_cut"), F.col("_wording")
+    remainder = F.when(cut == 0, wording).otherwise(F.overlay(wording, F.lit(""), cut, 1))
+    cuts = wordings.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(wording))))
+    deletions = cuts.select("_form", cut, F.xxhash64("_block", remainder).alias("_remainder"))
+    # A remainder is shared by one wording per position and letter of the alphabet at most.
+    is_shared = F.count("*").over(Window.partitionBy("_remainder")) > 1
+    return deletions.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+
+
+def one_slip_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Pairs of a block's rows, ``a`` and ``b``, with the same numbers and one character changed.
 
     ``texts`` has one row per block and text, without nulls in either; ``a`` has the lower text.
     Two texts are one replacement apart if deleting the same position makes them equal, and one
-    insertion apart if a deletion from one gives the other. So each text is listed once whole and
-    once per deletion, as a hash, and rows meet only where they really match, however large a
-    block is.
+    insertion apart if a deletion from one gives the other. Deletions are tried once per wording,
+    which is a text with its numbers blanked out and so stands for a whole street. Rows then meet
+    only where they really match, however large a block is.
     """
-    numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
-    cut = F.col("cut")
-    cuts = numbered.select("_row", text, F.xxhash64(*block).alias("block")).withColumn(
-        "cut", F.explode(F.sequence(F.lit(0), F.length(text)))
+    keys = {"_block": F.xxhash64(*block), "_wording": without_numbers(F.col(text))}
+    rows = materialize(texts.withColumns(keys)).withColumn("_form", F.xxhash64(*keys))
+    shared = _shared_deletions(rows.select("_form", *keys).distinct())
+    candidates = join_lookup(rows, shared, ["_form"]).select(
+        "_remainder",
+        digit_runs(F.col(text)).alias("_numbers"),
+        *block,
+        "_cut",
+        F.struct(*texts.drop(*block).columns),
     )
-    remainder = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    signatures = cuts.select(F.xxhash64("block", remainder).alias("signature"), cut, "_row")
-    # Hashes spread evenly, so partitions of a known size can be joined in memory without sorting.
-    total = numbered.agg(F.sum(F.length(text) + 1)).first()[0] or 0
-    partitions = max(total // _SIGNATURES_PER_TASK, shuffle_partitions(texts.sparkSession))
-    spread = signatures.repartition(partitions, "signature")
-
-    left = spread.toDF("signature", "left_cut", "left")
-    right = spread.toDF("signature", "right_cut", "right").hint("shuffle_hash")
-    replaced = (F.col("left_cut") == F.col("right_cut")) & (F.col("left") < F.col("right"))
+    meeting = ["_remainder", "_numbers", *block]
+    left, right = (candidates.toDF(*meeting, f"{side}_cut", side) for side in ("left", "right"))
+    first, second = F.col("left"), F.col("right")
+    in_order = first[text] < second[text]
+    replaced = (F.col("left_cut") == F.col("right_cut")) & in_order
     inserted = (F.col("left_cut") == 0) & (F.col("right_cut") > 0)
-    matches = left.join(right, "signature").where(replaced | inserted)
-    matches = matches.select("left", "right").distinct()
-
-    for side in ("left", "right"):
-        rows = numbered.select(
-            F.col("_row").alias(side), F.struct(*texts.columns).alias(f"{side}_row")
-        )
-        matches = matches.join(rows, side)
     # Equal hashes only propose a pair; the texts themselves decide.
-    first, second = F.col("left_row"), F.col("right_row")
-    confirmed = matches.where(F.levenshtein(first[text], second[text], 1) == 1)
-    for name in block:
-        confirmed = confirmed.where(first[name] == second[name])
-    in_order = first[text] < second[text]
-    return confirmed.select(
+    is_one_edit = F.levenshtein(first[text], second[text], 1) == 1
+    pairs = left.join(right.hint("merge"), meeting).where((replaced | inserted) & is_one_edit)
+    return pairs.select(
+        *block,
         F.when(in_order, first).otherwise(second).alias("a"),
         F.when(in_order, second).otherwise(first).alias("b"),
-    )
+    ).distinct()
 
 
 def similar_addresses(houses: DataFrame) -> DataFrame:
     """Pairs of a town's addresses that differ by one typing slip but not in their numbers."""
     town = ["region", "locality_name"]
-    keys = (
-        houses.dropna(subset=[*town, "address"])
-        .groupBy(*town, address_key(F.col("address")).alias("key"))
-        .count()
-        .withColumn("numbers", digit_runs(F.col("key")))
-    )
-    pairs = one_edit_pairs(keys, [*town, "numbers"], "key").where(F.col("a.key") != "")
+    named = houses.dropna(subset=[*town, "address"])
+    keys = named.groupBy(*town, address_key(F.col("address")).alias("key")).count()
+    pairs = one_slip_pairs(keys, town, "key").where(F.col("a.key") != "")
     return pairs.select(
-        *(f"a.{name}" for name in town),
+        *town,
         F.col("a.key").alias("key_a"),
         F.col("b.key").alias("key_b"),
         F.col("a.count").alias("rows_a"),
@@ -141,9 +138,8 @@ def split_addresses(raw: DataFrame) -> DataFrame:
     tidied = raw.withColumn("text", addresses.tidy(text))
     cut = tidied.withColumn("pieces", addresses.split(addresses.without_lookalikes(F.col("text"))))
     parts = addresses.standard_parts(F.col("pieces"))
-    for name, standard in ("region", addresses.region_name), (
-        "locality_name", addresses.proper_name
-    ):
+    standards = {"region": addresses.region_name, "locality_name": addresses.proper_name}
+    for name, standard in standards.items():
         own = addresses.without_lookalikes(addresses.tidy(F.col(name)))
         parts[name] = F.coalesce(parts[name], standard(own))
     named = (part.alias(name) for name, part in parts.items())
@@ -153,16 +149,16 @@ def split_addresses(raw: DataFrame) -> DataFrame:
 def street_corrections(streets: DataFrame, ratio: int = SLIP_RATIO) -> DataFrame:
     """For each rare ``street``, the far commoner name one edit away in the same ``place``."""
     counts = streets.dropna(subset="street").groupBy("place", "street").count()
-    numbered = counts.withColumn("numbers", digit_runs(F.col("street")))
-    pairs = one_edit_pairs(numbered, ["place", "numbers"], "street")
+    pairs = one_slip_pairs(counts, ["place"], "street")
     a_is_rare = F.col("a.count") < F.col("b.count")
     oriented = pairs.select(
+        "place",
         F.when(a_is_rare, F.col("a")).otherwise(F.col("b")).alias("rare"),
         F.when(a_is_rare, F.col("b")).otherwise(F.col("a")).alias("common"),
     )
     slips = oriented.where(F.col("rare.count") * ratio <= F.col("common.count"))
     intended = most_frequent(F.col("common.street"), F.col("common.count"))
-    return slips.groupBy("rare.place", "rare.street").agg(intended.alias("intended"))
+    return slips.groupBy("place", "rare.street").agg(intended.alias("intended"))
 
 
 def _joined(separator: str, *pieces: Column | str) -> Column:

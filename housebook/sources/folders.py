@@ -17,6 +17,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def is_mounted(self) -> bool:
+        """Whether the folder lies on a disk of the operating system, local or shared."""
+        return self._fs.getUri().getScheme() == "file"
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

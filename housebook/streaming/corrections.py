@@ -17,7 +17,13 @@ from housebook.schema import REGISTER_COLUMNS
 from housebook.session import concurrently
 from housebook.sources.scratch import materialize
 from housebook.sources.store import Store, Update
-from housebook.streaming.sink import AVAILABLE_NOW, KeyedTable, Trigger, start_stream
+from housebook.streaming.sink import (
+    AVAILABLE_NOW,
+    KeyedTable,
+    Trigger,
+    append_folding,
+    start_stream,
+)
 
 ACCEPTED_CHANGES = "accepted_changes"
 QUARANTINED_CHANGES = "quarantined_changes"
@@ -93,7 +99,7 @@ def alert_area_jumps(
 
     def write_batch(batch: DataFrame, update: Update) -> None:
         history = update.read(AREA_READINGS)
-        arrived = update.append(AREA_READINGS, batch.distinct())
+        arrived = append_folding(update, AREA_READINGS, batch.distinct(), DataFrame.distinct)
         AREA_JUMPS.upsert(update, feed.judge_jumps(history, arrived), deleted=~F.col("is_jump"))
 
     with store.update() as update:
@@ -105,7 +111,7 @@ def alert_area_jumps(
 
 def _post(update: Update, entries: DataFrame) -> None:
     """Append entries to the ledger and add them to the report."""
-    posted = update.append(DECADE_LEDGER, entries)
+    posted = append_folding(update, DECADE_LEDGER, entries, ledger.balances)
     if DECADE_REPORT in update:
         posted = posted.unionByName(update.read(DECADE_REPORT), allowMissingColumns=True)
     update.replace(DECADE_REPORT, ledger.add_up(posted))

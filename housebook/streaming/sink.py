@@ -18,19 +18,32 @@ Trigger = Mapping[str, Any]
 # Take in whatever has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A table that every batch reads is rewritten in one piece once it has more parts than this.
+FOLD_AFTER = 32
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Without watermarks, a stream's state outgrows a heap. Counting its rows costs a read per write.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, Spark's usual way of renaming a checkpoint file starts several processes.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default a starting stream to RocksDB: without watermarks, its state outgrows a heap."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -61,21 +74,34 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    settings = _STATE_ON_DISK | (_PLAIN_RENAMES if store.root.is_mounted() else {})
+    with _defaults(rows.sparkSession, settings):
         return writer.option("checkpointLocation", store.root.path_of("_checkpoint")).start()
 
 
+def append_folding(
+    update: Update, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append rows and return them as written; now and then, replace the table by its ``fold``.
+
+    Reading the table then takes a bounded number of folders, however long its stream has run.
+    """
+    appended = update.append(table, rows)
+    if len(update.parts(table)) > FOLD_AFTER:
+        update.replace(table, fold(update.read(table)))
+    return appended
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, in which a small change is a small write.
 
-    Upserts and deletions are appended, and a reader takes the last entry of each key. Every
-    ``fold_after`` batches the entries are folded into plain rows again.
+    Upserts and deletions are appended, and a reader takes the last entry of each key. Now and then
+    the entries are folded into plain rows again.
     """
 
     name: str
     key: str
-    fold_after: int = 32
 
     def create(self, update: Update, columns: StructType) -> None:
         entry = StructType(list(columns.fields)).add("_deleted", "boolean").add("_version", "long")
@@ -85,11 +111,8 @@ class KeyedTable:
         """Write one row per key; those for which ``deleted`` holds remove their key."""
         is_deleted = F.lit(False) if deleted is None else deleted
         stamps = {"_deleted": is_deleted, "_version": F.lit(update.number).cast("long")}
-        update.append(
-            self.name, rows.withColumns(stamps).select(update.read(self.name, []).columns)
-        )
-        if len(update.parts(self.name)) > self.fold_after:
-            update.replace(self.name, self._live_entries(update))
+        entries = rows.withColumns(stamps).select(update.read(self.name, []).columns)
+        append_folding(update, self.name, entries, self._fold)
 
     def follow(
         self, aggregate: DataFrame, store: Store, trigger: Trigger, deleted: Column | None = None
@@ -104,11 +127,11 @@ class KeyedTable:
         return start_stream(aggregate, store, write_batch, trigger, output_mode="update")
 
     def read(self, version: Version) -> DataFrame:
-        return self._live_entries(version).drop("_deleted", "_version")
-
-    def _live_entries(self, version: Version) -> DataFrame:
         entries = version.read(self.name)
-        if len(version.parts(self.name)) > 1:
-            last = F.max_by(F.struct(*entries.columns), "_version").alias("last")
-            entries = entries.groupBy(self.key).agg(last).select("last.*")
-        return entries.where(~F.col("_deleted"))
+        is_folded = len(version.parts(self.name)) <= 1
+        live = entries.where(~F.col("_deleted")) if is_folded else self._fold(entries)
+        return live.drop("_deleted", "_version")
+
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*entries.columns), "_version").alias("last")
+        return entries.groupBy(self.key).agg(last).select("last.*").where(~F.col("_deleted"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
@@ -9,13 +10,12 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from housebook.operators.components import connected_components
 from housebook.operators.neighbours import count_neighbours
 from housebook.operators.ordering import running_counts, with_previous
 from housebook.operators.quantiles import exact_quantiles
-from housebook.operators.spelling import one_edit_pairs
+from housebook.operators.spelling import one_slip_pairs
 from tests.support import assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -134,26 +134,30 @@ def test_neighbours_in_crowds_across_the_date_line_and_at_the_pole(spark, crowd)
     assert_same_rows(tuples(found), brute_force_neighbours(points, 50))
 
 
-def test_every_pair_one_edit_apart_is_found_once(spark):
-    def is_one_edit(a, b):
-        short, long = sorted((a, b), key=len)
-        if len(short) == len(long):
-            return sum(x != y for x, y in zip(a, b)) == 1
-        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+def is_one_edit(a, b):
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
+
+def words_of(alphabet, longest):
+    return ["".join(each) for size in range(longest + 1) for each in product(alphabet, repeat=size)]
+
+
+def test_every_pair_one_slip_apart_is_found_once(spark):
     rng = random.Random(5)
-    words = ["".join(each) for size in range(6) for each in product("аб😀", repeat=size)]
     blocks = {
-        "x": rng.sample(words, 200), "y": [*words[:5], "я" * 3000, "я" * 1500 + "ю" + "я" * 1500]
+        "letters": rng.sample(words_of("аб😀", 5), 200),
+        "long": [*words_of("аб😀", 2)[:5], "я" * 3000, "я" * 1500 + "ю" + "я" * 1500],
+        "numbers": rng.sample(words_of("аб01٣", 4), 400),
     }
-    rows = table(
-        spark, [(block, w) for block, texts in blocks.items() for w in texts], "block", "w"
-    )
-    pairs = one_edit_pairs(rows, ["block"], "w").select(F.col("a.block"), "a.w", "b.w")
+    texts = [(block, word) for block, words in blocks.items() for word in words]
+    pairs = one_slip_pairs(table(spark, texts, "block", "w"), ["block"], "w")
     expected = [
         (block, a, b)
-        for block, texts in blocks.items()
-        for a, b in combinations(sorted(texts), 2)
-        if is_one_edit(a, b)
+        for block, words in blocks.items()
+        for a, b in combinations(sorted(words), 2)
+        if is_one_edit(a, b) and re.findall(r"\d+", a) == re.findall(r"\d+", b)
     ]
-    assert Counter(tuples(pairs)) == Counter(expected)
+    assert Counter(tuples(pairs.select("block", "a.w", "b.w"))) == Counter(expected)

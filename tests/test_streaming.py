@@ -11,7 +11,7 @@ from housebook.catalog import QUERIES
 from housebook.sources.datasets import stream_table
 from housebook.sources.store import Store, Update
 from housebook.specs import specification
-from housebook.streaming import arrivals, corrections
+from housebook.streaming import arrivals, corrections, sink
 from housebook.streaming.sink import KeyedTable
 from tests import awkward
 from tests.support import add_file, assert_matches_sql, house, tuples
@@ -62,10 +62,8 @@ def test_stops_lose_and_double_nothing(spark, tmp_path, monkeypatch, many_partit
 
 def edit(change_id, minute, square, kind="upsert"):
     moment = awkward.START + timedelta(minutes=minute)
-    stamps = {
-        "change_id": change_id, "changed_at": moment, "logged_at": moment, "change_kind": kind
-    }
-    return {**stamps, **house(square=square)}
+    stamps = {"change_id": change_id, "changed_at": moment, "logged_at": moment}
+    return {**stamps, "change_kind": kind, **house(square=square)}
 
 
 def test_a_late_change_withdraws_and_corrects_alerts(spark, tmp_path):
@@ -105,8 +103,27 @@ def test_side_outputs(spark, awkward_dir, tmp_path):
     assert {row.outcome for row in quarantined.collect()} == {"invalid", "incomplete"}
 
 
-def test_a_keyed_table_is_folded_without_changing(spark):
-    store, table = Store(spark), KeyedTable("letters", key="id", fold_after=2)
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_decade_histogram", corrections.DECADE_LEDGER),
+        ("stream_area_jumps", corrections.AREA_READINGS),
+    ],
+)
+def test_a_stream_goes_on_from_folded_tables(spark, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(sink, "FOLD_AFTER", 1)
+    tables, data_dir, output_dir = awkward.tables(seed=3), tmp_path / "data", str(tmp_path / "out")
+    add_file(data_dir, "houses_raw", tables["houses_raw"])
+    for wave in range(3):
+        add_file(data_dir, "house_changes", tables["house_changes"][wave::3])
+        result = QUERIES[name](spark, str(data_dir), output_dir)
+    assert_matches_sql(result, data_dir, specification(name))
+    assert len(Store(spark, output_dir).current().parts(table)) == 1
+
+
+def test_a_keyed_table_is_folded_without_changing(spark, monkeypatch):
+    monkeypatch.setattr(sink, "FOLD_AFTER", 2)
+    store, table = Store(spark), KeyedTable("letters", key="id")
     batches = ["(1, 'a'), (2, 'b')", "(1, NULL), (3, 'c')", "(2, 'd')", "(3, NULL), (1, 'e')"]
     for values in batches:
         rows = spark.sql(f"SELECT * FROM VALUES {values} AS letters(id, letter)")
