@@ -28,11 +28,14 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     audit = refresh(spark, arguments.source, arguments.target, arguments.format)
+    store = Store(spark, arguments.target)
+    if arguments.view:
+        store.expose(HOUSES, arguments.view)
     if arguments.jdbc_url:
         file = arguments.jdbc_properties
         database = Database(arguments.jdbc_url, json.loads(file.read_text()) if file else {})
         with temporary_files(spark):
-            load_table(Store(spark, arguments.target).read(HOUSES), database, arguments.jdbc_table)
+            load_table(store.read(HOUSES), database, arguments.jdbc_table)
     print(audit)
 
 
@@ -72,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("target", help="folder of the reports and the published table")
     formats = "; ".join(f"{name}: {meaning}" for name, meaning in SOURCE_FORMATS.items())
     daily.add_argument("--format", choices=SOURCE_FORMATS, default="files", help=formats)
+    daily.add_argument("--view", help="also point this view in Spark's catalog at the table")
     daily.add_argument("--jdbc-url", help="also load the published table into this database")
     daily.add_argument("--jdbc-table", default=HOUSES)
     daily.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, …")

@@ -144,6 +144,20 @@ class Store:
             version.read(table).createOrReplaceTempView(table)
         return self.spark.sql(statement)
 
+    def expose(self, table: str, view: str) -> None:
+        """Point a view in Spark's catalog at an unpartitioned table as it is now.
+
+        Anyone who shares the catalog can then read it by name, without this library.
+        """
+        version = self.current()
+        if parts := version.parts(table):
+            pattern = self.root.path_of("{" + ",".join(parts) + "}")
+            select = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
+        else:
+            columns = version.read(table).schema.simpleString()
+            select = f"SELECT inline(CAST(array() AS array<{columns}>))"
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS {select}", {"view": view})
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Write a new version. If the block fails, what it wrote is removed and nothing changes."""

@@ -18,9 +18,12 @@ def shared_dir(tmp_path_factory) -> Path:
 def spark(shared_dir, tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(shared_dir),
+        # Tests run much code briefly, so the JVM's optimising compiler would not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

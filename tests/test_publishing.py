@@ -121,15 +121,16 @@ def test_the_daily_job_writes_everything_and_logs_it(spark, store, export, share
     assert set(shared_dir.rglob("*")) == scratch_before
 
 
-def test_a_failed_report_fails_the_daily_job_and_changes_nothing(
-    spark, store, export, shared_dir, monkeypatch
+@pytest.mark.parametrize("step", ["refresh.write_reports", "publish.top_by_area"])
+def test_a_failed_step_fails_the_daily_job_and_changes_nothing(
+    spark, store, export, shared_dir, monkeypatch, step
 ):
     def fail(*_):
         raise OSError("made-up fault")
 
     scratch_before = set(shared_dir.rglob("*"))
     publish.publish(with_ids(spark, [7]), store)
-    monkeypatch.setattr("housebook.jobs.refresh.write_reports", fail)
+    monkeypatch.setattr(f"housebook.jobs.{step}", fail)
     with pytest.raises(OSError, match="made-up fault"):
         refresh(spark, export, store.root.path)
     assert stored_ids(store) == [7]
@@ -175,7 +176,8 @@ def test_repeated_and_outdated_changes_change_nothing(spark, store):
 
 
 def test_the_command_line(spark, store, export, awkward_dir, tmp_path, capsys):
-    main(["refresh", export, store.root.path])
+    main(["refresh", export, store.root.path, "--view", "register"])
+    assert spark.table("register").count() == 2
     main(["sql", store.root.path, "SELECT sum(house_id) * 111 AS total FROM houses"])
     main(["list"])
     printed = capsys.readouterr().out

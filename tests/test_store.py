@@ -80,6 +80,18 @@ def test_sql_sees_the_tables_by_name(store):
         store.read("absent")
 
 
+def test_an_exposed_table_is_read_by_name_until_it_is_exposed_again(spark, store):
+    store.expose("numbers", "default.shown")
+    with store.update() as update:
+        update.append("numbers", spark.range(7, 8))
+        update.create("none", spark.range(1).schema)
+    assert ids(spark.table("shown")) == [0, 1, 2]
+    store.expose("numbers", "default.shown")
+    assert ids(spark.table("shown")) == [0, 1, 2, 7]
+    store.expose("none", "default.shown")
+    assert (spark.table("shown").dtypes, ids(spark.table("shown"))) == ([("id", "bigint")], [])
+
+
 def test_scratch_data_lies_in_the_shared_folder_until_the_block_ends(spark, shared_dir):
     before = set(shared_dir.rglob("*"))
     with scratch.temporary_files(spark):
