@@ -123,7 +123,7 @@ def area_readings(changes: DataFrame) -> DataFrame:
     return readings.where(is_positive(F.col("square")))
 
 
-def _to_judge(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _to_compare(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per building with new readings: all from the earliest new one on, and the last before it."""
     moment = F.struct(*CHANGE_ORDER)
     earliest = arrived.groupBy("house_id").agg(F.min(moment).alias("since"))
@@ -140,13 +140,13 @@ def _to_judge(history: DataFrame, arrived: DataFrame) -> DataFrame:
     return later.unionByName(arrived).distinct().unionByName(anchors)
 
 
-def judge_jumps(history: DataFrame, arrived: DataFrame, factor: float = 2) -> DataFrame:
-    """Judge newly arrived ``area_readings``, and the known ones that they may have cut in before.
+def find_jumps(history: DataFrame, arrived: DataFrame, factor: float = 2) -> DataFrame:
+    """Compare newly arrived ``area_readings``, and the known ones that they may precede.
 
-    Each judged reading comes with its predecessor, and with ``is_jump`` if its area is at least
-    ``factor`` times greater or smaller. A building's first reading is not judged.
+    Each comes with its predecessor, and with ``is_jump`` if its area is at least ``factor`` times
+    greater or smaller. A building's first reading is left out.
     """
-    readings = materialize(_to_judge(history, arrived))
+    readings = materialize(_to_compare(history, arrived))
     linked = with_previous(readings, ["house_id"], CHANGE_ORDER, ["square"])
     square, previous = F.col("square"), F.col("previous.square")
     return linked.where(F.col("previous").isNotNull()).select(

@@ -81,8 +81,8 @@ def repairable_values(raw: DataFrame) -> DataFrame:
         for name, parse in _PARSERS_WITH_YEAR.items()
         if name not in _IDENTIFIERS
     }
-    texts = value_counts(drop_incomplete(raw).withColumns(lost), *lost)
     name, text = F.col("column_name"), F.col("value")
+    texts = value_counts(drop_incomplete(raw).withColumns(lost), *lost).where(text.isNotNull())
     number = repaired_number(text)
     suggestion = (
         F.when(name == "maintenance_year", repaired_year(text).cast("double"))

@@ -20,8 +20,8 @@ from housebook.sources.scratch import materialize
 
 TOP_GROUPS = 10
 
-# Tied buildings per side of a block of the area report.
-_TIES_PER_BLOCK = 1000
+# Tied buildings per side of a block of the area report. One block is little work for a task.
+TIES_PER_BLOCK = 1000
 
 
 def count_by(houses: DataFrame, *keys: str | Column) -> DataFrame:
@@ -91,34 +91,46 @@ def houses_at_bound(extremes: DataFrame, bound: str) -> DataFrame:
     return sort_evenly(tied.select("region", "full_address", F.col("square").alias(area)), area)
 
 
+def _side(extremes: DataFrame, bound: str, *keys: Column) -> DataFrame:
+    """One half of the area report: the buildings at the ``bound``, 'min' or 'max'."""
+    return extremes.where(F.col(f"is_{bound}")).select(
+        "region",
+        *keys,
+        F.col("square").alias(f"{bound}_square"),
+        F.col("full_address").alias(f"{bound}_square_address"),
+    )
+
+
+def _pair_in_blocks(extremes: DataFrame, ties: DataFrame) -> DataFrame:
+    """Deal each side's ties into blocks, and let each pair of blocks meet in a task of its own."""
+    # The extremes are read from written files, so a rerun task numbers its rows the same way.
+    numbered = extremes.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
+    counted = join_lookup(numbered, ties, ["region"])
+    blocks = {bound: F.ceil(F.col(f"{bound}_ties") / TIES_PER_BLOCK) for bound in ("min", "max")}
+    meeting = ["region", "min_block", "max_block"]
+
+    def copies(own: str, other: str) -> DataFrame:
+        own_block = F.pmod("salt", blocks[own]).alias(f"{own}_block")
+        other_blocks = F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block")
+        side = _side(counted, own, own_block, other_blocks)
+        return side.repartition(shuffle_partitions(extremes.sparkSession), *meeting)
+
+    return copies("min", "max").join(copies("max", "min").hint("merge"), meeting).drop(*meeting[1:])
+
+
 def pair_extremes(extremes: DataFrame) -> DataFrame:
     """Each region's smallest buildings beside its largest: m and n ties give m × n rows.
 
-    That product is the report itself. It is cut into blocks of about a thousand ties a side, so
-    a region with many ties is written by many tasks.
+    That product is the report itself, so it is counted first. A small one is a plain join. A large
+    one is cut into blocks, so that a region with many ties is written by many tasks.
     """
-    blocks = extremes.groupBy("region").agg(
-        *(
-            F.ceil(F.count_if(f"is_{bound}") / _TIES_PER_BLOCK).alias(f"{bound}_blocks")
-            for bound in ("min", "max")
-        )
+    ties = extremes.groupBy("region").agg(
+        F.count_if("is_min").alias("min_ties"), F.count_if("is_max").alias("max_ties")
     )
-    # The extremes are read from written files, so a rerun task numbers its rows the same way.
-    numbered = extremes.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
-    ties = join_lookup(numbered, blocks, ["region"])
-    block = ["region", "min_block", "max_block"]
-
-    def side(own: str, other: str) -> DataFrame:
-        copies = ties.where(F.col(f"is_{own}")).select(
-            "region",
-            F.pmod("salt", f"{own}_blocks").alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-            F.col("square").alias(f"{own}_square"),
-            F.col("full_address").alias(f"{own}_square_address"),
-        )
-        return copies.repartition(shuffle_partitions(extremes.sparkSession), *block)
-
-    return side("min", "max").join(side("max", "min").hint("merge"), block).drop(*block[1:])
+    pairs = ties.agg(F.sum(F.col("min_ties").cast("double") * F.col("max_ties"))).first()[0] or 0
+    if pairs <= TIES_PER_BLOCK**2:
+        return _side(extremes, "min").join(_side(extremes, "max"), "region")
+    return _pair_in_blocks(extremes, ties)
 
 
 @dataclass(frozen=True)

@@ -151,7 +151,7 @@ class Store:
         """
         version = self.current()
         if parts := version.parts(table):
-            pattern = self.root.path_of("{" + ",".join(parts) + "}")
+            pattern = self.root.path_of(parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")
             select = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
         else:
             columns = version.read(table).schema.simpleString()

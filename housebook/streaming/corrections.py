@@ -100,7 +100,7 @@ def alert_area_jumps(
     def write_batch(batch: DataFrame, update: Update) -> None:
         history = update.read(AREA_READINGS)
         arrived = append_folding(update, AREA_READINGS, batch.distinct(), DataFrame.distinct)
-        AREA_JUMPS.upsert(update, feed.judge_jumps(history, arrived), deleted=~F.col("is_jump"))
+        AREA_JUMPS.upsert(update, feed.find_jumps(history, arrived), deleted=~F.col("is_jump"))
 
     with store.update() as update:
         update.create(AREA_READINGS, readings.schema)

@@ -9,8 +9,10 @@ from housebook.jobs import publish
 from housebook.operators import publishing, reports
 from housebook.operators.cleaning import clean
 from housebook.operators.quality import describe_stages
+from housebook.plans.reports import region_area_extremes
 from housebook.schema import YEAR
-from tests.support import frame, house, tuples
+from housebook.specs import specification
+from tests.support import assert_matches_sql, frame, house, plan_of, tuples
 
 COLUMNS = (
     *("house_id", "maintenance_year", "square", "population"),
@@ -103,6 +105,19 @@ def test_many_ties_are_paired_exactly_once_by_several_tasks(spark):
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_pairing_in_blocks_gives_the_same_report(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(reports, "TIES_PER_BLOCK", 2)
+    pairs = region_area_extremes(spark, awkward_dir)
+    assert "min_block" in plan_of(pairs)
+    assert_matches_sql(pairs, awkward_dir, specification("region_area_extremes"))
+
+
+def test_a_small_area_report_is_not_spread_over_many_tasks(spark, register_dir, configure):
+    configure({"spark.sql.shuffle.partitions": 200})
+    pairs = region_area_extremes(spark, register_dir)
+    assert pairs.select(F.spark_partition_id()).distinct().count() < 10
+
+
 def test_published_rows_have_defaults_for_what_is_missing(raw):
     rows = {row.full_address: row for row in publishing.publishable(clean(raw)).collect()}
     assert set(rows) == {"A1", "A2", "A4", "A9", "A10", "A16"}
