@@ -14,6 +14,14 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """``wanted``, lengthened until no column of the rows has that name in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def size_in_memory(table: DataFrame) -> int:
     """An upper estimate of the bytes that a table of flat rows takes in a hash table."""
     fields = table.schema.fields
@@ -39,8 +47,9 @@ def join_written(
         return rows.join(F.broadcast(table), list(keys), how)
     # Spark leaves a hot key whole if a later step could reuse the join's partitioning. None can
     # once it includes a column that is dropped. The hash is also quicker to sort by than text.
-    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right.hint("merge"), ["_hash", *keys], how).drop("_hash")
+    hashed = unused_name(table, unused_name(rows, "_hash"))
+    left, right = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right.hint("merge"), [hashed, *keys], how).drop(hashed)
 
 
 def join_lookup(

@@ -17,6 +17,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, as libraries other than Spark need it."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def is_mounted(self) -> bool:
         """Whether the folder lies on a disk of the operating system, local or shared."""
         return self._fs.getUri().getScheme() == "file"
