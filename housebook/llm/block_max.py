@@ -34,7 +34,7 @@ class BlockMaxIndex:
         np.maximum.at(self._maxima, (term, rows // block_rows), weight)
 
     def search(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the highest positive scores, and the scores; ties take the lower row."""
+        """The ``k`` rows of highest positive score, and the scores; ties take the lower row."""
         terms, weights = query
         bounds = weights @ self._maxima[terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
@@ -52,7 +52,7 @@ class BlockMaxIndex:
         terms, weights = query
         runs = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
         starts, lengths = self._offsets[runs], self._offsets[runs + 1] - self._offsets[runs]
-        postings = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+        postings = (starts - lengths.cumsum() + lengths).repeat(lengths) + np.arange(lengths.sum())
         products = self._weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
         rows, row_of = np.unique(self._rows[postings], return_inverse=True)
         return rows, np.bincount(row_of, products, len(rows)).round(_DECIMALS)

@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 import numpy as np
 
+_RIDGE = 0.01
+_NEWTON_STEPS = 25
+
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
@@ -40,22 +43,25 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.exp(_minimise(loss, -4, 4)))
 
 
-def fit_sigmoid(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the rising sigmoid that best maps scores to labels of 0 or 1.
+def fit_sigmoid(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The intercept, then a slope per column of ``scores``, that best predict labels of 0 or 1.
 
-    The labels are softened as in Platt, "Probabilistic outputs for support vector machines", 1999.
+    The labels are softened as in Platt, "Probabilistic outputs for support vector machines", 1999,
+    and a slight ridge settles the slopes of columns that never vary.
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    values, value_of, counts = np.unique(scores, return_inverse=True, return_counts=True)
-    hits = np.bincount(value_of, targets, len(values))
-
-    def loss(slope: float, intercept: float) -> float:
-        logits = slope * values + intercept
-        return (counts * np.logaddexp(0, logits) - hits * logits).sum()
-
-    def intercept_for(slope: float) -> float:
-        return _minimise(lambda intercept: loss(slope, intercept), -30, 30)
-
-    slope = _minimise(lambda slope: loss(slope, intercept_for(slope)), 0, 30)
-    return slope, intercept_for(slope)
+    inputs = np.column_stack([np.ones(len(labels)), scores])
+    ridge = _RIDGE * np.eye(inputs.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        logits = inputs @ weights
+        return (np.logaddexp(0, logits) - targets * logits).sum() + weights @ ridge @ weights / 2
+
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        fitted = sigmoid(inputs @ weights)
+        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + ridge
+        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge @ weights)
+        weights = min((weights + step / 2**halved for halved in range(8)), key=loss)
+    return weights

@@ -17,7 +17,6 @@ weighted Jaccard similarity reaches a threshold.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +49,7 @@ class Matching:
 
 
 def _words() -> Column:
-    """Runs of letters and digits in lower case, so that case, punctuation and spacing don't count."""
+    """Runs of letters and digits in lower case, so case, punctuation and spacing don't count."""
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
 
 
@@ -70,7 +69,8 @@ def _shingles(width: int) -> Column:
 def _majority(set_counts: Sequence[Column], votes: Column) -> Column:
     """The fingerprint with each bit that is set in more than half of the votes."""
     won = F.array(*((2 * count > votes).cast("long") for count in reversed(set_counts)))
-    return F.aggregate(won, F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
+    no_bits = F.lit(0).cast("long")
+    return F.aggregate(won, no_bits, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
 
 
 def _occurrences(shingles: Column) -> Column:
@@ -119,7 +119,8 @@ def _anchored_regions(documents: DataFrame, items: DataFrame, matching: Matching
     # A document shorter than the item is a single window.
     has_window = (F.col("offset") == 0) | (F.col("offset") + size <= F.size("shingles"))
     stretch = F.slice("shingles", F.col("offset") + 1, 2 * size - 1)
-    return materialize(opened.where(has_window).withColumn("shingles", stretch).dropDuplicates(_REGION))
+    cut = opened.where(has_window).withColumn("shingles", stretch)
+    return materialize(cut.dropDuplicates(_REGION))
 
 
 def _window_fingerprints(regions: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def _window_fingerprints(regions: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*_REGION).orderBy("last").rowsBetween(Window.unboundedPreceding, 0)
     changes = (F.getbit("entering", F.lit(b)) - F.getbit("leaving", F.lit(b)) for b in range(BITS))
     fingerprint = _majority([F.sum(change).over(so_far) for change in changes], votes)
-    windows = steps.select(*_REGION, (last - votes + 1).alias("start"), fingerprint.alias("fingerprint"))
-    return windows.where(F.col("start") >= 0)
+    windows = steps.withColumns({"start": last - votes + 1, "fingerprint": fingerprint})
+    return windows.where(F.col("start") >= 0).select(*_REGION, "start", "fingerprint")
 
 
 def _block_values(fingerprint: str, blocks: Sequence[range]) -> Column:
@@ -145,25 +146,28 @@ def _block_values(fingerprint: str, blocks: Sequence[range]) -> Column:
 
 
 def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each item under every ``value`` that a ``block`` of a fingerprint within the radius must hit."""
+    """Each item under the values of each ``block``, one of which any close fingerprint has."""
     blocks = bit_blocks(matching.blocks)
     bits = range(max(map(len, blocks)))
     flips = [
-        signed(reduce(int.__or__, (1 << bit for bit in chosen), 0))
+        signed(sum(1 << bit for bit in chosen))
         for count in range(matching.radius // matching.blocks + 1)
         for chosen in combinations(bits, count)
     ]
     set_counts = [F.sum(F.getbit("shingle", F.lit(bit))) for bit in range(BITS)]
     votes = items.select("item", "size", F.explode("shingles").alias("shingle"))
-    prints = votes.groupBy("item", "size").agg(_majority(set_counts, F.col("size")).alias("item_print"))
+    item_print = _majority(set_counts, F.col("size")).alias("item_print")
+    prints = votes.groupBy("item", "size").agg(item_print)
     variants = F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))
-    return prints.select("*", _block_values("item_print", blocks)).withColumn("value", F.explode(variants))
+    filed = prints.select("*", _block_values("item_print", blocks))
+    return filed.withColumn("value", F.explode(variants))
 
 
 def _best_windows(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = _prepare_items(benchmark, matching)
     regions = _anchored_regions(documents, items, matching)
-    probes = _window_fingerprints(regions).select("*", _block_values("fingerprint", bit_blocks(matching.blocks)))
+    windows = _window_fingerprints(regions)
+    probes = windows.select("*", _block_values("fingerprint", bit_blocks(matching.blocks)))
     candidates = (
         join_lookup(probes, _multi_index(items, matching), ["size", "block", "value"])
         .withColumn("distance", hamming(F.col("fingerprint"), F.col("item_print")))

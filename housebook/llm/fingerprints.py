@@ -89,7 +89,9 @@ def _search(
 
     prefixes = F.array(*(_permuted_prefix(F.col("fingerprint"), leading) for leading in tables))
     entries = distinct.select("*", F.posexplode(prefixes).alias("table", "cell"))
-    return search_cells(entries, lambda tiles: report(tiles, close_pairs(tiles)), returns, slice_rows)
+    return search_cells(
+        entries, lambda tiles: report(tiles, close_pairs(tiles)), returns, slice_rows
+    )
 
 
 def close_fingerprints(

@@ -28,7 +28,7 @@ MIN_CONFIDENCE = 0.5
 
 _SHARDS = 8
 _CALIBRATION_EVERY = 10
-# An odd multiplier near 2**32 divided by the golden ratio, which spreads its input over the top bits.
+# An odd multiplier near 2**32 over the golden ratio; it spreads its input over the top bits.
 _MIXER = np.uint32(0x9E3779B1)
 
 
@@ -55,7 +55,7 @@ class NGrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate alpha / (beta + √n), the elastic-net penalties, and the number of passes."""
+    """The learning rate alpha / (beta + √n), the elastic-net penalties, and the passes."""
 
     alpha: float = 2.0
     beta: float = 0.05
@@ -68,7 +68,9 @@ class Ftrl:
         shrunk = z - z.clip(-self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state``, which stacks z and n by feature and language, from one example."""
         z, n = state[0].take(features, axis=0), state[1].take(features, axis=0)
         weights = self.weights(z, n)
@@ -103,7 +105,7 @@ class LanguageIdentifier:
 
 
 def _inverse_frequencies(texts: DataFrame, ngrams: NGrams) -> np.ndarray:
-    """The smoothed IDF of each feature over all the texts. Each task sends one count per feature."""
+    """The smoothed IDF of each feature over all texts. A task sends one count per feature."""
     size = 2**ngrams.bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,9 @@ def _inverse_frequencies(texts: DataFrame, ngrams: NGrams) -> np.ndarray:
     return (1 + np.log((1 + counts[size]) / (1 + counts[:size]))).astype(np.float32)
 
 
-def _epoch(examples: DataFrame, model: LanguageIdentifier, ftrl: Ftrl, state: np.ndarray) -> np.ndarray:
+def _epoch(
+    examples: DataFrame, model: LanguageIdentifier, ftrl: Ftrl, state: np.ndarray
+) -> np.ndarray:
     """The state after every shard has learned from its examples in the order of their ``draw``."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +141,8 @@ def _epoch(examples: DataFrame, model: LanguageIdentifier, ftrl: Ftrl, state: np
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(_SHARDS)))
     # Ranges give each shard a task of its own, which hashing so few values would not.
     ordered = sharded.repartitionByRange(_SHARDS, "shard").sortWithinPartitions("shard", "draw")
-    changes = ordered.select("shard", "text", "lang").mapInArrow(learn, "cell long, z float, n float")
+    lessons = ordered.select("shard", "text", "lang")
+    changes = lessons.mapInArrow(learn, "cell long, z float, n float")
     means = changes.groupBy("cell").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
     mixed = state.reshape(2, -1).copy()
     mixed[:, means["cell"].to_numpy()] += [means["z"].to_numpy(), means["n"].to_numpy()]
@@ -148,7 +153,8 @@ def _calibrated(model: LanguageIdentifier, examples: DataFrame) -> LanguageIdent
     logits = per_row(lambda text: model.logits(text), "array<double>", F.col("text"))
     checked = examples.select(logits, "lang").collect()
     labels = np.array([model.languages.index(language) for _, language in checked], int)
-    return replace(model, temperature=fit_temperature(np.array([row[0] for row in checked]), labels))
+    temperature = fit_temperature(np.array([row[0] for row in checked]), labels)
+    return replace(model, temperature=temperature)
 
 
 def train_identifier(
@@ -157,7 +163,7 @@ def train_identifier(
     ngrams: NGrams = NGrams(),
     ftrl: Ftrl = Ftrl(),
 ) -> LanguageIdentifier:
-    """Learn from the columns ``text`` and ``lang``; rows without a letter or a language are ignored.
+    """Learn from ``text`` and ``lang``; rows without a letter or a language are ignored.
 
     Document frequencies cover all other rows. The weights are fitted on the whole texts of a
     sample of at most ``max_examples``, in which copies count once and a tenth calibrates. Without

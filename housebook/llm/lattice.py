@@ -83,11 +83,12 @@ class Lattice:
 
     @staticmethod
     def _nodes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words in one run of bytes, each between two spaces, and their first and last nodes."""
+        """The words as one run of bytes, each between spaces, and their first and last nodes."""
         padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
         sizes = pc.binary_length(padded).to_numpy()
         ends = np.cumsum(sizes, dtype=np.int64)
-        return np.frombuffer(padded.buffers()[2] or b"", np.uint8, sizes.sum()), ends - sizes, ends - 1
+        text = np.frombuffer(padded.buffers()[2] or b"", np.uint8, sizes.sum())
+        return text, ends - sizes, ends - 1
 
     def _edges(self, text: np.ndarray, firsts: np.ndarray, lasts: np.ndarray):
         """Matching pieces as (start nodes, length, pieces), by ascending place in the word."""
@@ -113,7 +114,7 @@ class Lattice:
 
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
-        """Transitions as state × 256 + byte, of which the n-th leads to state n + 1; 0 is the root."""
+        """Transitions as state × 256 + byte; the n-th leads to state n + 1, and 0 is the root."""
         targets, final_states = {}, []
         for piece in self.pieces:
             state = 0

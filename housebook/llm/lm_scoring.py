@@ -143,7 +143,9 @@ def _score_parts(documents: DataFrame, model: LanguageModel, max_frequent: int)
             yield pa.record_batch(blank | rare)
 
     texts = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_or_empty().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_key"),
+        text_or_empty().alias("text"),
     )
     return texts.mapInArrow(score, _PARTS)
 

@@ -30,7 +30,7 @@ class Bucket:
 
 
 def optimal_buckets(histogram: dict[int, int], buckets: int) -> list[Bucket]:
-    """At most ``buckets`` buckets that pad the counted lengths least; ties take lower boundaries."""
+    """At most so many buckets that pad the counted lengths least; ties take lower boundaries."""
     if buckets < 1:
         raise ValueError("there must be at least one bucket")
     lengths = np.array([0, *sorted(histogram)], np.int64)
@@ -66,7 +66,7 @@ def cut_sequences(
 
     def sequences(text: str) -> list[tuple]:
         ids = np.append(tokenizer.encode(text), tokenizer.end_id).astype(np.int32)
-        parts = [(start, ids[start : start + max_length]) for start in range(0, len(ids), max_length)]
+        parts = [(at, ids[at : at + max_length]) for at in range(0, len(ids), max_length)]
         return [(start, len(part), part if keep_ids else None) for start, part in parts]
 
     returns = "array<struct<token_start: long, n_tokens: int, input_ids: array<int>>>"

@@ -61,7 +61,8 @@ def line_token_counts(
     lines = token_counts.split_sections(F.col("text"))
     counted = token_counts.count_tokens(documents, default_tokenizer(tokenizer_dir), lines)
     total = F.col("n_tokens").alias("document_tokens")
-    return counted.select("doc_id", total, F.inline_outer("sections")).withColumnRenamed("name", "line")
+    per_line = counted.select("doc_id", total, F.inline_outer("sections"))
+    return per_line.withColumnRenamed("name", "line")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with its markers and nearest examples."""
     documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
     held_out = is_held_out(CLASSIFIER_FOLDS)
-    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "markers", "evidence")
+    model = toxicity.train_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "markers", "evidence"
+    )
 
 
 def document_likelihoods(
@@ -101,12 +104,13 @@ def document_likelihoods(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language and its calibrated probability."""
     documents, held_out = read_corpus_table(spark, data_dir), is_held_out(CLASSIFIER_FOLDS)
-    identified = language.identify_language(documents, language.train_identifier(documents.where(~held_out)))
+    model = language.train_identifier(documents.where(~held_out))
+    identified = language.identify_language(documents, model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages to WARC archives, in ``output_dir`` if given, and describe what is read back."""
+    """Write the pages to WARC archives, in ``output_dir`` if given, and list them as read back."""
     path = output_dir or scratch_path(spark, "archives")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), path)
     records = warc.read_archives(spark, path)

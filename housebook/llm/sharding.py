@@ -45,7 +45,9 @@ def permuted(number: Column, total: int, seed: int = 0) -> Column:
         # A walk meets each spare number at most once. There are fewer than √total of them, and no
         # more rows than that have to walk at all.
         steps = F.sequence(F.lit(0), F.lit(height * width - total))
-        walked = F.aggregate(steps, value, lambda at, _: F.when(at < total, at).otherwise(encrypt(at)))
+        walked = F.aggregate(
+            steps, value, lambda at, _: F.when(at < total, at).otherwise(encrypt(at))
+        )
         return F.when(value < total, value).otherwise(walked)
 
     return F.transform(F.array(encrypt(number.cast("long"))), walk)[0]

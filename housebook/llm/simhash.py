@@ -1,8 +1,8 @@
 """SimHash voting, and a bounded way to compare the fingerprints that share a cell.
 
 Fingerprints are 64 bits in a signed long. If two differ in at most ``radius`` bits and the bits
-are cut into ``radius + k`` blocks, they agree on at least ``k`` blocks. A search therefore keeps one
-table per choice of ``k`` key blocks and looks only inside the cells of each table.
+are cut into ``radius + k`` blocks, they agree on at least ``k`` blocks. A search therefore keeps
+one table per choice of ``k`` key blocks and looks only inside the cells of each table.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -33,10 +33,11 @@ class Tokenizer:
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
         """Read a tiktoken file: a token in base64 and its rank on each line."""
-        lines = sorted(map(bytes.split, Path(path).read_bytes().splitlines()), key=lambda x: int(x[1]))
-        if [int(rank) for _, rank in lines] != list(range(len(lines))):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranked = sorted((int(rank), base64.b64decode(token)) for token, rank in lines)
+        if [rank for rank, _ in ranked] != list(range(len(ranked))):
             raise ValueError(f"the ranks in {path} do not run from 0 without gaps")
-        return cls(tuple(base64.b64decode(token) for token, _ in lines), pattern)
+        return cls(tuple(token for _, token in ranked), pattern)
 
     def __reduce__(self):
         """Pickle the vocabulary without what has been built from it."""
@@ -63,7 +64,9 @@ class Tokenizer:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        return tiktoken.Encoding("bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
     @cached_property
     def _characters(self) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ Abuse is often a few words in an otherwise ordinary text, so a cosine over all w
 neighbours by topic. The vectors therefore hold only *markers*: words and word beginnings that the
 labelled examples tie to toxic texts. A text's neighbours by exact TF-IDF cosine come from a
 block-max index of the examples, each votes with its squared cosine, and a sigmoid fitted on
-leave-one-out votes turns the balance into a probability.
+leave-one-out votes turns the two sides' totals into a probability.
 """
 
 import re
@@ -36,8 +36,8 @@ THRESHOLD = 0.5
 _STEM_LENGTHS = (4, 5, 6, 7)
 # How many times higher a marker's odds of occurring are in toxic texts than in others, at least.
 _MIN_ODDS_RATIO = 20
-# Each side starts with the vote of one neighbour at a cosine of 0.5, so faint matches decide nothing.
-_PRIOR_VOTE = 0.25
+# The vote of one neighbour at a cosine of 0.5. Much fainter matches decide nothing.
+_UNIT_VOTE = 0.25
 _COUNTED_TERMS = 500_000
 _NOT_A_WORD = re.compile(r"[\W_]+")
 
@@ -89,7 +89,10 @@ def _unit_vector(counts: dict[int, int], idf: np.ndarray) -> Vector:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``example_ids`` and ``labels`` describe the rows of the index."""
+    """``example_ids`` and ``labels`` describe the rows of the index.
+
+    ``calibration`` holds the sigmoid's intercept and its slopes for clean and for toxic votes.
+    """
 
     markers: Markers
     idf: np.ndarray
@@ -97,18 +100,16 @@ class ToxicityModel:
     example_ids: list[int]
     labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = -30.0
+    calibration: np.ndarray
 
-    def balance(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The log-ratio of the neighbours' toxic votes to their clean ones."""
-        clean, toxic = _PRIOR_VOTE + np.bincount(self.labels[rows], cosines**2, 2)
-        return log(toxic / clean)
+    def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The neighbours' clean and toxic votes, on a scale that is 0 without neighbours."""
+        return np.log1p(np.bincount(self.labels[rows], cosines**2, 2) / _UNIT_VOTE)
 
     def judge(self, text: str) -> tuple[float, int, list[str], list[tuple]]:
         counts = self.markers.count(text)
         rows, cosines = self.index.search(_unit_vector(counts, self.idf), self.neighbours)
-        score = float(sigmoid(self.slope * self.balance(rows, cosines) + self.intercept))
+        score = float(sigmoid(self.calibration @ np.append(1, self.votes(rows, cosines))))
         examples = (self.example_ids[row] for row in rows)
         evidence = list(zip(examples, cosines.tolist(), self.labels[rows].tolist()))
         return score, int(score >= THRESHOLD), sorted(map(self.markers.name, counts)), evidence
@@ -151,13 +152,16 @@ def _choose_markers(examples: DataFrame, max_markers: int) -> Markers:
                 yield from flush()
         yield from flush()
 
-    partial = examples.select("text", "toxic").mapInArrow(count, "term string, label long, texts long")
+    labelled = examples.select("text", "toxic")
+    partial = labelled.mapInArrow(count, "term string, label long, texts long")
     toxic, clean, texts = F.col("toxic"), F.col("clean"), F.col("texts")
     table = partial.groupBy("term").agg(
-        F.sum(texts * F.col("label")).alias("toxic"), F.sum(texts * (1 - F.col("label"))).alias("clean")
+        F.sum(texts * F.col("label")).alias("toxic"),
+        F.sum(texts * (1 - F.col("label"))).alias("clean"),
     )
     table = materialize(table.where(toxic > 0))
-    odds_ratio = (toxic + 0.5) * (totals[0] - clean + 0.5) / ((clean + 0.5) * (totals[1] - toxic + 0.5))
+    toxic_odds = (toxic + 0.5) / (totals[1] - toxic + 0.5)
+    odds_ratio = toxic_odds * (totals[0] - clean + 0.5) / (clean + 0.5)
     strength = _g_statistic(toxic, clean, totals[1], totals[0])
     strong = table.where((odds_ratio >= _MIN_ODDS_RATIO) & (strength >= 2 * log(table.count() + 1)))
     chosen = strong.orderBy(strength.desc(), "term").limit(max_markers).select("term").collect()
@@ -180,17 +184,18 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the sigmoid on the votes that each example gets from the others."""
     if not model.markers.terms:
         toxic, total = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-        return replace(model, intercept=log((toxic + 0.5) / (total - toxic + 1)))
+        odds = (toxic + 0.5) / (total - toxic + 1)
+        return replace(model, calibration=np.array([log(odds), 0, 0]))
 
-    def balance_of_others(doc_id: int, counts: list[tuple[int, int]]) -> float:
-        rows, cosines = model.index.search(_unit_vector(dict(counts), model.idf), model.neighbours + 1)
-        others = np.flatnonzero([model.example_ids[row] != doc_id for row in rows])[: model.neighbours]
-        return model.balance(rows[others], cosines[others])
+    def votes_of_others(doc_id: int, counts: list[tuple[int, int]]) -> np.ndarray:
+        vector, k = _unit_vector(dict(counts), model.idf), model.neighbours
+        rows, cosines = model.index.search(vector, k + 1)
+        others = np.flatnonzero([model.example_ids[row] != doc_id for row in rows])[:k]
+        return model.votes(rows[others], cosines[others])
 
-    balance = per_row(balance_of_others, "double", F.col("doc_id"), F.col("counts"))
-    votes = examples.select(balance, "toxic").toArrow()
-    slope, intercept = fit_sigmoid(*(column.to_numpy() for column in votes.columns))
-    return replace(model, slope=slope, intercept=intercept)
+    votes = per_row(votes_of_others, "array<double>", F.col("doc_id"), F.col("counts"))
+    scores, labels = zip(*sorted(examples.select(votes, "toxic").collect()))
+    return replace(model, calibration=fit_sigmoid(np.array(scores), np.array(labels)))
 
 
 def train_toxicity(
@@ -212,7 +217,8 @@ def train_toxicity(
     marked = marked.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     with temporary_files(documents.sparkSession):
         texts = documents.select("doc_id", text_or_empty().alias("text"))
-        sample = bounded_sample(join_lookup(texts, marked, ["doc_id"]), ["text", "toxic"], max_examples)
+        labelled = join_lookup(texts, marked, ["doc_id"])
+        sample = bounded_sample(labelled, ["text", "toxic"], max_examples)
         markers = _choose_markers(sample, max_markers)
         idf = _inverse_frequencies(documents, markers)
         counts = _marker_counts(markers, F.col("text")).alias("counts")
@@ -224,20 +230,23 @@ def train_toxicity(
         )
         index = BlockMaxIndex([_unit_vector(row.counts, idf) for row in indexed], len(idf))
         ids, toxic = [row.doc_id for row in indexed], np.array([row.toxic for row in indexed], int)
-        return _calibrated(ToxicityModel(markers, idf, index, ids, toxic, neighbours), examples)
+        model = ToxicityModel(markers, idf, index, ids, toxic, neighbours, np.zeros(3))
+        return _calibrated(model, examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, ``predicted``, the text's ``markers`` and the ``evidence``, from ``text`` alone.
+    """Add ``score``, ``predicted``, ``markers`` and ``evidence``, from the ``text`` alone.
 
     The evidence lists the nearest examples with their cosines and labels; equally near ones are
     taken in the index's fixed order. A text without markers, such as a null or empty one, has no
-    evidence and scores as such examples were labelled. Texts are read whole and nothing is shuffled.
+    evidence and scores as such examples were labelled. Texts are read whole; nothing is shuffled.
     """
     return with_fields(documents, per_row(model.judge, _VERDICT, text_or_empty()))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold."""
 
     def score(text: str) -> float:

@@ -70,8 +70,9 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """
     large = F.octet_length("payload") >= min_revisit_bytes
     keyed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    firsts = keyed.where(large).groupBy("content").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    repeated = firsts.where(F.col("n") > 1).drop("n")
+    groups = keyed.where(large).groupBy("content")
+    firsts = groups.agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
+    repeated = firsts.where(F.col("pages") > 1).drop("pages")
     refers_to = F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to")
     return join_lookup(keyed, repeated, ["content"], "left").select(*pages.columns, refers_to)
 
@@ -140,7 +141,7 @@ def write_archives(
         payload = text_or_empty("html").cast("binary").alias("payload")
         records = _with_revisits(pages.select("page_id", "url", payload), min_revisit_bytes)
         dictionary = _train_dictionary(records, date, dictionary_bytes, dictionary_records)
-        index = records.mapInArrow(lambda batches: _batched(write(each_row(batches)), schema), _INDEX)
+        index = records.mapInArrow(lambda part: _batched(write(each_row(part)), schema), _INDEX)
         index.write.parquet(folder.path_of("index"))
     return read_index(spark, path)
 

@@ -22,6 +22,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-di
 
 _FRAME_HEADER = "<II"
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -40,8 +43,8 @@ def _parse_fields(lines: list[bytes]) -> dict[str, str]:
 
 def _serialise(fields: dict[str, object], block: bytes) -> bytes:
     """A record with the fields that are not None."""
-    fields = fields | {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    closing = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in (fields | closing).items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
@@ -75,8 +78,7 @@ def page_record(
         "Refers-To-Page-ID": refers_to,
         "Content-Type": "application/http; msgtype=response",
     }
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    return _serialise(fields, head.encode() + _BLANK_LINE + (b"" if is_revisit else payload))
+    return _serialise(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
 @dataclass(frozen=True)
