@@ -24,8 +24,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are likely toxic by the folder's ``labels``. Null and empty texts have no
-    markers of toxicity and stay, and so does everything if there are no labels."""
+    """Drop texts that are likely toxic by the folder's ``labels``.
+
+    Null and empty texts have no markers of toxicity and stay, as does everything without labels.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out(CLASSIFIER_FOLDS))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
 
@@ -39,12 +41,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold an item of the folder's ``benchmark``; null and empty texts hold none."""
+    """Drop texts that hold an item of the folder's ``benchmark``; null and empty ones hold none."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a batch. A long text is several sequences, an empty one its end token."""
+    """Place every token in a batch. A long text has several parts, an empty one its end token."""
     return packing.pack(packing.cut_sequences(docs, default_tokenizer()))
 
 
