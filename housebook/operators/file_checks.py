@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from housebook.functions.parsing import to_double
 from housebook.operators.joins import join_lookup
 from housebook.schema import REGISTER_COLUMNS, REQUIRED_COLUMNS
-from housebook.sources.deliveries import byte_order, field_at, open_files
+from housebook.sources.deliveries import byte_order, field_at, is_readable, open_files, parse_pieces
 from housebook.sources.scratch import materialize
 
 # Column types from the narrowest to the widest.
@@ -38,35 +38,36 @@ def infer_types(files: DataFrame) -> DataFrame:
     return columns.agg(F.get(F.lit(list(INFERRED_TYPES)), widest).alias("data_type"))
 
 
-def _record_counts(files: DataFrame) -> DataFrame:
-    """Per readable file, the register columns that are ``absent`` and the shape of its records."""
+def _file_facts(files: DataFrame) -> DataFrame:
+    """Per file, from one scan: what its bytes tell and, if readable, its header and records."""
 
     def records_where(test: Callable[[Column], Column]) -> Column:
-        return F.sum(F.size(F.filter("records", lambda record: test(F.size(record)))))
+        matching = F.size(F.filter("records", lambda record: test(F.size(record))))
+        return F.sum(F.when(is_readable(), matching).otherwise(0))
 
-    absent = F.array_except(F.lit(sorted(REGISTER_COLUMNS)), "header").alias("absent")
-    return open_files(files).groupBy("file_id", absent).agg(
-        F.sum(F.size("records")).alias("record_count"),
+    labelled = files.select(
+        "file_id",
+        byte_order(F.col("content")).alias("byte_order"),
+        (F.octet_length("content") == 0).alias("is_empty"),
+        F.sha2("content", 256).alias("digest"),
+        "content",
+    )
+    absent = F.when(is_readable(), F.array_except(F.lit(sorted(REGISTER_COLUMNS)), "header"))
+    pieces = parse_pieces(labelled).withColumn("absent", absent)
+    return pieces.groupBy(*labelled.drop("content").columns, "absent").agg(
+        records_where(lambda _: F.lit(True)).alias("record_count"),
         records_where(lambda width: width < F.size("header")).alias("short_records"),
         records_where(lambda width: width > F.size("header")).alias("long_records"),
     )
 
 
-def _with_originals(files: DataFrame) -> DataFrame:
-    """What each file's bytes alone tell, and ``copy_of``: the first file with the same digest."""
-    labels = materialize(
-        files.select(
-            "file_id",
-            byte_order(F.col("content")).alias("byte_order"),
-            (F.octet_length("content") == 0).alias("is_empty"),
-            F.sha2("content", 256).alias("digest"),
-        )
-    )
-    ids = labels.groupBy("digest").agg(
+def _with_originals(facts: DataFrame) -> DataFrame:
+    """Add ``copy_of``: the first file with the same digest."""
+    ids = facts.groupBy("digest").agg(
         F.min("file_id").alias("first"), F.max("file_id").alias("last")
     )
     resent = ids.where(F.col("first") < F.col("last"))
-    return join_lookup(labels, resent, ["digest"], "left").withColumn(
+    return join_lookup(facts, resent, ["digest"], "left").withColumn(
         "copy_of", F.nullif("first", "file_id")
     )
 
@@ -80,10 +81,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     counts = ["record_count", "short_records", "long_records"]
-    audited = (
-        _with_originals(files).join(_record_counts(files), "file_id", "left").fillna(0, counts)
-    )
-    return audited.select(
+    return _with_originals(materialize(_file_facts(files))).select(
         "file_id",
         "byte_order",
         status.alias("status"),

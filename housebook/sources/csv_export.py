@@ -1,7 +1,8 @@
 """An export as CSV files that share one header, read by Spark's own CSV reader.
 
 Files of any size are streamed, but multi-line fields make each file one task, so parallelism comes
-from having many files. For files whose headers differ, see ``housebook.sources.deliveries``.
+from having many files, and a CRLF inside quotes comes back as LF. This reader is for looking at an
+unknown export, with its types inferred. Jobs read through ``housebook.sources.deliveries``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -11,7 +11,7 @@ from housebook.operators.file_checks import audit_files, infer_types
 from housebook.sources import csv_bytes, deliveries
 from housebook.sources.csv_export import read_csv, register_columns, write_csv
 from tests.awkward import csv_text, delivery, little_endian
-from tests.support import assert_same_rows, frame, house, tuples
+from tests.support import assert_same_rows, frame, house, plan_of, tuples
 
 TEXT = 'region,house_id\r\n"Юг, ""край""\r\nи 🏠",1\r\n'
 RECORD = ("1", 'Юг, "край"\r\nи 🏠')
@@ -50,7 +50,7 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, many_partitions):
     delivered = files(
         spark, little_endian("\n" + csv_text(rows)), little_endian(csv_text([])), b"x" * 9001
     )
-    records = deliveries.register_rows(deliveries.open_files(delivered, large_bytes=8000))
+    records = deliveries.register_rows(deliveries.open_files(delivered, piece_length=1000))
     assert_same_rows(tuples(records.drop("file_id")), [tuple(row.values()) for row in rows])
     assert records.select(F.spark_partition_id()).distinct().count() > 1
 
@@ -71,6 +71,55 @@ def test_any_records_survive_writing_cutting_and_parsing(records, newline, quote
     assert [record for row in rows for record in row["records"]] == records
 
 
+ANY_TEXT = st.text('a,""\r\n\n Ċ\u0a00🏠', max_size=60)
+
+
+def joined(pieces) -> list[list[str]]:
+    """The header and the records of pieces that must all have the same header."""
+    parsed = [records for piece in pieces if (records := csv_bytes.parse_text(piece))]
+    assert len({tuple(header) for header, *_ in parsed}) <= 1
+    return [*(parsed[0][:1] if parsed else []), *(r for _, *records in parsed for r in records)]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(text=ANY_TEXT, piece_length=st.integers(0, 20))
+def test_cutting_never_changes_the_records_of_any_text(text, piece_length):
+    assert joined(csv_bytes.cut_text(text, piece_length)) == csv_bytes.parse_text(text)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(text=ANY_TEXT, units=st.integers(1, 12), codec=st.sampled_from(["utf-16", "utf-16-be"]))
+def test_reading_in_ranges_never_changes_the_records(tmp_path_factory, text, units, codec):
+    path = tmp_path_factory.getbasetemp() / "ranged.csv"
+    path.write_bytes(text.encode(codec))
+    with csv_bytes.RangedFile(path.as_uri()) as file:
+        surveys = [file.survey(at, at + 2 * units) for at in range(0, file.size, 2 * units)]
+        pieces = [file.piece(*span) for span in csv_bytes.record_spans(surveys, file.size)]
+    assert joined(pieces) == csv_bytes.parse_text(text)
+
+
+def test_a_stray_quote_in_a_large_file_spoils_nothing(spark, tmp_path):
+    record = '{0},"строка\r\n{0}, и ещё ' + "одна " * 20 + '"\r\n'
+    text = 'house_id,description\r\n0,труба 2"\r\n' + "".join(map(record.format, range(1, 40_000)))
+    content = little_endian(text)
+    assert len(content) > 8 * 1024**2
+    folder = tmp_path / "two words"
+    folder.mkdir()
+    (folder / "large 100%.csv").write_bytes(content)
+    (folder / "cut short.csv").write_bytes(content[:-1])
+    (folder / "small.csv").write_bytes(little_endian("house_id,description\n"))
+    expected = sorted(map(tuple, csv_bytes.parse_text(text)[1:]))
+    in_ranges = deliveries.read_folder_records(spark, str(folder), range_bytes=1024**2)
+    assert in_ranges.select(F.spark_partition_id()).distinct().count() > 2
+    for rows in (in_ranges, deliveries.read_records(files(spark, content))):
+        assert sorted(tuples(rows.select("house_id", "description"))) == expected
+
+
+def test_a_delivery_is_scanned_once(spark, register_dir):
+    rows = read_export(spark, f"{register_dir}/house_files.parquet", "delivery")
+    assert plan_of(rows).count("FileScan") == 1
+
+
 def test_types_are_decided_by_all_values(spark):
     text = "house_id,b,c,d,e,f\n1985,1985,1985,1,, 1\n-1990,1990.0,—,3000000000,,NaN\n"
     types = infer_types(files(spark, little_endian(text))).orderBy("column_position")
@@ -94,7 +143,7 @@ def test_audit_tells_what_is_wrong_with_each_file(spark):
 
 @pytest.mark.parametrize("source_format", ["csv", "files"])
 def test_rows_survive_a_round_trip_through_files(spark, tmp_path, source_format):
-    texts = ['ЖК "Заря", корп. 1', "а\nб", " поля ", "архив\\", "я🏠" * 15_000, None]
+    texts = ['ЖК "Заря", корп. 1', "а\nб", "а\r\nб", " поля ", "архив\\", "я🏠" * 15_000, None]
     raw = frame(spark, [house(description=text) for text in texts])
     write_csv(raw.select(*reversed(raw.columns)), str(tmp_path / "export"))
     assert_same_rows(
