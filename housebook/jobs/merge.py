@@ -9,12 +9,14 @@ from housebook.jobs.publish import APPLIED_CHANGES, HOUSES
 from housebook.jobs.runlog import logged_run
 from housebook.operators.changes import CHANGE_ORDER, effective_changes, is_upsert, latest_changes
 from housebook.operators.cleaning import clean
-from housebook.operators.joins import join_written
 from housebook.operators.ordering import sort_evenly
 from housebook.operators.publishing import publishable
 from housebook.session import concurrently
 from housebook.sources.scratch import materialize, temporary_files
-from housebook.sources.store import Store, Version
+from housebook.sources.store import Store, Update, Version, removals_of
+
+# The table is written anew once its removed ids number more than this share of its stored rows.
+REWRITE_SHARE = 0.5
 
 
 def _not_yet_applied(latest: DataFrame, version: Version) -> DataFrame:
@@ -29,35 +31,34 @@ def _not_yet_applied(latest: DataFrame, version: Version) -> DataFrame:
     return latest.join(applied, superseded, "left_anti")
 
 
-def _files_holding(ids: DataFrame, version: Version) -> set[str]:
-    """The names of the table's files that hold one of the ids; reads the id column only."""
-    located = version.read(HOUSES).select("house_id", F.col("_metadata.file_name"))
-    holding = join_written(located, ids, ["house_id"], "left_semi").select("file_name").distinct()
-    return {row.file_name for row in holding.collect()}
+def _tidy_up(update: Update) -> None:
+    """Bound what readers pay for earlier merges."""
+    stored_rows = update.read_files(HOUSES, update.parts(HOUSES)).count()
+    if update.read(removals_of(HOUSES)).count() > REWRITE_SHARE * stored_rows:
+        update.replace(HOUSES, sort_evenly(update.read(HOUSES), "house_id"))
+    update.compact(HOUSES, lambda rows, _: sort_evenly(rows, "house_id"))
+    update.compact(APPLIED_CHANGES)
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:
     """Apply each building's latest effective change to the published table.
 
     The change removes every stored row with its id; an upsert then adds its own record if that is
-    publishable. Only files that hold a changed id are rewritten. Applied changes are remembered,
-    so a repeated or outdated one changes nothing, also when it comes in a later merge.
+    publishable. Removals and records are appended, so a merge writes as much as its changes,
+    wherever their ids lie. Applied changes are remembered, so a repeated or outdated one changes
+    nothing, also when it comes in a later merge.
     """
     spark = store.spark
     with logged_run(store, "merge") as log, temporary_files(spark), store.update() as update:
         winners = materialize(_not_yet_applied(latest_changes(effective_changes(changes)), update))
-        if winners.isEmpty():
+        if not (changed_ids := winners.count()):
             return
-        ids = winners.select(F.col("house_key").alias("house_id"))
-        touched_names = _files_holding(ids, update)
-        touched, untouched = [], []
-        for file in update.files(HOUSES):
-            (touched if file.rpartition("/")[2] in touched_names else untouched).append(file)
-        survivors = join_written(update.read(HOUSES, touched), ids, ["house_id"], "left_anti")
-        merged = survivors.unionByName(publishable(clean(winners.where(is_upsert()))))
+        added = sort_evenly(publishable(clean(winners.where(is_upsert()))), "house_id")
         concurrently(
             spark,
-            partial(update.write, HOUSES, sort_evenly(merged, "house_id"), keep=untouched),
+            partial(update.remove, HOUSES, winners.select(F.col("house_key").alias("house_id"))),
+            partial(update.append, HOUSES, added),
             partial(update.append, APPLIED_CHANGES, winners.select("house_key", *CHANGE_ORDER)),
         )
-        log.record(rewritten_files=len(touched), untouched_files=len(untouched))
+        _tidy_up(update)
+        log.record(changed_ids=changed_ids, rewritten=removals_of(HOUSES) not in update)

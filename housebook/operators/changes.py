@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from housebook.functions.parsing import is_positive
 from housebook.operators.cleaning import counted_year, is_complete, known_year, parsed
 from housebook.operators.duplicates import has_usable_id
-from housebook.operators.joins import join_lookup
+from housebook.operators.joins import join_lookup, near_keys
 from housebook.operators.ordering import with_previous
 from housebook.operators.publishing import raw_has_negative_value, raw_year_is_published
 from housebook.sources.scratch import materialize
@@ -129,7 +129,7 @@ def _to_compare(history: DataFrame, arrived: DataFrame) -> DataFrame:
     earliest = arrived.groupBy("house_id").agg(F.min(moment).alias("since"))
     flat = earliest.select("house_id", "since.*").toDF("house_id", "since_at", "since_id")
     since = F.struct(F.col("since_at").alias("changed_at"), F.col("since_id").alias("change_id"))
-    related = join_lookup(history, flat, ["house_id"])
+    related = join_lookup(near_keys(history, arrived, "house_id"), flat, ["house_id"])
     anchors = (
         related.where(moment < since)
         .groupBy("house_id")

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from housebook.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
+KEY_RANGES = 64
 
+_KEY_CELLS = 4096
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -61,3 +63,30 @@ def join_lookup(
     sides do not come straight from an aggregation.
     """
     return join_written(rows, materialize(lookup), keys, how)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which Parquet evaluates without deep recursion."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
+def near_keys(table: DataFrame, keys: DataFrame, key: str, ranges: int = KEY_RANGES) -> DataFrame:
+    """The rows of ``table`` within a few ranges that cover all ``keys``, which are 32-bit integers.
+
+    The ranges leave out the widest gaps between the keys and reach the Parquet scan. Of a table
+    that is stored in key order, only the pages around the keys are then read.
+    """
+    value = F.col(key).cast("long")
+    low, high = keys.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return table.limit(0)
+    cell = F.floor((value - low) / ((high - low) // _KEY_CELLS + 1))
+    cells = keys.where(value.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key))
+    spans = sorted(row[1:] for row in cells.collect())
+    gaps = sorted(zip(spans, spans[1:]), key=lambda pair: pair[0][1] - pair[1][0])[: ranges - 1]
+    starts = sorted([low, *(after[0] for _, after in gaps)])
+    ends = sorted([high, *(before[1] for before, _ in gaps)])
+    return table.where(_any_of([F.col(key).between(*span) for span in zip(starts, ends)]))

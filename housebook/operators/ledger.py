@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from housebook.functions.parsing import decade
 from housebook.operators.changes import CHANGE_ORDER, effective_changes, is_upsert, latest_changes
 from housebook.operators.cleaning import counted_year, drop_incomplete, is_complete, parsed
-from housebook.operators.joins import join_written
+from housebook.operators.joins import join_written, near_keys
 from housebook.operators.reports import count_by
 from housebook.sources.scratch import materialize
 
@@ -42,7 +42,8 @@ def balances(entries: DataFrame) -> DataFrame:
 
 def _accounts(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     """Per key, when it was ``last_posted`` and the ``reversals`` that would bring it to zero."""
-    touched = balances(join_written(ledger, keys, ["house_key"], "left_semi"))
+    nearby = near_keys(ledger, keys, "house_key")
+    touched = balances(join_written(nearby, keys, ["house_key"], "left_semi"))
     balance = F.col("building_count")
     # An id has at most one balance per decade, however many rows it has.
     reversal = F.when(balance != 0, F.struct("decade", (-balance).alias("building_count")))

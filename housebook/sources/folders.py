@@ -34,6 +34,13 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._entry(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -7,24 +7,43 @@ each table. Readers follow the newest version file and never see a load in progr
     <path>/houses/v000000002-<id>/part-*.parquet
     <path>/_versions/000000002.json
 
+Rows are removed without rewriting their files: the keys go to a table of removals, which hides them
+in all folders of earlier versions.
+
 A store takes one writer at a time. Earlier versions stay readable until an operator clears the
 folders that ``Store.unused_folders`` lists.
 """
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from housebook.sources.folders import Folder, OwnFolder
 from housebook.sources.scratch import scratch_path
 
-# The path of a written file from the store down.
-_FILE_IN_STORE = re.compile(r"[^/]+/v\d{9}-[0-9a-f]{32}/(?:[^/]+=[^/]+/)?[^/]+$")
+# A table's newest parts are merged once it has more than this many.
+MAX_PARTS = 16
+
+
+def removals_of(table: str) -> str:
+    """The table that holds each removed key of ``table``, and the version that removed it."""
+    return f"{table}_removed"
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:09d}.json"
+
+
+def _written_in(part: str) -> int:
+    """The number of the version that wrote a part."""
+    return int(part.split("/")[1][1:10])
 
 
 class Version:
@@ -40,20 +59,30 @@ class Version:
         return table in self.tables
 
     def parts(self, table: str) -> list[str]:
-        """The folders and files that hold the table, relative to the store."""
+        """The folders that hold the table, relative to the store, the oldest first."""
         return self.tables[table]["parts"] if table in self else []
 
-    def files(self, table: str) -> list[str]:
-        """The Parquet files that hold an unpartitioned table, relative to the store."""
-        return [_FILE_IN_STORE.search(uri).group() for uri in self.read(table).inputFiles()]
-
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table, or some parts of it. The result does not change with later versions."""
+        parts = self.parts(table) if parts is None else parts
+        if not parts or removals_of(table) not in self:
+            return self.read_files(table, parts)
+        removals = self.read(removals_of(table))
+        key = removals.columns[0]
+        visible = (
+            self.read_files(table, list(same)).join(
+                removals.where(F.col("removed_in") > written), key, "left_anti"
+            )
+            for written, same in groupby(parts, _written_in)
+        )
+        return reduce(DataFrame.union, visible).select(self.read_files(table, []).columns)
+
+    def read_files(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """All rows that these parts hold, removed ones included."""
         if table not in self:
             raise LookupError(f"{self.root.path} holds no table {table!r}")
         schema = StructType.fromJson(self.tables[table]["schema"])
-        paths = map(self.root.path_of, self.parts(table) if parts is None else parts)
-        return self.root.spark.read.schema(schema).parquet(*paths)
+        return self.root.spark.read.schema(schema).parquet(*map(self.root.path_of, parts))
 
 
 class Update(Version):
@@ -71,9 +100,11 @@ class Update(Version):
     def drop(self, *tables: str) -> None:
         for table in tables:
             self.tables.pop(table, None)
+            self.tables.pop(removals_of(table), None)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
+        self.drop(removals_of(table))
         return self.write(table, rows, keep=[], partition_by=partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -86,7 +117,31 @@ class Update(Version):
         """Make the table consist of the parts in ``keep`` and ``rows``; return the latter."""
         part = self._write_folder(table, rows, partition_by)
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*keep, part]}
-        return self.read(table, [part])
+        return self.read_files(table, [part])
+
+    def remove(self, table: str, keys: DataFrame) -> None:
+        """Hide the rows that earlier versions wrote with these values of one column."""
+        removed_in = F.lit(self.number).cast("long")
+        self.append(removals_of(table), keys.withColumn("removed_in", removed_in))
+        self.compact(removals_of(table))
+
+    def compact(
+        self, table: str, merge: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """If the table has too many parts, rewrite its newest ones as one.
+
+        A part joins in only once the later ones outweigh it. A row is therefore rewritten about
+        log₂ times in all, and a large old part rests until as much has arrived after it. ``merge``
+        may reduce the rows; it is also told whether they are the whole table.
+        """
+        parts = self.parts(table)
+        if len(parts) <= MAX_PARTS:
+            return
+        sizes = [self.root.size(part) for part in parts]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = min(next(outweighed, len(parts)), len(parts) - 2)
+        rows = self.read(table, parts[first:])
+        self.write(table, merge(rows, first == 0) if merge else rows, keep=parts[:first])
 
     def route(self, rows: DataFrame, by: str, tables: Sequence[str]) -> list[DataFrame]:
         """Append each row to the table that its column ``by`` names, all in one pass.
@@ -99,7 +154,7 @@ class Update(Version):
         for table in tables:
             parts = [f"{folder}/{name}" for name in self.root.names(f"{folder}/{by}={table}")]
             self.tables[table] = {"schema": schema, "parts": [*self.parts(table), *parts]}
-            written.append(self.read(table, parts))
+            written.append(self.read_files(table, parts))
         return written
 
     def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
@@ -113,7 +168,7 @@ class Update(Version):
         if (self.tables, self.notes) == (self._base.tables, self._base.notes):
             return
         content = json.dumps({"tables": self.tables, "notes": self.notes})
-        self.root.create_text(f"_versions/{self.number:09d}.json", content)
+        self.root.create_text(_version_file(self.number), content)
 
     def abandon(self) -> None:
         for folder in self._written:
@@ -126,13 +181,18 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = Folder(spark, path or scratch_path(spark, "store"))
+        self._last_seen = 0
 
     def current(self) -> Version:
-        name = self.root.last_name("_versions/*.json")
-        if name is None:
+        """The newest version. Only the first call lists them; later ones look for successors."""
+        if not self._last_seen:
+            name = self.root.last_name("_versions/*.json")
+            self._last_seen = int(name.removesuffix(".json")) if name else 0
+        while self.root.holds(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        if not (number := self._last_seen):
             return Version(self.root, 0, {}, {})
-        content = json.loads(self.root.read_text(f"_versions/{name}"))
-        return Version(self.root, int(name.removesuffix(".json")), **content)
+        return Version(self.root, number, **json.loads(self.root.read_text(_version_file(number))))
 
     def read(self, table: str) -> DataFrame:
         return self.current().read(table)
@@ -150,9 +210,21 @@ class Store:
         Anyone who shares the catalog can then read it by name, without this library.
         """
         version = self.current()
-        if parts := version.parts(table):
+
+        def files(parts: Sequence[str]) -> str:
             pattern = self.root.path_of(parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")
-            select = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
+            return f"parquet.`{pattern.replace('`', '``')}`"
+
+        parts, removals = version.parts(table), version.parts(removals_of(table))
+        if parts and removals:
+            key = version.read(removals_of(table)).columns[0]
+            select = " UNION ALL ".join(
+                f"SELECT * FROM {files([part])} t ANTI JOIN {files(removals)} r "
+                f"ON t.`{key}` = r.`{key}` AND r.removed_in > {_written_in(part)}"
+                for part in parts
+            )
+        elif parts:
+            select = f"SELECT * FROM {files(parts)}"
         else:
             columns = version.read(table).schema.simpleString()
             select = f"SELECT inline(CAST(array() AS array<{columns}>))"

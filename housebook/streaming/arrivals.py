@@ -7,10 +7,9 @@ from pyspark.sql.types import StructType
 
 from housebook.jobs.publish import HOUSES, REJECTED, routed
 from housebook.operators.cleaning import clean
-from housebook.operators.joins import join_lookup
 from housebook.operators.publishing import shape
 from housebook.schema import DELIVERED_FILES, PUBLISHED
-from housebook.sources.deliveries import open_files, read_records
+from housebook.sources.deliveries import is_readable, parse_pieces, register_rows
 from housebook.sources.scratch import materialize
 from housebook.sources.store import Store, Update
 from housebook.streaming.sink import AVAILABLE_NOW, KeyedTable, Trigger, start_stream
@@ -24,13 +23,6 @@ _FILE_LABELS = StructType(
 _INGESTED = StructType([DELIVERED_FILES["file_id"], *PUBLISHED.fields])
 
 
-def _unreadable(files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The unreadable files. One that gave rows is readable, so only the others are opened again."""
-    fruitful = loaded.select("file_id").distinct()
-    barren = materialize(join_lookup(files, fruitful, ["file_id"], "left_anti"))
-    return barren.select(_FILE_LABELS.fieldNames()).join(open_files(barren), "file_id", "left_anti")
-
-
 def ingest_files(
     files: DataFrame, store: Store, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -40,9 +32,13 @@ def ingest_files(
     """
 
     def write_batch(batch: DataFrame, update: Update) -> None:
-        shaped = shape(clean(read_records(batch)), "file_id")
-        loaded, _ = update.route(routed(shaped), "table", [HOUSES, REJECTED])
-        update.append(UNREADABLE_FILES, _unreadable(batch, loaded))
+        labels = _FILE_LABELS.fieldNames()
+        pieces = materialize(parse_pieces(batch.select(*labels, "content")))
+        shaped = shape(clean(register_rows(pieces.where(is_readable()))), "file_id")
+        update.route(routed(shaped), "table", [HOUSES, REJECTED])
+        update.append(UNREADABLE_FILES, pieces.where(~is_readable()).select(labels).distinct())
+        for table in (HOUSES, REJECTED, UNREADABLE_FILES):
+            update.compact(table)
 
     with store.update() as update:
         update.create(HOUSES, _INGESTED)

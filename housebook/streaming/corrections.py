@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from housebook.operators import changes as feed
 from housebook.operators import ledger
+from housebook.operators.ordering import sort_evenly
 from housebook.schema import REGISTER_COLUMNS
 from housebook.session import concurrently
 from housebook.sources.scratch import materialize
@@ -49,6 +50,8 @@ def clean_changes(
             partial(update.append, ACCEPTED_CHANGES, feed.typed_changes(new.where(~is_unusable))),
             partial(update.append, QUARANTINED_CHANGES, new.where(is_unusable)),
         )
+        update.compact(ACCEPTED_CHANGES)
+        update.compact(QUARANTINED_CHANGES)
 
     with store.update() as update:
         update.create(ACCEPTED_CHANGES, feed.typed_changes(classified).schema)
@@ -99,7 +102,9 @@ def alert_area_jumps(
 
     def write_batch(batch: DataFrame, update: Update) -> None:
         history = update.read(AREA_READINGS)
-        arrived = append_folding(update, AREA_READINGS, batch.distinct(), DataFrame.distinct)
+        arrived = append_folding(
+            update, AREA_READINGS, batch.distinct(), DataFrame.distinct, "house_id"
+        )
         AREA_JUMPS.upsert(update, feed.find_jumps(history, arrived), deleted=~F.col("is_jump"))
 
     with store.update() as update:
@@ -111,7 +116,7 @@ def alert_area_jumps(
 
 def _post(update: Update, entries: DataFrame) -> None:
     """Append entries to the ledger and add them to the report."""
-    posted = append_folding(update, DECADE_LEDGER, entries, ledger.balances)
+    posted = append_folding(update, DECADE_LEDGER, entries, ledger.balances, "house_key")
     if DECADE_REPORT in update:
         posted = posted.unionByName(update.read(DECADE_REPORT), allowMissingColumns=True)
     update.replace(DECADE_REPORT, ledger.add_up(posted))
@@ -130,5 +135,5 @@ def track_decades(
 
     with store.update() as update:
         if DECADE_LEDGER not in update:
-            _post(update, ledger.opening_entries(raw))
+            _post(update, sort_evenly(ledger.opening_entries(raw), "house_key"))
     return start_stream(changes, store, write_batch, trigger)

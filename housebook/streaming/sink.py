@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from housebook.operators.ordering import sort_evenly
 from housebook.sources.scratch import temporary_files
 from housebook.sources.store import Store, Update, Version
 
@@ -18,9 +19,6 @@ Trigger = Mapping[str, Any]
 # Take in whatever has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-# A table that every batch reads is rewritten in one piece once it has more parts than this.
-FOLD_AFTER = 32
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Without watermarks, a stream's state outgrows a heap. Counting its rows costs a read per write.
@@ -80,15 +78,14 @@ def start_stream(
 
 
 def append_folding(
-    update: Update, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]
+    update: Update, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], key: str
 ) -> DataFrame:
-    """Append rows and return them as written; now and then, replace the table by its ``fold``.
+    """Append rows and return them as written; now and then, ``fold`` the newest parts into one.
 
-    Reading the table then takes a bounded number of folders, however long its stream has run.
+    Parts are written in the order of ``key``, so that a reader who wants a few keys skips the rest.
     """
-    appended = update.append(table, rows)
-    if len(update.parts(table)) > FOLD_AFTER:
-        update.replace(table, fold(update.read(table)))
+    appended = update.append(table, rows.sortWithinPartitions(key))
+    update.compact(table, lambda newest, _: sort_evenly(fold(newest), key))
     return appended
 
 
@@ -97,7 +94,7 @@ class KeyedTable:
     """A stored table with one row per key, in which a small change is a small write.
 
     Upserts and deletions are appended, and a reader takes the last entry of each key. Now and then
-    the entries are folded into plain rows again.
+    the newest entries are folded together.
     """
 
     name: str
@@ -112,7 +109,8 @@ class KeyedTable:
         is_deleted = F.lit(False) if deleted is None else deleted
         stamps = {"_deleted": is_deleted, "_version": F.lit(update.number).cast("long")}
         entries = rows.withColumns(stamps).select(update.read(self.name, []).columns)
-        append_folding(update, self.name, entries, self._fold)
+        update.append(self.name, entries)
+        update.compact(self.name, self._fold)
 
     def follow(
         self, aggregate: DataFrame, store: Store, trigger: Trigger, deleted: Column | None = None
@@ -129,9 +127,11 @@ class KeyedTable:
     def read(self, version: Version) -> DataFrame:
         entries = version.read(self.name)
         is_folded = len(version.parts(self.name)) <= 1
-        live = entries.where(~F.col("_deleted")) if is_folded else self._fold(entries)
+        live = entries.where(~F.col("_deleted")) if is_folded else self._fold(entries, True)
         return live.drop("_deleted", "_version")
 
-    def _fold(self, entries: DataFrame) -> DataFrame:
+    def _fold(self, entries: DataFrame, is_whole: bool) -> DataFrame:
+        """The last entry of each key. A deletion must stay while older entries lie elsewhere."""
         last = F.max_by(F.struct(*entries.columns), "_version").alias("last")
-        return entries.groupBy(self.key).agg(last).select("last.*").where(~F.col("_deleted"))
+        latest = entries.groupBy(self.key).agg(last).select("last.*")
+        return latest.where(~F.col("_deleted")) if is_whole else latest

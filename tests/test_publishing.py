@@ -15,7 +15,7 @@ from housebook.jobs.runlog import past_runs
 from housebook.schema import PUBLISHED
 from housebook.sources.store import Store, Update
 from tests.awkward import START, csv_text, little_endian
-from tests.support import frame, house
+from tests.support import frame, house, plan_of, tuples
 
 REPORTS = {
     "year_stats", "top_regions", "top_localities", "region_area_extremes", "decade_histogram"
@@ -52,7 +52,8 @@ def stored_ids(store, table=HOUSES):
 
 
 def ids_by_file(store):
-    paths = map(store.root.path_of, sorted(store.current().files(HOUSES)))
+    folders = (Path(store.root.path_of(part)) for part in store.current().parts(HOUSES))
+    paths = [path for folder in folders for path in sorted(folder.glob("*.parquet"))]
     return [pq.ParquetFile(path).read()["house_id"].to_pylist() for path in paths]
 
 
@@ -151,18 +152,36 @@ def test_rows_without_an_id_are_kept_beside_the_register(spark, store):
     assert stored_ids(store, triage.WITHOUT_ID) == ["-2", "0", "б/н"]
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, store, many_partitions):
-    publish.publish(with_ids(spark, [*range(1, 201), 3]), store)
-    before = set(store.current().files(HOUSES))
-    changes = [
-        change(1, 3, 0, "delete"), change(2, 4, 0, maintenance_year="1950"), change(3, 999, 0)
-    ]
+def test_a_merge_rewrites_no_stored_file(spark, store, many_partitions):
+    publish.publish(with_ids(spark, [*range(1, 401), 3]), store)
+    before = store.current().parts(HOUSES)
+    changes = [change(1, 3, 0, "delete"), change(2, 4, 0, maintenance_year="1950")]
+    changes += [change(each, each, 0, square="7") for each in (100, 200, 300, 400, 999)]
     merge_changes(frame(spark, changes, "house_changes"), store)
-    assert stored_ids(store) == [1, 2, *range(5, 201), 999]
-    assert len(before - set(store.current().files(HOUSES))) == 1
+    assert stored_ids(store) == [1, 2, *range(5, 401), 999]
+    *kept, added = store.current().parts(HOUSES)
+    assert kept == before
+    assert store.read(HOUSES).where("square = 7").count() == 5
+    assert store.current().read(HOUSES, [added]).count() == 5
     assert all(file == sorted(file) for file in ids_by_file(store))
 
 
+def test_the_table_is_written_anew_once_most_of_it_is_removed(spark, store):
+    publish.publish(with_ids(spark, [1, 2, 3]), store)
+    changes = [change(1, 1, 0, "delete"), change(2, 2, 0, "delete")]
+    merge_changes(frame(spark, changes, "house_changes"), store)
+    assert sum(ids_by_file(store), []) == stored_ids(store) == [3]
+
+
+@pytest.mark.parametrize("stored", [0, 3, 8])
+def test_the_sample_is_any_five_stored_rows_and_needs_no_sort(spark, store, stored):
+    publish.publish(with_ids(spark, range(stored)), store)
+    sample = publish.stored_sample(store.read(HOUSES))
+    assert len(set(tuples(sample))) == min(stored, 5)
+    assert set(tuples(sample)) <= {(each, "1985", "Север") for each in range(stored)}
+    assert "Sort" not in plan_of(sample) and "TakeOrdered" not in plan_of(sample)
+
+
 def test_repeated_and_outdated_changes_change_nothing(spark, store):
     publish.publish(with_ids(spark, [1, 2]), store)
     first = frame(spark, [change(1, 1, 10, "delete")], "house_changes")

@@ -61,7 +61,7 @@ def test_rows_are_routed_to_several_tables_in_one_pass(spark, store):
     stored = [ids(store.read(name)) for name in ("numbers", "others", "none")]
     assert stored == [[0, 1, 2, 10], [11, 12], []]
     version = store.current()
-    assert ids(version.read("others", version.files("others"))) == [11, 12]
+    assert ids(version.read("others", version.parts("others"))) == [11, 12]
     assert store.unused_folders() == []
 
 
@@ -104,3 +104,29 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_removed_keys_are_hidden_in_earlier_parts_only(spark, store):
+    for removed, added in (([1, 2], [2, 7]), ([7], [1])):
+        with store.update() as update:
+            update.remove("numbers", spark.range(9).where(F.col("id").isin(removed)))
+            update.append("numbers", spark.range(9).where(F.col("id").isin(added)))
+    store.expose("numbers", "with_removals")
+    assert ids(store.read("numbers")) == ids(spark.table("with_removals")) == [0, 1, 2]
+    with store.update() as update:
+        update.replace("numbers", spark.range(7, 8))
+    assert ids(store.read("numbers")) == [7]
+
+
+def test_compaction_bounds_the_parts_and_lets_a_large_one_rest(spark, store, monkeypatch):
+    monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 3)
+    with store.update() as update:
+        update.replace("numbers", spark.range(100, 100_000, numPartitions=1))
+    (large,) = store.current().parts("numbers")
+    for number in range(12):
+        with store.update() as update:
+            update.append("numbers", spark.range(number, number + 1, numPartitions=1))
+            update.compact("numbers")
+        parts = Store(spark, store.root.path).current().parts("numbers")
+        assert len(parts) <= 3 and parts[0] == large
+    assert ids(store.read("numbers").where("id < 101")) == [*range(12), 100]

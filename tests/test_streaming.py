@@ -6,13 +6,15 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from housebook.catalog import QUERIES
+from housebook.operators.joins import near_keys
 from housebook.sources.datasets import stream_table
 from housebook.sources.store import Store, Update
 from housebook.specs import specification
-from housebook.streaming import arrivals, corrections, sink
-from housebook.streaming.sink import KeyedTable
+from housebook.streaming import arrivals, corrections
+from housebook.streaming.sink import KeyedTable, append_folding
 from tests import awkward
 from tests.support import add_file, assert_matches_sql, house, tuples
 
@@ -111,7 +113,7 @@ def test_side_outputs(spark, awkward_dir, tmp_path):
     ],
 )
 def test_a_stream_goes_on_from_folded_tables(spark, tmp_path, monkeypatch, name, table):
-    monkeypatch.setattr(sink, "FOLD_AFTER", 1)
+    monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 1)
     tables, data_dir, output_dir = awkward.tables(seed=3), tmp_path / "data", str(tmp_path / "out")
     add_file(data_dir, "houses_raw", tables["houses_raw"])
     for wave in range(3):
@@ -122,7 +124,7 @@ def test_a_stream_goes_on_from_folded_tables(spark, tmp_path, monkeypatch, name,
 
 
 def test_a_keyed_table_is_folded_without_changing(spark, monkeypatch):
-    monkeypatch.setattr(sink, "FOLD_AFTER", 2)
+    monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 2)
     store, table = Store(spark), KeyedTable("letters", key="id")
     batches = ["(1, 'a'), (2, 'b')", "(1, NULL), (3, 'c')", "(2, 'd')", "(3, NULL), (1, 'e')"]
     for values in batches:
@@ -138,3 +140,37 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     QUERIES["stream_hourly_quality"](spark, empty_dir)
     assert spark.conf.getAll == before
+
+
+def rows_scanned(rows) -> int:
+    """Run the query and tell how many rows its one Parquet scan handed on."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_batch_reads_only_the_pages_of_its_keys(spark, monkeypatch, configure):
+    monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 3)
+    configure({"parquet.page.row.count.limit": 200})
+    store, total = Store(spark), 200_000
+    key = F.col("id").cast("int").alias("key")
+    with store.update() as update:
+        update.replace("history", spark.range(total, numPartitions=2).select(key))
+    for batch in range(10):
+        keys = spark.range(batch, total, total // 5, numPartitions=1).select(key)
+        with store.update() as update:
+            related = near_keys(update.read("history"), keys, "key")
+            assert rows_scanned(related) < total / 50
+            assert sorted(tuples(related)) == tuples(keys)
+            append_folding(update, "history", keys, lambda rows: rows, "key")
+        assert store.root.size(f"_versions/{update.number:09d}.json") < 500
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_key_ranges_cover_every_key(spark, ranges):
+    wanted = [-(2**31), -5, 0, 1, 2, 70_000, 2**31 - 1]
+    table = spark.createDataFrame([(key,) for key in [*wanted, 10**9, None]], "key int")
+    keys = table.where("key IS NULL OR key <> 1000000000")
+    found = {key for (key,) in near_keys(table, keys, "key", ranges).collect()}
+    assert found == {*wanted, *([10**9] if ranges == 1 else [])}
+    assert near_keys(table, keys.limit(0), "key").count() == 0
