@@ -13,8 +13,7 @@ from housebook.catalog import QUERIES
 from housebook.jobs.publish import HOUSES
 from housebook.jobs.refresh import SOURCE_FORMATS, refresh
 from housebook.session import build_session
-from housebook.sources.database import Database, load_table
-from housebook.sources.scratch import temporary_files
+from housebook.sources.database import Database
 from housebook.sources.store import Store
 
 
@@ -27,15 +26,14 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    audit = refresh(spark, arguments.source, arguments.target, arguments.format)
-    store = Store(spark, arguments.target)
+    file = arguments.jdbc_properties
+    properties = json.loads(file.read_text()) if file else {}
+    database = Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
+    audit = refresh(
+        spark, arguments.source, arguments.target, arguments.format, database, arguments.jdbc_table
+    )
     if arguments.view:
-        store.expose(HOUSES, arguments.view)
-    if arguments.jdbc_url:
-        file = arguments.jdbc_properties
-        database = Database(arguments.jdbc_url, json.loads(file.read_text()) if file else {})
-        with temporary_files(spark):
-            load_table(store.read(HOUSES), database, arguments.jdbc_table)
+        Store(spark, arguments.target).expose(HOUSES, arguments.view)
     print(audit)
 
 

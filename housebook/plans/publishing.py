@@ -10,7 +10,7 @@ from housebook.jobs import merge, publish, refresh
 from housebook.jobs.publish import HOUSES
 from housebook.operators import publishing
 from housebook.plans.inputs import change_feed, clean_rows, daily_exports, raw_rows
-from housebook.sources.database import configured_database, load_table
+from housebook.sources.database import Database, configured_database, load_table
 from housebook.sources.datasets import table_path
 from housebook.sources.store import Store
 
@@ -74,14 +74,33 @@ def top_area_over_threshold(
     return publish.top_by_area(publish_houses(spark, data_dir, output_dir))
 
 
-def database_bulk_load(spark: SparkSession, data_dir: str, table: str = HOUSES) -> DataFrame:
+def database_bulk_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = HOUSES
+) -> DataFrame:
     """Load the publishable buildings into a SQL database and return them as read back.
 
-    The setting ``spark.housebook.database.url`` names the database. Without it, local mode uses
-    one inside its own process.
+    Without a ``database``, the setting ``spark.housebook.database.url`` names it. Without that,
+    local mode uses one inside its own process.
     """
     houses = publishing.publishable(clean_rows(spark, data_dir))
-    return load_table(houses, configured_database(spark), table)
+    return load_table(houses, database or configured_database(spark), table)
+
+
+def database_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: Database | None = None,
+    table: str = HOUSES,
+) -> DataFrame:
+    """Run the daily job into a SQL database and return its count, sample and smallest areas.
+
+    The database is chosen as for ``database_bulk_load``.
+    """
+    store, source = Store(spark, output_dir), table_path(data_dir, "house_files")
+    database = database or configured_database(spark)
+    refresh.refresh(spark, source, store.root.path, "delivery", database, table)
+    return store.read(refresh.DATABASE_ANSWERS)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

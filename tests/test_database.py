@@ -1,11 +1,18 @@
 """Loading the published table into a database; the tests use one inside their own process."""
 
+import sys
+
 import pytest
+from pyspark.sql import functions as F
 
+from housebook.catalog import QUERIES
+from housebook.jobs.runlog import past_runs
 from housebook.operators.cleaning import clean
 from housebook.operators.publishing import publishable
 from housebook.sources import database as sink
-from tests.support import assert_same_rows, frame, house, tuples
+from housebook.sources.store import Store
+from tests.awkward import csv_text, delivery, little_endian
+from tests.support import add_file, assert_same_rows, frame, house, tuples
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +66,59 @@ def test_a_table_name_cannot_carry_sql(spark, database):
 
 def test_clickhouse_gets_unsigned_columns_and_a_sort_key():
     dialect = sink.Database("jdbc:clickhouse://localhost/default").dialect
-    statement = sink.create_statement("houses", dialect, {"description": 10**6})
+    statement = sink.create_statement("houses", dialect)
     assert statement.startswith(
         'CREATE TABLE houses ("house_id" UInt32 NOT NULL, "latitude" Float64'
     )
     assert statement.endswith('"description" String NOT NULL) ENGINE = MergeTree ORDER BY house_id')
+
+
+@pytest.mark.parametrize("fields", [{"square": repr(sys.float_info.max)}, {"region": " " * 40_000}])
+def test_a_value_that_would_come_back_changed_fails_the_load(spark, database, fields):
+    with pytest.raises(ValueError, match=f"cannot hold a {next(iter(fields))}"):
+        sink.load_table(published(spark, house(**fields)), database, "refused")
+
+
+def test_an_id_that_most_rows_share_is_read_back_by_several_tasks(spark, database):
+    rows = published(spark, *(house(house_id="x", square=str(n)) for n in range(400)), house())
+    stored = sink.load_table(rows, database, "crowded")
+    sizes = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 401 and max(size for _, size in sizes) < 100
+
+
+def delivered(folder, rows) -> str:
+    add_file(folder, "house_files", delivery([little_endian(csv_text(rows))]))
+    return str(folder)
+
+
+def test_the_database_answers_the_closing_queries(spark, database, tmp_path):
+    # By code point the emoji is last; by UTF-16 unit it would come before U+FF01.
+    tied = [house(house_id="9", square="70.1", description=text) for text in "🏠！яя"]
+    small = [house(house_id=str(30 - n), square="61") for n in range(22)]
+    rows = [*tied, *small, house(square="60"), house(square="inf"), house(population="-1")]
+    data_dir, target = delivered(tmp_path / "data", rows), str(tmp_path / "target")
+    answers = QUERIES["database_refresh"](spark, data_dir, target, database, "daily").collect()
+    assert sorted((row.answer, row.place) for row in answers) == [
+        ("count", 1),
+        *(("sample", n) for n in range(1, 6)),
+        *(("top_area", n) for n in range(1, 26)),
+    ]
+    found = {(row.answer, row.place): row for row in answers}
+    assert found["count", 1].row_count == 28 and found["sample", 5].sample_year == "1985"
+    assert [found["top_area", n].house_id for n in range(1, 23)] == list(range(9, 31))
+    assert [found["top_area", n].description for n in (23, 24, 25)] == ["я", "я", "！"]
+    assert [run["status"] for run in past_runs(Store(spark, target))] == ["succeeded"]
+
+
+def test_an_empty_export_has_only_a_count(spark, database, empty_dir):
+    answers = QUERIES["database_refresh"](spark, empty_dir, database=database, table="nothing")
+    assert [row[:3] for row in answers.collect()] == [("count", 1, 0)]
+
+
+def test_a_failed_connection_fails_the_run_and_is_logged(spark, tmp_path):
+    missing = sink.Database(f"jdbc:derby:{tmp_path}/missing")
+    data_dir, target = delivered(tmp_path / "data", [house()]), str(tmp_path / "target")
+    with pytest.raises(Exception, match="not found"):
+        QUERIES["database_refresh"](spark, data_dir, target, missing)
+    store = Store(spark, target)
+    assert [run["status"] for run in past_runs(store)] == ["failed"] and not store.current().tables
