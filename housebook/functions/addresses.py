@@ -1,7 +1,8 @@
 """Reading the parts of a Russian street address out of free text.
 
-The parts are expected in the usual order: region, town, street, house, wing. They are told apart by
-their marker words, so commas are optional and any part may be missing.
+The parts are expected in the usual order: region, district, town, street, house, wings. They are
+told apart by their marker words, before or after the name, so commas are optional and any part may
+be missing. Whatever follows the last part that can be read is returned as it stands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ REGION_TYPES = {
     "округ": ("округ", "окр"),
     "республика": ("республика", "респ"),
 }
+DISTRICT_TYPES = {"район": ("район", "р-н")}
 LOCALITY_TYPES = {
     "г.": ("город", "гор", "г"),
     "с.": ("село", "с"),
@@ -37,7 +39,10 @@ HOUSE_TYPES = {"д.": ("дом", "д")}
 WING_TYPES = {
     "корп.": ("корпус", "корп", "к"),
     "стр.": ("строение", "стр"),
+    "лит.": ("литера", "лит"),
 }
+# A marker word that is also a common name, as in 'Набережная ул.'.
+NAME_LIKE_TYPE = "набережная"
 
 # Latin letters that look like Cyrillic ones in either case, and those Cyrillic letters.
 LATIN_LOOKALIKES = "abcehkmoptxy"
@@ -46,43 +51,69 @@ CYRILLIC_ORIGINALS = "авсенкмортху"
 MarkerWords = Mapping[str, Sequence[str]]
 
 
+def _spellings(*markers: MarkerWords) -> list[str]:
+    return [word for marker in markers for spellings in marker.values() for word in spellings]
+
+
 def _any_of(*markers: MarkerWords) -> str:
-    words = (word for marker in markers for spellings in marker.values() for word in spellings)
-    return f"(?:{'|'.join(words)})"
-
-
-def _name_until(*stops: str) -> str:
-    """One or more words, ending at a comma or before one of the stops."""
-    return rf"[^ ,]++(?: (?!{'|'.join(stops)})[^ ,]++)*+"
-
-
-_AT_LOCALITY = rf"{_any_of(LOCALITY_TYPES)} \p{{L}}"
-_AT_STREET = f"{_any_of(STREET_TYPES)} "
-_AT_WING = f"{_any_of(WING_TYPES)} ?[0-9]"
-_NUMBER = rf"[0-9]++(?:[ -]?(?!{_AT_WING})\p{{L}}(?!\p{{L}}))?+(?:/[0-9]++)?+"
-_AT_HOUSE = rf"{_any_of(HOUSE_TYPES)} ?[0-9]|{_NUMBER}(?:,|\z| ?{_AT_WING})"
-
-# The capturing groups of the address pattern, in their order.
-_GROUPS = (
-    "region",
-    "locality_type",
-    "locality_name",
-    "street_type",
-    "street",
-    "house",
-    "wing_type",
-    "wing",
-)
-_SECTIONS = (
-    r"[0-9]{6}(?![^ ,])",
-    rf"(?!{_AT_LOCALITY}|{_AT_STREET})({_name_until(_AT_LOCALITY, _AT_STREET)})",
-    rf"(?:({_any_of(LOCALITY_TYPES)}) )?+(?!{_AT_STREET}|{_AT_HOUSE})"
-    rf"({_name_until(_AT_STREET, _AT_HOUSE)})",
-    rf"(?:({_any_of(STREET_TYPES)}) |(?!{_AT_HOUSE}))({_name_until(_AT_HOUSE)})",
-    rf"(?:{_any_of(HOUSE_TYPES)} ?(?=[0-9]))?+({_NUMBER})",
-    rf"({_any_of(WING_TYPES)}) ?([0-9]++\p{{L}}?)",
+    return f"(?:{'|'.join(_spellings(*markers))})"
+
+
+_WORD = "[^ ,]++"
+_WORD_END = "(?![^ ,])"
+_PART_END = r"(?= ?,|\z)"
+_GAP = "[ ,]*+"
+# Names are tried from short to long. The bound keeps that search small on any text.
+_MORE_WORDS = "{0,7}?"
+
+_BEFORE_VALUE = "(?: ?(?=[0-9])| )"
+_WING_VALUE = rf"[0-9]++(?:-?\p{{L}}{_WORD_END})?|\p{{L}}{_WORD_END}"
+_ANY_WING = f"{_any_of(WING_TYPES)}{_BEFORE_VALUE}(?:{_WING_VALUE})"
+_WING = f"({_any_of(WING_TYPES)}){_BEFORE_VALUE}({_WING_VALUE})"
+_LETTER = rf"(?:[ -]?(?!{_ANY_WING})\p{{L}}(?!\p{{L}}))?+"
+_NUMBER = rf"[0-9]++{_LETTER}(?:/[0-9]++{_LETTER})?+(?={_WORD_END}|{_ANY_WING})"
+_HOUSE_MARK = rf"{_any_of(HOUSE_TYPES)} ?(?=[0-9])"
+# A bare number is the house unless a marked one follows, as in 'ул. Дивизии 50 лет д. 5'.
+_AT_HOUSE = rf"(?:{_HOUSE_MARK}|(?={_NUMBER})(?![^,]{{0,80}} {_HOUSE_MARK}))"
+
+_PLACE_TYPE = _any_of(REGION_TYPES, DISTRICT_TYPES, LOCALITY_TYPES, STREET_TYPES) + _WORD_END
+_PLACE_WORD = f"(?!{_PLACE_TYPE}|{_AT_HOUSE}){_WORD}"
+_PLACE_NAME = f"{_PLACE_WORD}(?: {_PLACE_WORD}){_MORE_WORDS}"
+# In 'с. Новые Горки Садовая ул.', the adjective's ending tells that the town's name goes on.
+_TOWN_NAME = f"(?:{_PLACE_WORD}(?<=ое|ее|ые|ие|ая|яя|ый|ий) )?{_PLACE_NAME}"
+
+_NOT_A_TYPE = f"(?:(?={NAME_LIKE_TYPE})|(?!{_any_of(STREET_TYPES)}{_WORD_END}))"
+_STREET_NAME = f"(?!{_HOUSE_MARK}){_NOT_A_TYPE}{_WORD}(?: (?!{_AT_HOUSE}){_WORD}){_MORE_WORDS}"
+_BARE_STREET = f"(?:(?={NAME_LIKE_TYPE})|(?!{_PLACE_TYPE})){_STREET_NAME}"
+
+
+def _marked(markers: MarkerWords, name: str, name_first: str | None = None) -> str:
+    """A name with one of the markers before or after it."""
+    return f"{_any_of(markers)} {name}|{name_first or name} {_any_of(markers)}{_WORD_END}"
+
+
+def _unmarked(*following: MarkerWords) -> str:
+    """A bare name, which a comma or the marker of a later part must close."""
+    return f"{_PLACE_NAME}(?= ?,| {_any_of(*following)} )"
+
+
+# Each part is optional and is one capturing group of the address pattern, in this order.
+_PARTS = {
+    "region": f"({_marked(REGION_TYPES, _PLACE_NAME)}|{_unmarked(DISTRICT_TYPES, LOCALITY_TYPES)})",
+    "district": f"({_marked(DISTRICT_TYPES, _PLACE_NAME)})",
+    "locality": f"({_marked(LOCALITY_TYPES, _TOWN_NAME, _PLACE_NAME)}|{_unmarked(STREET_TYPES)})",
+    "street": (
+        f"({_marked(STREET_TYPES, _STREET_NAME, _BARE_STREET)}|{_BARE_STREET}(?={_GAP}{_AT_HOUSE}))"
+    ),
+}
+_GROUPS = (*_PARTS, "house", "wings", "unparsed")
+_ADDRESS = (
+    rf"(?s)\A(?:{_GAP}[0-9]{{6}}{_WORD_END})?+"
+    + "".join(f"(?:{_GAP}{part})?" for part in _PARTS.values())
+    # Without a house, the parts must end at a comma; else the text is not read at all.
+    + rf"(?:{_GAP}{_AT_HOUSE}({_NUMBER})((?:{_GAP}{_ANY_WING})*+)|{_PART_END}|\A)"
+    + rf"{_GAP}(.*)"
 )
-_ADDRESS = r"(?s)\A" + "".join(rf"[ ,]*+(?:{section})?" for section in _SECTIONS) + ".*"
 
 
 def tidy(text: Column) -> Column:
@@ -108,26 +139,54 @@ def _standard(word: Column, markers: MarkerWords) -> Column:
 
 
 def proper_name(name: Column) -> Column:
-    """A tidy name with capital initials, or null if it has no letter."""
-    return F.when(name.rlike(r"\p{L}"), F.initcap(name))
+    """A tidy name with capital initials, or null if it has no letter or digit."""
+    return F.when(name.rlike(r"[\p{L}0-9]"), F.initcap(name))
+
+
+def _type_and_name(part: Column, markers: MarkerWords) -> tuple[Column, Column]:
+    """The standard marker, or null, and the name of a part that has its marker on either side."""
+    first, last = F.substring_index(part, " ", 1), F.substring_index(part, " ", -1)
+    words, spaced = _spellings(markers), part.contains(" ")
+    trails = spaced & last.isin(*words)
+    leads = spaced & first.isin(*words) & ~(trails & (first == NAME_LIKE_TYPE))
+    name = (
+        F.when(leads, F.substr(part, F.length(first) + 2))
+        .when(trails, F.left(part, F.length(part) - F.length(last) - 1))
+        .otherwise(part)
+    )
+    return _standard(F.when(leads, first).when(trails, last), markers), proper_name(name)
+
+
+def region_name(part: Column) -> Column:
+    """A tidy region in standard spelling: 'Лесная область', but 'Республика Озерная'."""
+    kind, name = _type_and_name(part, REGION_TYPES)
+    return F.when(kind == "республика", F.concat(F.lit("Республика "), name)).otherwise(
+        F.concat(name, F.coalesce(F.concat(F.lit(" "), kind), F.lit("")))
+    )
+
+
+def _standard_wings(wings: Column) -> Column:
+    kinds, values = (F.regexp_extract_all(wings, F.lit(_WING), group) for group in (1, 2))
 
+    def standard(kind: Column, value: Column) -> Column:
+        return F.concat_ws(" ", _standard(kind, WING_TYPES), F.replace(value, F.lit("-")))
 
-def region_name(name: Column) -> Column:
-    """A tidy region in standard spelling: 'лесная обл' gives 'Лесная область'."""
-    last_word = F.substring_index(name, " ", -1)
-    before_type = F.initcap(F.left(name, F.length(name) - F.length(last_word)))
-    return F.coalesce(F.concat(before_type, _standard(last_word, REGION_TYPES)), proper_name(name))
+    return F.when(wings.isNotNull(), F.array_join(F.zip_with(kinds, values, standard), " "))
 
 
 def standard_parts(pieces: Column) -> dict[str, Column]:
     """The parts of a split address in standard spelling, each null if absent."""
     found = {name: F.nullif(pieces[index], F.lit("")) for index, name in enumerate(_GROUPS)}
+    locality_type, locality_name = _type_and_name(found["locality"], LOCALITY_TYPES)
+    street_type, street = _type_and_name(found["street"], STREET_TYPES)
     return {
         "region": region_name(found["region"]),
-        "locality_type": _standard(found["locality_type"], LOCALITY_TYPES),
-        "locality_name": proper_name(found["locality_name"]),
-        "street_type": _standard(found["street_type"], STREET_TYPES),
-        "street": proper_name(found["street"]),
-        "house": F.translate(found["house"], " -", ""),
-        "wing": F.concat(_standard(found["wing_type"], WING_TYPES), F.lit(" "), found["wing"]),
+        "district": _type_and_name(found["district"], DISTRICT_TYPES)[1],
+        "locality_type": locality_type,
+        "locality_name": locality_name,
+        "street_type": street_type,
+        "street": street,
+        "house": F.replace(F.replace(found["house"], F.lit(" ")), F.lit("-")),
+        "wing": _standard_wings(found["wings"]),
+        "unparsed": F.when(found["unparsed"].rlike(r"[\p{L}\p{N}]"), found["unparsed"]),
     }

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from housebook.functions.geo import is_located
-from housebook.functions.parsing import is_positive
-from housebook.operators.cleaning import known_year
+from housebook.functions.parsing import FIRST_VALID_YEAR, LAST_VALID_YEAR, is_positive, to_double
+from housebook.operators.cleaning import known_year, parse_numbers
 from housebook.operators.geography import TOWN, distance_from_centre_km, town_centres
 from housebook.operators.joins import join_lookup
 from housebook.operators.ordering import running_counts
@@ -59,19 +59,21 @@ def _deviation(name: str, norm: Row) -> Column:
     return F.coalesce(residual / (norm.spread * (1 - norm.explained) ** 0.5), alone)
 
 
-def suspicious_records(houses: DataFrame) -> DataFrame:
-    """Every clean row with its ``score``, its ``suspicion_rank`` from 1 and its ``main_reason``.
+def suspicious_records(raw: DataFrame) -> DataFrame:
+    """Every raw row with its ``score``, its ``suspicion_rank`` from 1 and its ``main_reason``.
 
     The score is the joint distance from the ordinary, in standard deviations: of the year, of the
     area for that year, of the residents for that area, and of the distance from the town's centre.
-    A large house with many residents is ordinary; the same house with two is not. Missing values
-    add nothing, and equal scores share a rank.
+    A large house with many residents is ordinary; the same house with two is not. A year outside
+    the valid range is impossible, like a negative area. Missing values add nothing, and equal
+    scores share a rank.
     """
     year_built = known_year().alias("year_built")
-    facts = houses.select(
+    facts = parse_numbers(raw).select(
         "house_id",
         *TOWN,
         "full_address",
+        "maintenance_year",
         year_built,
         "square",
         "population",
@@ -83,8 +85,9 @@ def suspicious_records(houses: DataFrame) -> DataFrame:
     deviations = {name: _deviation(name, norms[name]) for name in _EXPECTED_BY}
     deviations["position"] = F.greatest(deviations["position"], F.lit(0.0))
     latitude, longitude = (F.abs(F.nanvl(axis, F.lit(0))) for axis in ("latitude", "longitude"))
+    stated_year = F.nanvl(to_double(F.col("maintenance_year")), F.lit(None))
     impossible = {
-        "year": F.lit(False),
+        "year": (stated_year < FIRST_VALID_YEAR) | (stated_year >= LAST_VALID_YEAR + 1),
         "area": ~is_positive(F.col("square")),
         "residents": F.col("population") < 0,
         "position": (latitude > 90) | (longitude > 180),

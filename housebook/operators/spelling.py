@@ -166,7 +166,10 @@ def _joined(separator: str, *pieces: Column | str) -> Column:
 
 
 def canonical_addresses(raw: DataFrame) -> DataFrame:
-    """Each raw row's address in parts and as one standard line, with slips in streets mended."""
+    """Each raw row's address in parts and as one standard line, with slips in streets mended.
+
+    Text that is not understood, such as a flat or a remark, stays in ``unparsed`` and in the line.
+    """
     parts = materialize(split_addresses(raw))
     streets = parts.withColumn("place", F.concat_ws(",", "region", "locality_name", "street_type"))
     corrected = join_lookup(streets, street_corrections(streets), ["place", "street"], "left")
@@ -174,9 +177,11 @@ def canonical_addresses(raw: DataFrame) -> DataFrame:
     line = _joined(
         ", ",
         "region",
+        F.concat("district", F.lit(" район")),
         _joined(" ", "locality_type", "locality_name"),
         _joined(" ", "street_type", "street"),
         _joined(" ", F.concat(F.lit("д. "), "house"), "wing"),
+        "unparsed",
     )
     was_mended = F.col("intended").isNotNull().alias("street_mended")
     return mended.select(*parts.columns, line.alias("canonical_address"), was_mended)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from housebook.functions.parsing import spaced_double, spaced_int, valid_year, year_or_default
 from housebook.jobs.runlog import logged_run
-from housebook.operators import cleaning, file_checks
+from housebook.operators import cleaning, descriptions, file_checks
 from housebook.operators.cleaning import parsed, spellings
 from housebook.plans.inputs import clean_rows, delivered_files, raw_rows
 from housebook.sources.deliveries import read_records
@@ -81,3 +81,12 @@ def clean_houses(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def clean_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clean rows, the same on every run: those with the lowest ids."""
     return cleaning.preview(clean_rows(spark, data_dir))
+
+
+def description_attributes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return the floors, entrances, walls and estate that each description names."""
+    attributes = descriptions.description_attributes(clean_rows(spark, data_dir))
+    with Store(spark, output_dir).update() as update:
+        return update.replace("building_attributes", attributes)

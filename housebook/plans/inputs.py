@@ -24,3 +24,7 @@ def daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_changes")
+
+
+def typed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "house_addresses")

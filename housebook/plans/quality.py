@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from housebook.jobs import triage
-from housebook.operators import anomalies, areas, duplicates, geography, quality, spelling, stock
+from housebook.operators import (
+    anomalies,
+    areas,
+    duplicates,
+    geography,
+    matching,
+    quality,
+    spelling,
+    stock,
+)
 from housebook.operators.cleaning import clean
 from housebook.operators.publishing import publish_columns
-from housebook.plans.inputs import clean_rows, raw_rows
+from housebook.plans.inputs import clean_rows, raw_rows, typed_addresses
 from housebook.sources.store import Store
 
 
@@ -78,6 +87,11 @@ def canonical_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.canonical_addresses(raw_rows(spark, data_dir))
 
 
+def match_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's buildings that each typed address names, exactly or but for one slip."""
+    return matching.match_addresses(typed_addresses(spark, data_dir), raw_rows(spark, data_dir))
+
+
 def area_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible areas, which would otherwise be their region's smallest or largest."""
     return areas.area_outliers(clean_rows(spark, data_dir))
@@ -90,7 +104,7 @@ def misplaced_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records, ranked by how unusual their year, area, residents and position are together."""
-    return anomalies.suspicious_records(clean_rows(spark, data_dir))
+    return anomalies.suspicious_records(raw_rows(spark, data_dir))
 
 
 def inspection_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

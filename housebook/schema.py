@@ -65,3 +65,5 @@ DELIVERED_FILES = StructType(
         StructField("content", BinaryType()),
     ]
 )
+
+TYPED_ADDRESSES = StructType([StructField("address_id", LongType()), RAW["full_address"]])

@@ -9,6 +9,7 @@ SCHEMAS = {
     "house_files": schema.DELIVERED_FILES,
     "house_exports": schema.EXPORTS,
     "house_changes": schema.CHANGES,
+    "house_addresses": schema.TYPED_ADDRESSES,
 }
 
 DEFAULT_BATCH_BYTES = 16 * 1024**3

@@ -183,4 +183,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "house_files": file_rows(rng),
         "house_exports": export_rows(rng),
         "house_changes": change_rows(rng),
+        "house_addresses": [
+            {"address_id": number, "full_address": row.get("full_address")}
+            for number, row in enumerate(raw_rows(rng))
+        ],
     }

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from housebook.catalog import QUERIES
+from housebook.operators.descriptions import description_attributes
+from housebook.operators.matching import match_addresses
 from housebook.operators.spelling import canonical_addresses, split_addresses
 from tests.support import frame, house, tuples
 
@@ -14,18 +16,37 @@ SPELLINGS = [
     "Лесная область г.Березов ул.Мира д.12а корп.2",
     "123456, Лесная область, г.\xa0Бepeзов, ул. Mиpa, 12a к2",
 ]
+# Each text, and its region, district, town type, town, street type, street, house, wings and rest.
 PARTS = {
     "Южный край, с. Новые Горки, пр-кт 8 Марта, д. 7/1 стр. 3": (
-        ("Южный край", "с.", "Новые Горки", "пр-т", "8 Марта", "7/1", "стр. 3")
+        "Южный край||с.|Новые Горки|пр-т|8 Марта|7/1|стр. 3|"
     ),
-    "Республика Озерная, Тихое, Садовая 5к1": (
-        ("Республика Озерная", None, "Тихое", None, "Садовая", "5", "корп. 1")
+    "Республика Озерная, Тихое, Садовая 5к1": "Республика Озерная|||Тихое||Садовая|5|корп. 1|",
+    "г. Березов, пер. С. Разина, д. 1, кв. 4": "||г.|Березов|пер.|С Разина|1||кв 4",
+    "Южный край, дер. Тихая, д. 3": "Южный край||дер.|Тихая|||3||",
+    "ул. Мира, д. 3": "||||ул.|Мира|3||",
+    "ул. Мира, д. 5 корп. 2 стр. 1": "||||ул.|Мира|5|корп. 2 стр. 1|",
+    "ул. Мира, д. 5, корпус 2, строение 3": "||||ул.|Мира|5|корп. 2 стр. 3|",
+    "ул. Мира, д. 5 корп. А": "||||ул.|Мира|5|корп. а|",
+    "ул. Мира, д. 21 Б кв. 7": "||||ул.|Мира|21б||кв 7",
+    "Лесная область, Ивановский район, с. Тихое, ул. Мира, д. 5": (
+        "Лесная область|Ивановский|с.|Тихое|ул.|Мира|5||"
     ),
-    "г. Березов, пер. С. Разина, д. 1, кв. 4": (
-        None, "г.", "Березов", "пер.", "С Разина", "1", None
+    "обл Лесная р-н Ивановский Тихое село Садовая ул 5 вход со двора": (
+        "Лесная область|Ивановский|с.|Тихое|ул.|Садовая|5||вход со двора"
     ),
-    "Южный край, дер. Тихая, д. 3": ("Южный край", "дер.", "Тихая", None, None, "3", None),
-    "ул. Мира, д. 3": (None, None, None, "ул.", "Мира", "3", None),
+    "Респ. Озерная, г. Березов, Ленинский проспект, 9б": (
+        "Республика Озерная||г.|Березов|пр-т|Ленинский|9б||"
+    ),
+    "Озерная респ с Новые Горки Братьев Петровых ул д 1": (
+        "Республика Озерная||с.|Новые Горки|ул.|Братьев Петровых|1||"
+    ),
+    "Березов г., Набережная ул., д. 2": "||г.|Березов|ул.|Набережная|2||",
+    "г. Березов ул. Дивизии 50 лет д. 2": "||г.|Березов|ул.|Дивизии 50 Лет|2||",
+    "Южный край, г. Березов, ул. Мира, звонить заранее": (
+        "Южный край||г.|Березов|ул.|Мира|||звонить заранее"
+    ),
+    "адрес уточняется": "||||||||адрес уточняется",
 }
 
 
@@ -40,7 +61,11 @@ def test_spellings_of_one_address_give_one_line(spark):
 
 def test_parts_may_be_long_unmarked_or_missing(spark):
     parts = split_addresses(frame(spark, [{"full_address": text} for text in PARTS]))
-    assert {text: tuple(rest) for _, text, *rest in tuples(parts)} == PARTS
+    assert {text: "|".join(p or "" for p in rest) for _, text, *rest in tuples(parts)} == PARTS
+
+
+def test_different_texts_above_never_share_a_line(spark):
+    assert lines(spark, [{"full_address": text} for text in PARTS]).count() == len(PARTS)
 
 
 def test_the_separate_columns_stand_in_for_what_the_full_address_lacks(spark):
@@ -75,3 +100,49 @@ def test_every_awkward_row_keeps_its_place(spark, awkward_dir, empty_dir):
     rows = spark.read.parquet(f"{awkward_dir}/houses_raw.parquet").count()
     assert QUERIES["canonical_addresses"](spark, awkward_dir).count() == rows
     assert QUERIES["canonical_addresses"](spark, empty_dir).count() == 0
+
+
+def test_typed_addresses_are_linked_exactly_or_across_one_slip(spark):
+    town = "Лесная область, г. Березов"
+    register = [("7", "Мира, д. 1"), ("7", "Мира, д. 1"), ("3", "МИРА, дом 1"), ("0", "Мира, д. 2")]
+    register += [("8", "Мора, д. 1"), ("3", "Мара, д. 1"), ("9", "Мира, д. 1 корп. 2")]
+    raw = frame(spark, [{"house_id": i, "full_address": f"{town}, ул. {a}"} for i, a in register])
+    expected = {
+        "обл. Лесная, Южный р-н, Березов город, Мира улица, 1, кв. 5": ("exact", 2, 3),
+        f"{town}, ул. Мира, д. 1 корпус 2": ("exact", 1, 9),
+        f"{town}, ул. Мура, д. 1": ("slip", 3, 3),
+        f"{town}, ул. Морра, д. 1": ("slip", 1, 8),
+        f"{town}, ул. Мир, д. 1": ("slip", 2, 3),
+        f"{town}, ул. Имра, д. 1": ("unknown", 0, None),
+        f"{town}, пер. Мира, д. 1": ("unknown", 0, None),
+        f"{town}, ул. Мира, д. 2": ("unknown", 0, None),
+        f"{town}, ул. Мира": ("incomplete", 0, None),
+        "г. Березов, ул. Мира, д. 1": ("incomplete", 0, None),
+        None: ("incomplete", 0, None),
+    }
+    rows = [{"address_id": n, "full_address": text} for n, text in enumerate([*expected] * 2)]
+    found = tuples(match_addresses(frame(spark, rows, "house_addresses"), raw))
+    assert sorted(found) == [(*row.values(), *expected[row["full_address"]]) for row in rows]
+
+
+def test_most_typed_addresses_find_their_building(spark, register_dir, empty_dir):
+    matched = QUERIES["match_addresses"](spark, register_dir)
+    outcomes = dict(tuples(matched.groupBy("outcome").count()))
+    total = sum(outcomes.values())
+    assert outcomes["exact"] > 0.6 * total and outcomes["slip"] > 0.04 * total
+    assert outcomes["incomplete"] < 0.05 * total
+    assert QUERIES["match_addresses"](spark, empty_dir).count() == 0
+
+
+def test_attributes_come_from_the_first_label_that_starts_a_word(spark):
+    expected = {
+        'ЭТАЖЕЙ:\xa0 05, подъездов:2x. Стены: Ж/Б Панель \t, жк "Заря, 2"': (
+            5, 2, "ж/б панель", "Заря, 2"
+        ),
+        "полуэтажей: 1, 𝐀этажей: 2, 1этажей: 3": (3, None, None, None),
+        'этажей: нет, этажей: 4, подъездов: 2147483648, стены: .ЖК Заря, ЖК "Закат"': (None,) * 4,
+        'стены: кирпич\r\nЖК"не закрыто': (None, None, "кирпич", None),
+        None: (None,) * 4,
+    }
+    rows = frame(spark, [{"full_address": text, "description": text} for text in expected])
+    assert {row[1]: row[2:] for row in tuples(description_attributes(rows))} == expected

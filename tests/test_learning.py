@@ -125,13 +125,16 @@ def test_planted_mistakes_rank_first_for_the_right_reason(spark, register_dir):
         "residents": house(**ordinary, square="3000", population="1"),
         "area": house(**ordinary, square="-5", population=None),
         "position": house(**ordinary) | {"latitude": "-40", "longitude": "-60"},
+        "year": house(**ordinary, maintenance_year="2985"),
+        "year, early": house(**ordinary, maintenance_year="1085", square=None),
         "none": house(**ordinary, square="3000", population="100"),
     }
     rows = frame(spark, [{**row, "full_address": reason} for reason, row in planted.items()])
-    ranked = suspicious_records(clean(raw.unionByName(rows))).collect()
+    ranked = suspicious_records(raw.unionByName(rows)).collect()
+    assert len(ranked) == raw.count() + len(planted)
     found = {row.full_address: row for row in ranked if row.full_address in planted}
-    for reason in ("residents", "area", "position"):
-        assert found[reason].main_reason == reason
+    for reason in ("residents", "area", "position", "year", "year, early"):
+        assert found[reason].main_reason == reason.partition(",")[0]
         assert found[reason].suspicion_rank < 0.02 * len(ranked)
     assert found["none"].suspicion_rank > 0.1 * len(ranked)
 
