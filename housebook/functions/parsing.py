@@ -17,8 +17,11 @@ _YEAR_AND_LINE_BREAK = r"\A[0-9]{4}\r?+\n?+\z"
 
 
 def _may_be_number(text: Column) -> Column:
-    """False for empty text, decimal commas, and dashes and words outside ASCII."""
-    return (text > "") & (text < "~") & ~text.contains(",")
+    """False for empty text, decimal commas, dashes and words outside ASCII, and DEL.
+
+    Spark's cast to an integer would trim DEL like white space.
+    """
+    return (text > "") & (text < "~") & ~text.contains(",") & ~text.contains("\x7f")
 
 
 def to_double(text: Column) -> Column:

@@ -84,5 +84,12 @@ def spellings(raw: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in the order of all columns, so the same ones on every run."""
+    """The first ``n`` rows in the order of all columns, so the same ones on every run.
+
+    A narrow scan finds how far the first column reaches; only those rows are parsed in full.
+    """
+    first = F.col(rows.columns[0])
+    lowest = rows.select(first).orderBy(first.asc_nulls_last()).take(n)
+    if lowest and (last := lowest[-1][0]) is not None:
+        rows = rows.where(first <= last)
     return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(n)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housebook.operators.joins import join_lookup, join_written
-from housebook.sources.scratch import materialize
+from housebook.sources.scratch import materialize, materialize_alone
 
 # Once no more links than this are left, one task finishes the job in a few megabytes.
 REMAINDER_LINKS = 250_000
@@ -62,11 +62,7 @@ def _label_remainder(links: DataFrame) -> DataFrame:
     return links.coalesce(1).mapInArrow(label, "node long, label long")
 
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
-    """Each ``node`` of the links (``a``, ``b``) with the lowest node of its ``component``.
-
-    A node that is linked only to itself is left out.
-    """
+def _contract(links: DataFrame, remainder_links: int) -> DataFrame:
     links = _distinct_links(links)
     passes = []
     while links.count() > remainder_links:
@@ -75,10 +71,18 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
 
     labels = _label_remainder(links)
     if not passes:
-        return materialize(labels.withColumnRenamed("label", "component"))
+        return labels.withColumnRenamed("label", "component")
     for merges in reversed(passes):
         known = join_lookup(merges, labels.withColumnRenamed("node", "target"), ["target"], "left")
         labels = known.select("node", F.coalesce("label", "target").alias("label"))
     labels = materialize(labels)
     lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return materialize(join_lookup(labels, lowest, ["label"]).select("node", "component"))
+    return join_lookup(labels, lowest, ["label"]).select("node", "component")
+
+
+def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+    """Each ``node`` of the links (``a``, ``b``) with the lowest node of its ``component``.
+
+    A node that is linked only to itself is left out. The passes' tables are removed at the end.
+    """
+    return materialize_alone(links.sparkSession, lambda: _contract(links, remainder_links))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from housebook.functions.parsing import decade
 from housebook.operators.cleaning import counted_year, drop_incomplete, known_year, parsed
+from housebook.operators.joins import join_lookup
 from housebook.schema import REGISTER_COLUMNS
+from housebook.sources.scratch import materialize
 
 # New exports handled in one pass. With the one before them they must fit in a 63-bit mask.
 EXPORTS_PER_PASS = 31
@@ -58,7 +60,10 @@ def _diff(exports: DataFrame, days: Sequence[date]) -> DataFrame:
     versions = (
         _on(exports, days).groupBy(*REGISTER_COLUMNS).agg(F.bit_or(_day_bit()).alias("listed"))
     )
-    keyed = versions.withColumn("id", parsed("house_id")).where(F.col("id") > 0)
+    keyed = materialize(versions.withColumn("id", parsed("house_id")).where(F.col("id") > 0))
+    # Most ids are listed unchanged on every day; only the others are taken apart by column.
+    changed = keyed.where(F.col("listed") != 2 ** len(days) - 1).select("id").distinct()
+    keyed = join_lookup(keyed, changed, ["id"])
     names = sorted(REGISTER_COLUMNS)
     values = (
         keyed.select("id", "listed", F.posexplode(F.array(*names)).alias("column", "value"))

@@ -13,6 +13,7 @@ AXES = ("year", "log_area", "log_population")
 # In standard deviations: the grid's cells and extent, and how far a centre may be from its mean.
 _CELL_SIDE = 0.25
 _GRID_EDGE = 6.0
+_MAX_PASSES = 200
 _TOLERANCE = 0.05
 
 _STARTS = 5
@@ -85,7 +86,7 @@ def _assign(points: DataFrame, centres: np.ndarray) -> list[Row]:
 
 def _settle(points: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[int]]:
     """Move the centres to their rows' means until they rest; an unused one is placed anew."""
-    while True:
+    for _ in range(_MAX_PASSES):
         groups = _assign(points, centres)
         centres = centres[[group.centre for group in groups]]
         means = np.array([group.mean for group in groups])
@@ -98,6 +99,7 @@ def _settle(points: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray,
         if np.linalg.norm(means - centres, axis=1).max() <= _TOLERANCE:
             return centres, [group.rows for group in groups]
         centres = means
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes over the rows")
 
 
 def building_segments(houses: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
