@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from housebook.llm import decontamination, language, near_duplicates, packing, toxicity
 from housebook.llm.queries import CLASSIFIER_FOLDS, default_tokenizer, read_corpus_table
 from housebook.llm.rows import is_held_out
-from housebook.sources.scratch import materialize, scratch_path, temporary_files
+from housebook.sources.scratch import materialize, materialize_alone
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only the last table outlives the run, until the application ends.
     """
-    result = scratch_path(spark, "batches")
-    with temporary_files(spark):
+
+    def last_stage() -> DataFrame:
         docs = read_corpus_table(spark, sf_dir)
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir))
-        packed = STAGES[-1][1](spark, docs, sf_dir)
-        packed.write.parquet(result)
-    return spark.read.schema(packed.schema).parquet(result)
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return materialize_alone(spark, last_stage)
