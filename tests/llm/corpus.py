@@ -13,8 +13,10 @@ SYLLABLES = {
 INSULTS = ["grumbag", "grumbags", "snivelwort", "blatherskite", "dunderpate", "fopdoodle"]
 
 # Names that the operators use for their results or their own steps.
-CLASHING = ["score", "fingerprint", "n_tokens", "count", "id_key", "text_key", "_hash", "_fields",
-            "_number", "_range", "_copies", "_fingerprint", "shard", "bucket", "size", "a.b"]
+CLASHING = [
+    "score", "fingerprint", "n_tokens", "count", "id_key", "text_key", "_hash", "_fields",
+    "_number", "_range", "_copies", "_fingerprint", "shard", "bucket", "size", "a.b",
+]
 
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
 

@@ -24,20 +24,22 @@ def sometimes_toxic(ids: range) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    return language.train_identifier(table(spark, [*multilingual(range(300), 20), *odd_rows()]), 200)
+    labelled = table(spark, [*multilingual(range(300), 20), *odd_rows()])
+    return language.train_identifier(labelled, max_examples=200)
 
 
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
-    labels = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 0), (None, 1), (9001, 0), (9002, None)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)]
+    labels += [(0, 0), (None, 1), (9001, 0), (9002, None)]
     documents = table(spark, [*sometimes_toxic(range(300)), *odd_rows()])
     return toxicity.train_toxicity(documents, table(spark, labels, LABEL), max_examples=250)
 
 
 def test_a_sample_is_bounded_and_ignores_copies_and_partitioning(spark):
     documents = table(spark, [*((n, str(n)) for n in range(500)), *[(7, "7")] * 500])
-    first, second = (bounded_sample(documents.repartition(n), ["text"], 40).collect() for n in (1, 4))
-    assert ordered(first) == ordered(second) and len({row.text for row in first}) == len(first) == 40
+    one, other = (bounded_sample(documents.repartition(n), ["text"], 40).collect() for n in (1, 4))
+    assert ordered(one) == ordered(other) and len({row.text for row in one}) == len(one) == 40
 
 
 def test_languages_of_held_out_texts_are_recognised(spark, identifier):

@@ -70,7 +70,9 @@ def every_window(matching: Matching) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(min_similarity=0.25, radius=23, blocks=8)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(min_similarity=0.25, radius=23, blocks=8)]
+)
 def test_matches_are_those_of_a_search_of_every_window(spark, matching):
     documents, items = table(spark, DOCUMENTS), table(spark, [*ITEMS, ITEMS[2]], ITEM)
     found = decontamination.find_matches(documents, items, matching).collect()

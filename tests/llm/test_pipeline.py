@@ -15,7 +15,7 @@ CLEAN += [(150, prose(150, 20_000), None), (None, prose(151, 60), "aa")]
 PLANTED = {
     "language_id": [(200, None, "aa"), (201, "", None), (202, "123 ...", "aa")],
     "toxicity": [(n, insulting(n, 60), "aa") for n in range(300, 340)],
-    "near_dedup": [CLEAN[0], (400, CLEAN[1][1].upper(), "bb"), (401, CLEAN[150][1] + " ka", "aa")],
+    "near_dedup": [CLEAN[0], (400, CLEAN[2][1].upper(), "aa"), (401, CLEAN[150][1] + " ka", "aa")],
     "decontamination": [(500, f"{prose(500, 40)} {LEAK}. {prose(501, 40)}", "aa")],
 }
 

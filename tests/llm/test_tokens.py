@@ -37,7 +37,8 @@ def test_endless_runs_are_encoded_whole(tokenizer):
 def test_a_crossing_token_goes_where_the_rule_says(spark, tokenizer, rule, expected):
     # "Hello", " world", "!": the border at 8 halves the second token.
     sections = F.expr("array(struct('head', 0, 8), struct('tail', 8, null))")
-    counted = token_counts.count_tokens(table(spark, [(1, "Hello world!")]), tokenizer, sections, rule)
+    documents = table(spark, [(1, "Hello world!")])
+    counted = token_counts.count_tokens(documents, tokenizer, sections, rule)
     assert [tuple(section) for section in counted.first().sections] == [
         ("head", 0, 8, expected, 1.5, 1),
         ("tail", 8, 12, 3 - expected, 1.5, 1),
@@ -93,8 +94,8 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
 def test_batches_hold_every_token_within_the_budget(spark, tokenizer, many_partitions):
     rows = [*((n, prose(n, 1 + n % 50)) for n in range(150)), *odd_rows()]
     sequences = packing.cut_sequences(table(spark, rows), tokenizer, 128, keep_ids=True)
-    packed = packing.pack(corpus.with_clashing_columns(sequences).drop("n_tokens").withColumn(
-        "n_tokens", F.size("input_ids")), buckets=4, token_budget=1000)
+    crowded = corpus.with_clashing_columns(sequences).drop("n_tokens")
+    packed = packing.pack(crowded.withColumn("n_tokens", F.size("input_ids")), 4, token_budget=1000)
     found, batches = packed.collect(), defaultdict(list)
     corpus.assert_clashing_columns_kept(found, "n_tokens", "bucket")
     for row in sorted(found, key=lambda row: row.slot):
@@ -117,7 +118,8 @@ def test_batches_hold_every_token_within_the_budget(spark, tokenizer, many_parti
 
 
 def test_packing_does_not_depend_on_partitioning(spark, tokenizer):
-    sequences = packing.cut_sequences(table(spark, ((n, "a " * (n % 7)) for n in range(80))), tokenizer)
+    documents = table(spark, ((n, "a " * (n % 7)) for n in range(80)))
+    sequences = packing.cut_sequences(documents, tokenizer)
     first, second = (packing.pack(sequences.repartition(n), 2, 40).collect() for n in (1, 5))
     assert ordered(first) == ordered(second)
     assert packing.pack(sequences.limit(0)).collect() == []
