@@ -213,10 +213,10 @@ def train_toxicity(
     stands out, as with no labels or only one kind, every text scores the examples' smoothed share
     of toxic ones, which is 1/3 without examples.
     """
-    marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    marked = marked.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    doc_id, label = F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int")
+    marked = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.max(label).alias("toxic"))
     with temporary_files(documents.sparkSession):
-        texts = documents.select("doc_id", text_or_empty().alias("text"))
+        texts = documents.select(doc_id, text_or_empty().alias("text"))
         labelled = join_lookup(texts, marked, ["doc_id"])
         sample = bounded_sample(labelled, ["text", "toxic"], max_examples)
         markers = _choose_markers(sample, max_markers)
