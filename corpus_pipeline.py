@@ -3,13 +3,18 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return their input's own columns, and the rows that they keep are unchanged. No rows give
 no rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from housebook.llm import decontamination, language, near_duplicates, packing, toxicity
 from housebook.llm.queries import CLASSIFIER_FOLDS, default_tokenizer, read_corpus_table
 from housebook.llm.rows import is_held_out
+from housebook.session import build_session
 from housebook.sources.scratch import materialize, materialize_alone
 
 
@@ -72,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_alone(spark, last_stage)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="new folder for the table of batches")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
