@@ -167,7 +167,8 @@ def train_identifier(
 
     Document frequencies cover all other rows. The weights are fitted on the whole texts of a
     sample of at most ``max_examples``, in which copies count once and a tenth calibrates. Without
-    any usable row the model knows no language and answers ``und``.
+    any usable row the model knows no language and answers ``und``. While it learns, a task holds
+    8 bytes per feature and language, twice.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     size = 2**ngrams.bits
