@@ -141,7 +141,7 @@ def test_planted_mistakes_rank_first_for_the_right_reason(spark, register_dir):
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_every_record_gets_a_score_and_its_exact_rank(spark, request, data):
-    houses = clean_rows(spark, request.getfixturevalue(data))
+    houses = raw_rows(spark, request.getfixturevalue(data))
     ranked = tuples(suspicious_records(houses).select("score", "suspicion_rank"))
     scores = sorted(score for score, _ in ranked)
     assert len(ranked) == houses.count()
