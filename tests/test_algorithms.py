@@ -161,3 +161,10 @@ def test_every_pair_one_slip_apart_is_found_once(spark):
         if is_one_edit(a, b) and re.findall(r"\d+", a) == re.findall(r"\d+", b)
     ]
     assert Counter(tuples(pairs.select("block", "a.w", "b.w"))) == Counter(expected)
+
+
+def test_components_leave_only_their_result_in_scratch(spark, shared_dir):
+    before = set(shared_dir.glob("*/*"))
+    chain = spark.range(12).selectExpr("id AS a", "id + 1 AS b")
+    assert {row.component for row in connected_components(chain, 5).collect()} == {0}
+    assert len(set(shared_dir.glob("*/*")) - before) == 1
