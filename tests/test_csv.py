@@ -93,8 +93,8 @@ def test_reading_in_ranges_never_changes_the_records(tmp_path_factory, text, uni
     path = tmp_path_factory.getbasetemp() / "ranged.csv"
     path.write_bytes(text.encode(codec))
     with csv_bytes.RangedFile(path.as_uri()) as file:
-        surveys = [file.survey(at, at + 2 * units) for at in range(0, file.size, 2 * units)]
-        pieces = [file.piece(*span) for span in csv_bytes.record_spans(surveys, file.size)]
+        probes = [file.probe(at, at + 2 * units) for at in range(0, file.size, 2 * units)]
+        pieces = [file.piece(*span) for span in csv_bytes.record_spans(probes, file.size)]
     assert joined(pieces) == csv_bytes.parse_text(text)
 
 
