@@ -184,6 +184,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             if expected:
                 raise ValueError(f"{name} does not hold the records that the index lists")
 
+    # The list is tiny but each row is a whole file, so it is dealt out in turn, by no key.
     archives = read_index(spark, path).groupBy("archive").count()
-    spread = archives.repartition(shuffle_partitions(spark), "archive")
+    spread = archives.repartition(shuffle_partitions(spark))
     return spread.mapInArrow(lambda batches: _batched(read(each_row(batches)), schema), _RECORDS)

@@ -7,6 +7,7 @@ import struct
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from housebook.llm import warc
 from tests.llm import corpus
@@ -46,6 +47,11 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, written):
     assert (urls[1], urls[2]) == ("about:blank", "http://example.com/a%20b%0D%0AX:%20%C3%A9")
 
 
+def test_archives_are_read_by_several_tasks(spark, written):
+    records = warc.read_archives(spark, str(written[0]))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_each_record_is_a_frame_that_needs_the_leading_dictionary(written):
     folder, index = written
     assert len({entry.archive for entry in index}) > 3
