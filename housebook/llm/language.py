@@ -8,6 +8,7 @@ probabilities.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
@@ -123,10 +124,23 @@ def _inverse_frequencies(texts: DataFrame, ngrams: NGrams) -> np.ndarray:
     return (1 + np.log((1 + counts[size]) / (1 + counts[:size]))).astype(np.float32)
 
 
+@contextmanager
+def _in_shards(examples: DataFrame) -> Iterator[DataFrame]:
+    """Each ``shard``, ``text`` and ``lang`` in learning order, dealt out once for all epochs."""
+    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(_SHARDS)))
+    # Ranges give each shard a task of its own, which hashing so few values would not.
+    ordered = sharded.repartitionByRange(_SHARDS, "shard").sortWithinPartitions("shard", "draw")
+    lessons = ordered.select("shard", "text", "lang").persist()
+    try:
+        yield lessons
+    finally:
+        lessons.unpersist()
+
+
 def _epoch(
-    examples: DataFrame, model: LanguageIdentifier, ftrl: Ftrl, state: np.ndarray
+    lessons: DataFrame, model: LanguageIdentifier, ftrl: Ftrl, state: np.ndarray
 ) -> np.ndarray:
-    """The state after every shard has learned from its examples in the order of their ``draw``."""
+    """The state after every shard has learned from its examples."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in groupby(each_row(batches), key=itemgetter(0)):
@@ -138,10 +152,6 @@ def _epoch(
             cells = np.flatnonzero(changes.any(axis=0))
             yield pa.record_batch({"cell": cells, "z": changes[0, cells], "n": changes[1, cells]})
 
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(_SHARDS)))
-    # Ranges give each shard a task of its own, which hashing so few values would not.
-    ordered = sharded.repartitionByRange(_SHARDS, "shard").sortWithinPartitions("shard", "draw")
-    lessons = ordered.select("shard", "text", "lang")
     changes = lessons.mapInArrow(learn, "cell long, z float, n float")
     means = changes.groupBy("cell").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
     mixed = state.reshape(2, -1).copy()
@@ -186,8 +196,9 @@ def train_identifier(
         is_first = F.col("draw").isin(*first_draws.values())
         calibrates = (F.col("draw") % _CALIBRATION_EVERY == 0) & ~is_first
         state = np.zeros((2, size, len(languages)), np.float32)
-        for _ in range(ftrl.epochs):
-            state = _epoch(sample.where(~calibrates), model, ftrl, state)
+        with _in_shards(sample.where(~calibrates)) as lessons:
+            for _ in range(ftrl.epochs):
+                state = _epoch(lessons, model, ftrl, state)
         weights = ftrl.weights(*state)
         used = weights.any(axis=1)
         rows = (np.cumsum(used) * used).astype(np.int32)
