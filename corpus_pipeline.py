@@ -17,6 +17,16 @@ from housebook.llm.rows import is_held_out
 from housebook.session import build_session
 from housebook.sources.scratch import materialize, materialize_alone
 
+# Every Python worker keeps the memory of the largest batch of texts that it has seen.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 1024**2
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python from now on, unless the session has chosen a size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one language.
@@ -24,6 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learned from the documents' own ``lang``; a row whose ``lang`` is null is
     judged like any other. If no row has a language to learn from, none is kept.
     """
+    _prefer_small_batches(spark)
     model = language.train_identifier(docs.where(~is_held_out(CLASSIFIER_FOLDS)))
     return language.drop_unidentified(docs, model)
 
@@ -33,6 +44,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts have no markers of toxicity and stay, as does everything without labels.
     """
+    _prefer_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out(CLASSIFIER_FOLDS))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
 
@@ -42,6 +54,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group.
     """
+    _prefer_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -52,6 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a batch. A long text has several parts, an empty one its end token."""
+    _prefer_small_batches(spark)
     return packing.pack(packing.cut_sequences(docs, default_tokenizer()))
 
 
