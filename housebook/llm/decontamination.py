@@ -12,7 +12,8 @@ weighted Jaccard similarity reaches a threshold.
    bits on one block, and the index holds all those variants of each item's blocks, so an equi-join
    finds every item within the radius (Norouzi, Punjani and Fleet, "Fast search in Hamming space
    with multi-index hashing", 2012).
-4. The similarity of each candidate is computed from all its shingles.
+4. Running sums also give the exact weight that each candidate shares with its item, so the work
+   grows with an item's length and not with its square.
 """
 
 from collections.abc import Sequence
@@ -73,15 +74,6 @@ def _majority(set_counts: Sequence[Column], votes: Column) -> Column:
     return F.aggregate(won, no_bits, lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
 
 
-def _occurrences(shingles: Column) -> Column:
-    """Each shingle with its repeat number, so that a set intersection respects the weights."""
-
-    def numbered(ordered: Column) -> Column:
-        return F.transform(ordered, lambda h, at: F.xxhash64(h, at - F.array_position(ordered, h)))
-
-    return F.transform(F.array(F.sort_array(shingles)), numbered)[0]
-
-
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each distinct ``item`` with its ``item_id``, ``shingles`` and their number, ``size``."""
     item = F.xxhash64("item_id", "text").alias("item")
@@ -124,10 +116,11 @@ def _anchored_regions(documents: DataFrame, items: DataFrame, matching: Matching
 
 
 def _window_fingerprints(regions: DataFrame) -> DataFrame:
-    """The ``fingerprint`` of the window at each ``start`` of each region."""
+    """The ``fingerprint`` of the window at each ``start`` of each region, and its ``votes``."""
     last, votes = F.col("last"), F.col("votes")
     steps = regions.select("*", F.posexplode("shingles").alias("last", "entering")).select(
         *_REGION,
+        "doc_id",
         "last",
         "entering",
         F.coalesce(F.get("shingles", last - F.col("size")), F.lit(0)).alias("leaving"),
@@ -137,7 +130,8 @@ def _window_fingerprints(regions: DataFrame) -> DataFrame:
     changes = (F.getbit("entering", F.lit(b)) - F.getbit("leaving", F.lit(b)) for b in range(BITS))
     fingerprint = _majority([F.sum(change).over(so_far) for change in changes], votes)
     windows = steps.withColumns({"start": last - votes + 1, "fingerprint": fingerprint})
-    return windows.where(F.col("start") >= 0).select(*_REGION, "start", "fingerprint")
+    whole = windows.where(F.col("start") >= 0)
+    return whole.select(*_REGION, "doc_id", "start", "votes", "fingerprint")
 
 
 def _block_values(fingerprint: str, blocks: Sequence[range]) -> Column:
@@ -155,38 +149,59 @@ def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
         for chosen in combinations(bits, count)
     ]
     set_counts = [F.sum(F.getbit("shingle", F.lit(bit))) for bit in range(BITS)]
-    votes = items.select("item", "size", F.explode("shingles").alias("shingle"))
+    votes = items.select("item", "item_id", "size", F.explode("shingles").alias("shingle"))
     item_print = _majority(set_counts, F.col("size")).alias("item_print")
-    prints = votes.groupBy("item", "size").agg(item_print)
+    prints = votes.groupBy("item", "item_id", "size").agg(item_print)
     variants = F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))
     filed = prints.select("*", _block_values("item_print", blocks))
     return filed.withColumn("value", F.explode(variants))
 
 
+def _with_shared_weight(candidates: DataFrame, regions: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``shared``: the sum over shingles of the lesser of their weights in window and item.
+
+    If the item holds a shingle k times, the first k occurrences in a window count. An occurrence
+    thus counts for a run of starts: those whose window holds it, but not the k-th one before it.
+    """
+    pair = [*_REGION, "item"]
+    weights = items.select("item", F.explode("shingles").alias("shingle"))
+    weights = weights.groupBy("item", "shingle").agg(F.count("*").cast("int").alias("weight"))
+    opened = candidates.select(pair).distinct().join(regions, list(_REGION))
+    occurrences = opened.select(*pair, F.posexplode("shingles").alias("place", "shingle"))
+    common = (
+        join_lookup(occurrences, weights, ["item", "shingle"])
+        .groupBy(*pair, "shingle", "weight")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .select("*", F.posexplode("places").alias("repeat", "place"))
+    )
+    place, displacing = F.col("place"), F.get("places", F.col("repeat") - F.col("weight"))
+    borders = (F.greatest(place - F.col("size"), displacing), 1), (place, -1)
+    steps = (F.struct((at + 1).alias("start"), F.lit(by).alias("change")) for at, by in borders)
+    changes = common.select(*pair, F.inline(F.array(*steps)))
+    asked = candidates.withColumn("change", F.lit(0))
+    merged = asked.unionByName(changes, allowMissingColumns=True)
+    shared = F.sum("change").over(Window.partitionBy(*pair).orderBy("start"))
+    return merged.withColumn("shared", shared).where(F.col("change") == 0).drop("change")
+
+
 def _best_windows(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = _prepare_items(benchmark, matching)
     regions = _anchored_regions(documents, items, matching)
     windows = _window_fingerprints(regions)
     probes = windows.select("*", _block_values("fingerprint", bit_blocks(matching.blocks)))
-    candidates = (
+    candidates = materialize(
         join_lookup(probes, _multi_index(items, matching), ["size", "block", "value"])
         .withColumn("distance", hamming(F.col("fingerprint"), F.col("item_print")))
         .where(F.col("distance") <= matching.radius)
-        .select(*_REGION, "start", "item", "distance")
+        .select(*_REGION, "doc_id", "start", "votes", "item", "item_id", "distance")
         .distinct()
     )
-    window = F.slice("shingles", F.col("start") + 1, F.col("size"))
-    weighted = items.select("item", "item_id", _occurrences(F.col("shingles")).alias("wanted"))
-    compared = (
-        candidates.join(regions, list(_REGION))
-        .withColumn("shingles", _occurrences(window))
-        .join(weighted, "item")
-    )
-    shared, either = (F.size(f("shingles", "wanted")) for f in (F.array_intersect, F.array_union))
+    compared = _with_shared_weight(candidates, regions, items)
+    shared, votes = F.col("shared"), F.col("votes")
     best = F.struct(
-        (shared / either).alias("similarity"),
+        (shared / (votes + F.col("size") - shared)).alias("similarity"),
         (-F.col("offset") - F.col("start")).alias("earliness"),
-        (F.size("shingles") + matching.shingle_words - 1).alias("n_words"),
+        (votes + matching.shingle_words - 1).alias("n_words"),
         "distance",
     )
     found = compared.groupBy(*ROW_KEY, "doc_id", "item", "item_id").agg(F.max(best).alias("best"))
@@ -209,7 +224,8 @@ def find_matches(
     Returns ``doc_id``, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, the
     Hamming ``distance`` and the ``similarity``. Of equally similar windows the first is reported.
     A text with fewer words than a shingle, null or empty ones included, matches nothing. Null ids
-    are reported as null, and rows that repeat both id and text are reported once.
+    are reported as null, and rows that repeat both id and text are reported once. Documents and
+    items of any length are read whole.
     """
     return _best_windows(documents, benchmark, matching).drop(*ROW_KEY)
 

@@ -1,5 +1,6 @@
 """Benchmark matches, against a search that fingerprints and compares every window."""
 
+import random
 import re
 import struct
 from collections import Counter
@@ -53,11 +54,11 @@ def bits(hashes: list[int]) -> np.ndarray:
     return 2 * np.unpackbits(raw).reshape(-1, 64).sum(axis=0) > len(hashes)
 
 
-def every_window(matching: Matching) -> list[tuple]:
+def every_window(matching: Matching, documents=DOCUMENTS, items=ITEMS) -> list[tuple]:
     found = []
-    for doc_id, text in DOCUMENTS:
+    for doc_id, text in documents:
         stream = shingles(text)
-        for item_id, wanted in ((item_id, shingles(item)) for item_id, item in ITEMS):
+        for item_id, wanted in ((item_id, shingles(item)) for item_id, item in items):
             matches = []
             for start in range(max(len(stream) - len(wanted) + 1, 1) if wanted else 0):
                 window = stream[start : start + len(wanted)]
@@ -80,6 +81,27 @@ def test_matches_are_those_of_a_search_of_every_window(spark, matching):
     assert {row.doc_id for row in found} >= {1, 2, 3, 5, 6, 7, None}
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_hold_them(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["la", "di"], [4, 1], k=draw.randint(8, 90))) for _ in range(26)]
+    documents, items = list(enumerate(texts[:20])), list(enumerate(texts[20:]))
+    matching = Matching(min_similarity=0.3)
+    found = decontamination.find_matches(
+        table(spark, documents), table(spark, items, ITEM), matching
+    ).collect()
+    assert ordered(found) == ordered(every_window(matching, documents, items))
+    assert len(found) > 20
+
+
+def test_a_very_long_item_is_compared_whole(spark):
+    item = prose(1, 20_000)
+    documents = [(1, f"{prose(2, 7_000)} {edited(item, 19_000)} {prose(3, 7_000)}"), (2, item[:99])]
+    found = decontamination.find_matches(table(spark, documents), table(spark, [(1, item)], ITEM))
+    [match] = found.collect()
+    assert (match.doc_id, match.first_word, match.n_words) == (1, 7_000, 20_000)
+    assert match.similarity == (19_996 - 5) / (19_996 + 5)
+
+
 def test_every_row_is_flagged_by_its_own_text(spark, no_broadcasts):
     rows = [*DOCUMENTS, DOCUMENTS[0], *odd_rows()]
     documents = corpus.with_clashing_columns(table(spark, rows)).selectExpr("*", "'x' item_id")
