@@ -2,11 +2,14 @@
 
 Pieces are independent draws from one distribution, so a word's probability is the sum over its
 segmentations of the product of their pieces' probabilities (Kudo, "Subword regularization", 2018).
-A forward recursion in log space gives that sum, for a whole batch of words at once.
+A forward recursion in log space gives that sum, for a whole batch of words at once. The few
+longest words of a batch, such as texts without spaces, are finished edge by edge.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from math import exp, log1p
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +20,25 @@ import sentencepiece
 
 PIECE_FILE = "piece_bpe_32k.model"
 
+# With no more words than this left, an array step costs more than taking their edges one by one.
+_FEW_WORDS = 128
+_STRETCH_NODES = 65_536
+
+# The rows start node, end node and piece; and whether an edge may start where an earlier one ends.
+Edges = tuple[np.ndarray, bool]
+
+
+def _carry(
+    values: np.ndarray, sources: np.ndarray, targets: np.ndarray, scores: np.ndarray, chained: bool
+) -> None:
+    """Add to each target its source's value times the edge's probability, all in log space."""
+    if not chained:
+        values[targets] = np.logaddexp(values[targets], values[sources] + scores)
+        return
+    cells = values.data
+    for source, target, score in zip(sources.tolist(), targets.tolist(), scores.tolist()):
+        old, new = cells[target], cells[source] + score
+        cells[target] = max(old, new) + log1p(exp(-abs(old - new)))
 
 
 @dataclass(frozen=True)
@@ -70,10 +92,11 @@ class Lattice:
         forward = self._forward(edges, firsts, len(text))
         backward, counts = np.full(len(text), -np.inf), np.zeros(len(self.pieces))
         backward[lasts] = np.log(occurrences) - forward[lasts]
-        for starts, length, pieces in reversed(edges):
-            onward = self.scores[pieces] + backward[starts + length]
-            backward[starts] = np.logaddexp(backward[starts], onward)
-            np.add.at(counts, pieces, np.exp(forward[starts] + onward))
+        for found, chained in reversed(edges):
+            starts, ends, pieces = found[:, ::-1]
+            scores = self.scores[pieces]
+            _carry(backward, ends, starts, scores, chained)
+            np.add.at(counts, pieces, np.exp(forward[starts] + scores + backward[ends]))
         return counts
 
     def reweighted(self, counts: np.ndarray, prior: "Lattice") -> "Lattice":
@@ -90,26 +113,34 @@ class Lattice:
         text = np.frombuffer(padded.buffers()[2] or b"", np.uint8, sizes.sum())
         return text, ends - sizes, ends - 1
 
-    def _edges(self, text: np.ndarray, firsts: np.ndarray, lasts: np.ndarray):
-        """Matching pieces as (start nodes, length, pieces), by ascending place in the word."""
+    def _matches(self, text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The pieces that begin at these nodes, as start, end and piece, one length at a time."""
         transitions, piece_of_state = self._trie
-        while len(firsts):
-            starts, states, length = firsts, np.zeros(len(firsts), np.int64), 0
-            while len(starts):
-                # No piece has a space inside it, so the closing space ends every walk.
-                states = transitions.get_indexer(states << 8 | text[starts + length]) + 1
-                starts, states, length = starts[states > 0], states[states > 0], length + 1
-                pieces = piece_of_state[states]
-                yield starts[pieces >= 0], length, pieces[pieces >= 0]
+        states, length = np.zeros(len(starts), np.int64), 0
+        while len(starts):
+            # No piece has a space inside it, so the closing space ends every walk.
+            states = transitions.get_indexer(states << 8 | text[starts + length]) + 1
+            starts, states, length = starts[states > 0], states[states > 0], length + 1
+            pieces = piece_of_state[states]
+            matched = starts[pieces >= 0]
+            yield np.stack([matched, matched + length, pieces[pieces >= 0]])
+
+    def _edges(self, text: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> Iterator[Edges]:
+        """All matching pieces, by ascending place in the word."""
+        while len(firsts) > _FEW_WORDS:
+            yield from ((found, False) for found in self._matches(text, firsts))
             unfinished = firsts + 1 < lasts
             firsts, lasts = firsts[unfinished] + 1, lasts[unfinished]
+        rest = np.concatenate([np.zeros(0, np.int64), *map(np.arange, firsts, lasts)])
+        for at in range(0, len(rest), _STRETCH_NODES):
+            found = np.hstack(list(self._matches(text, rest[at : at + _STRETCH_NODES])))
+            yield found[:, np.argsort(found[0], kind="stable")], True
 
-    def _forward(self, edges, firsts: np.ndarray, nodes: int) -> np.ndarray:
+    def _forward(self, edges: Iterable[Edges], firsts: np.ndarray, nodes: int) -> np.ndarray:
         forward = np.full(nodes, -np.inf)
         forward[firsts] = 0
-        for starts, length, pieces in edges:
-            ends = starts + length
-            forward[ends] = np.logaddexp(forward[ends], forward[starts] + self.scores[pieces])
+        for (starts, ends, pieces), chained in edges:
+            _carry(forward, starts, ends, self.scores[pieces], chained)
         return forward
 
     @cached_property
