@@ -159,8 +159,9 @@ def score_documents(
     token. ``base_score`` is the probability under smoothed word counts. ``n_tokens`` counts the
     words and the end, and ``n_known`` those of them that occur in training.
 
-    A null or empty text is the end token alone. Null ids and repeated rows are all returned, other
-    columns are ignored, and no rows give no rows. ``max_frequent`` changes only the plan.
+    A null or empty text is the end token alone, and texts and words of any length are scored whole.
+    Null ids and repeated rows are all returned, other columns are ignored, and no rows give no
+    rows. ``max_frequent`` changes only the plan.
     """
     parts = _score_parts(documents, model, max_frequent)
     # A made-up word with a space in it matches nothing and spreads the rows that need no lookup.
