@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housebook.llm.batches import per_row
-from housebook.llm.rows import ROW_KEY, attach, row_key, text_or_empty
+from housebook.llm.rows import keep_first_of_each_group, row_key, text_or_empty
 from housebook.llm.simhash import (
     BITS,
     SLICE_ROWS,
@@ -33,8 +33,9 @@ from housebook.llm.simhash import (
     term_hashes,
     vote,
 )
+from housebook.llm.words import word_shingles
 from housebook.operators.components import connected_components
-from housebook.operators.joins import join_lookup, join_written, unused_name
+from housebook.operators.joins import join_lookup, join_written
 from housebook.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -52,9 +53,7 @@ def shingle_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Col
     """
 
     def fingerprint(data: bytes) -> int:
-        words = data.lower().split()
-        runs = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-        hashes = term_hashes(map(b" ".join, runs))
+        hashes = term_hashes(word_shingles(data, shingle_words))
         return vote(hashes, np.ones(len(hashes), np.float32))
 
     return per_row(fingerprint, "long", text.cast("binary"))
@@ -152,14 +151,4 @@ def drop_near_duplicates(
     It is the row with the smallest id; a null id comes last, and a text's hash breaks ties. Of
     rows that repeat both id and text, any one stays.
     """
-    copies = unused_name(documents, "_copies")
-    grouped = _grouped(documents, shingle_words, max_distance)
-    counted = grouped.groupBy("group", "doc_id", *ROW_KEY).agg(F.count("*").alias(copies))
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, copies)
-    first = counted.groupBy("group").agg(F.min(rank).alias("first"))
-    keepers = materialize(first.select(*(f"first.{name}" for name in (*ROW_KEY, copies))))
-    kept, repeated = attach(documents, keepers), F.col(copies) > 1
-    if keepers.where(repeated).isEmpty():
-        return kept.drop(copies)
-    once = kept.where(repeated).dropDuplicates(["doc_id", "text"])
-    return kept.where(~repeated).union(once).drop(copies)
+    return keep_first_of_each_group(documents, _grouped(documents, shingle_words, max_distance))

@@ -1,19 +1,24 @@
 """The corpus operators applied to the tables of a data folder, with their production settings.
 
 Each query takes ``(spark, data_dir)``. The folder holds ``documents`` (``doc_id``, ``text``,
-``lang``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``, ``text``) and ``pages``
-(``page_id``, ``url``, ``html``) as Parquet.
+``lang``, ``source``), ``labels`` (``doc_id``, ``toxic``), ``benchmark`` (``item_id``, ``text``) and
+``pages`` (``page_id``, ``url``, ``html``) as Parquet.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housebook.llm import (
     decontamination,
+    divergence,
     language,
     lm_scoring,
+    minhash_dedup,
     near_duplicates,
     packing,
+    resampling,
     sharding,
     token_counts,
     toxicity,
@@ -35,6 +40,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def specification(query: str) -> str:
+    """DuckDB SQL that states a query's result by brute force, for the tests to compare it with."""
+    return files(__package__).joinpath("sql", f"{query}.sql").read_text(encoding="utf-8")
+
+
 def default_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     return Tokenizer.from_rank_file(vocabulary_path(RANK_FILE, tokenizer_dir))
 
@@ -137,3 +147,20 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "position",
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most telling terms."""
+    return divergence.audit_sources(read_corpus_table(spark, data_dir))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance for the benchmark's texts, and its rank in a draw of a quarter."""
+    documents, items = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return resampling.rank_by_importance(documents, items)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id that each document reaches over texts sharing 80% of four-word shingles."""
+    similarity = minhash_dedup.Similarity(shingle_words=4, percent=80)
+    return minhash_dedup.similar_groups(read_corpus_table(spark, data_dir), similarity)

@@ -38,6 +38,26 @@ def attach(documents: DataFrame, results: DataFrame, how: str = "inner") -> Data
     return joined.drop(*names.values())
 
 
+def keep_first_of_each_group(documents: DataFrame, grouped: DataFrame) -> DataFrame:
+    """One row of each ``group``, given a table with the key and ``doc_id`` of every row.
+
+    It is the row with the smallest id; a null id comes last, and a text's hash breaks ties. Of
+    rows that repeat both id and text, any one stays.
+    """
+    copies = unused_name(documents, "_copies")
+    counted = grouped.groupBy("doc_id", *ROW_KEY).agg(
+        F.min("group").alias("group"), F.count("*").alias(copies)
+    )
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, copies)
+    first = counted.groupBy("group").agg(F.min(rank).alias("first"))
+    keepers = materialize(first.select(*(f"first.{name}" for name in (*ROW_KEY, copies))))
+    kept, repeated = attach(documents, keepers), F.col(copies) > 1
+    if keepers.where(repeated).isEmpty():
+        return kept.drop(copies)
+    once = kept.where(repeated).dropDuplicates(["doc_id", "text"])
+    return kept.where(~repeated).union(once).drop(copies)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     holder = unused_name(rows, "_fields")

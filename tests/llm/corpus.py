@@ -35,6 +35,10 @@ def insulting(seed: int, words: int, language: str = "aa") -> str:
     return " ".join(mixed)
 
 
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, and repeated rows and ids."""
     return [
