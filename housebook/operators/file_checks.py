@@ -5,46 +5,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.functions.parsing import to_double
+from housebook.functions.inference import widest_type
 from housebook.operators.joins import join_lookup
 from housebook.schema import REGISTER_COLUMNS, REQUIRED_COLUMNS
-from housebook.sources.deliveries import byte_order, field_at, is_readable, open_files, parse_pieces
-from housebook.sources.scratch import materialize
-
-# Column types from the narrowest to the widest.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
-
-
-def _type_rank(value: Column) -> Column:
-    """The index of the narrowest type that holds a value; null for null."""
-    whole = F.when(value.rlike(r"\A[+-]?+[0-9]++\z"), value.try_cast("bigint"))
-    return (
-        F.when(whole.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
-        .when(whole.isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(to_double(value).isNotNull(), INFERRED_TYPES.index("double"))
-        .when(value.isNotNull(), INFERRED_TYPES.index("string"))
-    )
+from housebook.sources.csv_tables import header_cells
+from housebook.sources.deliveries import byte_order, is_readable, parse_once
 
 
 def infer_types(files: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each header column of each readable file."""
-    records = open_files(files).withColumn("fields", F.explode_outer("records"))
-    cells = records.select(
-        "file_id", "fields", F.posexplode("header").alias("index", "column_name")
-    )
-    rank = _type_rank(field_at("fields", F.col("index")))
-    widest = F.coalesce(F.max(rank), F.lit(INFERRED_TYPES.index("string")))
-    columns = cells.groupBy("file_id", (F.col("index") + 1).alias("column_position"), "column_name")
-    return columns.agg(F.get(F.lit(list(INFERRED_TYPES)), widest).alias("data_type"))
+
+    def types(pieces: DataFrame) -> DataFrame:
+        column = "file_id", (F.col("index") + 1).alias("column_position"), "column_name"
+        cells = header_cells(pieces.where(is_readable()))
+        return cells.groupBy(*column).agg(widest_type(F.col("value")))
+
+    return parse_once(files.sparkSession, files.select("file_id", "content"), types)
 
 
 def _file_facts(files: DataFrame) -> DataFrame:
-    """Per file, from one scan: what its bytes tell and, if readable, its header and records."""
+    """Per file, written down: what its bytes tell and, if readable, its header and records."""
 
     def records_where(test: Callable[[Column], Column]) -> Column:
         matching = F.size(F.filter("records", lambda record: test(F.size(record))))
         return F.sum(F.when(is_readable(), matching).otherwise(0))
 
+    def facts(pieces: DataFrame) -> DataFrame:
+        absent = F.when(is_readable(), F.array_except(F.lit(sorted(REGISTER_COLUMNS)), "header"))
+        return pieces.groupBy(*labelled.drop("content").columns, absent.alias("absent")).agg(
+            records_where(lambda _: F.lit(True)).alias("record_count"),
+            records_where(lambda width: width < F.size("header")).alias("short_records"),
+            records_where(lambda width: width > F.size("header")).alias("long_records"),
+        )
+
     labelled = files.select(
         "file_id",
         byte_order(F.col("content")).alias("byte_order"),
@@ -52,13 +45,7 @@ def _file_facts(files: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("digest"),
         "content",
     )
-    absent = F.when(is_readable(), F.array_except(F.lit(sorted(REGISTER_COLUMNS)), "header"))
-    pieces = parse_pieces(labelled).withColumn("absent", absent)
-    return pieces.groupBy(*labelled.drop("content").columns, "absent").agg(
-        records_where(lambda _: F.lit(True)).alias("record_count"),
-        records_where(lambda width: width < F.size("header")).alias("short_records"),
-        records_where(lambda width: width > F.size("header")).alias("long_records"),
-    )
+    return parse_once(files.sparkSession, labelled, facts)
 
 
 def _with_originals(facts: DataFrame) -> DataFrame:
@@ -81,7 +68,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     counts = ["record_count", "short_records", "long_records"]
-    return _with_originals(materialize(_file_facts(files))).select(
+    return _with_originals(_file_facts(files)).select(
         "file_id",
         "byte_order",
         status.alias("status"),

@@ -1,5 +1,7 @@
 """Column names and types of the building register at each stage."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     DateType,
@@ -67,3 +69,13 @@ DELIVERED_FILES = StructType(
 )
 
 TYPED_ADDRESSES = StructType([StructField("address_id", LongType()), RAW["full_address"]])
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Names that a table can hold: '_' is added to any that is empty or taken in any case."""
+    chosen = {"": ""}
+    for name in names:
+        while name.lower() in chosen:
+            name += "_"
+        chosen[name.lower()] = name
+    return list(chosen.values())[1:]

@@ -1,8 +1,7 @@
-"""An export as CSV files that share one header, read by Spark's own CSV reader.
+"""Writing CSV exports, and reading the kind in which a backslash escapes a quote.
 
-Files of any size are streamed, but multi-line fields make each file one task, so parallelism comes
-from having many files, and a CRLF inside quotes comes back as LF. This reader is for looking at an
-unknown export, with its types inferred. Jobs read through ``housebook.sources.deliveries``.
+Such files go through Spark's own reader: they must share one header, each is one task, and a CRLF
+inside quotes comes back as LF. All other files are read by ``csv_tables.read_csv``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from housebook.schema import REGISTER_COLUMNS
 
 
-def read_csv(
+def read_escaped_csv(
     spark: SparkSession,
     path: str,
     encoding: str = "UTF-16",
     sep: str = ",",
-    escape: str = '"',
+    escape: str = "\\",
     infer_schema: bool = False,
 ) -> DataFrame:
     """All columns of the files at a path or glob pattern; a differing header fails the read.
@@ -43,7 +42,7 @@ def register_columns(rows: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-16") -> None:
-    """Write rows to a new folder in the format that ``read_csv`` reads, without trimming them."""
+    """Write rows to a new folder in the format of a delivery, without trimming them."""
     rows.write.csv(
         path,
         header=True,

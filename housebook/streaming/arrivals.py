@@ -9,8 +9,7 @@ from housebook.jobs.publish import HOUSES, REJECTED, routed
 from housebook.operators.cleaning import clean
 from housebook.operators.publishing import shape
 from housebook.schema import DELIVERED_FILES, PUBLISHED
-from housebook.sources.deliveries import is_readable, parse_pieces, register_rows
-from housebook.sources.scratch import materialize
+from housebook.sources.deliveries import is_readable, parse_once, register_rows
 from housebook.sources.store import Store, Update
 from housebook.streaming.sink import AVAILABLE_NOW, KeyedTable, Trigger, start_stream
 
@@ -33,7 +32,7 @@ def ingest_files(
 
     def write_batch(batch: DataFrame, update: Update) -> None:
         labels = _FILE_LABELS.fieldNames()
-        pieces = materialize(parse_pieces(batch.select(*labels, "content")))
+        pieces = parse_once(batch.sparkSession, batch.select(*labels, "content"), lambda rows: rows)
         shaped = shape(clean(register_rows(pieces.where(is_readable()))), "file_id")
         update.route(routed(shaped), "table", [HOUSES, REJECTED])
         update.append(UNREADABLE_FILES, pieces.where(~is_readable()).select(labels).distinct())

@@ -1,4 +1,4 @@
-"""Reading UTF-16 CSV. The files, the broken ones too, are made up for the tests."""
+"""Reading CSV. The files, the broken ones too, are made up for the tests."""
 
 import pyarrow as pa
 import pytest
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from housebook.jobs.refresh import read_export
 from housebook.operators.file_checks import audit_files, infer_types
-from housebook.sources import csv_bytes, deliveries
-from housebook.sources.csv_export import read_csv, register_columns, write_csv
+from housebook.sources import csv_bytes, csv_ranges, deliveries
+from housebook.sources.csv_bytes import CsvFormat
+from housebook.sources.csv_export import read_escaped_csv, register_columns, write_csv
 from tests.awkward import csv_text, delivery, little_endian
 from tests.support import assert_same_rows, frame, house, plan_of, tuples
 
@@ -74,9 +75,9 @@ def test_any_records_survive_writing_cutting_and_parsing(records, newline, quote
 ANY_TEXT = st.text('a,""\r\n\n Ċ\u0a00🏠', max_size=60)
 
 
-def joined(pieces) -> list[list[str]]:
+def joined(pieces, form=CsvFormat()) -> list[list[str]]:
     """The header and the records of pieces that must all have the same header."""
-    parsed = [records for piece in pieces if (records := csv_bytes.parse_text(piece))]
+    parsed = [records for piece in pieces if (records := csv_bytes.parse_text(piece, form))]
     assert len({tuple(header) for header, *_ in parsed}) <= 1
     return [*(parsed[0][:1] if parsed else []), *(r for _, *records in parsed for r in records)]
 
@@ -88,14 +89,24 @@ def test_cutting_never_changes_the_records_of_any_text(text, piece_length):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(text=ANY_TEXT, units=st.integers(1, 12), codec=st.sampled_from(["utf-16", "utf-16-be"]))
-def test_reading_in_ranges_never_changes_the_records(tmp_path_factory, text, units, codec):
-    path = tmp_path_factory.getbasetemp() / "ranged.csv"
-    path.write_bytes(text.encode(codec))
-    with csv_bytes.RangedFile(path.as_uri()) as file:
-        probes = [file.probe(at, at + 2 * units) for at in range(0, file.size, 2 * units)]
-        pieces = [file.piece(*span) for span in csv_bytes.record_spans(probes, file.size)]
-    assert joined(pieces) == csv_bytes.parse_text(text)
+@given(
+    text=ANY_TEXT,
+    size=st.integers(1, 24),
+    encodings=st.sampled_from(
+        [("utf-16", "UTF-16"), ("utf-16-be", "UTF-16"), ("utf-8-sig", "UTF-8")]
+        + [(name, name) for name in ("utf-16-le", "utf-32", "utf-8", "gb18030")]
+    ),
+    sep=st.sampled_from(",;\t|^]"),
+)
+def test_reading_in_ranges_never_changes_the_records(tmp_path_factory, text, size, encodings, sep):
+    path, form = tmp_path_factory.getbasetemp() / "ranged.csv", CsvFormat(encodings[1], sep)
+    text = text.replace(",", sep)
+    path.write_bytes(text.encode(encodings[0]))
+    with csv_ranges.RangedFile(path.as_uri(), form) as file:
+        probes = [file.probe(at, at + size) for at in range(0, file.size, size)]
+        pieces = [file.piece(*span) for span in csv_ranges.record_spans(probes, file.size)]
+    assert form.decode(path.read_bytes()) == text
+    assert joined(pieces, form) == csv_bytes.parse_text(text, form)
 
 
 def test_a_stray_quote_in_a_large_file_spoils_nothing(spark, tmp_path):
@@ -111,13 +122,47 @@ def test_a_stray_quote_in_a_large_file_spoils_nothing(spark, tmp_path):
     expected = sorted(map(tuple, csv_bytes.parse_text(text)[1:]))
     in_ranges = deliveries.read_folder_records(spark, str(folder), range_bytes=1024**2)
     assert in_ranges.select(F.spark_partition_id()).distinct().count() > 2
+    assert "Exchange" not in plan_of(in_ranges)
     for rows in (in_ranges, deliveries.read_records(files(spark, content))):
         assert sorted(tuples(rows.select("house_id", "description"))) == expected
 
 
-def test_a_delivery_is_scanned_once(spark, register_dir):
-    rows = read_export(spark, f"{register_dir}/house_files.parquet", "delivery")
-    assert plan_of(rows).count("FileScan") == 1
+def test_a_folder_with_only_a_broken_large_file_has_no_rows(spark, tmp_path):
+    (tmp_path / "cut short.csv").write_bytes(little_endian(TEXT)[:-1])
+    assert deliveries.read_folder_records(spark, str(tmp_path), range_bytes=50).collect() == []
+
+
+def test_a_delivery_is_scanned_once_and_small_files_cross_no_exchange(spark, register_dir):
+    plans = []
+
+    def noting_the_plan(pieces):
+        plans.append(plan_of(pieces))
+        return pieces
+
+    delivered = spark.read.parquet(f"{register_dir}/house_files.parquet")
+    assert deliveries.parse_once(spark, delivered, noting_the_plan).count() == delivered.count()
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 0)]
+
+
+def test_only_the_pieces_of_large_files_leave_their_task(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 1000)
+    contents = [little_endian(csv_text([house()] * rows)) for rows in (1, 300, 2)]
+    delivered = files(spark, *contents).coalesce(2).withColumn("read_by", F.spark_partition_id())
+
+    def placed(pieces):
+        return pieces.select("file_id", "read_by", F.spark_partition_id(), F.size("records"))
+
+    lazily = placed(deliveries.parse_pieces(delivered, 1000))
+    for pieces in map(tuples, (lazily, deliveries.parse_once(spark, delivered, placed))):
+        assert sum(records for *_, records in pieces) == 303
+        assert all(reader == parser for file_id, reader, parser, _ in pieces if file_id != 2)
+        assert len({parser for file_id, _, parser, _ in pieces if file_id == 2}) > 1
+
+
+@pytest.mark.parametrize("options", [{"sep": '"'}, {"sep": ";;"}, {"encoding": "made-up"}])
+def test_an_impossible_format_is_refused(options):
+    with pytest.raises((ValueError, LookupError)):
+        CsvFormat(**options)
 
 
 def test_types_are_decided_by_all_values(spark):
@@ -153,7 +198,7 @@ def test_rows_survive_a_round_trip_through_files(spark, tmp_path, source_format)
 
 def test_the_plain_reader_infers_types_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("house_id;square;wear\n1;2.5;—\n".encode("utf-16-le"))
-    rows = read_csv(spark, str(tmp_path), encoding="UTF-16LE", sep=";", infer_schema=True)
+    rows = read_escaped_csv(spark, str(tmp_path), encoding="UTF-16LE", sep=";", infer_schema=True)
     assert rows.dtypes == [("house_id", "int"), ("square", "double"), ("wear", "string")]
     assert tuples(register_columns(rows).select("house_id", "region")) == [("1", None)]
 
@@ -162,4 +207,4 @@ def test_the_plain_reader_refuses_files_with_different_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(little_endian("house_id,region\n1,Юг\n"))
     (tmp_path / "b.csv").write_bytes(little_endian("region,house_id\nЮг,1\n"))
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_escaped_csv(spark, str(tmp_path)).collect()
