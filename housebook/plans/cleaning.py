@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from housebook.functions.parsing import spaced_double, spaced_int, valid_year, year_or_default
 from housebook.jobs.runlog import logged_run
+from housebook.jobs.typed_load import load_typed
 from housebook.operators import cleaning, descriptions, file_checks
 from housebook.operators.cleaning import parsed, spellings
 from housebook.plans.inputs import clean_rows, delivered_files, raw_rows
@@ -22,6 +23,18 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.infer_types(delivered_files(spark, data_dir))
 
 
+def csv_typed_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoding: str = "UTF-16",
+    sep: str = ",",
+) -> DataFrame:
+    """Store the whole delivery as one table, typed over all files, and return its cells."""
+    files, store = delivered_files(spark, data_dir), Store(spark, output_dir)
+    return load_typed(files, store, encoding, sep).cells()
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's encoding, header, ragged records and earlier copy."""
     return file_checks.audit_files(delivered_files(spark, data_dir))

@@ -19,7 +19,7 @@ file_lines AS (
           FROM file_texts)
 ),
 file_rows AS (
-    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_number) = 1 AS is_header,
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_number) - 1 AS record_no,
         list_transform(
             regexp_extract_all(
                 ',' || regexp_replace(line, '\r?\n$', ''), ',((?:"[^"]*"|[^",])*)', 1),
@@ -30,13 +30,13 @@ file_rows AS (
 ),
 file_headers AS (
     SELECT file_id, fields AS header FROM file_rows
-    WHERE is_header AND list_has_any(fields, [
+    WHERE record_no = 0 AND list_has_any(fields, [
         'house_id', 'latitude', 'longitude', 'maintenance_year', 'square', 'population', 'region',
         'locality_name', 'address', 'full_address', 'communal_service_id', 'description'])
 ),
 file_records AS (
-    SELECT file_id, header, fields FROM file_rows JOIN file_headers USING (file_id)
-    WHERE NOT is_header
+    SELECT file_id, record_no, header, fields FROM file_rows JOIN file_headers USING (file_id)
+    WHERE record_no > 0
 ),
 file_houses AS (
     SELECT file_id,
