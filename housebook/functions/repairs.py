@@ -1,6 +1,6 @@
 """Readings for numeric text that cleaning turns into null although its meaning is plain.
 
-They are suggestions for the data's owners. Cleaning itself never applies them.
+They are suggested to the data's owners and applied in the corrected register, never in cleaning.
 """
 
 from pyspark.sql import Column
@@ -31,6 +31,12 @@ def repaired_number(text: Column) -> Column:
     return to_double(F.translate(F.regexp_extract(_compact(text), pattern, 1), ",", "."))
 
 
+def repaired_count(text: Column) -> Column:
+    """A ``repaired_number`` that fits 32 bits, without its fraction."""
+    number = repaired_number(text)
+    return F.when(F.abs(number) < 2**31, number.try_cast("int"))
+
+
 def repaired_year(text: Column) -> Column:
     """A valid year despite spaces, a sign, '.0' or 'г.'; of a range of years, the last."""
     pattern = rf"\A\+?(?:[0-9]{{4}}[-–—/])?([0-9]{{4}})(?:{_YEAR_ENDING})?\z"

@@ -3,15 +3,23 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from housebook.jobs.publish import CountMismatch
+from housebook.jobs.runlog import logged_run
+from housebook.operators.corrections import correct_register
 from housebook.operators.duplicates import best_records, without_usable_id
 from housebook.operators.quality import unpublished_rows
 from housebook.session import concurrently
+from housebook.sources.scratch import temporary_files
 from housebook.sources.store import Store
 
 QUARANTINE = "quarantine"
 REGISTER = "register"
 WITHOUT_ID = "without_id"
+CORRECTED = "corrected_register"
+CORRECTIONS = "corrections"
+SET_ASIDE = "set_aside"
 
 
 def quarantine(raw: DataFrame, store: Store) -> None:
@@ -28,3 +36,24 @@ def deduplicate(raw: DataFrame, store: Store) -> None:
             partial(update.replace, REGISTER, best_records(raw)),
             partial(update.replace, WITHOUT_ID, without_usable_id(raw)),
         )
+
+
+def correct(raw: DataFrame, store: Store) -> None:
+    """Replace the corrected register, the log of its corrections and the rows set aside.
+
+    The three change together, and only if they account for every raw row.
+    """
+    spark = store.spark
+    with logged_run(store, "correct") as log, temporary_files(spark), store.update() as update:
+        corrected = correct_register(raw)
+        register, corrections, set_aside, raw_rows = concurrently(
+            spark,
+            partial(update.replace, CORRECTED, corrected.register),
+            lambda: update.replace(CORRECTIONS, corrected.log).count(),
+            lambda: update.replace(SET_ASIDE, corrected.set_aside).count(),
+            raw.count,
+        )
+        records, competed = register.agg(F.count("*"), F.sum("source_rows")).fillna(0).first()
+        log.record(raw_rows=raw_rows, records=records, corrections=corrections, set_aside=set_aside)
+        if competed + set_aside != raw_rows:
+            raise CountMismatch(f"read {raw_rows} rows but accounted for {competed + set_aside}")

@@ -37,19 +37,26 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def best_records(raw: DataFrame) -> DataFrame:
-    """One complete raw row per positive id, with the ``source_rows`` that competed.
+def record_standing(year: Column, area: Column) -> Column:
+    """A struct that holds a raw row's texts and is least for the best row.
 
-    Preferred in turn: a valid year, a usable area, fewer nulls, then the lower texts with null
-    last. The winner is an aggregate, so copies meet within each partition before the shuffle.
+    Preferred in turn: a known year, a usable area, fewer nulls, then the lower texts, null last.
     """
     nulls = [F.col(name).isNull() for name in REGISTER_COLUMNS]
-    standing = F.struct(
-        known_year().isNull(),
-        ~F.coalesce(is_positive(parsed("square")), F.lit(False)),
+    return F.struct(
+        year.isNull(),
+        ~F.coalesce(is_positive(area), F.lit(False)),
         sum(null.cast("int") for null in nulls),
         *(part for null, name in zip(nulls, REGISTER_COLUMNS) for part in (null, F.col(name))),
     )
+
+
+def best_records(raw: DataFrame) -> DataFrame:
+    """The complete raw row of best standing per positive id, and the ``source_rows`` that competed.
+
+    The winner is an aggregate, so copies meet within each partition before the shuffle.
+    """
+    standing = record_standing(known_year(), parsed("square"))
     candidates = drop_incomplete(raw).where(has_usable_id())
     winners = candidates.groupBy(parsed("house_id").alias("house_key")).agg(
         F.min(standing).alias("best"), F.count("*").alias("source_rows")

@@ -39,26 +39,33 @@ def name_variants(
     return variants.select(*spellings.columns, "preferred_spelling")
 
 
-def recover_regions(raw: DataFrame) -> DataFrame:
-    """Rows that lack only their region, with the known region that starts their full address."""
+def _comparable(text: Column) -> Column:
+    return F.lower(F.trim(text))
+
+
+def leading_name() -> Column:
+    """What a row's full address begins with, in the form of a known region's ``name``."""
+    return _comparable(F.substring_index("full_address", ",", 1))
 
-    def comparable(text: Column) -> Column:
-        return F.lower(F.trim(text)).alias("name")
 
-    known = (
+def known_regions(raw: DataFrame) -> DataFrame:
+    """Each region's ``name`` in lower case, and its commonest spelling, ``recovered_region``."""
+    return (
         raw.groupBy("region")
         .count()
-        .groupBy(comparable(F.col("region")))
+        .groupBy(_comparable(F.col("region")).alias("name"))
         .agg(most_frequent(F.col("region"), F.col("count")).alias("recovered_region"))
         .where(F.col("name") != "")
     )
+
+
+def recover_regions(raw: DataFrame) -> DataFrame:
+    """Rows that lack only their region, with the known region that starts their full address."""
     others = tuple(name for name in REQUIRED_COLUMNS if name != "region")
     orphans = raw.where(F.col("region").isNull() & is_complete(others)).select(
-        F.col("house_id").alias("raw_house_id"),
-        "full_address",
-        comparable(F.substring_index("full_address", ",", 1)),
+        F.col("house_id").alias("raw_house_id"), "full_address", leading_name().alias("name")
     )
-    return join_lookup(orphans, known, ["name"], "left").drop("name")
+    return join_lookup(orphans, known_regions(raw), ["name"], "left").drop("name")
 
 
 def _shared_deletions(wordings: DataFrame) -> DataFrame:

@@ -62,6 +62,15 @@ def dedupe_houses(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.read(triage.REGISTER)
 
 
+def corrected_register(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return one corrected record per id; a log and the unusable rows go beside it."""
+    store = Store(spark, output_dir)
+    triage.correct(raw_rows(spark, data_dir), store)
+    return store.read(triage.CORRECTED)
+
+
 def duplicate_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that are linked through shared addresses, over chains of any length."""
     return duplicates.linked_groups(clean_rows(spark, data_dir))
