@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housebook.jobs.publish import APPLIED_CHANGES, HOUSES
+from housebook.jobs.publish import APPLIED_CHANGES, HOUSES, Layout, followed_by_catalog
 from housebook.jobs.runlog import logged_run
 from housebook.operators.changes import CHANGE_ORDER, effective_changes, is_upsert, latest_changes
 from housebook.operators.cleaning import clean
@@ -32,11 +32,13 @@ def _not_yet_applied(latest: DataFrame, version: Version) -> DataFrame:
 
 
 def _tidy_up(update: Update) -> None:
-    """Bound what readers pay for earlier merges."""
-    stored_rows = update.read_files(HOUSES, update.parts(HOUSES)).count()
-    if update.read(removals_of(HOUSES)).count() > REWRITE_SHARE * stored_rows:
-        update.replace(HOUSES, sort_evenly(update.read(HOUSES), "house_id"))
-    update.compact(HOUSES, lambda rows, _: sort_evenly(rows, "house_id"))
+    """Bound what readers pay for earlier merges. Those of a catalog table can pay nothing."""
+    layout, stored_rows = Layout.of(update), update.read_files(HOUSES, update.parts(HOUSES)).count()
+    if table := layout.catalog_table:
+        update.replace_by(HOUSES, update.read(HOUSES), table.write_files)
+    elif update.read(removals_of(HOUSES)).count() > REWRITE_SHARE * stored_rows:
+        update.replace(HOUSES, sort_evenly(update.read(HOUSES), *layout.order_by))
+    update.compact(HOUSES, lambda rows, _: sort_evenly(rows, *layout.order_by))
     update.compact(APPLIED_CHANGES)
 
 
@@ -49,11 +51,17 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
     nothing, also when it comes in a later merge.
     """
     spark = store.spark
-    with logged_run(store, "merge") as log, temporary_files(spark), store.update() as update:
+    with (
+        logged_run(store, "merge") as log,
+        temporary_files(spark),
+        followed_by_catalog(store),
+        store.update() as update,
+    ):
         winners = materialize(_not_yet_applied(latest_changes(effective_changes(changes)), update))
         if not (changed_ids := winners.count()):
             return
-        added = sort_evenly(publishable(clean(winners.where(is_upsert()))), "house_id")
+        upserts = publishable(clean(winners.where(is_upsert())))
+        added = sort_evenly(upserts, *Layout.of(update).order_by)
         concurrently(
             spark,
             partial(update.remove, HOUSES, winners.select(F.col("house_key").alias("house_id"))),

@@ -71,12 +71,17 @@ def raw_has_negative_value() -> Column:
     return F.least(F.lit(0), *map(parsed, UNSIGNED_COLUMNS)) < 0
 
 
+def stage_conditions() -> dict[str, Column]:
+    """For each stage before the table, whether a raw row reaches it."""
+    in_range = is_complete() & raw_year_is_published()
+    return {
+        "raw_rows": F.lit(True),
+        "clean_rows": is_complete(),
+        "in_range_rows": in_range,
+        "rejected_rows": in_range & raw_has_negative_value(),
+    }
+
+
 def count_stages(raw: DataFrame) -> DataFrame:
     """One row, from one scan: how many raw rows reach each stage before the table."""
-    in_range = is_complete() & raw_year_is_published()
-    return raw.agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(is_complete()).alias("clean_rows"),
-        F.count_if(in_range).alias("in_range_rows"),
-        F.count_if(in_range & raw_has_negative_value()).alias("rejected_rows"),
-    )
+    return raw.agg(*(F.count_if(test).alias(name) for name, test in stage_conditions().items()))

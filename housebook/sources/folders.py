@@ -17,6 +17,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The folder's path with its file system, which means the same from anywhere."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def uri(self) -> str:
         """The folder's full address, as libraries other than Spark need it."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()

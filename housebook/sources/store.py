@@ -8,7 +8,7 @@ each table. Readers follow the newest version file and never see a load in progr
     <path>/_versions/000000002.json
 
 Rows are removed without rewriting their files: the keys go to a table of removals, which hides them
-in all folders of earlier versions.
+in all folders of earlier versions. A view is stored as its SQL and read like a table.
 
 A store takes one writer at a time. Earlier versions stay readable until an operator clears the
 folders that ``Store.unused_folders`` lists.
@@ -17,7 +17,7 @@ folders that ``Store.unused_folders`` lists.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import Any
 
@@ -64,6 +64,8 @@ class Version:
 
     def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table, or some parts of it. The result does not change with later versions."""
+        if view := self.tables.get(table, {}).get("view"):
+            return self.root.spark.sql(view["select"], rows=self.read(view["of"]))
         parts = self.parts(table) if parts is None else parts
         if not parts or removals_of(table) not in self:
             return self.read_files(table, parts)
@@ -97,6 +99,10 @@ class Update(Version):
         """Add an empty table, unless there is one of that name."""
         self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": []})
 
+    def define(self, view: str, select: str, table: str) -> None:
+        """Make ``view`` the result of a statement in which ``{rows}`` is the ``table``."""
+        self.tables[view] = {"view": {"select": select, "of": table}, "parts": []}
+
     def drop(self, *tables: str) -> None:
         for table in tables:
             self.tables.pop(table, None)
@@ -107,6 +113,13 @@ class Update(Version):
         self.drop(removals_of(table))
         return self.write(table, rows, keep=[], partition_by=partition_by)
 
+    def replace_by(self, table: str, rows: DataFrame, save: Callable[..., None]) -> DataFrame:
+        """As ``replace``, where ``save(rows, path)`` writes the Parquet files."""
+        self.drop(table)
+        part = self._save_folder(table, partial(save, rows))
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [part]}
+        return self.read(table)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as written."""
         return self.write(table, rows, keep=self.parts(table))
@@ -158,9 +171,12 @@ class Update(Version):
         return written
 
     def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        return self._save_folder(table, rows.write.partitionBy(*partition_by).parquet)
+
+    def _save_folder(self, table: str, save: Callable[[str], None]) -> str:
         folder = OwnFolder(self.root.spark, self.root.path_of(table), f"v{self.number:09d}")
         self._written.append(folder)
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        save(folder.path)
         return f"{table}/{folder.name}"
 
     def commit(self) -> None:
@@ -209,26 +225,30 @@ class Store:
 
         Anyone who shares the catalog can then read it by name, without this library.
         """
-        version = self.current()
+        select = self._select(self.current(), table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS {select}", {"view": view})
+
+    def _select(self, version: Version, table: str) -> str:
+        """A statement that reads the table straight from its files."""
 
         def files(parts: Sequence[str]) -> str:
             pattern = self.root.path_of(parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")
             return f"parquet.`{pattern.replace('`', '``')}`"
 
+        if view := version.tables.get(table, {}).get("view"):
+            return view["select"].format(rows=f"({self._select(version, view['of'])})")
         parts, removals = version.parts(table), version.parts(removals_of(table))
         if parts and removals:
             key = version.read(removals_of(table)).columns[0]
-            select = " UNION ALL ".join(
+            return " UNION ALL ".join(
                 f"SELECT * FROM {files([part])} t ANTI JOIN {files(removals)} r "
                 f"ON t.`{key}` = r.`{key}` AND r.removed_in > {_written_in(part)}"
                 for part in parts
             )
-        elif parts:
-            select = f"SELECT * FROM {files(parts)}"
-        else:
-            columns = version.read(table).schema.simpleString()
-            select = f"SELECT inline(CAST(array() AS array<{columns}>))"
-        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS {select}", {"view": view})
+        if parts:
+            return f"SELECT * FROM {files(parts)}"
+        columns = version.read(table).schema.simpleString()
+        return f"SELECT inline(CAST(array() AS array<{columns}>))"
 
     @contextmanager
     def update(self) -> Iterator[Update]:
