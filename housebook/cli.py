@@ -5,15 +5,20 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from housebook.catalog import QUERIES
-from housebook.jobs.publish import HOUSES
+from housebook.jobs.joint_commit import finish_interrupted
+from housebook.jobs.publish import HOUSES, Layout
 from housebook.jobs.refresh import SOURCE_FORMATS, refresh
+from housebook.jobs.typed_load import load_typed
 from housebook.session import build_session
-from housebook.sources.database import Database
+from housebook.sources.csv_bytes import CsvFormat
+from housebook.sources.database import query_database
+from housebook.sources.jdbc import Database
 from housebook.sources.store import Store
 
 
@@ -24,19 +29,46 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=80)
 
 
-def _refresh(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
+def _database(arguments: argparse.Namespace) -> Database | None:
     file = arguments.jdbc_properties
     properties = json.loads(file.read_text()) if file else {}
-    database = Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
+    return Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
+
+
+def _refresh(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(arguments.master), arguments.target)
+    chosen = {f.name: value for f in fields(Layout) if (value := getattr(arguments, f.name))}
     audit = refresh(
-        spark, arguments.source, arguments.target, arguments.format, database, arguments.jdbc_table
+        store.spark,
+        arguments.source,
+        arguments.target,
+        arguments.format,
+        _database(arguments),
+        arguments.jdbc_table,
+        CsvFormat(arguments.encoding, arguments.sep),
+        replace(Layout.of(store.current()), **chosen) if chosen else None,
     )
     if arguments.view:
-        Store(spark, arguments.target).expose(HOUSES, arguments.view)
+        store.expose(HOUSES, arguments.view)
     print(audit)
 
 
+def _load_typed(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(arguments.master), arguments.target)
+    load_typed(arguments.source, store, arguments.encoding, arguments.sep).rows.printSchema()
+
+
+def _ask(arguments: argparse.Namespace) -> None:
+    spark, database = build_session(arguments.master), _database(arguments)
+    _deliver(query_database(spark, database, arguments.statement, arguments.split_by), arguments)
+
+
+def _recover(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(arguments.master), arguments.target)
+    was_behind = finish_interrupted(store, _database(arguments))
+    print("the database has caught up" if was_behind else "nothing was left unfinished")
+
+
 def _run(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.query]
     options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
@@ -67,18 +99,39 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=20, help="rows to show")
     output.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
-
-    daily = commands.add_parser("refresh", help="run the daily job on an export")
-    daily.add_argument("source", help="path or glob pattern of the export")
-    daily.add_argument("target", help="folder of the reports and the published table")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("source", help="path or glob pattern of the export")
+    files.add_argument("target", help="folder of the stored tables")
+    files.add_argument("--encoding", default=CsvFormat.encoding)
+    files.add_argument("--sep", default=CsvFormat.sep, help="the character between fields")
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, …")
+
+    daily = commands.add_parser("refresh", parents=[files, login], help="run the daily job")
     formats = "; ".join(f"{name}: {meaning}" for name, meaning in SOURCE_FORMATS.items())
     daily.add_argument("--format", choices=SOURCE_FORMATS, default="files", help=formats)
+    daily.add_argument("--order-by", nargs="+", metavar="COLUMN", help="the table's sort key")
+    daily.add_argument("--catalog-name", help="keep a bucketed table of this name in the catalog")
+    daily.add_argument("--buckets", type=int, help="the buckets of that table")
     daily.add_argument("--view", help="also point this view in Spark's catalog at the table")
     daily.add_argument("--jdbc-url", help="also load the published table into this database")
     daily.add_argument("--jdbc-table", default=HOUSES)
-    daily.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, …")
     daily.set_defaults(command=_refresh)
 
+    typed = commands.add_parser("load", parents=[files], help="store CSV files as one typed table")
+    typed.set_defaults(command=_load_typed)
+
+    ask = commands.add_parser("ask", parents=[login, output], help="put a SELECT to a database")
+    ask.add_argument("jdbc_url")
+    ask.add_argument("statement")
+    ask.add_argument("--split-by", metavar="COLUMN", help="read ranges of this column side by side")
+    ask.set_defaults(command=_ask)
+
+    recover = commands.add_parser("recover", parents=[login], help="finish a killed database load")
+    recover.add_argument("target")
+    recover.add_argument("jdbc_url")
+    recover.set_defaults(command=_recover)
+
     run = commands.add_parser("run", parents=[output], help="run a named query on a data folder")
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("data_dir")

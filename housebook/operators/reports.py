@@ -7,18 +7,19 @@ are separate functions, so that ``daily_reports`` can take all first halves from
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housebook.functions.aggregates import mean_of_counts, median_of_counts
 from housebook.functions.parsing import decade
-from housebook.operators.joins import join_lookup
+from housebook.operators.joins import join_written
 from housebook.operators.ordering import sort_evenly
 from housebook.schema import YEAR
 from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
 TOP_GROUPS = 10
+AREA_REPORT = "region_area_extremes"
 
 # Tied buildings per side of a block of the area report. One block is little work for a task.
 TIES_PER_BLOCK = 1000
@@ -70,10 +71,9 @@ def area_bounds(houses: DataFrame) -> DataFrame:
     return houses.groupBy("region").agg(*_area_measures())
 
 
-def extreme_houses(houses: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Every building that holds its region's least or greatest area, flagged as such."""
-    limits = bounds.select("region", "min_square", "max_square")
-    candidates = join_lookup(houses.select("region", "full_address", "square"), limits, ["region"])
+def _at_bounds(houses: DataFrame, written_bounds: DataFrame) -> DataFrame:
+    limits = written_bounds.select("region", "min_square", "max_square")
+    candidates = join_written(houses.select("region", "full_address", "square"), limits, ["region"])
     flagged = candidates.select(
         "region",
         "full_address",
@@ -81,7 +81,12 @@ def extreme_houses(houses: DataFrame, bounds: DataFrame) -> DataFrame:
         (F.col("square") == F.col("min_square")).alias("is_min"),
         (F.col("square") == F.col("max_square")).alias("is_max"),
     )
-    return materialize(flagged.where(F.col("is_min") | F.col("is_max")))
+    return flagged.where(F.col("is_min") | F.col("is_max"))
+
+
+def extreme_houses(houses: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Every building that holds its region's least or greatest area, flagged as such."""
+    return materialize(_at_bounds(houses, materialize(bounds)))
 
 
 def houses_at_bound(extremes: DataFrame, bound: str) -> DataFrame:
@@ -91,31 +96,39 @@ def houses_at_bound(extremes: DataFrame, bound: str) -> DataFrame:
     return sort_evenly(tied.select("region", "full_address", F.col("square").alias(area)), area)
 
 
-def _side(extremes: DataFrame, bound: str, *keys: Column) -> DataFrame:
+def _side(extremes: DataFrame, bound: str) -> DataFrame:
     """One half of the area report: the buildings at the ``bound``, 'min' or 'max'."""
     return extremes.where(F.col(f"is_{bound}")).select(
         "region",
-        *keys,
         F.col("square").alias(f"{bound}_square"),
         F.col("full_address").alias(f"{bound}_square_address"),
     )
 
 
-def _pair_in_blocks(extremes: DataFrame, ties: DataFrame) -> DataFrame:
-    """Deal each side's ties into blocks, and let each pair of blocks meet in a task of its own."""
-    # The extremes are read from written files, so a rerun task numbers its rows the same way.
-    numbered = extremes.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
-    counted = join_lookup(numbered, ties, ["region"])
-    blocks = {bound: F.ceil(F.col(f"{bound}_ties") / TIES_PER_BLOCK) for bound in ("min", "max")}
-    meeting = ["region", "min_block", "max_block"]
-
-    def copies(own: str, other: str) -> DataFrame:
-        own_block = F.pmod("salt", blocks[own]).alias(f"{own}_block")
-        other_blocks = F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block")
-        side = _side(counted, own, own_block, other_blocks)
-        return side.repartition(shuffle_partitions(extremes.sparkSession), *meeting)
+def pairing_sql(spark: SparkSession) -> str:
+    """The area report as a statement over ``{rows}``, a written table of extreme buildings.
 
-    return copies("min", "max").join(copies("max", "min").hint("merge"), meeting).drop(*meeting[1:])
+    Each side's ties are dealt into blocks, and each pair of blocks can meet in a task of its own.
+    The rows come from files, so a rerun task numbers them the same way.
+    """
+    meeting = "region, min_block, max_block"
+    salted = "SELECT *, xxhash64(monotonically_increasing_id()) AS salt FROM {rows}"
+
+    def copies(own: str, other: str) -> str:
+        return f"""SELECT /*+ REPARTITION({shuffle_partitions(spark)}, {meeting}) */
+            region, square AS {own}_square, full_address AS {own}_square_address,
+            pmod(salt, {own}_blocks) AS {own}_block,
+            explode(sequence(0, {other}_blocks - 1)) AS {other}_block
+            FROM ({salted}) JOIN blocks USING (region) WHERE is_{own}"""
+
+    return f"""WITH blocks AS (
+            SELECT region, ceil(count_if(is_min) / {TIES_PER_BLOCK}) AS min_blocks,
+                ceil(count_if(is_max) / {TIES_PER_BLOCK}) AS max_blocks
+            FROM {{rows}} GROUP BY region
+        ), smallest AS ({copies("min", "max")}), largest AS ({copies("max", "min")})
+        SELECT /*+ MERGE(largest) */
+            region, min_square, min_square_address, max_square, max_square_address
+        FROM smallest JOIN largest USING ({meeting})"""
 
 
 def pair_extremes(extremes: DataFrame) -> DataFrame:
@@ -130,16 +143,21 @@ def pair_extremes(extremes: DataFrame) -> DataFrame:
     pairs = ties.agg(F.sum(F.col("min_ties").cast("double") * F.col("max_ties"))).first()[0] or 0
     if pairs <= TIES_PER_BLOCK**2:
         return _side(extremes, "min").join(_side(extremes, "max"), "region")
-    return _pair_in_blocks(extremes, ties)
+    return extremes.sparkSession.sql(pairing_sql(extremes.sparkSession), rows=extremes)
 
 
 @dataclass(frozen=True)
 class DailyReports:
-    """The five reports, and the extreme buildings from which the area report is paired."""
+    """Four reports of counts, and the extreme buildings from which the area report is paired."""
 
-    tables: dict[str, DataFrame]
+    counts: dict[str, DataFrame]
     extremes: DataFrame
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """All five reports by name."""
+        return {**self.counts, AREA_REPORT: pair_extremes(materialize(self.extremes))}
+
     def as_one_table(self) -> DataFrame:
         """All figures as rows of ``report``, ``label``, ``full_address`` and ``figure``."""
 
@@ -152,18 +170,18 @@ class DailyReports:
                 F.col(figure).cast("double").alias("figure"),
             )
 
-        years = self.tables["year_stats"].select(
+        years = self.counts["year_stats"].select(
             F.col("avg_year").alias("mean"), F.col("median_year").alias("median")
         )
         sections = [
             figures(years.unpivot([], ["mean", "median"], "name", "year"), "year", "name", "year"),
-            figures(self.tables["top_regions"], "top_region", "region", "building_count"),
+            figures(self.counts["top_regions"], "top_region", "region", "building_count"),
             figures(
-                self.tables["top_localities"], "top_locality", "locality_name", "building_count"
+                self.counts["top_localities"], "top_locality", "locality_name", "building_count"
             ),
             figures(self.extremes.where("is_min"), "min_area", "region", "square"),
             figures(self.extremes.where("is_max"), "max_area", "region", "square"),
-            figures(self.tables["decade_histogram"], "decade", "decade", "building_count"),
+            figures(self.counts["decade_histogram"], "decade", "decade", "building_count"),
         ]
         return reduce(DataFrame.unionByName, sections)
 
@@ -175,12 +193,10 @@ def daily_reports(houses: DataFrame) -> DailyReports:
     flags = [(F.grouping(key) == 0).alias(f"by_{key}") for key in keys]
     tally = materialize(grouped.agg(*flags, *_area_measures()))
     years, regions, localities = (tally.where(f"by_{key}") for key in keys)
-    extremes = extreme_houses(houses, regions)
-    tables = {
+    counts = {
         "year_stats": year_stats(years),
         "top_regions": top_groups(regions, "region"),
         "top_localities": top_groups(localities, "locality_name"),
-        "region_area_extremes": pair_extremes(extremes),
         "decade_histogram": decade_counts(years),
     }
-    return DailyReports(tables, extremes)
+    return DailyReports(counts, _at_bounds(houses, regions))

@@ -1,19 +1,40 @@
 """Shaping, storing and querying the published table, up to the whole daily job."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housebook.jobs import merge, publish, refresh
+from housebook.jobs.database_queries import load_and_ask
 from housebook.jobs.publish import HOUSES
 from housebook.operators import publishing
 from housebook.plans.inputs import change_feed, clean_rows, daily_exports, raw_rows
-from housebook.sources.database import Database, configured_database, load_table
+from housebook.sources.database import load_table
 from housebook.sources.datasets import table_path
+from housebook.sources.jdbc import Database, opened_database
+from housebook.sources.scratch import materialize
 from housebook.sources.store import Store
 
+# Two questions to the loaded table. Areas that no sum can hold make the mean infinite.
+OVERVIEW_STATEMENTS = {
+    "by_year": """
+        SELECT maintenance_year, CAST(COUNT(*) AS BIGINT) AS building_count,
+            CAST(COUNT(CASE WHEN square > 60 THEN 1 END) AS BIGINT) AS large_count,
+            CAST(SUM(CAST(population AS BIGINT)) AS BIGINT) AS total_population,
+            CASE WHEN MAX(square) >= 1.7976931348623157E308 THEN MAX(square) ELSE
+                AVG(CASE WHEN square > 60 AND square < 1.7976931348623157E308 THEN square END)
+            END AS avg_large_square
+        FROM {table} GROUP BY maintenance_year""",
+    "repeated_ids": """
+        SELECT house_id, CAST(COUNT(*) AS BIGINT) AS building_count,
+            CAST(COUNT(DISTINCT maintenance_year) AS BIGINT) AS year_count
+        FROM {table} GROUP BY house_id HAVING COUNT(*) > 1""",
+}
+
 
 def publish_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve published columns of every clean row, with the validated year."""
@@ -80,10 +101,35 @@ def database_bulk_load(
     """Load the publishable buildings into a SQL database and return them as read back.
 
     Without a ``database``, the setting ``spark.housebook.database.url`` names it. Without that,
-    local mode uses one inside its own process.
+    local mode uses one inside its own process, for the length of the call.
     """
     houses = publishing.publishable(clean_rows(spark, data_dir))
-    return load_table(houses, database or configured_database(spark), table)
+    with opened_database(spark, database) as opened:
+        return materialize(load_table(houses, opened, table))
+
+
+def database_sql(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: Database | None = None,
+    table: str = HOUSES,
+    statements: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load a SQL database and return its answers to named statements, as one table.
+
+    By default it is asked for the buildings of each year and for the repeated ids. The database is
+    chosen as for ``database_bulk_load``.
+    """
+    overview = {name: text.format(table=table) for name, text in OVERVIEW_STATEMENTS.items()}
+    houses, store = publishing.publishable(clean_rows(spark, data_dir)), Store(spark, output_dir)
+    answers = load_and_ask(houses, statements or overview, store, database, table)
+    named = (rows.select(F.lit(name).alias("answer"), "*") for name, rows in answers.items())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    if statements:
+        return together
+    keys = "answer", "maintenance_year", "house_id"
+    return together.select(*keys, *together.drop(*keys).columns)
 
 
 def database_refresh(
@@ -98,8 +144,8 @@ def database_refresh(
     The database is chosen as for ``database_bulk_load``.
     """
     store, source = Store(spark, output_dir), table_path(data_dir, "house_files")
-    database = database or configured_database(spark)
-    refresh.refresh(spark, source, store.root.path, "delivery", database, table)
+    with opened_database(spark, database) as opened:
+        refresh.refresh(spark, source, store.root.path, "delivery", opened, table)
     return store.read(refresh.DATABASE_ANSWERS)
 
 

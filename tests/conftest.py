@@ -5,6 +5,7 @@ import pytest
 
 from housebook.session import build_session
 from housebook.sources.datasets import SCHEMAS
+from housebook.sources.jdbc import embedded_database
 from tests import awkward
 from tests.support import add_file
 
@@ -52,6 +53,12 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture(scope="module")
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(scope="session")
 def register_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

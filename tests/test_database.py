@@ -6,18 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from housebook.catalog import QUERIES
+from housebook.cli import main
+from housebook.jobs import refresh
+from housebook.jobs.joint_commit import joint_update
 from housebook.jobs.runlog import past_runs
 from housebook.operators.cleaning import clean
 from housebook.operators.publishing import publishable
+from housebook.schema import REGISTER_COLUMNS
 from housebook.sources import database as sink
-from housebook.sources.store import Store
+from housebook.sources.database import StagedTable, query_database
+from housebook.sources.jdbc import embedded_database
+from housebook.sources.store import Store, Update
 from tests.awkward import csv_text, delivery, little_endian
 from tests.support import add_file, assert_same_rows, frame, house, tuples
 
 
-@pytest.fixture(scope="module")
-def database(spark):
-    return sink.embedded_database(spark)
+def tables_like(spark, database, prefix: str) -> list[str]:
+    statement = f"SELECT tablename FROM sys.systables WHERE tablename LIKE '{prefix.upper()}%'"
+    return [name.lower() for (name,) in query_database(spark, database, statement).collect()]
 
 
 def published(spark, *rows):
@@ -38,15 +44,49 @@ def test_values_come_back_unchanged_and_a_second_load_does_not_double_them(spark
     assert stored.where("square > 60 AND region = 'Север'").count() == 2
 
 
-def test_rows_doubled_by_a_rerun_task_are_noticed_and_loaded_again(spark, database, monkeypatch):
-    insert, repeats = sink._insert, iter([2, 1])
+@pytest.fixture
+def twins(spark):
+    """Rows that each occur twice, so that no load can mend itself by dropping repeats."""
+    return published(spark, *(house(house_id=str(n // 2)) for n in range(200)))
 
-    def insert_with_rerun(*arguments):
-        for _ in range(next(repeats)):
-            insert(*arguments)
+
+def test_a_task_rerun_after_its_commit_costs_no_second_load(spark, database, twins, monkeypatch):
+    insert, sent = sink._insert, []
+
+    def insert_with_rerun(rows, *target):
+        sent.append(rows.count())
+        insert(rows, *target)
+        insert(rows.where("slice IN (2, 5)"), *target)
 
     monkeypatch.setattr(sink, "_insert", insert_with_rerun)
-    assert sink.load_table(published(spark, house()), database, "rerun").count() == 1
+    assert_same_rows(tuples(sink.load_table(twins, database, "rerun")), tuples(twins))
+    assert sent == [200]
+    assert query_database(spark, database, "SELECT * FROM rerun").columns == list(REGISTER_COLUMNS)
+
+
+def test_only_a_slice_without_a_whole_attempt_is_sent_again(database, twins, monkeypatch):
+    insert, sent = sink._insert, []
+
+    def insert_part_at_first(rows, *target):
+        sent.append({row.slice for row in rows.collect()})
+        insert(rows.where("slice <> 3 OR house_id < 50") if len(sent) == 1 else rows, *target)
+
+    monkeypatch.setattr(sink, "_insert", insert_part_at_first)
+    assert_same_rows(tuples(sink.load_table(twins, database, "mended")), tuples(twins))
+    assert sent == [set(range(8)), {3}]
+
+
+def test_a_task_that_outlives_the_job_can_add_nothing(spark, database, twins, monkeypatch):
+    insert, keep, calls = sink._insert, StagedTable._keep_one_attempt, []
+
+    def keep_and_get_late_rows(*arguments):
+        missing = keep(*arguments)
+        insert(*calls[0])
+        return missing
+
+    monkeypatch.setattr(sink, "_insert", lambda *call: calls.append(call) or insert(*call))
+    monkeypatch.setattr(StagedTable, "_keep_one_attempt", keep_and_get_late_rows)
+    assert sink.load_table(twins, database, "fenced").count() == 200
 
 
 def test_a_failed_load_keeps_the_previous_table(spark, database, monkeypatch):
@@ -55,8 +95,7 @@ def test_a_failed_load_keeps_the_previous_table(spark, database, monkeypatch):
     with pytest.raises(RuntimeError, match="sent 1 rows"):
         sink.load_table(published(spark, house()), database, "kept")
     assert [row.house_id for row in sink.read_table(spark, database, "kept").collect()] == [7]
-    tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").select("TABLENAME").collect()
-    assert [name for (name,) in tables if name.startswith("KEPT")] == ["KEPT"]
+    assert tables_like(spark, database, "kept") == ["kept"]
 
 
 def test_a_table_name_cannot_carry_sql(spark, database):
@@ -67,10 +106,8 @@ def test_a_table_name_cannot_carry_sql(spark, database):
 def test_clickhouse_gets_unsigned_columns_and_a_sort_key():
     dialect = sink.Database("jdbc:clickhouse://localhost/default").dialect
     statement = sink.create_statement("houses", dialect)
-    assert statement.startswith(
-        'CREATE TABLE houses ("house_id" UInt32 NOT NULL, "latitude" Float64'
-    )
-    assert statement.endswith('"description" String NOT NULL) ENGINE = MergeTree ORDER BY house_id')
+    assert statement.startswith("CREATE TABLE houses (house_id UInt32 NOT NULL, latitude Float64")
+    assert statement.endswith("description String NOT NULL) ENGINE = MergeTree ORDER BY house_id")
 
 
 @pytest.mark.parametrize("fields", [{"square": repr(sys.float_info.max)}, {"region": " " * 40_000}])
@@ -122,3 +159,78 @@ def test_a_failed_connection_fails_the_run_and_is_logged(spark, tmp_path):
         QUERIES["database_refresh"](spark, data_dir, target, missing)
     store = Store(spark, target)
     assert [run["status"] for run in past_runs(store)] == ["failed"] and not store.current().tables
+
+
+def test_the_default_database_is_stopped_and_removed(spark, shared_dir):
+    before = set(shared_dir.iterdir())
+    with pytest.raises(OSError), embedded_database(spark) as embedded:
+        assert set(shared_dir.iterdir()) > before
+        raise OSError("made-up fault")
+    assert set(shared_dir.iterdir()) == before
+    with pytest.raises(Exception, match="not found"):
+        query_database(spark, embedded, "VALUES 1")
+
+
+def commit_export(store, database, table: str, house_id: int) -> None:
+    with joint_update(store, database, table) as (update, staged):
+        staged.load(update.replace("houses", published(store.spark, house(house_id=str(house_id)))))
+
+
+def shown_ids(store, database, table: str) -> list[int]:
+    sides = store.read("houses"), sink.read_table(store.spark, database, table)
+    return [row.house_id for side in sides for row in side.collect()]
+
+
+def fail_once(monkeypatch, owner, step: str, takes_effect: bool = False) -> None:
+    """A made-up fault in a step: before it has done anything, or as it reports its success."""
+    original = getattr(owner, step)
+
+    def failing(*arguments):
+        monkeypatch.setattr(owner, step, original)
+        if takes_effect:
+            original(*arguments)
+        raise OSError("made-up fault")
+
+    monkeypatch.setattr(owner, step, failing)
+
+
+def test_after_a_failure_at_any_step_both_sides_show_one_export(
+    spark, database, tmp_path, monkeypatch
+):
+    store = Store(spark, str(tmp_path))
+    commit_export(store, database, "joint", 1)
+    for owner, step in [(StagedTable, "load"), (Update, "commit"), (StagedTable, "take_name")]:
+        for takes_effect in (False, True):
+            fail_once(monkeypatch, owner, step, takes_effect)
+            with pytest.raises(OSError, match="made-up fault"):
+                commit_export(store, database, "joint", 2)
+            export = 2 if (step, takes_effect) == ("take_name", True) else 1
+            assert shown_ids(store, database, "joint") == [export, export]
+            assert tables_like(spark, database, "joint") == ["joint"]
+
+
+def test_a_commit_that_was_killed_halfway_is_finished(
+    spark, database, tmp_path, monkeypatch, capsys
+):
+    store = Store(spark, str(tmp_path))
+    commit_export(store, database, "killed", 1)
+    fail_once(monkeypatch, StagedTable, "take_name")
+    monkeypatch.setattr("housebook.jobs.joint_commit._undo", lambda *_: None)
+    with pytest.raises(OSError):
+        commit_export(store, database, "killed", 2)
+    assert shown_ids(store, database, "killed") == [2, 1]
+    for message in ("has caught up", "nothing was left"):
+        main(["recover", store.root.path, database.url])
+        assert message in capsys.readouterr().out
+        assert shown_ids(store, database, "killed") == [2, 2]
+
+
+def test_a_failed_closing_query_changes_neither_side(spark, database, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "target"))
+    commit_export(store, database, "closing", 1)
+    fail_once(monkeypatch, refresh, "closing_answers")
+    data_dir = delivered(tmp_path / "data", [house(house_id="2")])
+    with pytest.raises(OSError, match="made-up fault"):
+        QUERIES["database_refresh"](spark, data_dir, store.root.path, database, "closing")
+    assert shown_ids(store, database, "closing") == [1, 1]
+    assert past_runs(store)[-1]["status"] == "failed"

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from housebook.cli import main
 from housebook.jobs import publish, triage
 from housebook.jobs.merge import merge_changes
 from housebook.jobs.publish import HOUSES, REJECTED
-from housebook.jobs.refresh import publish_latest_export, refresh
+from housebook.jobs.refresh import AREA_TIES, publish_latest_export, refresh, write_reports
 from housebook.jobs.runlog import past_runs
+from housebook.operators.cleaning import clean
 from housebook.schema import PUBLISHED
 from housebook.sources.store import Store, Update
 from tests.awkward import START, csv_text, little_endian
@@ -109,7 +111,7 @@ def test_the_daily_job_writes_everything_and_logs_it(spark, store, export, share
     scratch_before = set(shared_dir.rglob("*"))
     for _ in range(2):
         assert refresh(spark, export, store.root.path) == publish.RowAudit(5, 4, 3, 1, 2)
-    assert set(store.current().tables) == {HOUSES, REJECTED, *REPORTS}
+    assert set(store.current().tables) == {HOUSES, REJECTED, AREA_TIES, *REPORTS}
     assert stored_ids(store) == [1, 2]
     assert store.read("year_stats").first().building_count == 4
 
@@ -139,6 +141,34 @@ def test_a_failed_step_fails_the_daily_job_and_changes_nothing(
     assert set(shared_dir.rglob("*")) == scratch_before
 
 
+def test_the_daily_job_makes_no_scan_to_count(spark, store, export, monkeypatch):
+    monkeypatch.delattr(publish, "count_stages")
+    assert refresh(spark, export, store.root.path) == publish.RowAudit(5, 4, 3, 1, 2)
+
+
+def test_ties_are_stored_as_two_lists_and_read_as_pairs(spark, store, monkeypatch):
+    monkeypatch.setattr("housebook.operators.reports.TIES_PER_BLOCK", 4)
+    areas = [1] * 30 + [5] + [9] * 20
+    rows = [house(square=str(area), full_address=str(n)) for n, area in enumerate(areas)]
+    with store.update() as update:
+        write_reports(clean(frame(spark, rows)), update)
+    stored = list(Path(store.root.path).glob("region_area*/**/*.parquet"))
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in stored) == 30 + 20
+
+    expected = [("Север", 1, str(m), 9, str(n)) for m in range(30) for n in range(31, 51)]
+    report = Store(spark, store.root.path).read("region_area_extremes")
+    store.expose("region_area_extremes", "paired")
+    assert sorted(tuples(report)) == sorted(tuples(spark.table("paired"))) == sorted(expected)
+    assert report.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_the_sort_key_is_a_parameter_that_the_store_remembers(spark, store, many_partitions):
+    rows = frame(spark, (house(house_id=str(n), square=str(100 - n)) for n in range(20)))
+    for layout in (publish.Layout(order_by=["square"]), None):
+        publish.publish(rows, store, layout)
+        assert sum(ids_by_file(store), []) == list(range(19, -1, -1))
+
+
 def test_a_rerun_replaces_the_quarantine(spark, store):
     triage.quarantine(frame(spark, [house(square=None)]), store)
     triage.quarantine(frame(spark, [house(), house(maintenance_year="1900")]), store)
