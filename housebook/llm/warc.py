@@ -12,12 +12,12 @@ whole. Files of failed or repeated task attempts are thus never read.
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,13 +40,15 @@ from housebook.sources.scratch import temporary_files
 ARCHIVE_BYTES = 1024**3
 DICTIONARY_BYTES = 110 * 1024
 DICTIONARY_RECORDS = 2_000
+SAMPLE_BYTES = 16 * 1024**2
 COMPRESSION_LEVEL = 6
 
 _INDEX = "page_id long, archive string, offset long, length long"
 _RECORDS = """page_id long, url string, record_type string, refers_to long,
     payload_bytes long, payload_digest string, payload binary, archive string"""
 
-_SAMPLED_PAYLOAD_BYTES = 32 * 1024
+# The trainer measures a dictionary on blocks of this size, so longer records are handed in cut.
+_BLOCK_BYTES = 128 * 1024
 _FEWEST_SAMPLES = 20
 _BATCH_BYTES = 8 * 1024**2
 
@@ -77,15 +79,28 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return join_lookup(keyed, repeated, ["content"], "left").select(*pages.columns, refers_to)
 
 
-def _train_dictionary(records: DataFrame, date: str, size: int, max_records: int) -> bytes:
-    """A dictionary from whole records, or none if there are no records to learn from.
+def _sample_records(records: DataFrame, max_records: int, max_bytes: int) -> list[Row]:
+    """Records of any size in a fixed random order, until either bound is reached.
 
-    Large records gain little from a dictionary, so they are not sampled; that bounds the sample.
+    The sizes are looked at first. Only a record that alone exceeds the bound is sampled in part.
     """
-    small = F.octet_length("payload") + F.coalesce(F.octet_length("url"), F.lit(0))
-    candidates = records.where(small <= _SAMPLED_PAYLOAD_BYTES)
-    sample = bounded_sample(candidates, ["page_id"], max_records).collect()
-    samples = [page_record(*row[1:], date) for row in sorted(sample, key=lambda row: row.draw)]
+    keyed = records.withColumn("key", F.xxhash64(*records.columns))
+    size = F.octet_length("payload") + F.octet_length(text_or_empty("url"))
+    sizes = bounded_sample(keyed.select("key", size.alias("size")), ["key"], max_records)
+    drawn = sorted(sizes.collect())
+    before = accumulate((row.size for row in drawn), initial=0)
+    keys = [row.key for row, taken in zip(drawn, before) if taken < max_bytes]
+    if not keys:
+        return []
+    chosen = keyed.where(f"key IN ({', '.join(f'{key}L' for key in keys)})")
+    cut = chosen.withColumns({name: F.substring(name, 1, max_bytes) for name in ("url", "payload")})
+    return sorted(cut.dropDuplicates(["key"]).collect(), key=lambda row: row.key)
+
+
+def _train_dictionary(sample: list[Row], date: str, size: int) -> bytes:
+    """A dictionary from the sampled records, or none if there are none."""
+    spelled = (page_record(*row[:-1], date) for row in sample)
+    samples = [r[at : at + _BLOCK_BYTES] for r in spelled for at in range(0, len(r), _BLOCK_BYTES)]
     if not samples:
         return b""
     # The trainer refuses to work on a handful of samples.
@@ -101,12 +116,14 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     dictionary_bytes: int = DICTIONARY_BYTES,
     dictionary_records: int = DICTIONARY_RECORDS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
     """Write a record for each page (``page_id``, ``url``, ``html``) into a new folder.
 
     Returns the index: each record's ``page_id``, ``archive``, ``offset`` and ``length``. The folder
     must be one that Arrow can write from every executor: HDFS, S3, GCS or a shared mount. The
-    dictionary learns from at most ``dictionary_records`` records.
+    dictionary learns from at most ``dictionary_records`` records of any size, and from fewer once
+    they hold ``sample_bytes``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is the response
     and the others revisit it. A null html is an empty payload, a null or empty url is
@@ -140,7 +157,8 @@ def write_archives(
     with temporary_files(spark):
         payload = text_or_empty("html").cast("binary").alias("payload")
         records = _with_revisits(pages.select("page_id", "url", payload), min_revisit_bytes)
-        dictionary = _train_dictionary(records, date, dictionary_bytes, dictionary_records)
+        sample = _sample_records(records, dictionary_records, sample_bytes)
+        dictionary = _train_dictionary(sample, date, dictionary_bytes)
         index = records.mapInArrow(lambda part: _batched(write(each_row(part)), schema), _INDEX)
         index.write.parquet(folder.path_of("index"))
     return read_index(spark, path)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ PAGES += [
 def written(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "two words"
     pages = corpus.with_clashing_columns(table(spark, PAGES, PAGE)).selectExpr("*", "1 payload")
-    return folder, warc.write_archives(pages, str(folder), archive_bytes=12_000).collect()
+    return folder, warc.write_archives(pages, str(folder), archive_bytes=6_000).collect()
 
 
 def test_pages_come_back_with_equal_payloads_stored_once(spark, written):
@@ -91,3 +92,13 @@ def test_small_payloads_can_stay_responses_and_only_indexed_files_count(spark, t
 def test_too_little_to_learn_a_dictionary_from(spark, tmp_path, pages):
     warc.write_archives(table(spark, pages, PAGE), str(tmp_path))
     assert warc.read_archives(spark, str(tmp_path)).count() == len(pages)
+
+
+@pytest.mark.parametrize("sample_bytes", [warc.SAMPLE_BYTES, 90_000])
+def test_an_archive_of_only_large_pages_opens_with_a_dictionary(spark, tmp_path, sample_bytes):
+    template = random.Random(0).randbytes(50_000).hex()
+    pages = table(spark, [(n, "u", template + prose(n, 50)) for n in range(1, 40)], PAGE)
+    index = warc.write_archives(pages, str(tmp_path), sample_bytes=sample_bytes).collect()
+    openings = {(tmp_path / entry.archive).read_bytes()[:4] for entry in index}
+    assert openings == {struct.pack("<I", 0x184D2A5D)}
+    assert max(entry.length for entry in index) < len(zstandard.compress(template.encode())) / 2
