@@ -6,7 +6,8 @@ weighted Jaccard similarity reaches a threshold.
 
 1. Windows of every item size, at every offset, are too many to fingerprint. But a window that
    reaches the threshold holds one of a few *anchor* shingles of its item, so only the regions
-   around anchors are opened. This skips no window that could match.
+   around anchors are opened. Any choice of anchors finds every match; the rarest in the corpus
+   open the fewest regions, also when many items and documents share an instruction.
 2. Running sums of the bit votes give the fingerprint of each window of a region.
 3. The fingerprints are cut into blocks. Two within the radius differ by at most radius // blocks
    bits on one block, and the index holds all those variants of each item's blocks, so an equi-join
@@ -28,18 +29,28 @@ from housebook.llm.simhash import BITS, bit_blocks, block_value, hamming, signed
 from housebook.operators.joins import join_lookup, join_written
 from housebook.sources.scratch import materialize
 
-_REGION = (*ROW_KEY, "size", "offset")
+# The shape of an item and its windows: the words of a shingle, and the number of shingles.
+_SHAPE = ("width", "size")
+_REGION = (*ROW_KEY, *_SHAPE, "offset")
+
+# Scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF\u3005-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]++)++|[\p{{L}}\p{{N}}]"
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a match.
 
-    A similarity of 0.8 puts fingerprints 10 bits apart on average, and within 14 bits 19 times out
-    of 20; a copy is at 0. ``blocks`` trades index size against candidates and changes no result.
+    A changed word spoils as many shingles as a shingle has words, so by default an item of 29 words
+    or more is still found with one changed. A similarity of 0.8 puts fingerprints 10 bits apart on
+    average, and within 14 bits 19 times out of 20; a copy is at 0. ``blocks`` trades index size
+    against candidates and changes no result.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 3
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
@@ -50,21 +61,26 @@ class Matching:
 
 
 def _words() -> Column:
-    """Runs of letters and digits in lower case, so case, punctuation and spacing don't count."""
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+    """Runs of letters and digits in lower case, so case, punctuation and spacing don't count.
+
+    In a script without spaces, each character is a word.
+    """
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0).alias("words")
 
 
-def _shingle_starts(width: int) -> Column:
-    return F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
+def _shingle_starts() -> Column:
+    last = F.size("words") - F.col("width")
+    return F.when(last >= 0, F.sequence(F.lit(0), last))
 
 
-def _shingle_at(start: Column, width: int) -> Column:
-    return F.xxhash64(*(F.col("words")[start + step] for step in range(width)))
+def _shingle_at(start: Column, matching: Matching) -> Column:
+    """The hash of ``width`` words. Spark's hash passes over the nulls that stand for the rest."""
+    steps = range(matching.shingle_words)
+    return F.xxhash64(*(F.when(F.col("width") > n, F.col("words")[start + n]) for n in steps))
 
 
-def _shingles(width: int) -> Column:
-    hashes = F.transform(_shingle_starts(width), lambda start: _shingle_at(start, width))
-    return hashes.alias("shingles")
+def _shingles(matching: Matching) -> Column:
+    return F.transform(_shingle_starts(), lambda at: _shingle_at(at, matching)).alias("shingles")
 
 
 def _majority(set_counts: Sequence[Column], votes: Column) -> Column:
@@ -75,39 +91,58 @@ def _majority(set_counts: Sequence[Column], votes: Column) -> Column:
 
 
 def _prepare_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct ``item`` with its ``item_id``, ``shingles`` and their number, ``size``."""
+    """Each distinct ``item`` that has words, with its ``item_id``, ``shingles`` and shape."""
     item = F.xxhash64("item_id", "text").alias("item")
     worded = benchmark.select(item, "item_id", _words()).dropDuplicates(["item"])
-    items = worded.select("item", "item_id", _shingles(matching.shingle_words))
-    return materialize(items.withColumn("size", F.size("shingles")).where(F.col("size") > 0))
+    worded = worded.withColumn("width", F.least(F.size("words"), F.lit(matching.shingle_words)))
+    items = worded.where("width > 0").select("item", "item_id", "width", _shingles(matching))
+    return materialize(items.withColumn("size", F.size("shingles")))
+
+
+def _occurrences(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``position`` at which a document has a ``shingle`` of some item."""
+    widths = F.lit([width for (width,) in items.select("width").distinct().collect()])
+    stream = (
+        documents.select(*row_key(), _words())
+        .withColumn("width", F.explode(widths.cast("array<int>")))
+        .withColumn("position", F.explode(_shingle_starts()))
+        .select(*ROW_KEY, "position", _shingle_at(F.col("position"), matching).alias("shingle"))
+    )
+    wanted = items.select(F.explode("shingles").alias("shingle")).distinct()
+    return materialize(join_lookup(stream, wanted, ["shingle"]))
+
+
+def _anchors(items: DataFrame, occurrences: DataFrame, matching: Matching) -> DataFrame:
+    """The rarest shingles of the items of each shape: for each item, more than a match can lack."""
+    listed = items.select("item", *_SHAPE, F.explode("shingles").alias("shingle"))
+    counted = join_lookup(listed, occurrences.groupBy("shingle").count(), ["shingle"], "left")
+    by_rarity = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "shingle")
+    lacking = F.floor(F.col("size") * (1 - matching.min_similarity) + 1e-9)
+    ranked = counted.withColumn("is_anchor", F.row_number().over(by_rarity) <= lacking + 1)
+    return ranked.where("is_anchor").select("shingle", *_SHAPE).distinct()
 
 
 def _anchored_regions(documents: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Stretches of ``shingles`` that together hold every window with an anchor in it.
 
-    A region holds the windows of one ``size`` that start from ``offset`` to just before the next
-    multiple of that size.
+    A region holds the windows of one shape that start from ``offset`` to just before the next
+    multiple of their size.
     """
-    width, size, position = matching.shingle_words, F.col("size"), F.col("position")
-    # A match lacks at most this many of the item's shingles, so it has one of any one more.
-    lacking = F.floor(size * (1 - matching.min_similarity) + 1e-9).cast("int")
-    anchors = F.explode(F.slice(F.sort_array("shingles"), 1, lacking + 1)).alias("shingle")
-    stream = (
-        documents.select(*row_key(), _words())
-        .select("*", F.explode(_shingle_starts(width)).alias("position"))
-        .select(*ROW_KEY, "position", _shingle_at(position, width).alias("shingle"))
-    )
-    hits = join_lookup(stream, items.select(anchors, "size").distinct(), ["shingle"])
+    size, position = F.col("size"), F.col("position")
+    occurrences = _occurrences(documents, items, matching)
+    hits = join_lookup(occurrences, _anchors(items, occurrences, matching), ["shingle"])
     starts = F.array(position, F.greatest(position - size + 1, F.lit(0)))
     offsets = F.explode(F.transform(starts, lambda start: start - start % size)).alias("offset")
     regions = F.collect_set(F.struct("size", "offset")).alias("regions")
-    wanted = materialize(hits.select(*ROW_KEY, "size", offsets).groupBy(*ROW_KEY).agg(regions))
+    wanted = hits.select(*ROW_KEY, *_SHAPE, offsets).groupBy(*ROW_KEY, "width").agg(regions)
+    wanted = materialize(wanted)
 
     keyed = documents.select(*row_key(), "doc_id", "text")
-    suspects = join_written(keyed, wanted.select(*ROW_KEY), ROW_KEY)
-    shingled = suspects.select(*ROW_KEY, "doc_id", _words())
-    shingled = shingled.select(*ROW_KEY, "doc_id", _shingles(width)).join(wanted, list(ROW_KEY))
-    opened = shingled.select(*ROW_KEY, "doc_id", "shingles", F.inline("regions"))
+    suspects = join_written(keyed, wanted.drop("regions"), ROW_KEY)
+    labels = (*ROW_KEY, "width", "doc_id")
+    shingled = suspects.select(*labels, _words()).select(*labels, _shingles(matching))
+    opened = shingled.join(wanted, [*ROW_KEY, "width"])
+    opened = opened.select(*labels, "shingles", F.inline("regions"))
     # A document shorter than the item is a single window.
     has_window = (F.col("offset") == 0) | (F.col("offset") + size <= F.size("shingles"))
     stretch = F.slice("shingles", F.col("offset") + 1, 2 * size - 1)
@@ -149,9 +184,9 @@ def _multi_index(items: DataFrame, matching: Matching) -> DataFrame:
         for chosen in combinations(bits, count)
     ]
     set_counts = [F.sum(F.getbit("shingle", F.lit(bit))) for bit in range(BITS)]
-    votes = items.select("item", "item_id", "size", F.explode("shingles").alias("shingle"))
+    votes = items.select("item", "item_id", *_SHAPE, F.explode("shingles").alias("shingle"))
     item_print = _majority(set_counts, F.col("size")).alias("item_print")
-    prints = votes.groupBy("item", "item_id", "size").agg(item_print)
+    prints = votes.groupBy("item", "item_id", *_SHAPE).agg(item_print)
     variants = F.transform(F.lit(flips), lambda flip: F.col("value").bitwiseXOR(flip))
     filed = prints.select("*", _block_values("item_print", blocks))
     return filed.withColumn("value", F.explode(variants))
@@ -190,7 +225,7 @@ def _best_windows(documents: DataFrame, benchmark: DataFrame, matching: Matching
     windows = _window_fingerprints(regions)
     probes = windows.select("*", _block_values("fingerprint", bit_blocks(matching.blocks)))
     candidates = materialize(
-        join_lookup(probes, _multi_index(items, matching), ["size", "block", "value"])
+        join_lookup(probes, _multi_index(items, matching), [*_SHAPE, "block", "value"])
         .withColumn("distance", hamming(F.col("fingerprint"), F.col("item_print")))
         .where(F.col("distance") <= matching.radius)
         .select(*_REGION, "doc_id", "start", "votes", "item", "item_id", "distance")
@@ -201,7 +236,7 @@ def _best_windows(documents: DataFrame, benchmark: DataFrame, matching: Matching
     best = F.struct(
         (shared / (votes + F.col("size") - shared)).alias("similarity"),
         (-F.col("offset") - F.col("start")).alias("earliness"),
-        (votes + matching.shingle_words - 1).alias("n_words"),
+        (votes + F.col("width") - 1).alias("n_words"),
         "distance",
     )
     found = compared.groupBy(*ROW_KEY, "doc_id", "item", "item_id").agg(F.max(best).alias("best"))
@@ -223,9 +258,10 @@ def find_matches(
 
     Returns ``doc_id``, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, the
     Hamming ``distance`` and the ``similarity``. Of equally similar windows the first is reported.
-    A text with fewer words than a shingle, null or empty ones included, matches nothing. Null ids
-    are reported as null, and rows that repeat both id and text are reported once. Documents and
-    items of any length are read whole.
+    An item with fewer words than a shingle is one shingle, and matches wherever those words stand.
+    A text without words, null or empty ones included, matches nothing. Null ids are reported as
+    null, and rows that repeat both id and text are reported once. Documents and items of any length
+    are read whole.
     """
     return _best_windows(documents, benchmark, matching).drop(*ROW_KEY)
 

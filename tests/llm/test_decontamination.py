@@ -4,6 +4,7 @@ import random
 import re
 import struct
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,17 @@ DOCUMENTS = [
 ]
 
 
-def shingles(text: str | None) -> list[int]:
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+@cache
+def shingles(text: str | None, width: int) -> list[int]:
     """Spark hashes several values by making each hash the seed of the next."""
-    words, hashes = re.findall(r"[^\W_]+", (text or "").lower()), []
-    for start in range(len(words) - 4):
+    words, hashes = words_of(text), []
+    for start in range(len(words) - width + 1 if width else 0):
         value = 42
-        for word in words[start : start + 5]:
+        for word in words[start : start + width]:
             value = xxhash.xxh64_intdigest(word.encode(), value)
         hashes.append(value)
     return hashes
@@ -57,22 +63,23 @@ def bits(hashes: list[int]) -> np.ndarray:
 def every_window(matching: Matching, documents=DOCUMENTS, items=ITEMS) -> list[tuple]:
     found = []
     for doc_id, text in documents:
-        stream = shingles(text)
-        for item_id, wanted in ((item_id, shingles(item)) for item_id, item in items):
-            matches = []
+        for item_id, item in items:
+            width = min(len(words_of(item)), matching.shingle_words)
+            stream, wanted, matches = shingles(text, width), shingles(item, width), []
             for start in range(max(len(stream) - len(wanted) + 1, 1) if wanted else 0):
                 window = stream[start : start + len(wanted)]
                 have, want = Counter(window), Counter(wanted)
                 similarity = (have & want).total() / (have | want).total()
                 distance = int((bits(window) != bits(wanted)).sum())
                 if similarity >= matching.min_similarity and distance <= matching.radius:
-                    matches.append((doc_id, item_id, start, len(window) + 4, distance, similarity))
+                    n_words = len(window) + width - 1
+                    matches.append((doc_id, item_id, start, n_words, distance, similarity))
             found += [max(matches, key=lambda match: match[-1])] if matches else []
     return found
 
 
 @pytest.mark.parametrize(
-    "matching", [Matching(), Matching(min_similarity=0.25, radius=23, blocks=8)]
+    "matching", [Matching(), Matching(5, min_similarity=0.25, radius=23, blocks=8)]
 )
 def test_matches_are_those_of_a_search_of_every_window(spark, matching):
     documents, items = table(spark, DOCUMENTS), table(spark, [*ITEMS, ITEMS[2]], ITEM)
@@ -99,7 +106,7 @@ def test_a_very_long_item_is_compared_whole(spark):
     found = decontamination.find_matches(table(spark, documents), table(spark, [(1, item)], ITEM))
     [match] = found.collect()
     assert (match.doc_id, match.first_word, match.n_words) == (1, 7_000, 20_000)
-    assert match.similarity == (19_996 - 5) / (19_996 + 5)
+    assert match.similarity == (19_998 - 3) / (19_998 + 3)
 
 
 def test_every_row_is_flagged_by_its_own_text(spark, no_broadcasts):
@@ -108,7 +115,7 @@ def test_every_row_is_flagged_by_its_own_text(spark, no_broadcasts):
     found = decontamination.flag_contaminated(documents, table(spark, ITEMS, ITEM)).collect()
     assert ordered(row[:2] for row in found) == ordered(row[:2] for row in rows)
     flagged = ordered((r.doc_id, r.matched_items, r.item_id) for r in found if r.contaminated)
-    expected = [(1, 1, 2), (1, 1, 2), (2, 1, 4), (3, 1, 4), (5, 1, 3), (6, 3, None), (7, 1, 5)]
+    expected = [(1, 1, 2), (1, 1, 2), (2, 1, 4), (3, 1, 4), (5, 1, 3), (6, 3, None), (7, 2, 5)]
     assert flagged == [*expected, (None, 1, 1)]
     corpus.assert_clashing_columns_kept(found)
 
@@ -118,3 +125,32 @@ def test_an_empty_benchmark_leaves_all_documents_and_no_documents_give_none(spar
     kept = decontamination.drop_contaminated(documents, table(spark, [], ITEM))
     assert ordered(kept.collect()) == ordered(documents.collect())
     assert decontamination.flag_contaminated(table(spark, []), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces_are_caught(spark):
+    items = ["Who wrote Blue Rivers?", "Quorble zint", "谁写了这本书？它是哪一年出版的？", "?!"]
+    texts = [f"{prose(n, 30)} 他问{item}然后 {prose(n + 9, 30)}" for n, item in enumerate(items)]
+    texts += ["Who wrote it? Quorble. 谁写了那封信？"]
+    documents, benchmark = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEM)
+    found = decontamination.find_matches(documents, benchmark).collect()
+    assert sorted(row[:4] for row in found) == [(0, 0, 32, 4), (1, 1, 32, 2), (2, 2, 32, 14)]
+
+
+def test_a_shared_instruction_opens_no_region(spark):
+    instruction, matching = prose(0, 19), Matching()
+    items = [(n, f"{instruction} {prose(n, 25, 'bb')}") for n in range(1, 200)]
+    documents = [(n, f"{instruction} {prose(n, 100)}") for n in range(1000, 1500)] + items[:1]
+    prepared = decontamination._prepare_items(table(spark, items, ITEM), matching)
+    regions = decontamination._anchored_regions(table(spark, documents), prepared, matching)
+    assert [row.doc_id for row in regions.collect()] == [1]
+
+
+def test_the_radius_loses_few_items_that_just_reach_the_similarity(spark):
+    items = [(n, prose(n, 29 + n % 4, "bb")) for n in range(300)]
+    documents = [(n, f"{prose(n, 9)} {edited(item, 14)} {prose(n, 9)}") for n, item in items]
+    any_distance = Matching(radius=64)
+    assert all(every_window(any_distance, [row], [item]) for row, item in zip(documents, items))
+    clean = [(n, prose(n, 50, "bb")) for n in range(1000, 1300)]
+    found = decontamination.find_matches(table(spark, documents + clean), table(spark, items, ITEM))
+    pairs = found.select("doc_id", "item_id").collect()
+    assert all(doc_id == item_id for doc_id, item_id in pairs) and len(pairs) >= 0.9 * len(items)
