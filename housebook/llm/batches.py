@@ -24,6 +24,21 @@ def per_row(function: Callable, returns: str, *columns: Column) -> Column:
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
+def per_chunk(function: Callable, returns: str, *columns: Column, rows: int = 128) -> Column:
+    """As ``per_row``, for a function that takes lists of values and yields a result per row."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        results = []
+        for start in range(0, len(arrays[0]), rows):
+            results += function(*(array.slice(start, rows).to_pylist() for array in arrays))
+        return pa.array(results, arrow_type)
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, spark_type)(*columns)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as tuples of Python values, converted one at a time."""
     for batch in batches:

@@ -1,11 +1,14 @@
 """Exact top-k inner products through an inverted index that knows each block's largest weights.
 
-The rows are cut into blocks. A query's weights times a block's maxima bound the score of every row
-in it, so blocks are read from the most promising down, until none can beat the k-th best score
-(Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+The rows are cut into blocks. The short posting lists of rare terms are read whole. The long lists
+of common terms hold nearly all postings, and are kept block by block with each block's maximum. A
+query's weights times those maxima, plus the best that the rare terms give in the block, bound the
+score of every row in it. So the most promising blocks are read, and then only those that can beat the
+k-th best score (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+Queries are answered together, so that one product reads a block for all that need it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,46 +16,72 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 BLOCK_ROWS = 64
 
+# A list is long if it has more than this share of all rows. It then has a weight for every row.
+_LONG_SHARE = 1 / 16
 # Scores are rounded, so that the order of summing cannot break a tie.
 _DECIMALS = 12
+# How many of its most promising blocks a query reads before it first prunes the others.
+_FIRST_BLOCKS = 4
 
 
 class BlockMaxIndex:
     """An index of sparse vectors, each a pair of distinct terms and their positive weights."""
 
     def __init__(self, vectors: Sequence[Vector], terms: int, block_rows: int = BLOCK_ROWS):
-        blocks = -(-len(vectors) // block_rows)
-        rows = np.repeat(np.arange(len(vectors)), [len(vector[0]) for vector in vectors])
-        term = np.concatenate([np.zeros(0, int), *(vector[0] for vector in vectors)])
-        weight = np.concatenate([np.zeros(0), *(vector[1] for vector in vectors)])
-        run = term * blocks + rows // block_rows
-        order = np.argsort(run, kind="stable")
-        self._rows, self._weights = rows[order], weight[order]
-        # The postings of one term in one block lie between two neighbouring offsets.
-        self._offsets = np.searchsorted(run[order], np.arange(terms * blocks + 1)).astype(np.int32)
-        self._maxima = np.zeros((terms, blocks))
-        np.maximum.at(self._maxima, (term, rows // block_rows), weight)
-
-    def search(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows of highest positive score, and the scores; ties take the lower row."""
-        terms, weights = query
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, scores, wave = np.zeros(0, int), np.zeros(0), 2
-        while len(waiting):
-            found, found_scores = self._score_blocks(query, waiting[:wave])
-            rows, scores = np.append(rows, found), np.append(scores, found_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, waiting, wave = rows[best], scores[best], waiting[wave:], 2 * wave
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - 10.0**-_DECIMALS]
-        return rows, scores
-
-    def _score_blocks(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        terms, weights = query
-        runs = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
-        starts, lengths = self._offsets[runs], self._offsets[runs + 1] - self._offsets[runs]
-        postings = (starts - lengths.cumsum() + lengths).repeat(lengths) + np.arange(lengths.sum())
-        products = self._weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
-        rows, row_of = np.unique(self._rows[postings], return_inverse=True)
-        return rows, np.bincount(row_of, products, len(rows)).round(_DECIMALS)
+        blocks, lengths = -(-len(vectors) // block_rows), np.zeros(terms, np.int32)
+        for term, _ in vectors:
+            lengths[term] += 1
+        is_long = lengths > _LONG_SHARE * len(vectors)
+        self._long_list = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32)
+        self._offsets = np.append(0, (lengths * ~is_long).cumsum()).astype(np.int32)
+        self._rows = np.zeros(self._offsets[-1], np.min_scalar_type(len(vectors)))
+        self._weights = np.zeros(self._offsets[-1])
+        self._blocks = np.zeros((blocks, block_rows, is_long.sum()))
+        free = self._offsets.copy()
+        for row, (term, weight) in enumerate(vectors):
+            long, short = is_long[term], term[~is_long[term]]
+            self._blocks[*divmod(row, block_rows), self._long_list[term[long]]] = weight[long]
+            self._rows[free[short]], self._weights[free[short]] = row, weight[~long]
+            free[short] += 1
+        self._maxima = self._blocks.max(axis=1)
+
+    def search(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ``k`` rows of highest positive score, and those scores.
+
+        Ties go to the lower row.
+        """
+        blocks, block_rows, long_lists = self._blocks.shape
+        scores = np.zeros((len(queries), blocks * block_rows))
+        common = np.zeros((len(queries), long_lists))
+        for number, (terms, weights) in enumerate(queries):
+            scores[number] = self._from_short_lists(terms, weights, scores.shape[1])
+            lists = self._long_list[terms]
+            common[number, lists[lists >= 0]] = weights[lists >= 0]
+        by_block = scores.reshape(len(queries), blocks, block_rows)
+        bounds = common @ self._maxima.T + by_block.max(axis=2)
+
+        def read(wanted: np.ndarray) -> None:
+            for block, readers in enumerate(map(np.flatnonzero, wanted.T)):
+                by_block[readers, block] += common[readers] @ self._blocks[block].T
+
+        first = bounds > _just_below_best(bounds, _FIRST_BLOCKS)
+        read(first)
+        # Weights are positive, so a score that is not yet whole can only rise.
+        read(~first & (bounds > _just_below_best(scores, k)))
+        for found, is_close in zip(scores, scores > _just_below_best(scores, k)):
+            rows = np.flatnonzero(is_close)
+            rows = rows[np.argsort(-found[rows].round(_DECIMALS), kind="stable")[:k]]
+            yield rows, found[rows].round(_DECIMALS)
+
+    def _from_short_lists(self, terms: np.ndarray, weights: np.ndarray, rows: int) -> np.ndarray:
+        starts, sizes = self._offsets[terms], self._offsets[terms + 1] - self._offsets[terms]
+        postings = (starts - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())
+        products = self._weights.take(postings) * weights.repeat(sizes)
+        return np.bincount(self._rows.take(postings), products, rows)
+
+
+def _just_below_best(values: np.ndarray, k: int) -> np.ndarray | float:
+    """For each row, a mark that its ``k`` highest positive values exceed, and those that tie."""
+    if k >= values.shape[1]:
+        return 0.0
+    return (np.partition(values, -k, axis=1)[:, [-k]] - 2 * 10.0**-_DECIMALS).clip(0)

@@ -1,10 +1,11 @@
 """Turning a classifier's raw scores into probabilities, on a bounded set of checked examples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-_RIDGE = 0.01
+_INTERCEPT_RIDGE = 0.01
+_SLOPE_RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 
@@ -43,25 +44,29 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(np.exp(_minimise(loss, -4, 4)))
 
 
-def fit_sigmoid(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def fit_sigmoid(
+    scores: np.ndarray, labels: np.ndarray, expected_slopes: Sequence[float] | None = None
+) -> np.ndarray:
     """The intercept, then a slope per column of ``scores``, that best predict labels of 0 or 1.
 
     The labels are softened as in Platt, "Probabilistic outputs for support vector machines", 1999,
-    and a slight ridge settles the slopes of columns that never vary.
+    and a ridge holds each slope near the expected one, or 0, where the labels say little about it.
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.column_stack([np.ones(len(labels)), scores])
-    ridge = _RIDGE * np.eye(inputs.shape[1])
+    ridge = np.diag([_INTERCEPT_RIDGE, *[_SLOPE_RIDGE] * scores.shape[1]])
+    expected = np.append(0, expected_slopes or np.zeros(scores.shape[1]))
 
     def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + weights @ ridge @ weights / 2
+        logits, away = inputs @ weights, weights - expected
+        return (np.logaddexp(0, logits) - targets * logits).sum() + away @ ridge @ away / 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(inputs @ weights)
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + ridge
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge @ weights)
+        descent = inputs.T @ (targets - fitted) - ridge @ (weights - expected)
+        step = np.linalg.solve(curvature, descent)
         weights = min((weights + step / 2**halved for halved in range(8)), key=loss)
     return weights

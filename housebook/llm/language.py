@@ -210,7 +210,7 @@ def identify_language(documents: DataFrame, model: LanguageIdentifier) -> DataFr
     """Add ``lang_pred`` and its calibrated probability, ``score``, from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0. Of equally likely languages the first
-    in alphabetical order is named. Nothing is shuffled.
+    in alphabetical order is named. Nothing is shuffled, and no rows give no rows.
     """
     prediction = per_row(model.predict, "struct<lang_pred: string, score: double>", F.col("text"))
     return with_fields(documents, prediction)

@@ -1,103 +1,76 @@
 """Toxicity by the votes of the nearest labelled examples, with those examples as evidence.
 
-Abuse is often a few words in an otherwise ordinary text, so a cosine over all words would find
-neighbours by topic. The vectors therefore hold only *markers*: words and word beginnings that the
-labelled examples tie to toxic texts. A text's neighbours by exact TF-IDF cosine come from a
-block-max index of the examples, each votes with its squared cosine, and a sigmoid fitted on
-leave-one-out votes turns the two sides' totals into a probability.
+A text is a TF-IDF vector over every word and word beginning that the examples hold. Abuse is often
+a few words in an otherwise ordinary text, so a plain cosine would find neighbours by topic. Each
+term is therefore also weighted by how surely the labels tie it to toxic texts; no weight is zero.
+A text's neighbours by exact cosine come from a block-max index of the examples, each votes with its
+squared cosine, and a sigmoid fitted on leave-one-out votes turns the two sides' totals into a
+probability.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from math import log
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housebook.llm.batches import each_row, per_row
+from housebook.llm.batches import each_row, per_chunk, per_row
 from housebook.llm.block_max import BlockMaxIndex, Vector
 from housebook.llm.calibration import fit_sigmoid, sigmoid
 from housebook.llm.rows import bounded_sample, text_or_empty, with_fields
+from housebook.llm.terms import Terms
 from housebook.operators.joins import join_lookup
-from housebook.sources.scratch import materialize, temporary_files
+from housebook.sources.scratch import temporary_files
 
-MAX_EXAMPLES = 20_000
-MAX_MARKERS = 2_000
+MAX_EXAMPLES = 4_000
+MAX_EXAMPLE_BYTES = 32 * 1024**2
 NEIGHBOURS = 10
 THRESHOLD = 0.5
 
-# Word beginnings of these lengths let the inflected forms of a word count as one.
-_STEM_LENGTHS = (4, 5, 6, 7)
-# How many times higher a marker's odds of occurring are in toxic texts than in others, at least.
-_MIN_ODDS_RATIO = 20
+# The weight of a term that says nothing about the label. One that surely does has 1 more.
+_BASE_WEIGHT = 0.01
+# How many times higher the odds of a telling term are in toxic texts than in others.
+_TELLING_ODDS = 8
 # The vote of one neighbour at a cosine of 0.5. Much fainter matches decide nothing.
 _UNIT_VOTE = 0.25
-_COUNTED_TERMS = 500_000
-_NOT_A_WORD = re.compile(r"[\W_]+")
+# What clean and toxic votes are taken to mean until the examples show otherwise.
+_EXPECTED_SLOPES = (-2.0, 2.0)
 
-_VERDICT = """struct<score: double, predicted: int, markers: array<string>,
-    evidence: array<struct<example_id: long, cosine: double, toxic: int>>>"""
 
+def _unit_vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> Vector:
+    values = (1 + np.log(counts)) * weights[terms]
+    return terms, values / (np.sqrt(values @ values) or 1)
 
-def _spaced(text: str) -> str:
-    """The lower-cased words of a text, each between two spaces."""
-    return _NOT_A_WORD.sub(" ", f" {text.lower()} ")
 
+def label_association(holders: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely each term tells toxic texts, given its holders by label.
 
-def _terms(text: str) -> set[str]:
-    """The words and word beginnings of a text, spelled as they occur in its ``_spaced`` form."""
-    words = set(_spaced(text).split())
-    stems = {f" {word[:n]}" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-    return stems.union(f" {word} " for word in words)
-
-
-@dataclass(frozen=True)
-class Markers:
-    """A vocabulary of terms; a word beginning lacks the closing space."""
-
-    terms: tuple[str, ...]
-
-    def count(self, text: str) -> Counter:
-        """How often the whole text holds each term, by the term's number."""
-        matches = self._automaton.iter(_spaced(text)) if self.terms else ()
-        return Counter(number for _, number in matches)
-
-    def name(self, number: int) -> str:
-        term = self.terms[number]
-        return term.strip() if term.endswith(" ") else f"{term.strip()}*"
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for number, term in enumerate(self.terms):
-            automaton.add_word(term, number)
-        automaton.make_automaton()
-        return automaton
-
-
-def _unit_vector(counts: dict[int, int], idf: np.ndarray) -> Vector:
-    terms = np.fromiter(counts, int, len(counts))
-    weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * idf[terms]
-    return terms, weights / (np.linalg.norm(weights) or 1)
+    The likelihood ratio of its 2 × 2 table is set against the number of terms that had the chance
+    to stand out, and a term is discounted as its odds ratio falls short of a telling one.
+    """
+    seen = np.array([holders, examples[:, None] - holders], float)
+    expected = seen.sum(axis=1, keepdims=True) * examples[:, None] / max(examples.sum(), 1)
+    ratios = np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0)
+    certainty = sigmoid((seen * np.log(ratios)).sum(axis=(0, 1)) - np.log1p(holders.shape[1]))
+    clean_odds, toxic_odds = (seen[0] + 0.5) / (seen[1] + 0.5)
+    return certainty / (1 + (_TELLING_ODDS * clean_odds / toxic_odds) ** 2)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``example_ids`` and ``labels`` describe the rows of the index.
+    """``weights`` and ``is_marker`` describe the terms, whose hashes the ``vocabulary`` holds.
 
-    ``calibration`` holds the sigmoid's intercept and its slopes for clean and for toxic votes.
+    ``example_ids`` and ``labels`` describe the rows of the index. ``calibration`` holds the
+    sigmoid's intercept and its slopes for clean and for toxic votes.
     """
 
-    markers: Markers
-    idf: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
+    is_marker: np.ndarray
     index: BlockMaxIndex
-    example_ids: list[int]
+    example_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     calibration: np.ndarray
@@ -106,142 +79,136 @@ class ToxicityModel:
         """The neighbours' clean and toxic votes, on a scale that is 0 without neighbours."""
         return np.log1p(np.bincount(self.labels[rows], cosines**2, 2) / _UNIT_VOTE)
 
-    def judge(self, text: str) -> tuple[float, int, list[str], list[tuple]]:
-        counts = self.markers.count(text)
-        rows, cosines = self.index.search(_unit_vector(counts, self.idf), self.neighbours)
-        score = float(sigmoid(self.calibration @ np.append(1, self.votes(rows, cosines))))
-        examples = (self.example_ids[row] for row in rows)
-        evidence = list(zip(examples, cosines.tolist(), self.labels[rows].tolist()))
-        return score, int(score >= THRESHOLD), sorted(map(self.markers.name, counts)), evidence
-
-
-def _g_statistic(toxic: Column, clean: Column, toxic_total: int, clean_total: int) -> Column:
-    """The log-likelihood ratio of a term's 2 × 2 table against independence from the label."""
-    total, present = toxic_total + clean_total, toxic + clean
-    cells = [
-        (toxic, present, toxic_total),
-        (clean, present, clean_total),
-        (toxic_total - toxic, total - present, toxic_total),
-        (clean_total - clean, total - present, clean_total),
-    ]
-    return 2 * sum(
-        F.when(seen > 0, seen * F.log(seen * total / (row * column))).otherwise(0)
-        for seen, row, column in cells
-    )
-
-
-def _choose_markers(examples: DataFrame, max_markers: int) -> Markers:
-    """The terms most strongly tied to toxic examples, beyond what chance gives among so many."""
-    totals = Counter(dict(examples.groupBy("toxic").count().collect()))
-    if not totals[0] or not totals[1]:
-        return Markers(())
+    def nearest(self, texts: list[str], k: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+        """For each text, the rows and cosines of its nearest examples, and its markers."""
+        vectors, markers = [], []
+        for terms in map(Terms.of, texts):
+            numbers, places = terms.found_in(self.vocabulary)
+            vectors.append(_unit_vector(numbers, terms.counts[places], self.weights))
+            markers.append(sorted(map(terms.name, places[self.is_marker[numbers]])))
+        return ((*found, own) for found, own in zip(self.index.search(vectors, k), markers))
+
+    def votes_of_others(self, ids: list[int], texts: list[str]) -> Iterator[np.ndarray]:
+        for doc_id, (rows, cosines, _) in zip(ids, self.nearest(texts, self.neighbours + 1)):
+            others = np.flatnonzero(self.example_ids[rows] != doc_id)[: self.neighbours]
+            yield self.votes(rows[others], cosines[others])
+
+    def judge(self, texts: list[str]) -> Iterator[tuple[float, int, list[str], list[tuple]]]:
+        for rows, cosines, markers in self.nearest(texts, self.neighbours):
+            score = float(sigmoid(self.calibration @ np.append(1, self.votes(rows, cosines))))
+            columns = (c.tolist() for c in (self.example_ids[rows], cosines, self.labels[rows]))
+            yield score, int(score >= THRESHOLD), markers, list(zip(*columns))
+
+
+def index_examples(
+    ids: np.ndarray,
+    labels: np.ndarray,
+    hashed: Sequence[tuple[np.ndarray, np.ndarray]],
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    neighbours: int,
+) -> ToxicityModel:
+    """A model that is still to be calibrated, from the hashes and counts of the examples' terms."""
+    counted = [(vocabulary.searchsorted(hashes).astype(np.int32), n) for hashes, n in hashed]
+    holders = np.zeros((2, len(vocabulary)), np.int32)
+    for label, (terms, _) in zip(labels, counted):
+        holders[label, terms] += 1
+    association = label_association(holders, np.bincount(labels, minlength=2))
+    weights = idf * (_BASE_WEIGHT + association)
+    # Examples with the same label and commonest term lie together, which keeps the blocks apart.
+    commonest = [terms[counts.argmax()] if len(terms) else -1 for terms, counts in counted]
+    order = np.lexsort((ids, commonest, labels))
+    index = BlockMaxIndex([_unit_vector(*counted[row], weights) for row in order], len(vocabulary))
+    examples = ids[order], labels[order], neighbours, np.zeros(3)
+    return ToxicityModel(vocabulary, weights, association >= 0.5, index, *examples)
+
+
+def _sample_examples(labelled: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    sample = bounded_sample(labelled, ["text", "toxic"], max_examples)
+    left_out = []
+    for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
+        if size > max_bytes:
+            left_out.append(draw)
+        else:
+            max_bytes -= size
+    return sample.where(~F.col("draw").isin(left_out))
+
+
+def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """The smoothed IDF of each term over all documents. A task sends one count per term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(), Counter()
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for label, seen in enumerate(counts):
-                if seen:
-                    columns = list(seen), np.full(len(seen), label), list(seen.values())
-                    yield pa.record_batch(list(columns), names=["term", "label", "texts"])
-                seen.clear()
-
-        for text, label in each_row(batches):
-            counts[label].update(_terms(text))
-            if sum(map(len, counts)) > _COUNTED_TERMS:
-                yield from flush()
-        yield from flush()
-
-    labelled = examples.select("text", "toxic")
-    partial = labelled.mapInArrow(count, "term string, label long, texts long")
-    toxic, clean, texts = F.col("toxic"), F.col("clean"), F.col("texts")
-    table = partial.groupBy("term").agg(
-        F.sum(texts * F.col("label")).alias("toxic"),
-        F.sum(texts * (1 - F.col("label"))).alias("clean"),
-    )
-    table = materialize(table.where(toxic > 0))
-    toxic_odds = (toxic + 0.5) / (totals[1] - toxic + 0.5)
-    odds_ratio = toxic_odds * (totals[0] - clean + 0.5) / (clean + 0.5)
-    strength = _g_statistic(toxic, clean, totals[1], totals[0])
-    strong = table.where((odds_ratio >= _MIN_ODDS_RATIO) & (strength >= 2 * log(table.count() + 1)))
-    chosen = strong.orderBy(strength.desc(), "term").limit(max_markers).select("term").collect()
-    return Markers(tuple(row.term for row in chosen))
-
-
-def _marker_counts(markers: Markers, text: Column) -> Column:
-    return per_row(lambda value: list(markers.count(value).items()), "map<int, long>", text)
-
-
-def _inverse_frequencies(documents: DataFrame, markers: Markers) -> np.ndarray:
-    present = documents.select(F.explode(_marker_counts(markers, text_or_empty())))
-    counts = np.zeros(len(markers.terms))
-    for marker, texts in present.groupBy("key").count().collect():
-        counts[marker] = texts
+        counts = np.zeros(len(vocabulary), np.int64)
+        for (text,) in each_row(batches):
+            counts[Terms.of(text).found_in(vocabulary)[0]] += 1
+        yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+    partial = documents.select(text_or_empty()).mapInArrow(count, "term long, texts long")
+    totals = partial.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(len(vocabulary))
+    counts[totals["term"].to_numpy()] = totals["texts"].to_numpy()
     return 1 + np.log((1 + documents.count()) / (1 + counts))
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the sigmoid on the votes that each example gets from the others."""
-    if not model.markers.terms:
-        toxic, total = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-        odds = (toxic + 0.5) / (total - toxic + 1)
-        return replace(model, calibration=np.array([log(odds), 0, 0]))
+def _fit(documents: DataFrame, examples: DataFrame, neighbours: int) -> ToxicityModel:
+    def hash_terms(text: str) -> tuple[bytes, bytes]:
+        terms = Terms.of(text)
+        return terms.hashes.tobytes(), terms.counts.astype(np.int32).tobytes()
+
+    terms = per_row(hash_terms, "struct<hashes: binary, counts: binary>", F.col("text"))
+    rows = sorted(examples.select("doc_id", "toxic", terms).collect())
+    ids, labels = (np.array([row[name] for row in rows], np.int64) for name in ("doc_id", "toxic"))
+    hashed = [(np.frombuffer(h, np.int64), np.frombuffer(n, np.int32)) for _, _, (h, n) in rows]
+    vocabulary = np.unique(np.concatenate([ids[:0], *(hashes for hashes, _ in hashed)]))
+    idf = _inverse_frequencies(documents, vocabulary)
+    return index_examples(ids, labels, hashed, vocabulary, idf, neighbours)
 
-    def votes_of_others(doc_id: int, counts: list[tuple[int, int]]) -> np.ndarray:
-        vector, k = _unit_vector(dict(counts), model.idf), model.neighbours
-        rows, cosines = model.index.search(vector, k + 1)
-        others = np.flatnonzero([model.example_ids[row] != doc_id for row in rows])[:k]
-        return model.votes(rows[others], cosines[others])
 
-    votes = per_row(votes_of_others, "array<double>", F.col("doc_id"), F.col("counts"))
-    scores, labels = zip(*sorted(examples.select(votes, "toxic").collect()))
-    return replace(model, calibration=fit_sigmoid(np.array(scores), np.array(labels)))
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Fit the sigmoid on the votes that each example gets from the others."""
+    clean, toxic = np.bincount(model.labels, minlength=2)
+    if not clean or not toxic:
+        return replace(model, calibration=np.array([np.log((toxic + 0.5) / (clean + 1)), 0, 0]))
+    votes = per_chunk(model.votes_of_others, "array<double>", F.col("doc_id"), F.col("text"))
+    scores, labels = map(np.array, zip(*sorted(examples.select(votes, "toxic").collect())))
+    return replace(model, calibration=fit_sigmoid(scores, labels, _EXPECTED_SLOPES))
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_markers: int = MAX_MARKERS,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 
-    The examples are a sample of at most ``max_examples`` whole texts, in which copies count once;
-    the model holds their counts of at most ``max_markers`` markers. Document frequencies cover all
-    documents. Null labels and ids are ignored, and an id with both labels is toxic. If no marker
-    stands out, as with no labels or only one kind, every text scores the examples' smoothed share
-    of toxic ones, which is 1/3 without examples.
+    The examples are a sample of whole texts, at most ``max_examples`` of them with at most
+    ``max_example_bytes`` in all, in which copies count once. The model holds all their terms.
+    Document frequencies cover all documents. Null labels and ids are ignored, and an id with both
+    labels is toxic. Without examples of both kinds, every text scores the examples' smoothed share
+    of toxic ones, which is 1/3 without any.
     """
     doc_id, label = F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int")
     marked = labels.where(label.isin(0, 1)).groupBy(doc_id).agg(F.max(label).alias("toxic"))
     with temporary_files(documents.sparkSession):
         texts = documents.select(doc_id, text_or_empty().alias("text"))
         labelled = join_lookup(texts, marked, ["doc_id"])
-        sample = bounded_sample(labelled, ["text", "toxic"], max_examples)
-        markers = _choose_markers(sample, max_markers)
-        idf = _inverse_frequencies(documents, markers)
-        counts = _marker_counts(markers, F.col("text")).alias("counts")
-        examples = materialize(sample.select("draw", "doc_id", "toxic", counts))
-        # Examples with the same rarest marker lie together, which keeps the blocks' maxima apart.
-        indexed = sorted(
-            examples.where(F.size("counts") > 0).collect(),
-            key=lambda row: (max((idf[term], term) for term in row.counts), row.draw),
-        )
-        index = BlockMaxIndex([_unit_vector(row.counts, idf) for row in indexed], len(idf))
-        ids, toxic = [row.doc_id for row in indexed], np.array([row.toxic for row in indexed], int)
-        model = ToxicityModel(markers, idf, index, ids, toxic, neighbours, np.zeros(3))
-        return _calibrated(model, examples)
+        examples = _sample_examples(labelled, max_examples, max_example_bytes)
+        return _calibrated(_fit(documents, examples, neighbours), examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, ``predicted``, ``markers`` and ``evidence``, from the ``text`` alone.
 
     The evidence lists the nearest examples with their cosines and labels; equally near ones are
-    taken in the index's fixed order. A text without markers, such as a null or empty one, has no
-    evidence and scores as such examples were labelled. Texts are read whole; nothing is shuffled.
+    taken in the index's fixed order. The markers are the text's most telling terms. Only a text
+    that shares no term with any example, such as a null or empty one, has no evidence; it gets the
+    score of no votes. Texts are read whole, nothing is shuffled, and no rows give no rows.
     """
-    return with_fields(documents, per_row(model.judge, _VERDICT, text_or_empty()))
+    verdict = """struct<score: double, predicted: int, markers: array<string>,
+        evidence: array<struct<example_id: long, cosine: double, toxic: int>>>"""
+    return with_fields(documents, per_chunk(model.judge, verdict, text_or_empty()))
 
 
 def drop_toxic(
@@ -249,7 +216,7 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold."""
 
-    def score(text: str) -> float:
-        return model.judge(text)[0]
+    def scores(texts: list[str]) -> Iterator[float]:
+        return (verdict[0] for verdict in model.judge(texts))
 
-    return documents.where(per_row(score, "double", text_or_empty()) < threshold)
+    return documents.where(per_chunk(scores, "double", text_or_empty()) < threshold)

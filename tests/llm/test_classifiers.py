@@ -1,5 +1,10 @@
 """Language and toxicity on held-out texts, and the block-max search against scoring all rows."""
 
+import math
+import re
+from collections import Counter, defaultdict
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -80,10 +85,10 @@ def test_block_max_search_equals_scoring_every_row(k, block_rows):
     dense = draw.integers(1, 4, (400, 30)) * (draw.random((400, 30)) < 0.1) / 4
     vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
     index = BlockMaxIndex(vectors, 30, block_rows)
-    for query, row in zip(vectors[:60], dense):
+    for found, row in zip(index.search(vectors[:60], k), dense[:60], strict=True):
         scores = dense @ row
         best = [n for n in np.argsort(-scores, kind="stable")[:k] if scores[n] > 0]
-        assert [found.tolist() for found in index.search(query, k)] == [best, scores[best].tolist()]
+        assert [each.tolist() for each in found] == [best, scores[best].tolist()]
 
 
 def test_toxic_held_out_texts_are_caught_with_evidence(spark, toxicity_model):
@@ -92,9 +97,11 @@ def test_toxic_held_out_texts_are_caught_with_evidence(spark, toxicity_model):
     documents = corpus.with_clashing_columns(table(spark, rows))
     found = toxicity.score_toxicity(documents, toxicity_model).collect()
     for row in found:
-        assert row.predicted == (row.score >= 0.5) == (row.doc_id % 5 == 0) == bool(row.evidence)
-        assert all(e.example_id % 5 == 0 and e.toxic and 0 < e.cosine <= 1 for e in row.evidence)
-    assert {"grumbag", "sniv*"} < {m for row in found if row.doc_id == 2000 for m in row.markers}
+        assert row.predicted == (row.score >= 0.5) == (row.doc_id % 5 == 0)
+        assert len(row.evidence) == toxicity.NEIGHBOURS
+        assert all(e.toxic == (e.example_id % 5 == 0) == row.predicted for e in row.evidence)
+        assert all(0 < e.cosine <= 1 for e in row.evidence)
+    assert {"grumbag", "snive*"} < {m for row in found if row.doc_id == 2000 for m in row.markers}
     corpus.assert_clashing_columns_kept(found, "score")
 
 
@@ -111,3 +118,93 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, labels, score)
     assert [row.score for row in toxicity.score_toxicity(documents, model).collect()] == [
         pytest.approx(score)
     ] * 3
+
+
+def test_neighbours_and_scores_equal_a_dense_computation(spark):
+    rows = [*sometimes_toxic(range(160)), (160, "unheard of"), (161, "KA!"), (162, None)]
+    labels = np.array([int(n % 5 == 0) for n in range(120)])
+    documents = table(spark, rows)
+    model = toxicity.train_toxicity(documents, table(spark, enumerate(labels), LABEL))
+
+    words = [re.findall(r"\w+", (text or "").lower()) for _, text in rows]
+    bags = [Counter(own + [word[:5] + "*" for word in own if len(word) > 4]) for own in words]
+    terms = sorted(set().union(*bags[:120]))
+    counts = np.array([[bag[term] for term in terms] for bag in bags])
+    holders = np.array([(counts[:120][labels == label] > 0).sum(axis=0) for label in (0, 1)])
+    association = toxicity.label_association(holders, np.bincount(labels))
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(counts.clip(1))) * idf * (0.01 + association)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)
+
+    assert len(model.vocabulary) == len(terms)
+    for row in toxicity.score_toxicity(documents, model).collect():
+        cosines = vectors[:120] @ vectors[row.doc_id]
+        nearest = [n for n in np.argsort(-cosines)[:10] if cosines[n] > 0]
+        assert [e.example_id for e in row.evidence] == nearest
+        assert [e.cosine for e in row.evidence] == pytest.approx(list(cosines[nearest]))
+        votes = [sum(cosines[n] ** 2 for n in nearest if labels[n] == side) for side in (0, 1)]
+        logit = model.calibration @ [1, *(math.log(1 + 4 * vote) for vote in votes)]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_only_a_term_that_is_surely_and_strongly_toxic_gets_the_full_weight():
+    clean, toxic = [1, 0, 450, 300, 200], [40, 1, 50, 0, 60]
+    association = toxicity.label_association(np.tile([clean, toxic], 2000), np.array([900, 100]))
+    assert association[:5] == pytest.approx([1, 0, 0, 0, 0.3], abs=0.01)
+
+
+def test_the_sample_of_examples_is_bounded_in_bytes(spark):
+    labelled = table(spark, [(n, str(n) * 100) for n in range(10)] + [(10, "x" * 5000)])
+    sample = toxicity._sample_examples(labelled.selectExpr("*", "0 AS toxic"), 100, 450)
+    assert [len(row.text) for row in sample.collect()] == [100] * 4
+
+
+def plain_features(text: str) -> Counter:
+    padded, features = f" {text.lower()} ", Counter()
+    for start in range(len(padded)):
+        value = 0
+        for character in padded[start : start + 4]:
+            value = (value + ord(character)) * 0x9E3779B1 % 2**32
+            features[value >> 14] += 1
+    return features
+
+
+def test_language_vectors_are_plain_tf_idf(identifier):
+    rows = [*multilingual(range(300), 20), *odd_rows()]
+    texts = [text for _, text, lang in rows if lang and any(map(str.isalpha, text))]
+    holders = Counter(feature for text in texts for feature in plain_features(text))
+    idf = {feature: 1 + math.log((1 + len(texts)) / (1 + n)) for feature, n in holders.items()}
+    expected = {f: (1 + math.log(n)) * idf[f] for f, n in plain_features(texts[2]).items()}
+    length = math.hypot(*expected.values())
+    found = dict(zip(*identifier.ngrams.vector(texts[2], identifier.idf)))
+    assert found == pytest.approx({f: value / length for f, value in expected.items()}, rel=1e-5)
+
+
+def test_learning_equals_the_regularised_leader_coordinate_by_coordinate():
+    ftrl, draw = language.Ftrl(l1=0.3), np.random.default_rng(0)
+    z, n, state = defaultdict(float), defaultdict(float), np.zeros((2, 20, 3))
+
+    def weight(*cell: int) -> float:
+        if abs(z[cell]) <= ftrl.l1:
+            return 0
+        rate = ftrl.alpha / (ftrl.beta + math.sqrt(n[cell]))
+        return (math.copysign(ftrl.l1, z[cell]) - z[cell]) / (1 / rate + ftrl.l2)
+
+    for label in draw.integers(3, size=40):
+        features, values = draw.choice(20, 4, replace=False), draw.random(4)
+        ftrl.learn(state, features, values, label)
+        example = list(zip(features, values))
+        odds = [math.exp(sum(x * weight(f, lang) for f, x in example)) for lang in range(3)]
+        for feature, value in example:
+            for lang in range(3):
+                cell, gradient = (feature, lang), (odds[lang] / sum(odds) - (lang == label)) * value
+                sigma = (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / ftrl.alpha
+                z[cell] += gradient - sigma * weight(*cell)
+                n[cell] += gradient**2
+    expected = np.array([[weight(feature, lang) for lang in range(3)] for feature in range(20)])
+    assert ftrl.weights(*state) == pytest.approx(expected) and (expected == 0).any()
+
+
+def test_equally_likely_languages_go_to_the_first(identifier):
+    undecided = replace(identifier, weights=0 * identifier.weights)
+    assert undecided.predict("жура") == ("aa", pytest.approx(1 / 3))

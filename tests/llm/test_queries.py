@@ -35,6 +35,14 @@ def test_held_out_toxic_documents_are_found(spark, register_dir):
     assert shares[1] > 0.85 and shares[0] < 0.02
 
 
+def test_toxic_documents_are_found_from_a_handful_of_labels(spark, register_dir):
+    folder = register_dir.replace("sf0.01", "sf0.001")
+    scores = queries.toxicity_scores(spark, folder)
+    labelled = scores.join(queries.read_corpus_table(spark, folder, "labels"), "doc_id")
+    shares = dict(labelled.groupBy("toxic").avg("predicted").collect())
+    assert shares[1] > 0.85 and shares[0] < 0.02
+
+
 def test_documents_with_a_whole_benchmark_item_are_flagged(spark, register_dir, documents):
     items = pq.read_table(f"{register_dir}/benchmark.parquet")["text"].to_pylist()
     leaking = {i for i, row in documents.items() if any(item in row["text"] for item in items)}
