@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housebook.llm.batches import per_row
+from housebook.llm.rows import text_or_empty
 from housebook.llm.simhash import (
     BITS,
     SLICE_ROWS,
@@ -76,22 +77,21 @@ def _search(
 ) -> DataFrame:
     """Hand ``report`` each close pair once: in the first table whose prefix the two share."""
     tables = key_choices(radius, distinct.count())
-    masks = np.array([mask_of(leading) for leading in tables], np.uint64)
 
     def close_pairs(tiles: Tiles) -> Pairs:
-        bits, table = tiles.column("fingerprint").view(np.uint64), tiles.column("table")
+        bits = tiles.column("fingerprint").view(np.uint64)
         for left, right in tiles.pairs():
             close = np.bitwise_count(bits[left] ^ bits[right]) <= radius
             left, right = left[close], right[close]
-            shared = ((bits[left] ^ bits[right])[:, None] & masks) == 0
-            first = shared.argmax(axis=1) == table[left]
-            yield left[first], right[first]
+            ours = tiles.answers_for(left, right)
+            yield left[ours], right[ours]
+
+    def search(tiles: Tiles) -> pa.RecordBatch:
+        return report(tiles, close_pairs(tiles))
 
     prefixes = F.array(*(_permuted_prefix(F.col("fingerprint"), leading) for leading in tables))
     entries = distinct.select("*", F.posexplode(prefixes).alias("table", "cell"))
-    return search_cells(
-        entries, lambda tiles: report(tiles, close_pairs(tiles)), returns, slice_rows
-    )
+    return search_cells(entries, list(map(mask_of, tables)), radius, search, returns, slice_rows)
 
 
 def close_fingerprints(
@@ -144,3 +144,31 @@ def with_neighbours(
     )
     keyed = rows.drop("neighbours", "lowest_neighbour").withColumn(key, F.col("fingerprint"))
     return join_lookup(keyed, totals, [key], "left").drop(key)
+
+
+def compare_revisions(revisions: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Fingerprint each ``text`` and its ``edited`` version, and compare them with other documents.
+
+    ``near_edited`` is the likeness of the two, and ``near_next`` that of the text to the document
+    that ``next_id`` names: null if there is none, and the lowest fingerprint's if the id repeats.
+    A null text is empty. Every row is returned once, with the columns of ``with_neighbours``.
+    """
+    text, edited, own = text_or_empty(), text_or_empty("edited"), F.col("fingerprint")
+    prints = materialize(
+        revisions.select(
+            "doc_id",
+            "next_id",
+            F.length(text).cast("long").alias("n_chars"),
+            F.sha2(edited, 256).alias("edited_sha256"),
+            weighted_fingerprint(text).alias("fingerprint"),
+            weighted_fingerprint(edited).alias("edited_fingerprint"),
+        )
+    )
+    successors = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min(own).alias("next"))
+    return join_lookup(with_neighbours(prints, radius), successors, ["next_id"], "left").select(
+        *prints.drop("next_id").columns,
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(own, F.col("next")).alias("near_next"),
+        "neighbours",
+        "lowest_neighbour",
+    )

@@ -59,10 +59,9 @@ def shingle_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Col
     return per_row(fingerprint, "long", text.cast("binary"))
 
 
-def pivot_families(radius: int, fingerprints: int) -> list[list[int]]:
+def pivot_families(masks: list[int]) -> list[list[int]]:
     """One family of pivots per table; its members are random on the key blocks, equal elsewhere."""
-    draw = random.Random(radius).getrandbits
-    masks = [mask_of(blocks) for blocks in key_choices(radius, fingerprints)]
+    draw = random.Random(0).getrandbits
     # A distance tells about two bits, so this many tell nearly all that the key blocks hold.
     members = max(mask.bit_count() for mask in masks) // 2 + 2
     bases = [draw(BITS) for _ in masks]
@@ -85,10 +84,11 @@ def _lowest_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
 def pivot_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct ``fingerprint`` values within ``radius``.
 
-    Each task joins up the pairs that it verifies and reports one link per fingerprint, so the
-    links have the components of all close pairs, but their number stays linear.
+    Each task joins up the pairs that it verifies, so the links have the components of all close
+    pairs, but a fingerprint gives at most one link for each tile that it lies in.
     """
-    families = pivot_families(radius, fingerprints.count())
+    keys = [mask_of(blocks) for blocks in key_choices(radius, fingerprints.count())]
+    families = pivot_families(keys)
     # The first members of all families lie far apart, so they are the first to be tried.
     pivots = np.array(families, np.int64).T.ravel().view(np.uint64)
     stages = slice(len(families)), slice(len(families), None)
@@ -114,7 +114,7 @@ def pivot_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE_RO
         .select("table", "fingerprint", distances.alias("distances"))
         .select("table", F.xxhash64(relative).alias("cell"), "fingerprint")
     )
-    return search_cells(materialize(entries), link, "a long, b long", slice_rows)
+    return search_cells(materialize(entries), keys, radius, link, "a long, b long", slice_rows)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

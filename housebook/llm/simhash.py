@@ -3,10 +3,15 @@
 Fingerprints are 64 bits in a signed long. If two differ in at most ``radius`` bits and the bits
 are cut into ``radius + k`` blocks, they agree on at least ``k`` blocks. A search therefore keeps
 one table per choice of ``k`` key blocks and looks only inside the cells of each table.
+
+Near copies of one text crowd into the same cells. But the same argument holds for the bits outside
+a table's key, so a crowded cell is cut again by further tables over those bits, as often as that
+saves comparisons. What is still large then is compared in tiles.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -15,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housebook.operators.joins import join_lookup
+from housebook.operators.joins import join_written
+from housebook.sources.scratch import materialize
 
 BITS = 64
 # The seed of Spark's own xxhash64, so that SQL can reproduce a hash.
@@ -23,6 +29,9 @@ HASH_SEED = 42
 SLICE_ROWS = 512
 
 _VOTES_AT_ONCE = 8192
+# A cell is crowded if it fills more than this many slices.
+_CROWDED_SLICES = 2
+_CELL = ["table", "cell"]
 _TILE = ("table", "cell", "low", "high")
 
 
@@ -86,12 +95,31 @@ def key_choices(radius: int, fingerprints: int) -> list[tuple[range, ...]]:
     return list(combinations(bit_blocks(radius + keys), keys))
 
 
+@dataclass(frozen=True)
+class Table:
+    """Answers for the pairs that agree on the ``key`` bits, but on no ``earlier`` table's key."""
+
+    key: int = 0
+    earlier: tuple[int, ...] = ()
+
+    def extended(self, masks: Sequence[int]) -> list["Table"]:
+        """One table for each mask of further key bits. No two answer for the same pair."""
+        return [Table(self.key | m, (*self.earlier, *masks[:n])) for n, m in enumerate(masks)]
+
+    def cut(self, radius: int) -> list["Table"]:
+        """Tables that share out this one's pairs within the radius."""
+        free = [1 << bit for bit in range(BITS) if not self.key >> bit & 1]
+        blocks = [sum(free[first :: radius + 2]) for first in range(radius + 2)]
+        return self.extended([one | other for one, other in combinations(blocks, 2)])
+
+
 @dataclass
 class Tiles:
     """Whole tiles in sorted rows. A tile is one slice of a cell, or two slices side by side."""
 
     rows: pa.Table
     number: np.ndarray
+    tables: Sequence[Table]
 
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
@@ -106,39 +134,86 @@ class Tiles:
             yield facing, facing + gap
             gap += 1
 
+    def answers_for(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of these pairs are in the one tile that is to report them."""
+        bits, numbers = self.column("fingerprint").view(np.uint64), self.column("table")[left]
+        differing, ours = bits[left] ^ bits[right], np.zeros(len(left), bool)
+        for number in np.unique(numbers):
+            table, pairs = self.tables[number], numbers == number
+            agrees = differing[pairs, None] & np.array([*table.earlier, table.key], np.uint64) == 0
+            ours[pairs] = agrees[:, -1] & ~agrees[:, :-1].any(axis=1)
+        return ours
+
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], tables: Sequence[Table]) -> Iterator[Tiles]:
     """Regroup sorted batches so that no tile is cut in two."""
     open_tile = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         if open_tile is not None:
-            rows = pa.concat_tables([open_tile, rows])
+            rows = pa.concat_tables([open_tile, rows]).combine_chunks()
         keys = np.column_stack([rows[name].to_numpy() for name in _TILE])
         number = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(axis=1)])
         closed = int(np.searchsorted(number, number[-1]))
-        yield Tiles(rows.slice(0, closed), number[:closed])
+        yield Tiles(rows.slice(0, closed), number[:closed], tables)
         open_tile = rows.slice(closed)
     if open_tile is not None:
-        yield Tiles(open_tile, np.zeros(len(open_tile), int))
+        yield Tiles(open_tile, np.zeros(len(open_tile), int), tables)
+
+
+def _cell_sizes(entries: DataFrame) -> DataFrame:
+    return materialize(entries.groupBy(_CELL).count().where(F.col("count") > 1))
+
+
+def _pairs_in(sizes: DataFrame) -> float:
+    return sizes.agg(F.sum(F.col("count") / 2 * (F.col("count") - 1))).first()[0] or 0
+
+
+def cut_crowds(
+    entries: DataFrame, tables: Sequence[Table], radius: int, crowd: int
+) -> tuple[DataFrame, list[Table]]:
+    """The entries that share a cell, with its ``count``, after crowds are cut; and all tables."""
+    tables, sizes, settled = list(tables), _cell_sizes(entries), []
+    is_crowded = F.col("count") > crowd
+    while pairs := _pairs_in(sizes.where(is_crowded)):
+        cuts = []
+        for (number,) in sorted(sizes.where(is_crowded).select("table").distinct().collect()):
+            for finer in tables[number].cut(radius):
+                cuts.append({"table": number, "finer": len(tables), "key": signed(finer.key)})
+                tables.append(finer)
+        cuts = entries.sparkSession.createDataFrame(pa.Table.from_pylist(cuts))
+        cuts = cuts.withColumns({name: F.col(name).cast("int") for name in ("table", "finer")})
+        crowds = join_written(entries, sizes.where(is_crowded), _CELL)
+        moved = {"table": F.col("finer"), "cell": F.col("key").bitwiseAND(F.col("fingerprint"))}
+        refiled = join_written(crowds, cuts, ["table"]).withColumns(moved)
+        refiled = materialize(refiled.select(entries.columns))
+        finer_sizes = _cell_sizes(refiled)
+        if _pairs_in(finer_sizes) > pairs / 2:
+            break
+        settled.append(join_written(entries, sizes.where(~is_crowded), _CELL))
+        entries, sizes = refiled, finer_sizes
+    return reduce(DataFrame.unionByName, settled, join_written(entries, sizes, _CELL)), tables
 
 
 def search_cells(
     entries: DataFrame,
+    keys: Sequence[int],
+    radius: int,
     search: Callable[[Tiles], pa.RecordBatch],
     returns: str,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Run ``search`` over the entries (``table``, ``cell``, ``fingerprint``) that share a cell.
 
-    A crowded cell is cut into slices of about ``slice_rows``, and each pair of slices is a tile
-    that any task can take. Every two entries of a cell face each other in exactly one tile.
+    ``keys`` holds the key bits of each table. A cell that stays large is cut into slices of about
+    ``slice_rows``, and each pair of slices is a tile that any task can take. For every two
+    fingerprints within the radius, exactly one tile answers.
     """
-    sizes = entries.groupBy("table", "cell").count().where(F.col("count") > 1)
-    slices = sizes.select("table", "cell", F.ceil(F.col("count") / slice_rows).alias("slices"))
+    crowd = _CROWDED_SLICES * slice_rows
+    shared, tables = cut_crowds(entries, Table().extended(keys), radius, crowd)
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("slices")), F.col("other")
     tiled = (
-        join_lookup(entries, slices, ["table", "cell"])
+        shared.withColumn("slices", F.ceil(F.col("count") / slice_rows))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns(
             {
@@ -147,10 +222,10 @@ def search_cells(
                 "side": F.signum(other - own).cast("int"),
             }
         )
-        .drop("slices", "other")
+        .drop("count", "slices", "other")
     )
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (search(tiles) for tiles in _whole_tiles(batches) if len(tiles.rows))
+        return (search(tiles) for tiles in _whole_tiles(batches, tables) if len(tiles.rows))
 
     return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(search_tiles, returns)
