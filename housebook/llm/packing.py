@@ -9,19 +9,22 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from housebook.llm.batches import per_row
-from housebook.llm.rows import text_or_empty, with_row_numbers
+from housebook.llm.rows import text_or_empty
 from housebook.llm.tokenizer import Tokenizer
-from housebook.operators.joins import unused_name
+from housebook.operators.joins import join_lookup, unused_name
 from housebook.sources.scratch import materialize
 
 MAX_LENGTH = 2048
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
+# The sequences of a bucket are sorted in ranges of about this many tokens.
+_RANGE_TOKENS = 2**20
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -54,6 +57,30 @@ def optimal_buckets(histogram: dict[int, int], buckets: int) -> list[Bucket]:
     return chosen[::-1]
 
 
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.min_scalar_type(tokenizer.end_id).newbyteorder("<")
+
+
+def _cut_compactly(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
+    """As ``cut_sequences``, with the ids as bytes, which are quicker to store and to shuffle."""
+
+    def sequences(text: str) -> list[tuple]:
+        ids = np.append(tokenizer.encode(text), tokenizer.end_id).astype(_id_type(tokenizer))
+        parts = [(at, ids[at : at + max_length]) for at in range(0, len(ids), max_length)]
+        return [(start, len(part), part.tobytes()) for start, part in parts]
+
+    returns = "array<struct<token_start: long, n_tokens: int, input_ids: binary>>"
+    cut = F.posexplode_outer(per_row(sequences, returns, text_or_empty())).alias("part", "cut")
+    return documents.select("doc_id", cut).select("doc_id", "part", "cut.*")
+
+
+def _with_id_arrays(sequences: DataFrame, id_type: np.dtype) -> DataFrame:
+    def as_array(ids: bytes) -> np.ndarray:
+        return np.frombuffer(ids, id_type).astype(np.int32)
+
+    return sequences.withColumn("input_ids", per_row(as_array, "array<int>", F.col("input_ids")))
+
+
 def cut_sequences(
     documents: DataFrame, tokenizer: Tokenizer, max_length: int = MAX_LENGTH, keep_ids: bool = False
 ) -> DataFrame:
@@ -63,16 +90,24 @@ def cut_sequences(
     ``input_ids``. No token is dropped: a long text has several parts, and a null or empty one is
     the end token alone. Null ids and repeated rows are cut like any others.
     """
+    rows = _cut_compactly(documents, tokenizer, max_length)
+    return _with_id_arrays(rows, _id_type(tokenizer)) if keep_ids else rows.drop("input_ids")
 
-    def sequences(text: str) -> list[tuple]:
-        ids = np.append(tokenizer.encode(text), tokenizer.end_id).astype(np.int32)
-        parts = [(at, ids[at : at + max_length]) for at in range(0, len(ids), max_length)]
-        return [(start, len(part), part if keep_ids else None) for start, part in parts]
 
-    returns = "array<struct<token_start: long, n_tokens: int, input_ids: array<int>>>"
-    cut = F.posexplode_outer(per_row(sequences, returns, text_or_empty())).alias("part", "cut")
-    rows = documents.select("doc_id", cut).select("doc_id", "part", "cut.*")
-    return rows if keep_ids else rows.drop("input_ids")
+def _shuffled(bucketed: DataFrame, ranges: Column, seed: int, rank: str) -> DataFrame:
+    """Number the sequences of each bucket from 0, in the order of a hash.
+
+    The hash is uniform, so its ``ranges`` need no sample. They are counted from the small columns,
+    and the sequences themselves are shuffled once.
+    """
+    shuffle = F.xxhash64(F.lit(seed), "doc_id", "part")
+    span = unused_name(bucketed, "_range")
+    ranged = bucketed.withColumn(span, F.floor(shuffle / 2.0**64 * ranges))
+    before = F.sum("count").over(Window.partitionBy("bucket").orderBy(span)) - F.col("count")
+    offsets = ranged.groupBy("bucket", span).count().select("bucket", span, before.alias(rank))
+    order = Window.partitionBy("bucket", span).orderBy(shuffle, "doc_id", "part", "n_tokens")
+    placed = join_lookup(ranged, offsets, ["bucket", span])
+    return placed.withColumn(rank, F.col(rank) + F.row_number().over(order) - 1).drop(span)
 
 
 def pack(
@@ -101,23 +136,40 @@ def pack(
 
     boundaries = F.lit([bucket.padded_length for bucket in chosen])
     bucketed = written.withColumn("bucket", F.size(F.filter(boundaries, lambda top: top < length)))
-    shuffle = F.xxhash64(F.lit(seed), "doc_id", "part")
-    order = [F.col("bucket"), shuffle, F.col("doc_id"), F.col("part"), length]
+    ranges = of_bucket(-(-b.sequences * b.padded_length // _RANGE_TOKENS) for b in chosen)
     number = unused_name(bucketed, "_number")
-    rank = F.col(number) - of_bucket(accumulate((b.sequences for b in chosen), initial=0))
+    rank = F.col(number)
     batch = F.call_function("div", rank, of_bucket(capacities))
     places = {
         "padded_length": boundaries[F.col("bucket")],
         "batch_id": of_bucket(accumulate(batches, initial=0)) + batch,
         "slot": (rank % of_bucket(capacities)).cast("int"),
     }
-    return with_row_numbers(bucketed, order, number).withColumns(places).drop(number)
+    return _shuffled(bucketed, ranges, seed, number).withColumns(places).drop(number)
+
+
+def pack_documents(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """The documents as training batches: a row for each slot, with the ``input_ids`` that fill it.
+
+    Texts are cut as by ``cut_sequences`` and placed as by ``pack``; ``collate`` pads the result.
+    """
+    packed = pack(_cut_compactly(documents, tokenizer, max_length), buckets, token_budget, seed)
+    place = "bucket", "padded_length", "batch_id", "slot"
+    rows = packed.select("doc_id", "part", "token_start", "n_tokens", *place, "input_ids")
+    return _with_id_arrays(rows, _id_type(tokenizer))
 
 
 def collate(packed: DataFrame, pad_id: int) -> DataFrame:
     """One row per batch: its ``input_ids`` as a padded matrix, and the ``lengths`` of its rows.
 
-    The sequences must have been cut with ``keep_ids``. The budget bounds every group.
+    The sequences must carry their ``input_ids``. The budget bounds every group.
     """
     padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
     row = F.struct("slot", "n_tokens", F.concat("input_ids", padding).alias("ids"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from housebook.llm import (
     decontamination,
     divergence,
+    fingerprints,
     language,
     lm_scoring,
     minhash_dedup,
@@ -58,9 +59,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_batches(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each stretch of each document's tokens, with its length bucket, batch and slot."""
+    """Each stretch of each document's token ids, with its length bucket, batch and slot."""
     documents = read_corpus_table(spark, data_dir)
-    return packing.pack(packing.cut_sequences(documents, default_tokenizer(tokenizer_dir)))
+    return packing.pack_documents(documents, default_tokenizer(tokenizer_dir))
 
 
 def line_token_counts(
@@ -68,8 +69,7 @@ def line_token_counts(
 ) -> DataFrame:
     """The tokens of each line of each document; an empty document has one row without a line."""
     documents = read_corpus_table(spark, data_dir)
-    lines = token_counts.split_sections(F.col("text"))
-    counted = token_counts.count_tokens(documents, default_tokenizer(tokenizer_dir), lines)
+    counted = token_counts.count_tokens(documents, default_tokenizer(tokenizer_dir))
     total = F.col("n_tokens").alias("document_tokens")
     per_line = counted.select("doc_id", total, F.inline_outer("sections"))
     return per_line.withColumnRenamed("name", "line")
@@ -82,6 +82,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "matched_items", "item_id", "similarity")
 
 
+def revision_fingerprints(revisions: DataFrame) -> DataFrame:
+    """The fingerprints of documents before and after an edit, with likenesses and neighbours.
+
+    A data folder has no revisions, so this query takes them as a DataFrame.
+    """
+    compared = fingerprints.compare_revisions(revisions)
+    return compared.withColumns({n: as_hex(n) for n in ("fingerprint", "edited_fingerprint")})
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with its markers and nearest examples."""
     documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))

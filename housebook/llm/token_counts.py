@@ -16,6 +16,7 @@ Under every rule, the counts of sections that tile a text add up to the text's c
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from housebook.llm.rows import text_or_empty, with_fields
 from housebook.llm.tokenizer import Tokenizer
 
 SECTIONS = "array<struct<name: string, start: long, end: long>>"
+LINES = re.compile(r"\n+")
 
 # Whether a crossing token goes before the border, given the share of it that lies there.
 RULES = {
@@ -38,16 +40,9 @@ _COUNTS = """struct<n_tokens: long, sections: array<struct<
     name: string, start: long, end: long, n_tokens: long, token_share: double, n_crossing: int>>>"""
 
 
-def split_sections(text: Column, separator: str = r"\n+") -> Column:
-    """Sections that tile a text, each ending after a match of ``separator``, named "0", "1", …"""
-    pattern = re.compile(separator)
-
-    def sections(value: str | None) -> list[tuple[str, int, int]]:
-        value = value or ""
-        borders = sorted({0, len(value), *(match.end() for match in pattern.finditer(value))})
-        return [(str(place), *span) for place, span in enumerate(zip(borders, borders[1:]))]
-
-    return per_row(sections, SECTIONS, text)
+def _split(text: str, separator: re.Pattern) -> list[dict]:
+    borders = sorted({0, len(text), *(match.end() for match in separator.finditer(text))})
+    return [{"name": str(n), "start": a, "end": b} for n, (a, b) in enumerate(pairwise(borders))]
 
 
 def join_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
@@ -72,17 +67,22 @@ def _locate(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray):
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer: Tokenizer, sections: Column, rule: str = "majority"
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    sections: Column | re.Pattern = LINES,
+    rule: str = "majority",
 ) -> DataFrame:
     """Add ``n_tokens`` for the whole text, and ``sections`` with the counts of each.
 
     The given sections are an array of (name, start, end) in code points from 0, the end exclusive.
+    Or they tile the text, each ending after a match of the given pattern, and are named "0", "1", …
     Each gains ``n_tokens`` by the ``rule``, ``token_share`` with crossing tokens divided in
     proportion to their characters, and ``n_crossing``, the tokens that its borders cut.
 
     Sections may nest, overlap, repeat or leave gaps; each is counted by itself. A null start or
     end is that of the text, spans are clipped to the text, and a reversed span is empty. Null
     sections are skipped. A null text has no tokens, and a text of any length is encoded whole.
+    No rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
@@ -101,4 +101,9 @@ def count_tokens(
         names = [section["name"] for section in wanted]
         return len(starts), list(zip(names, *(figure.tolist() for figure in figures)))
 
+    def split_and_count(text: str) -> tuple[int, list[tuple]]:
+        return count(text, _split(text, sections))
+
+    if isinstance(sections, re.Pattern):
+        return with_fields(documents, per_row(split_and_count, _COUNTS, text_or_empty()))
     return with_fields(documents, per_row(count, _COUNTS, text_or_empty(), sections.cast(SECTIONS)))

@@ -11,10 +11,12 @@ import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# How the GPT-2 family of vocabularies cuts a text before merging. Possessive and bounded repeats
-# keep endless runs from exhausting the matcher: white space is cut after 65,536 characters.
+# How the GPT-2 family of vocabularies cuts a text before merging. A run of white space leaves its
+# last character to what follows. The repeats are possessive and nested, so that the matcher has
+# little to remember however long a run is.
 SPLIT_PATTERN = (
-    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s{1,65536}(?!\S)|\s"
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|\s++$|(?:(?:\s(?=\s)){1,4096}+)++|\s"
 )
 
 

@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, label and page here is made up for the test."""
 
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,12 @@ def ordered(rows) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def decoded(sequences: list, tokenizer) -> dict[int | None, str]:
+    """Each document's text from its packed parts, which must close with the end token."""
+    ids = defaultdict(list)
+    for row in sorted(sequences, key=lambda row: row.part):
+        ids[row.doc_id] += row.input_ids
+    assert all(tokens.pop() == tokenizer.end_id for tokens in ids.values())
+    return {n: b"".join(tokenizer.tokens[t] for t in tokens).decode() for n, tokens in ids.items()}

@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from housebook.sources.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import insulting, prose, table
 from tests.llm.test_classifiers import LABEL
@@ -32,12 +31,12 @@ def data_folder(spark, folder, documents) -> str:
     return str(folder)
 
 
-def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
+def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, tokenizer):
     remaining = [*CLEAN, *(row for rows in PLANTED.values() for row in rows)]
     folder = data_folder(spark, tmp_path, remaining)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = materialize(stage(spark, docs, folder))
+        kept = stage(spark, docs, folder)
         assert kept.schema == docs.schema
         for row in PLANTED[name]:
             remaining.remove(row)
@@ -45,10 +44,17 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
         assert corpus.ordered(row[:3] for row in found) == corpus.ordered(remaining), name
         corpus.assert_clashing_columns_kept(found)
     packed = corpus_pipeline.pack_batches(spark, docs, folder).collect()
-    assert {row.doc_id for row in packed} == {row[0] for row in CLEAN}
+    assert corpus.decoded(packed, tokenizer) == {doc_id: text for doc_id, text, _ in CLEAN}
 
 
 @pytest.mark.parametrize("documents, kept", [([], set()), ([*CLEAN[2:8:2], (9, None)], {2, 4, 6})])
 def test_the_whole_run(spark, tmp_path, documents, kept):
     batches = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents))
     assert {row.doc_id for row in batches.collect()} == kept
+    assert all(spark.conf.get(name, None) is None for name in corpus_pipeline.SMALL_BATCHES)
+
+
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark, caplog):
+    unlabelled = table(spark, [row[:2] for row in CLEAN[:5]])
+    assert corpus_pipeline.keep_identified_languages(spark, unlabelled, "").count() == 5
+    assert "no document has a language" in caplog.text

@@ -1,10 +1,15 @@
 """The Feistel shuffle is a permutation, the same on every run, and needs no Python."""
 
+import math
+import struct
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from housebook.llm import sharding
+from housebook.llm.simhash import signed
 from tests.llm import corpus
 from tests.llm.corpus import odd_rows, ordered, table
 
@@ -15,6 +20,27 @@ def test_numbers_are_permuted(spark, total):
     assert sorted(place for (place,) in places.collect()) == list(range(total))
 
 
+def plain_feistel(number: int, total: int, seed: int) -> int:
+    """Eight rounds on the sides of the least near-square that holds all numbers, until one fits."""
+    height = math.ceil(math.sqrt(total))
+    sides = height, math.ceil(total / height)
+    while True:
+        halves = list(divmod(number, sides[1]))
+        for step in range(2, 10):
+            mixed, key = step % 2, 42
+            for part in ("<i", seed), ("<i", step), ("<q", halves[1 - mixed]):
+                key = xxhash.xxh64_intdigest(struct.pack(*part), key)
+            halves[mixed] = (halves[mixed] + signed(key)) % sides[mixed]
+        if (number := halves[0] * sides[1] + halves[1]) < total:
+            return number
+
+
+@pytest.mark.parametrize("total, seed", [(10, 0), (101, 3), (993, 7)])
+def test_the_places_are_those_of_a_plain_network_and_walk(spark, total, seed):
+    places = spark.range(total).select(sharding.permuted(F.col("id"), total, seed)).collect()
+    assert [place for (place,) in places] == [plain_feistel(n, total, seed) for n in range(total)]
+
+
 def test_a_huge_range_neither_overflows_nor_keeps_its_order(spark):
     total = 10**15 + 7
     numbers = spark.range(total - 2000, total)

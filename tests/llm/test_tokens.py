@@ -1,10 +1,12 @@
 """Token counts against counting token by token, and packing against trying all boundaries."""
 
+import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,6 +35,20 @@ def test_endless_runs_are_encoded_whole(tokenizer):
     assert b"".join(tokenizer.tokens[token] for token in tokenizer.encode(text)) == text.encode()
 
 
+@pytest.fixture(scope="module")
+def plainly_split(tokenizer):
+    """The tokenizer with its family's published pattern, which backtracks over long runs."""
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    return replace(tokenizer, pattern=rf"{words}|\s+(?!\S)|\s+")
+
+
+@settings(deadline=None)
+@given(text=st.text("a1.'s \n\t\xa0"))
+@example(text="a " + "\n" * 70_001 + "b")
+def test_white_space_of_any_length_gives_the_published_tokens(tokenizer, plainly_split, text):
+    assert tokenizer.encode(text).tolist() == plainly_split.encode(text).tolist()
+
+
 @pytest.mark.parametrize("rule, expected", [("first", 2), ("majority", 2), ("last", 1)])
 def test_a_crossing_token_goes_where_the_rule_says(spark, tokenizer, rule, expected):
     # "Hello", " world", "!": the border at 8 halves the second token.
@@ -45,15 +61,24 @@ def test_a_crossing_token_goes_where_the_rule_says(spark, tokenizer, rule, expec
     ]
 
 
-def test_sections_that_tile_a_text_share_out_all_its_tokens(spark, tokenizer):
+DECIDING_CHARACTER = {
+    "first": lambda start, end: start,
+    "majority": lambda start, end: (start + end - 1) // 2,
+    "last": lambda start, end: end - 1,
+}
+
+
+@pytest.mark.parametrize("rule", DECIDING_CHARACTER)
+def test_sections_that_tile_a_text_share_out_all_its_tokens(spark, tokenizer, rule):
     rows = [(1, "Первая строка.\n\nSecond line 🏠\nthird"), (2, prose(2, 60, "bb")), *odd_rows()]
     documents = corpus.with_clashing_columns(table(spark, rows))
-    sections = token_counts.split_sections(F.col("text"), r"(?s).{7}")
-    found = token_counts.count_tokens(documents, tokenizer, sections, "first").collect()
+    counted = token_counts.count_tokens(documents, tokenizer, re.compile(r"(?s).{7}"), rule)
+    assert corpus.plan_of(counted).count("ArrowEvalPython") == 1
+    found = counted.collect()
     assert len(found) == len(rows)
     for row in found:
         spans = plain_spans(tokenizer, row.text or "")
-        starts = Counter(start // 7 for start, _ in spans)
+        starts = Counter(DECIDING_CHARACTER[rule](*span) // 7 for span in spans)
         assert row.n_tokens == len(spans)
         assert [s.n_tokens for s in row.sections] == [starts[n] for n in range(len(row.sections))]
         assert sum(s.token_share for s in row.sections) == pytest.approx(len(spans))
@@ -91,7 +116,8 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
     assert sum(bucket.sequences for bucket in chosen) == sum(histogram.values())
 
 
-def test_batches_hold_every_token_within_the_budget(spark, tokenizer, many_partitions):
+def test_batches_hold_every_token_within_the_budget(spark, tokenizer, many_partitions, monkeypatch):
+    monkeypatch.setattr(packing, "_RANGE_TOKENS", 2000)
     rows = [*((n, prose(n, 1 + n % 50)) for n in range(150)), *odd_rows()]
     sequences = packing.cut_sequences(table(spark, rows), tokenizer, 128, keep_ids=True)
     crowded = corpus.with_clashing_columns(sequences).drop("n_tokens")
@@ -125,3 +151,15 @@ def test_packing_does_not_depend_on_partitioning(spark, tokenizer):
     assert packing.pack(sequences.limit(0)).collect() == []
     with pytest.raises(ValueError, match="longer than the budget"):
         packing.pack(sequences, token_budget=3)
+
+
+def test_sequences_without_a_length_are_left_out(spark):
+    rows = [(1, 0, None), (2, 0, 0), (3, 0, 5)]
+    sequences = spark.createDataFrame(rows, "doc_id long, part int, n_tokens int")
+    assert [row.doc_id for row in packing.pack(sequences).collect()] == [3]
+
+
+def test_the_batches_decode_to_the_texts(spark, tokenizer, no_broadcasts):
+    rows = list(enumerate(text for _, text, _ in odd_rows()))
+    packed = packing.pack_documents(table(spark, rows), tokenizer)
+    assert corpus.decoded(packed.collect(), tokenizer) == {n: text or "" for n, text in rows}
