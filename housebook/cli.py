@@ -17,7 +17,7 @@ from housebook.jobs.refresh import SOURCE_FORMATS, refresh
 from housebook.jobs.typed_load import load_typed
 from housebook.session import build_session
 from housebook.sources.csv_bytes import CsvFormat
-from housebook.sources.database import query_database
+from housebook.sources.database import query_database, staging_tables
 from housebook.sources.jdbc import Database
 from housebook.sources.store import Store
 
@@ -88,8 +88,10 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _list_unused(arguments: argparse.Namespace) -> None:
-    for folder in Store(build_session(arguments.master), arguments.target).unused_folders():
-        print(folder)
+    spark, database = build_session(arguments.master), _database(arguments)
+    tables = staging_tables(spark, database, arguments.jdbc_table) if database else []
+    for name in [*Store(spark, arguments.target).unused_folders(), *tables]:
+        print(name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,8 +147,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
 
-    unused = commands.add_parser("unused", help="list the folders that a target no longer needs")
+    unused = commands.add_parser("unused", parents=[login], help="list what earlier runs left")
     unused.add_argument("target")
+    unused.add_argument("--jdbc-url", help="also list the staging tables in this database")
+    unused.add_argument("--jdbc-table", default=HOUSES)
     unused.set_defaults(command=_list_unused)
     return parser
 

@@ -127,18 +127,21 @@ class Connection:
             width = 0 if answer is None else answer.getColumnCount()
             return [answer.getColumnLabel(number) for number in range(1, width + 1)]
 
-    def has_table(self, table: str) -> bool:
-        metadata = self._handle.getMetaData()
+    def tables_like(self, pattern: str) -> list[str]:
+        """The names of the current schema's tables that match a LIKE pattern of unquoted names."""
+        metadata, names = self._handle.getMetaData(), []
         if metadata.storesUpperCaseIdentifiers():
-            table = table.upper()
+            pattern = pattern.upper()
         elif metadata.storesLowerCaseIdentifiers():
-            table = table.lower()
+            pattern = pattern.lower()
         place = self._handle.getCatalog(), self._handle.getSchema()
-        with closing(metadata.getTables(*place, table, None)) as similar:
+        with closing(metadata.getTables(*place, pattern, None)) as similar:
             while similar.next():
-                if similar.getString("TABLE_NAME") == table:
-                    return True
-        return False
+                names.append(similar.getString("TABLE_NAME"))
+        return names
+
+    def has_table(self, table: str) -> bool:
+        return table.lower() in map(str.lower, self.tables_like(table))
 
 
 @contextmanager

@@ -219,6 +219,8 @@ def test_a_commit_that_was_killed_halfway_is_finished(
     with pytest.raises(OSError):
         commit_export(store, database, "killed", 2)
     assert shown_ids(store, database, "killed") == [2, 1]
+    main(["unused", store.root.path, "--jdbc-url", database.url, "--jdbc-table", "killed"])
+    assert capsys.readouterr().out.count("KILLED_") == 1
     for message in ("has caught up", "nothing was left"):
         main(["recover", store.root.path, database.url])
         assert message in capsys.readouterr().out

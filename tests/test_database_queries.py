@@ -12,7 +12,7 @@ from housebook.jobs.runlog import past_runs
 from housebook.sources.database import load_table, query_database
 from housebook.sources.jdbc import Database
 from housebook.sources.store import Store
-from tests.support import house, tuples
+from tests.support import assert_same_rows, house, tuples
 from tests.test_database import published
 
 
@@ -41,7 +41,7 @@ def test_order_and_odd_column_names_survive(ask):
 
 def test_a_large_answer_can_be_read_by_several_tasks(ask):
     answer = ask("SELECT NULLIF(house_id, 7) AS id FROM houses", split_by="id")
-    assert sorted(row.id or 0 for row in answer.collect()) == sorted(n * (n != 7) for n in range(40))
+    assert_same_rows(tuples(answer), [(None if n == 7 else n,) for n in range(40)])
     assert answer.select(F.spark_partition_id()).distinct().count() == 8
 
 
