@@ -1,5 +1,10 @@
 """Splitting addresses. All of them, and the slips in them, are made up for the tests."""
 
+import random
+import re
+from collections import Counter, defaultdict
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from housebook.catalog import QUERIES
@@ -134,6 +139,65 @@ def test_most_typed_addresses_find_their_building(spark, register_dir, empty_dir
     assert QUERIES["match_addresses"](spark, empty_dir).count() == 0
 
 
+# An address as the register writes it when nothing has gone wrong, and each type word in full.
+REGULAR = re.compile(
+    r"(\w+ (?:область|край|округ)), (г\.|с\.) (\w+), (ул\.|пер\.) (\w+), д\. (\S+)( корп\. \d+)?"
+)
+IN_FULL = {"г.": "город", "с.": "село", "ул.": "улица", "пер.": "переулок"}
+
+
+def as_typed(draw, region, town_type, town, street_type, street, number, wing) -> str:
+    def named(kind: str, name: str) -> str:
+        return " ".join(draw.sample([draw.choice([kind, IN_FULL[kind]]), name], 2))
+
+    parts = [
+        draw.choice(["", "", "203188"]),
+        region.replace("область", draw.choice(["область", "обл.", "обл"])),
+        draw.choice(["", "", "Южный р-н"]),
+        named(town_type, town),
+        named(street_type, street),
+        number and draw.choice(["д. ", "дом ", "д.\xa0", ""]) + number,
+        wing.strip().replace("корп.", draw.choice(["корп.", "корпус"])),
+        draw.choice(["", "", "кв. 5"]),
+    ]
+    text = draw.choice([", ", ", ", ",", " "]).join(filter(None, parts))
+    return draw.choice([str, str, str.lower, str.upper])(text)
+
+
+def one_edit_apart(left: str, right: str) -> bool:
+    cuts = [[text[:at] + text[at + 1 :] for at in range(len(text))] for text in (left, right)]
+    return left in cuts[1] or right in cuts[0] or any(a == b for a, b in zip(*cuts))
+
+
+def test_at_least_97_percent_of_each_outcome_are_wholly_right(spark, register_dir):
+    rows = pq.read_table(f"{register_dir}/houses_raw.parquet")["full_address"].to_pylist()
+    regular = (REGULAR.fullmatch((text or "").replace("ё", "е")) for text in rows)
+    known = [found for found in regular if found and not re.search("[A-Za-z]", found[0])]
+    streets = defaultdict(list)
+    for house_id, found in enumerate(known, start=1):
+        region, _, town, kind, street, *place = map(str.lower, found.groups(""))
+        streets[region, town, kind, *place].append((street, house_id))
+
+    draw, typed, expected = random.Random(0), [], []
+    for found in draw.sample(known, 2000):
+        parts = list(found.groups(""))
+        changes = [(0, parts[0]), (4, parts[4][:3] + "щ" + parts[4][4:]), (5, "9999"), (0, "")]
+        part, parts[part] = draw.choice(changes)
+        region, _, town, kind, street, *place = map(str.lower, parts)
+        nearby = streets[region, town, kind, *place]
+        exact = [n for name, n in nearby if name == street]
+        ids = exact or [n for name, n in nearby if one_edit_apart(name, street)]
+        outcome = "exact" if exact else "slip" if ids else "unknown" if region else "incomplete"
+        typed.append({"address_id": len(typed), "full_address": as_typed(draw, *parts)})
+        expected.append((outcome, len(ids), min(ids, default=None)))
+
+    register = ({"house_id": str(n), "full_address": m[0]} for n, m in enumerate(known, start=1))
+    matched = match_addresses(frame(spark, typed, "house_addresses"), frame(spark, register))
+    right = Counter(row[2] for row in tuples(matched) if row[2:] == expected[row[0]])
+    due = Counter(outcome for outcome, *_ in expected)
+    assert len(due) == 4 and all(right[outcome] >= 0.97 * due[outcome] for outcome in due), right
+
+
 def test_attributes_come_from_the_first_label_that_starts_a_word(spark):
     expected = {
         'ЭТАЖЕЙ:\xa0 05, подъездов:2x. Стены: Ж/Б Панель \t, жк "Заря, 2"': (
