@@ -3,7 +3,7 @@
 The rows are cut into blocks. The short posting lists of rare terms are read whole. The long lists
 of common terms hold nearly all postings, and are kept block by block with each block's maximum. A
 query's weights times those maxima, plus the best that the rare terms give in the block, bound the
-score of every row in it. So the most promising blocks are read, and then only those that can beat the
+score of every row in it. The most promising blocks are read, and then only those that can beat the
 k-th best score (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
 Queries are answered together, so that one product reads a block for all that need it.
 """

@@ -84,8 +84,8 @@ def _lowest_connected(pairs: np.ndarray, nodes: int) -> np.ndarray:
 def pivot_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct ``fingerprint`` values within ``radius``.
 
-    Each task joins up the pairs that it verifies, so the links have the components of all close
-    pairs, but a fingerprint gives at most one link for each tile that it lies in.
+    Each close pair belongs to one tile, and a task joins up its pairs. The links thus have the
+    components of all close pairs, but a fingerprint gives at most one for each tile that it is in.
     """
     keys = [mask_of(blocks) for blocks in key_choices(radius, fingerprints.count())]
     families = pivot_families(keys)
@@ -99,12 +99,14 @@ def pivot_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE_RO
         distances = np.bitwise_count(bits[:, None] ^ pivots).astype(np.int8)
         close = []
         for left, right in tiles.pairs():
-            pairs = np.column_stack([node_of[left], node_of[right]])
             for stage in stages:
-                gaps = np.abs(distances[pairs[:, 0], stage] - distances[pairs[:, 1], stage])
-                pairs = pairs[gaps.max(axis=1) <= radius]
-            close.append(pairs[np.bitwise_count(bits[pairs[:, 0]] ^ bits[pairs[:, 1]]) <= radius])
-        roots = nodes[_lowest_connected(np.concatenate(close), len(nodes))]
+                gaps = np.abs(distances[node_of[left], stage] - distances[node_of[right], stage])
+                survives = gaps.max(axis=1) <= radius
+                left, right = left[survives], right[survives]
+            verified = np.bitwise_count(bits[node_of[left]] ^ bits[node_of[right]]) <= radius
+            close.append(np.column_stack([left[verified], right[verified]]))
+        pairs = np.concatenate(close)
+        roots = nodes[_lowest_connected(node_of[pairs[tiles.answers_for(*pairs.T)]], len(nodes))]
         return pa.record_batch({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
 
     distances = F.transform("pivots", lambda pivot: hamming(F.col("fingerprint"), pivot))
