@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from housebook.functions.parsing import is_positive
 from housebook.operators.cleaning import counted_year, is_complete, known_year, parsed
 from housebook.operators.duplicates import has_usable_id
-from housebook.operators.joins import join_lookup, near_keys
+from housebook.operators.joins import join_lookup, join_written, near_keys
 from housebook.operators.ordering import with_previous
 from housebook.operators.publishing import raw_has_negative_value, raw_year_is_published
 from housebook.sources.scratch import materialize
@@ -123,13 +123,18 @@ def area_readings(changes: DataFrame) -> DataFrame:
     return readings.where(is_positive(F.col("square")))
 
 
-def _to_compare(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _to_compare(history: DataFrame, recent: DataFrame, depth: int, arrived: DataFrame) -> DataFrame:
     """Per building with new readings: all from the earliest new one on, and the last before it."""
     moment = F.struct(*CHANGE_ORDER)
     earliest = arrived.groupBy("house_id").agg(F.min(moment).alias("since"))
     flat = earliest.select("house_id", "since.*").toDF("house_id", "since_at", "since_id")
     since = F.struct(F.col("since_at").alias("changed_at"), F.col("since_id").alias("change_id"))
-    related = join_lookup(near_keys(history, arrived, "house_id"), flat, ["house_id"])
+    related = join_lookup(recent, flat, ["house_id"])
+    overtaken = related.where(moment >= since).groupBy(flat.columns).count()
+    overtaken = materialize(overtaken.where(F.col("count") == depth).drop("count"))
+    if not overtaken.isEmpty():
+        older = join_written(near_keys(history, overtaken, "house_id"), overtaken, ["house_id"])
+        related = related.unionByName(older)
     anchors = (
         related.where(moment < since)
         .groupBy("house_id")
@@ -140,13 +145,17 @@ def _to_compare(history: DataFrame, arrived: DataFrame) -> DataFrame:
     return later.unionByName(arrived).distinct().unionByName(anchors)
 
 
-def find_jumps(history: DataFrame, arrived: DataFrame, factor: float = 2) -> DataFrame:
+def find_jumps(
+    history: DataFrame, recent: DataFrame, depth: int, arrived: DataFrame, factor: float = 2
+) -> DataFrame:
     """Compare newly arrived ``area_readings``, and the known ones that they may precede.
 
     Each comes with its predecessor, and with ``is_jump`` if its area is at least ``factor`` times
-    greater or smaller. A building's first reading is left out.
+    greater or smaller. A building's first reading is left out. ``recent`` holds up to ``depth``
+    newest readings of the buildings concerned; the ``history`` is read only for those whose new
+    reading is older than all of that many.
     """
-    readings = materialize(_to_compare(history, arrived))
+    readings = materialize(_to_compare(history, recent, depth, arrived))
     linked = with_previous(readings, ["house_id"], CHANGE_ORDER, ["square"])
     square, previous = F.col("square"), F.col("previous.square")
     return linked.where(F.col("previous").isNotNull()).select(

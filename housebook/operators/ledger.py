@@ -2,7 +2,7 @@
 
 An entry has a ``house_key``, a ``decade``, a signed ``building_count``, and the time and number of
 the change that posted it. The report is the sum of the entries, so it can follow corrections by
-adding up new entries alone. The ledger is narrow, and grows with the ids rather than the rows.
+adding up new entries alone. Only an id's standing entries are needed to correct it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from housebook.functions.parsing import decade
 from housebook.operators.changes import CHANGE_ORDER, effective_changes, is_upsert, latest_changes
 from housebook.operators.cleaning import counted_year, drop_incomplete, is_complete, parsed
-from housebook.operators.joins import join_written, near_keys
 from housebook.operators.reports import count_by
-from housebook.sources.scratch import materialize
 
 
 def _decade() -> Column:
@@ -26,47 +24,30 @@ def opening_entries(raw: DataFrame) -> DataFrame:
         drop_incomplete(raw),
         parsed("house_id").alias("house_key"),
         F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"),
+        F.lit(0).cast("long").alias("change_id"),
         _decade().alias("decade"),
     )
 
 
-def balances(entries: DataFrame) -> DataFrame:
-    """The same ledger with one entry per id and decade, stamped with its latest change."""
-    totals = entries.groupBy("house_key", "decade").agg(
-        F.max(F.struct(*CHANGE_ORDER)).alias("last"),
-        F.sum("building_count").alias("building_count"),
-    )
-    return totals.select("house_key", "last.*", "decade", "building_count")
+def change_entries(changes: DataFrame) -> DataFrame:
+    """What each effective change leaves standing: its record, if it has one that counts."""
+    counts = (is_upsert() & is_complete()).cast("long").alias("building_count")
+    own = _decade().alias("decade"), counts
+    return effective_changes(changes).select("house_key", *CHANGE_ORDER, *own)
 
 
-def _accounts(ledger: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per key, when it was ``last_posted`` and the ``reversals`` that would bring it to zero."""
-    nearby = near_keys(ledger, keys, "house_key")
-    touched = balances(join_written(nearby, keys, ["house_key"], "left_semi"))
-    balance = F.col("building_count")
-    # An id has at most one balance per decade, however many rows it has.
-    reversal = F.when(balance != 0, F.struct("decade", (-balance).alias("building_count")))
-    return touched.groupBy("house_key").agg(
+def correcting_entries(standing: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per id, its latest arrived entry and the reversal of its standing ones, if that is newer."""
+    reversal = F.struct("decade", (-F.col("building_count")).alias("building_count"))
+    # An id has at most one standing entry per decade, however many rows it has.
+    accounts = standing.groupBy("house_key").agg(
         F.collect_list(reversal).alias("reversals"),
         F.max(F.struct(*CHANGE_ORDER)).alias("last_posted"),
     )
-
-
-def correcting_entries(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entries that apply the changes; those older than an id's last posting give none.
-
-    A change reverses its id's balance and posts its own record. A deletion or an incomplete record
-    is posted to a null decade, which keeps its time on record.
-    """
-    counted_in = F.when(is_upsert() & is_complete(), _decade()).alias("decade")
-    narrow = effective_changes(changes).select("house_key", *CHANGE_ORDER, counted_in)
-    latest = materialize(latest_changes(narrow))
-    accounts = latest.join(_accounts(ledger, latest.select("house_key")), "house_key", "left")
     is_newer = F.coalesce(F.struct(*CHANGE_ORDER) > F.col("last_posted"), F.lit(True))
-    own = F.array(F.struct("decade", F.lit(1).cast("long").alias("building_count")))
-    entries = F.inline(F.coalesce(F.concat("reversals", own), own))
-    return accounts.where(is_newer).select("house_key", *CHANGE_ORDER, entries)
+    own = F.array(F.struct("decade", "building_count"))
+    newer = latest_changes(arrived).join(accounts, "house_key", "left").where(is_newer)
+    return newer.select(F.inline(F.coalesce(F.concat("reversals", own), own)))
 
 
 def add_up(entries: DataFrame) -> DataFrame:

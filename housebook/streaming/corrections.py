@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from housebook.operators import changes as feed
 from housebook.operators import ledger
-from housebook.operators.ordering import sort_evenly
 from housebook.schema import REGISTER_COLUMNS
 from housebook.session import concurrently
 from housebook.sources.scratch import materialize
 from housebook.sources.store import Store, Update
+from housebook.streaming.recall import with_recalled
 from housebook.streaming.sink import (
     AVAILABLE_NOW,
     KeyedTable,
@@ -35,6 +35,9 @@ AREA_JUMPS = KeyedTable("area_jumps", key="change_id")
 DECADE_LEDGER = "decade_ledger"
 DECADE_REPORT = "decade_histogram"
 
+# A change may arrive behind this many newer ones of its building before the table has to be read.
+RECENT_READINGS = 16
+
 
 def clean_changes(
     changes: DataFrame, store: Store, trigger: Trigger = AVAILABLE_NOW
@@ -96,30 +99,28 @@ def alert_area_jumps(
     """Keep ``AREA_JUMPS`` current: changes that at least double or halve a building's area.
 
     A late change that falls between two others withdraws or corrects the alert of the later one.
-    Readings are kept in a table, not in per-building state, which one busy building would overflow.
+    The state holds each building's newest readings. All of them, which for a busy building would
+    overflow it, are kept in a table that only a very late change needs.
     """
     readings = feed.area_readings(changes)
 
     def write_batch(batch: DataFrame, update: Update) -> None:
         history = update.read(AREA_READINGS)
+        rows, is_recalled = materialize(batch), F.col("recalled")
+        recent, new = (rows.where(side).drop("recalled") for side in (is_recalled, ~is_recalled))
         arrived = append_folding(
-            update, AREA_READINGS, batch.distinct(), DataFrame.distinct, "house_id"
+            update, AREA_READINGS, new.distinct(), DataFrame.distinct, "house_id"
         )
-        AREA_JUMPS.upsert(update, feed.find_jumps(history, arrived), deleted=~F.col("is_jump"))
+        jumps = feed.find_jumps(history, recent, update.notes["recent_readings"], arrived)
+        AREA_JUMPS.upsert(update, jumps, deleted=~F.col("is_jump"))
 
     with store.update() as update:
         update.create(AREA_READINGS, readings.schema)
         alert = StructType(list(readings.schema.fields)).add("previous_change_id", "long")
         AREA_JUMPS.create(update, alert.add("previous_square", "double"))
-    return start_stream(readings, store, write_batch, trigger)
-
-
-def _post(update: Update, entries: DataFrame) -> None:
-    """Append entries to the ledger and add them to the report."""
-    posted = append_folding(update, DECADE_LEDGER, entries, ledger.balances, "house_key")
-    if DECADE_REPORT in update:
-        posted = posted.unionByName(update.read(DECADE_REPORT), allowMissingColumns=True)
-    update.replace(DECADE_REPORT, ledger.add_up(posted))
+        # The state keeps the depth with which it began.
+        depth = update.notes.setdefault("recent_readings", RECENT_READINGS)
+    return start_stream(with_recalled(readings, "house_id", depth), store, write_batch, trigger)
 
 
 def track_decades(
@@ -127,13 +128,21 @@ def track_decades(
 ) -> StreamingQuery:
     """Keep ``DECADE_REPORT`` equal to the report on ``raw`` with the corrections applied.
 
-    ``raw`` is read only once, to open the ledger when the store is new.
+    ``raw`` is read only once, to open the ledger when the store is new. The first micro-batch takes
+    the ledger into the state, and no later one reads a table but the report itself.
     """
 
     def write_batch(batch: DataFrame, update: Update) -> None:
-        _post(update, ledger.correcting_entries(update.read(DECADE_LEDGER), batch))
+        rows, stands = materialize(batch), F.col("recalled") | F.col("changed_at").isNull()
+        posted = ledger.correcting_entries(rows.where(stands), rows.where(~stands))
+        update.replace(DECADE_REPORT, ledger.add_up(posted.union(update.read(DECADE_REPORT))))
 
     with store.update() as update:
         if DECADE_LEDGER not in update:
-            _post(update, sort_evenly(ledger.opening_entries(raw), "house_key"))
-    return start_stream(changes, store, write_batch, trigger)
+            update.replace(DECADE_LEDGER, ledger.opening_entries(raw))
+            update.replace(DECADE_REPORT, ledger.add_up(update.read(DECADE_LEDGER)))
+    (part,) = update.parts(DECADE_LEDGER)
+    reader = store.spark.readStream.schema(update.read(DECADE_LEDGER).schema)
+    opening = reader.parquet(store.root.path_of(part)).where(F.col("house_key") > 0)
+    entries = opening.union(ledger.change_entries(changes))
+    return start_stream(with_recalled(entries, "house_key", 1), store, write_batch, trigger)

@@ -114,6 +114,7 @@ def test_side_outputs(spark, awkward_dir, tmp_path):
 )
 def test_a_stream_goes_on_from_folded_tables(spark, tmp_path, monkeypatch, name, table):
     monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 1)
+    monkeypatch.setattr(corrections, "RECENT_READINGS", 2)
     tables, data_dir, output_dir = awkward.tables(seed=3), tmp_path / "data", str(tmp_path / "out")
     add_file(data_dir, "houses_raw", tables["houses_raw"])
     for wave in range(3):
@@ -123,6 +124,30 @@ def test_a_stream_goes_on_from_folded_tables(spark, tmp_path, monkeypatch, name,
     assert len(Store(spark, output_dir).current().parts(table)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_decade_histogram", corrections.DECADE_LEDGER),
+        ("stream_area_jumps", corrections.AREA_READINGS),
+    ],
+)
+def test_scattered_and_late_changes_read_nothing_of_the_history(spark, tmp_path, name, table):
+    def edits(minute: int, ids: range, **fields: str) -> list[dict]:
+        return [edit(minute * 9000 + n, minute, "") | house(house_id=str(n), **fields) for n in ids]
+
+    data_dir, output_dir, ids = tmp_path / "data", tmp_path / "out", range(1, 9000, 30)
+    add_file(data_dir, "houses_raw", [house(house_id=str(n)) for n in ids])
+    add_file(data_dir, "house_changes", edits(10, ids[::2], maintenance_year="1999"))
+    QUERIES[name](spark, str(data_dir), str(output_dir))
+    # The stored history is corrupted on purpose, so that any read of it would fail.
+    for file in (output_dir / table).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    late, new = edits(5, ids[::5], square="10"), edits(20, ids[::3], square="500")
+    add_file(data_dir, "house_changes", late + new)
+    result = QUERIES[name](spark, str(data_dir), str(output_dir))
+    assert_matches_sql(result, data_dir, specification(name))
+
+
 def test_a_keyed_table_is_folded_without_changing(spark, monkeypatch):
     monkeypatch.setattr("housebook.sources.store.MAX_PARTS", 2)
     store, table = Store(spark), KeyedTable("letters", key="id")
