@@ -144,8 +144,8 @@ def database_refresh(
     The database is chosen as for ``database_bulk_load``.
     """
     store, source = Store(spark, output_dir), table_path(data_dir, "house_files")
-    with opened_database(spark, database) as opened:
-        refresh.refresh(spark, source, store.root.path, "delivery", opened, table)
+    opening = opened_database(spark, database)
+    refresh.refresh(spark, source, store.root.path, "delivery", opening, table)
     return store.read(refresh.DATABASE_ANSWERS)
 
 
