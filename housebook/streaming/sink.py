@@ -1,16 +1,16 @@
 """Writing a stream to a store exactly once, and tables in which rows are replaced by key."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from housebook.operators.ordering import sort_evenly
-from housebook.session import default_settings
 from housebook.sources.scratch import temporary_files
 from housebook.sources.store import Store, Update, Version
 
@@ -36,6 +36,19 @@ _PLAIN_RENAMES = {
 }
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start_stream(
     rows: DataFrame,
     store: Store,
@@ -60,7 +73,7 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
     settings = _STATE_ON_DISK | (_PLAIN_RENAMES if store.root.is_mounted() else {})
-    with default_settings(rows.sparkSession, settings):
+    with _defaults(rows.sparkSession, settings):
         return writer.option("checkpointLocation", store.root.path_of("_checkpoint")).start()
 
 
