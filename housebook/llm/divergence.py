@@ -34,7 +34,7 @@ _GROUP = ["lang", "source"]
 _CELL = [*_GROUP, "count", "lang_count"]
 _LETTERS_ONLY = spacing_table()
 # A task hands on its counts whenever it holds this many.
-_HELD_COUNTS = 500_000
+_HELD_COUNTS = 1_000_000
 
 
 def _share(count: Column, total: Column) -> Column:
@@ -76,23 +76,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tally(documents: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """The positive counts of the kept terms in each group, and the totals of every group.
 
-    The vocabulary is settled first, so the many rare terms are never shuffled by source.
+    The tasks' counts are shuffled once, by term. That settles the groups' counts and the
+    vocabulary together, and leaves a term no more rows than its language has sources.
     """
     named = [text_or_empty(name).alias(name) for name in _GROUP]
     texts = documents.select(*named, text_or_empty().cast("binary").alias("data"))
     returns = "lang string, source string, term binary, count long, documents long"
-    partial = materialize(texts.mapInArrow(_count_terms, returns))
-    vocabulary = materialize(
-        partial.groupBy("lang", "term")
-        .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= min_documents)
-        .drop("documents")
+    partial = texts.mapInArrow(_count_terms, returns).repartition("term", "lang")
+    of_term = Window.partitionBy("term", "lang")
+    summed = partial.groupBy("term", *_GROUP).agg(
+        F.sum("count").alias("count"), F.sum("documents").alias("documents")
     )
-    kept = join_written(partial, vocabulary, ["lang", "term"])
-    counts = kept.groupBy(*_GROUP, "term", "lang_count").agg(F.sum("count").alias("count"))
-    counts = materialize(counts)
-
-    languages = vocabulary.groupBy("lang").agg(
+    in_language = {
+        "lang_count": F.sum("count").over(of_term),
+        "documents": F.sum("documents").over(of_term),
+        "is_first": F.col("source") == F.min("source").over(of_term),
+    }
+    kept = summed.withColumns(in_language).where(F.col("documents") >= min_documents)
+    counts = materialize(kept.drop("documents"))
+
+    languages = counts.where("is_first").groupBy("lang")
+    languages = languages.agg(
         F.count("*").alias("vocabulary"), F.sum("lang_count").alias("lang_total")
     )
     occurring = documents.select(*named, F.lit(0).alias("count"))
