@@ -125,16 +125,10 @@ def test_the_threshold_is_exact(spark, monkeypatch):
     assert [row.component_id for row in found.collect()] == [0, 0, 2, 3, 4, 4]
 
 
-CROWDS = {
-    "near copies": (lambda n: edited(prose(1, 300), n, n % 4), 1),
-    "a common passage": (lambda n: f"{prose(1, 100)} {prose(n + 2, 35)}", 3000),
-    "a filled-in form": (lambda n: prose(1, 100) + "".join(f" {n}.{i}" for i in range(15)), 3000),
-}
-
-
-@pytest.mark.parametrize("kind", CROWDS)
-def test_a_crowd_takes_about_one_visit_a_text(spark, monkeypatch, kind):
-    text_of, groups = CROWDS[kind]
+def test_crowds_take_at_most_about_one_visit_a_text(spark, monkeypatch):
+    near_copies = [edited(prose(-1, 300), n, n % 4) for n in range(3000)]
+    with_one_passage = [f"{prose(0, 100, 'bb')} {prose(n + 2, 35)}" for n in range(3000)]
+    forms = [prose(0, 100, "cc") + "".join(f" {n}.{i}" for i in range(15)) for n in range(3000)]
     links, visits = minhash_dedup._links, []
 
     def counting(planned, *rest):
@@ -142,9 +136,10 @@ def test_a_crowd_takes_about_one_visit_a_text(spark, monkeypatch, kind):
         return links(planned, *rest)
 
     monkeypatch.setattr(minhash_dedup, "_links", counting)
-    found = similar_groups(table(spark, ((n, text_of(n)) for n in range(3000))), FOUR_WORDS)
-    assert found.where("kept").count() == groups
-    assert sum(visits) < 3100
+    texts = near_copies + with_one_passage + forms
+    found = similar_groups(table(spark, enumerate(texts)), FOUR_WORDS)
+    assert found.where("kept").count() == 1 + 3000 + 3000
+    assert sum(visits) < len(texts)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from housebook.llm import queries
-from tests.llm.corpus import ordered
 from tests.test_lost_executors import losing_shuffle_output, rerun_stages
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,12 @@ def test_lines_add_up_to_their_documents(spark, register_dir, documents, tokeniz
     assert sorted(totals) == [(doc_id, n, n) for doc_id, n in sorted(counts.items())]
 
 
+def reversed_revisions(spark, data_dir):
+    documents = queries.read_corpus_table(spark, data_dir)
+    revisions = documents.selectExpr("*", "reverse(text) AS edited", "doc_id + 1 AS next_id")
+    return queries.revision_fingerprints(revisions)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -65,11 +71,19 @@ def test_lines_add_up_to_their_documents(spark, register_dir, documents, tokeniz
         queries.packed_batches,
         queries.archived_pages,
         queries.shuffled_shards,
+        queries.benchmark_leaks,
+        queries.toxicity_scores,
+        queries.document_likelihoods,
+        queries.document_languages,
+        queries.source_divergence,
+        queries.benchmark_like_draw,
+        queries.similar_document_groups,
+        reversed_revisions,
     ],
 )
 def test_lost_shuffles_change_nothing(spark, register_dir, configure, many_partitions, query):
-    expected = ordered(query(spark, register_dir).collect())
+    expected = query(spark, register_dir).collect()
     configure({"spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism + 1})
     with losing_shuffle_output(spark) as struck:
-        assert ordered(query(spark, register_dir).collect()) == expected
+        assert_same_rows(query(spark, register_dir).collect(), expected)
     assert rerun_stages(spark, struck) > 0
