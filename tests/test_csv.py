@@ -159,6 +159,13 @@ def test_only_the_pieces_of_large_files_leave_their_task(spark, many_partitions,
         assert len({parser for file_id, _, parser, _ in pieces if file_id == 2}) > 1
 
 
+def test_a_delivery_of_only_large_files_is_read(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "PIECE_LENGTH", 10)
+    delivered = files(spark, little_endian("house_id\n" + "1\n" * 50 + "2.5\n"))
+    assert tuples(infer_types(delivered)) == [(1, 1, "house_id", "double")]
+    assert audit_files(delivered).first().record_count == 51
+
+
 @pytest.mark.parametrize("options", [{"sep": '"'}, {"sep": ";;"}, {"encoding": "made-up"}])
 def test_an_impossible_format_is_refused(options):
     with pytest.raises((ValueError, LookupError)):
