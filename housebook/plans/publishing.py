@@ -105,7 +105,8 @@ def database_bulk_load(
     """
     houses = publishing.publishable(clean_rows(spark, data_dir))
     with opened_database(spark, database) as opened:
-        return materialize(load_table(houses, opened, table))
+        stored = load_table(houses, opened, table)
+        return materialize(stored) if opened.is_temporary else stored
 
 
 def database_sql(

@@ -78,6 +78,7 @@ class Database:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    is_temporary: bool = False
 
     @property
     def dialect(self) -> Dialect:
@@ -177,7 +178,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:{place}"
     try:
         _tell_derby(spark, url, "create")
-        yield Database(url)
+        yield Database(url, is_temporary=True)
     finally:
         # Derby confirms that it has stopped by refusing the connection.
         with suppress(Py4JJavaError):
