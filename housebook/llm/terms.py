@@ -1,5 +1,6 @@
 """The terms of a text: its lower-cased words and word beginnings, known by their 64-bit hashes."""
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,17 @@ STEM_LENGTH = 5
 
 # Odd multipliers that spread their input over all bits, from the SplitMix64 generator.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_IS_IN_WORD = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The distinct ``hashes`` in ascending order, their ``counts``, and where the text has each."""
+    """The distinct ``hashes`` in ascending order, and their ``counts``."""
 
     hashes: np.ndarray
     counts: np.ndarray
     _text: str
+    _occurring: np.ndarray
     _starts: np.ndarray
     _ends: np.ndarray
 
@@ -30,7 +33,7 @@ class Terms:
         """
         text = f" {text.lower()} "
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        in_word = np.strings.isalnum(codes.view("<U1"))
+        in_word = _IS_IN_WORD.take(codes)
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         word_start = np.zeros(len(codes), int)
         word_start[starts] = starts
@@ -43,16 +46,17 @@ class Terms:
 
         stems = starts[ends - starts >= STEM_LENGTH]
         of_stems = ~(sums[stems + STEM_LENGTH - 1] - sums[stems - 1])
-        hashes = np.concatenate([sums[ends - 1] - sums[starts - 1], of_stems])
-        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        # A word beginning is told from a word by having no end.
-        starts, ends = np.concatenate([starts, stems]), np.concatenate([ends, 0 * stems])
-        return cls(hashes, counts, text, starts[first], ends[first])
+        occurring = np.concatenate([sums[ends - 1] - sums[starts - 1], of_stems])
+        hashes, counts = np.unique(occurring, return_counts=True)
+        return cls(hashes, counts, text, occurring, np.concatenate([starts, stems]), ends)
 
     def name(self, place: int) -> str:
         """The term at this place of ``hashes``; a word beginning ends in '*'."""
-        start, end = self._starts[place], self._ends[place]
-        return self._text[start:end] if end else f"{self._text[start : start + STEM_LENGTH]}*"
+        first = (self._occurring == self.hashes[place]).argmax()
+        start = self._starts[first]
+        if first < len(self._ends):
+            return self._text[start : self._ends[first]]
+        return f"{self._text[start : start + STEM_LENGTH]}*"
 
     def found_in(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the shared terms in a sorted vocabulary of hashes, and in ``hashes``."""
