@@ -1,15 +1,54 @@
 """Python steps over Arrow batches, holding no more than a batch at a time."""
 
+import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def with_small_batches(rows: DataFrame, size: str = "4m") -> DataFrame:
+    """The rows in a session like their own, but one that sends Python batches of this size.
+
+    Every Python worker keeps the memory of the largest batch that it has seen. The rows' own
+    session is never changed, and if it has chosen a size, the rows stay in it.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    if BATCH_SETTING in (settings := spark.conf.getAll):
+        return rows
+    sibling = spark.newSession()
+    for name, value in [*(settings.items() - sibling.conf.getAll.items()), (BATCH_SETTING, size)]:
+        sibling.conf.set(name, value)
+    rows.select("*", F.lit(0).alias(view)).createGlobalTempView(view)
+    try:
+        return sibling.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        # Dropping a view uncaches the same plan. The spare column keeps that from the caller's.
+        spark.catalog.dropGlobalTempView(view)
+
+
+class Shared:
+    """A model of bounded size, whose arrays a Python worker holds once for all its tasks."""
+
+    def __init__(self, spark: SparkSession, model: object):
+        arrays = []
+        self._outline = cloudpickle.dumps(model, protocol=5, buffer_callback=arrays.append)
+        self._arrays = spark.sparkContext.broadcast([array.raw().tobytes() for array in arrays])
+
+    @cached_property
+    def model(self):
+        return pickle.loads(self._outline, buffers=self._arrays.value)
+
 
 def per_row(function: Callable, returns: str, *columns: Column) -> Column:
     """A column of ``function`` applied to each row's values, of the SQL type ``returns``."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housebook.llm.batches import each_row, per_chunk, per_row
+from housebook.llm.batches import Shared, each_row, per_chunk, per_row
 from housebook.llm.block_max import BlockMaxIndex, Vector
 from housebook.llm.calibration import fit_sigmoid, sigmoid
 from housebook.llm.rows import bounded_sample, text_or_empty, with_fields
@@ -169,7 +169,12 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     clean, toxic = np.bincount(model.labels, minlength=2)
     if not clean or not toxic:
         return replace(model, calibration=np.array([np.log((toxic + 0.5) / (clean + 1)), 0, 0]))
-    votes = per_chunk(model.votes_of_others, "array<double>", F.col("doc_id"), F.col("text"))
+    shared = Shared(examples.sparkSession, model)
+
+    def votes_of_others(ids: list[int], texts: list[str]) -> Iterator[np.ndarray]:
+        return shared.model.votes_of_others(ids, texts)
+
+    votes = per_chunk(votes_of_others, "array<double>", F.col("doc_id"), F.col("text"))
     scores, labels = map(np.array, zip(*sorted(examples.select(votes, "toxic").collect())))
     return replace(model, calibration=fit_sigmoid(scores, labels, _EXPECTED_SLOPES))
 
@@ -208,15 +213,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     verdict = """struct<score: double, predicted: int, markers: array<string>,
         evidence: array<struct<example_id: long, cosine: double, toxic: int>>>"""
-    return with_fields(documents, per_chunk(model.judge, verdict, text_or_empty()))
+    shared = Shared(documents.sparkSession, model)
+
+    def judge(texts: list[str]) -> Iterator[tuple]:
+        return shared.model.judge(texts)
+
+    return with_fields(documents, per_chunk(judge, verdict, text_or_empty()))
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold."""
+    shared = Shared(documents.sparkSession, model)
 
     def scores(texts: list[str]) -> Iterator[float]:
-        return (verdict[0] for verdict in model.judge(texts))
+        return (verdict[0] for verdict in shared.model.judge(texts))
 
     return documents.where(per_chunk(scores, "double", text_or_empty()) < threshold)

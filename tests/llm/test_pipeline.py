@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from housebook.llm.batches import BATCH_SETTING, with_small_batches
 from tests.llm import corpus
 from tests.llm.corpus import insulting, prose, table
 from tests.llm.test_classifiers import LABEL
@@ -51,10 +52,20 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, tokenizer):
 def test_the_whole_run(spark, tmp_path, documents, kept):
     batches = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents))
     assert {row.doc_id for row in batches.collect()} == kept
-    assert all(spark.conf.get(name, None) is None for name in corpus_pipeline.SMALL_BATCHES)
+    assert batches.sparkSession is spark and BATCH_SETTING not in spark.conf.getAll
 
 
 def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark, caplog):
     unlabelled = table(spark, [row[:2] for row in CLEAN[:5]])
     assert corpus_pipeline.keep_identified_languages(spark, unlabelled, "").count() == 5
     assert "no document has a language" in caplog.text
+
+
+def test_small_batches_change_nothing_of_the_callers(spark):
+    docs, settings = table(spark, CLEAN[:5]).cache(), spark.conf.getAll
+    moved = with_small_batches(docs)
+    assert corpus.ordered(moved.collect()) == corpus.ordered(CLEAN[:5])
+    assert moved.sparkSession.conf.getAll == {**settings, BATCH_SETTING: "4m"}
+    assert spark.conf.getAll == settings and spark.active().conf.getAll == settings
+    assert docs.storageLevel.useMemory and with_small_batches(moved) is moved
+    docs.unpersist()
