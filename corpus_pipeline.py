@@ -2,53 +2,33 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return their input's own columns, and the rows that they keep are unchanged. No rows give
-no rows.
+no rows. No stage changes a setting of the caller's session.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
 import logging
-from collections.abc import Callable
-from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from housebook.llm import decontamination, language, near_duplicates, packing, toxicity
+from housebook.llm.batches import with_small_batches
 from housebook.llm.queries import CLASSIFIER_FOLDS, default_tokenizer, read_corpus_table
 from housebook.llm.rows import is_held_out
-from housebook.session import build_session, default_settings
-from housebook.sources.scratch import materialize_alone
+from housebook.session import build_session
+from housebook.sources.scratch import materialize, materialize_alone
 
 logger = logging.getLogger(__name__)
 
-# Every Python worker keeps the memory of the largest batch of texts that it has seen.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
-
-def written(stage: Stage) -> Stage:
-    """Make a stage write its result as Parquet and return it as reread.
-
-    Its other scratch tables are then removed, and the session's settings are as they were.
-    """
-
-    @wraps(stage)
-    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with default_settings(spark, SMALL_BATCHES):
-            return materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-
-    return run_stage
-
-
-@written
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one language.
 
     The languages are learned from the documents' own ``lang``; a row whose ``lang`` is null is
     judged like any other. If no row has a language to learn from, all are kept, with a warning.
     """
+    docs = with_small_batches(docs)
     model = language.train_identifier(docs.where(~is_held_out(CLASSIFIER_FOLDS)))
     if not model.languages:
         logger.warning("no document has a language to learn from, so none is judged by language")
@@ -56,26 +36,25 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return language.drop_unidentified(docs, model)
 
 
-@written
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are likely toxic by the folder's ``labels``.
 
     Null and empty texts are near no example and stay, as does everything without labels.
     """
+    docs = with_small_batches(docs)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out(CLASSIFIER_FOLDS))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
 
 
-@written
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once even if its row is repeated.
 
     Null and empty texts form one group.
     """
+    docs = with_small_batches(docs)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-@written
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold an item of the folder's ``benchmark``; null and empty ones hold none."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
@@ -83,8 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deal all token ids into batches. A long text has several parts, an empty one its end id."""
-    with default_settings(spark, SMALL_BATCHES):
-        return packing.pack_documents(docs, default_tokenizer())
+    return packing.pack_documents(with_small_batches(docs), default_tokenizer())
 
 
 STAGES = [
@@ -102,12 +80,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only the last table outlives the run, until the application ends.
     """
 
-    def all_stages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        for _, stage in STAGES:
-            docs = stage(spark, docs, sf_dir)
-        return docs
+    def last_stage() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir)
+        for _, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
 
-    return written(all_stages)(spark, read_corpus_table(spark, sf_dir), sf_dir)
+    return materialize_alone(spark, last_stage)
 
 
 if __name__ == "__main__":
