@@ -43,7 +43,7 @@ class Shared:
     def __init__(self, spark: SparkSession, model: object):
         arrays = []
         self._outline = cloudpickle.dumps(model, protocol=5, buffer_callback=arrays.append)
-        self._arrays = spark.sparkContext.broadcast([array.raw().tobytes() for array in arrays])
+        self._arrays = spark.sparkContext.broadcast(arrays)
 
     @cached_property
     def model(self):
