@@ -32,7 +32,8 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 def _database(arguments: argparse.Namespace) -> Database | None:
     file = arguments.jdbc_properties
     properties = json.loads(file.read_text()) if file else {}
-    return Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
+    limits = {"connections": arguments.jdbc_connections, "slice_rows": arguments.jdbc_slice_rows}
+    return Database(arguments.jdbc_url, properties, **limits) if arguments.jdbc_url else None
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -108,6 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--sep", default=CsvFormat.sep, help="the character between fields")
     login = argparse.ArgumentParser(add_help=False)
     login.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, …")
+    login.add_argument("--jdbc-connections", type=int, default=Database.connections)
+    login.add_argument(
+        "--jdbc-slice-rows", type=int, default=Database.slice_rows, help="rows to a transaction"
+    )
 
     daily = commands.add_parser("refresh", parents=[files, login], help="run the daily job")
     formats = "; ".join(f"{name}: {meaning}" for name, meaning in SOURCE_FORMATS.items())

@@ -73,12 +73,16 @@ DIALECTS = {
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its properties (``user``, ``password``, …) and the connections a job may hold."""
+    """A JDBC URL, its properties (``user``, ``password``, …) and the connections a job may hold.
+
+    A load commits about ``slice_rows`` rows at most in one transaction.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     is_temporary: bool = False
+    slice_rows: int = 1_000_000
 
     @property
     def dialect(self) -> Dialect:

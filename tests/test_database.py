@@ -1,6 +1,10 @@
 """Loading the published table into a database; the tests use one inside their own process."""
 
 import sys
+import time
+from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +17,10 @@ from housebook.jobs.runlog import past_runs
 from housebook.operators.cleaning import clean
 from housebook.operators.publishing import publishable
 from housebook.schema import REGISTER_COLUMNS
+from housebook.session import concurrently
 from housebook.sources import database as sink
 from housebook.sources.database import StagedTable, query_database
-from housebook.sources.jdbc import embedded_database
+from housebook.sources.jdbc import connect, embedded_database
 from housebook.sources.store import Store, Update
 from tests.awkward import csv_text, delivery, little_endian
 from tests.support import add_file, assert_same_rows, frame, house, tuples
@@ -64,6 +69,65 @@ def test_a_task_rerun_after_its_commit_costs_no_second_load(spark, database, twi
     assert query_database(spark, database, "SELECT * FROM rerun").columns == list(REGISTER_COLUMNS)
 
 
+def kill_the_waiting_task(spark, locking) -> None:
+    """A made-up fault: a task that waits for a lock is killed, and notices after its commit."""
+    context, deadline = spark.sparkContext._jsc.sc(), time.monotonic() + 120
+    waiting = "(SELECT 1 AS one FROM syscs_diag.lock_table WHERE state = 'WAIT') waiting"
+    try:
+        while not locking.count_by(waiting, "one"):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        newest = context.taskScheduler().nextTaskId() - 1
+        assert context.killTaskAttempt(newest, False, "made-up fault")
+    finally:
+        locking._handle.commit()
+
+
+def test_a_task_that_spark_reruns_after_its_commit_repeats_only_its_slice(
+    spark, database, twins, monkeypatch
+):
+    insert, sent, arrived = sink._insert, [], []
+
+    def insert_and_lose_the_second_task(rows, target, table):
+        sent.append(rows.count())
+        with connect(spark, database) as connection:
+            steps = [partial(insert, rows, target, table)]
+            if len(sent) == 2:
+                connection._handle.setAutoCommit(False)
+                connection.execute(f"LOCK TABLE {table} IN SHARE MODE")
+                steps.append(partial(kill_the_waiting_task, spark, connection))
+            concurrently(spark, *steps)
+            connection._handle.setAutoCommit(True)
+            arrived[:] = [n for _, n in sorted(connection.count_by(table, sink._STAMP).items())]
+
+    monkeypatch.setattr(sink, "_insert", insert_and_lose_the_second_task)
+    # With no job beside the load, the newest task is the one that waits.
+    monkeypatch.setattr(sink, "_even_cuts", lambda *_: [])
+    stored = sink.load_table(twins, replace(database, connections=1, slice_rows=100), "struck")
+    assert_same_rows(tuples(stored), tuples(twins))
+    first, second = sent
+    assert arrived == [first, second, second]
+
+
+def test_a_large_load_is_sent_and_mended_in_small_slices(database, twins, monkeypatch):
+    insert, sent = sink._insert, []
+
+    def insert_without_one_slice_at_first(rows, *target):
+        sent.append(Counter(row.slice for row in rows.collect()))
+        insert(rows.where("slice <> 3") if len(sent) == 2 else rows, *target)
+
+    monkeypatch.setattr(sink, "_insert", insert_without_one_slice_at_first)
+    stored = sink.load_table(twins, replace(database, connections=2, slice_rows=35), "waves")
+    assert_same_rows(tuples(stored), tuples(twins))
+    assert list(map(sorted, sent)) == [[0, 1], [2, 3], [4, 5], [3]]
+    assert max(size for wave in sent for size in wave.values()) < 2 * 35
+
+
+def test_a_database_that_holds_every_value_refuses_none(spark):
+    rows = published(spark, house(square=repr(sys.float_info.max), region=" " * 40_000))
+    assert sink._in_slices(rows, sink.Database("jdbc:postgresql://localhost/x")).total == 1
+
+
 def test_only_a_slice_without_a_whole_attempt_is_sent_again(database, twins, monkeypatch):
     insert, sent = sink._insert, []
 
