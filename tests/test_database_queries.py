@@ -39,12 +39,28 @@ def test_order_and_odd_column_names_survive(ask):
     assert list(map(tuple, answer.collect())) == [(n, n, 50 + n, 2) for n in range(39, -1, -1)]
 
 
+def test_names_are_spelled_as_in_the_statement_but_not_as_in_its_texts(ask):
+    answer = ask(
+        """SELECT h.*, square + 1 AS NextArea, 1 AS "ONE" /* HOUSE_ID */
+        FROM (SELECT House_Id, region, square FROM houses) h WHERE region <> 'it''s AS REGION'"""
+    )
+    assert answer.columns == ["House_Id", "region", "square", "NextArea", "ONE"]
+
+
 def test_a_large_answer_can_be_read_by_several_tasks(ask):
     answer = ask("SELECT NULLIF(house_id, 7) AS id FROM houses", split_by="id")
     assert_same_rows(tuples(answer), [(None if n == 7 else n,) for n in range(40)])
     assert answer.select(F.spark_partition_id()).distinct().count() == 8
 
 
+def test_the_job_stores_a_large_answer_from_several_tasks(spark, database, tmp_path):
+    rows = published(spark, *(house(house_id=str(n)) for n in range(40)))
+    statements, store = {"ids": "SELECT house_id AS Id FROM spread"}, Store(spark, str(tmp_path))
+    answer = load_and_ask(rows, statements, store, database, "spread", {"ids": "Id"})["ids"]
+    assert sorted(row.Id for row in answer.collect()) == list(range(40))
+    assert len(answer.inputFiles()) == database.connections
+
+
 def test_a_statement_that_is_no_query_is_never_run(ask):
     with pytest.raises(ValueError, match="not a query"):
         ask("DELETE FROM houses")
