@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from housebook.catalog import QUERIES
 from housebook.jobs.joint_commit import finish_interrupted
-from housebook.jobs.publish import HOUSES, Layout
+from housebook.jobs.publish import HOUSES, Layout, update_catalog
 from housebook.jobs.refresh import SOURCE_FORMATS, refresh
 from housebook.jobs.typed_load import load_typed
 from housebook.session import build_session
@@ -66,8 +66,12 @@ def _ask(arguments: argparse.Namespace) -> None:
 
 def _recover(arguments: argparse.Namespace) -> None:
     store = Store(build_session(arguments.master), arguments.target)
-    was_behind = finish_interrupted(store, _database(arguments))
-    print("the database has caught up" if was_behind else "nothing was left unfinished")
+    if database := _database(arguments):
+        was_behind = finish_interrupted(store, database)
+        print("the database has caught up" if was_behind else "nothing was left in the database")
+    if name := Layout.of(store.current()).catalog_name:
+        update_catalog(store)
+        print(f"the catalog table {name} shows the published rows")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -134,9 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--split-by", metavar="COLUMN", help="read ranges of this column side by side")
     ask.set_defaults(command=_ask)
 
-    recover = commands.add_parser("recover", parents=[login], help="finish a killed database load")
+    recover = commands.add_parser("recover", parents=[login], help="finish a killed run's commit")
     recover.add_argument("target")
-    recover.add_argument("jdbc_url")
+    recover.add_argument("jdbc_url", nargs="?", help="the database that the run loaded, if any")
     recover.set_defaults(command=_recover)
 
     run = commands.add_parser("run", parents=[output], help="run a named query on a data folder")
