@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
+from tests.support import assert_matches_sql
 
 
 def spelled_out(text, ngrams=HashedNgrams()) -> tuple[int, list[int]]:
@@ -119,10 +120,11 @@ def test_no_rows_give_no_rows(spark):
     assert resample(table(spark, []), table(spark, enumerate(TARGET))).collect() == []
 
 
-def test_the_query_equals_a_plain_ranking(spark, register_dir):
+def test_the_query_equals_a_plain_ranking_and_its_sql(spark, register_dir):
     documents = pq.read_table(f"{register_dir}/documents.parquet").to_pydict()
     items = pq.read_table(f"{register_dir}/benchmark.parquet")["text"].to_pylist()
     found = queries.benchmark_like_draw(spark, register_dir)
     assert {kind for _, kind in found.dtypes} == {"bigint"}
     rows = list(zip(documents["doc_id"], documents["text"]))
     assert ordered(found.collect()) == plain_ranking(rows, items)
+    assert_matches_sql(found, register_dir, queries.specification("benchmark_like_draw"))
