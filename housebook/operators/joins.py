@@ -36,6 +36,17 @@ def size_in_memory(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def join_shuffled(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join through a shuffle in which hot keys are split. The keys' types must be the same."""
+    # Spark leaves a hot key whole if a later step could reuse the join's partitioning. None can
+    # once it includes a column that is dropped. The hash is also quicker to sort by than text.
+    hashed = unused_name(table, unused_name(rows, "_hash"))
+    left, right = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right.hint("merge"), [hashed, *keys], how).drop(hashed)
+
+
 def join_written(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,11 +58,7 @@ def join_written(
     """
     if size_in_memory(table) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    # Spark leaves a hot key whole if a later step could reuse the join's partitioning. None can
-    # once it includes a column that is dropped. The hash is also quicker to sort by than text.
-    hashed = unused_name(table, unused_name(rows, "_hash"))
-    left, right = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right.hint("merge"), [hashed, *keys], how).drop(hashed)
+    return join_shuffled(rows, table, keys, how)
 
 
 def join_lookup(

@@ -1,8 +1,10 @@
 """Linking addresses that people typed to the buildings of the register.
 
-Both sides are split into standard parts, and only distinct addresses meet, so a building that
-everyone asks about is one row. Typing slips are found without comparing a town's streets pairwise:
-two names one edit apart become equal when at most one character is deleted from each.
+Both sides are split into standard parts, and only distinct typed addresses are looked up, so a
+building that everyone asks about is one row. Typing slips are found among the names of a town's
+streets, each taken once however many houses it has, and without comparing them pairwise: two names
+one edit apart become equal when at most one character is deleted from each. An address is then
+tried under its own street and the similar ones, all in a single join with the buildings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,41 +12,69 @@ from pyspark.sql import functions as F
 
 from housebook.functions import addresses
 from housebook.operators.cleaning import parsed
-from housebook.operators.joins import join_lookup, join_written
+from housebook.operators.joins import join_lookup, join_shuffled
 from housebook.sources.scratch import materialize
 
-# What a complete address has besides its street. Wings must agree too, but may be absent.
-_PLACE_PARTS = ("region", "locality_name", "street_type", "house")
-_ADDRESS = ("place", "street")
+_ADDRESS = ("place", "street", "house")
 
 
 def _located(rows: DataFrame, *kept: str) -> DataFrame:
-    """The kept columns, and the ``place`` and ``street`` of the address; null if incomplete."""
+    """The kept columns and the address, of which at least one part is null if it is incomplete.
+
+    ``place`` is the region, town and street type. ``house`` includes the wings, if there are any.
+    """
     tidied = rows.withColumn("text", addresses.tidy(F.col("full_address")))
     cut = tidied.withColumn("pieces", addresses.split(addresses.without_lookalikes(F.col("text"))))
-    parts = addresses.standard_parts(F.col("pieces"))
-    separated = (piece for name in _PLACE_PARTS for piece in (parts[name], F.lit(",")))
-    place = F.concat(*separated, F.coalesce(parts["wing"], F.lit("")))
+    parts, comma = addresses.standard_parts(F.col("pieces")), F.lit(",")
+    place = F.concat(parts["region"], comma, parts["locality_name"], comma, parts["street_type"])
     street = F.lower(parts["street"])
-    return materialize(cut.select(*kept, place.alias("place"), street.alias("street")))
+    house = F.concat(parts["house"], comma, F.coalesce(parts["wing"], F.lit("")))
+    address = place.alias("place"), street.alias("street"), house.alias("house")
+    return materialize(cut.select(*kept, *address))
 
 
-def _with_remainders(distinct: DataFrame) -> DataFrame:
-    """Each address under the hashes of its street, whole and less each one of its characters."""
+def _with_remainders(located: DataFrame) -> DataFrame:
+    """Each street once under the hashes of its name, whole and less each one of its characters."""
+    streets = located.select(F.xxhash64("place").alias("place_hash"), "street").distinct()
     name = F.col("street")
 
     def without(cut: Column) -> Column:
-        return F.xxhash64("place", F.concat(F.left(name, cut), F.substr(name, cut + 2)))
+        return F.xxhash64("place_hash", F.concat(F.left(name, cut), F.substr(name, cut + 2)))
 
     remainders = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(name)), without))
-    return distinct.select(*_ADDRESS, F.explode(remainders).alias("remainder"))
+    return streets.withColumn("remainder", F.explode(remainders))
 
 
-def _candidates(found: DataFrame, outcome: str) -> DataFrame:
-    return found.groupBy(*_ADDRESS).agg(
-        F.lit(outcome).alias("outcome"),
-        F.count_distinct("house_id").alias("candidate_count"),
-        F.min("house_id").alias("house_id"),
+def _tried(asked: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Each address under its ``typed`` street, and under every known one that is one edit away.
+
+    Should two places share a hash, a street is merely tried in vain.
+    """
+    known = _with_remainders(buildings).drop("place_hash")
+    similar = (
+        _with_remainders(asked)
+        .withColumnRenamed("street", "typed")
+        .join(known.hint("merge"), "remainder")
+        .where(F.levenshtein("typed", "street", 1) == 1)
+        .drop("remainder")
+        .distinct()
+    )
+    as_typed = asked.withColumn("typed", F.col("street"))
+    hashed = as_typed.drop("street").withColumn("place_hash", F.xxhash64("place"))
+    corrected = join_lookup(hashed, similar, ["place_hash", "typed"]).drop("place_hash")
+    return as_typed.unionByName(corrected)
+
+
+def _candidates(found: DataFrame) -> DataFrame:
+    """Per typed address, the ids that fit it exactly or, if none does, those that fit at all."""
+    ids = found.groupBy("place", "typed", "house", "house_id").agg(
+        F.bool_or(F.col("typed") == F.col("street")).alias("is_exact")
+    )
+    any_exact, exact_id = F.bool_or("is_exact"), F.when(F.col("is_exact"), F.col("house_id"))
+    return ids.groupBy("place", F.col("typed").alias("street"), "house").agg(
+        F.when(any_exact, "exact").otherwise("slip").alias("outcome"),
+        F.when(any_exact, F.count(exact_id)).otherwise(F.count("*")).alias("candidate_count"),
+        F.coalesce(F.min(exact_id), F.min("house_id")).alias("house_id"),
     )
 
 
@@ -60,20 +90,11 @@ def match_addresses(typed: DataFrame, raw: DataFrame) -> DataFrame:
     identified = raw.select(parsed("house_id").alias("house_id"), "full_address")
     buildings = _located(identified.where(F.col("house_id") > 0), "house_id").dropna()
     asked = materialize(entries.select(*_ADDRESS).dropna().distinct())
-    exact = materialize(_candidates(join_written(buildings, asked, _ADDRESS), "exact"))
 
-    unmatched = _with_remainders(asked.join(exact, list(_ADDRESS), "left_anti"))
-    known = _with_remainders(buildings.select(*_ADDRESS).distinct())
-    slips = (
-        unmatched.withColumnRenamed("street", "typed")
-        .join(known, ["remainder", "place"])
-        .where(F.levenshtein("typed", "street", 1) == 1)
-        .select(*_ADDRESS, "typed")
-        .distinct()
-    )
-    meant = join_lookup(buildings, slips, _ADDRESS).withColumn("street", F.col("typed"))
-    answered = join_lookup(entries, exact.union(_candidates(meant, "slip")), _ADDRESS, "left")
-    is_complete = F.col("place").isNotNull() & F.col("street").isNotNull()
+    # Both sides of these joins grow with the input, so neither is broadcast.
+    found = join_shuffled(buildings, _tried(asked, buildings), _ADDRESS)
+    answered = join_shuffled(entries, materialize(_candidates(found)), _ADDRESS, "left")
+    is_complete = F.concat(*_ADDRESS).isNotNull()
     unanswered = F.when(is_complete, "unknown").otherwise("incomplete")
     return answered.select(
         "address_id",

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from housebook.catalog import QUERIES
+from housebook.operators import matching
 from housebook.operators.descriptions import description_attributes
 from housebook.operators.matching import match_addresses
 from housebook.operators.spelling import canonical_addresses, split_addresses
@@ -130,6 +131,30 @@ def test_typed_addresses_are_linked_exactly_or_across_one_slip(spark):
     assert sorted(found) == [(*row.values(), *expected[row["full_address"]]) for row in rows]
 
 
+def test_slips_are_sought_once_per_street_however_many_houses_it_has(spark, monkeypatch):
+    def address(street: str, number: int, town: str = "Березов") -> str:
+        return f"Лесная область, г. {town}, ул. {street}, д. {number}"
+
+    register = {n: address("Садовая", n) for n in range(1, 201)}
+    register |= {201: address("Садовоя", 1), 202: address("Садовая", 300, "Дубов")}
+    expected = {address("Садовоя", n): ("slip", 1, n) for n in range(2, 201)}
+    expected[address("Садовоя", 1)] = ("exact", 1, 201)
+    expected[address("Садовоя", 300)] = ("unknown", 0, None)
+    raw = frame(spark, [{"house_id": str(n), "full_address": a} for n, a in register.items()])
+    rows = [{"address_id": n, "full_address": text} for n, text in enumerate(expected)]
+    filed, with_remainders = [], matching._with_remainders
+
+    def watched(located):
+        filed.append(with_remainders(located))
+        return filed[-1]
+
+    monkeypatch.setattr(matching, "_with_remainders", watched)
+    found = tuples(match_addresses(frame(spark, rows, "house_addresses"), raw))
+    assert sorted(found) == [(*row.values(), *expected[row["full_address"]]) for row in rows]
+    # One typed street and three known ones, each whole and less one of its seven letters.
+    assert sum(remainders.count() for remainders in filed) == 4 * 8
+
+
 def test_most_typed_addresses_find_their_building(spark, register_dir, empty_dir):
     matched = QUERIES["match_addresses"](spark, register_dir)
     outcomes = dict(tuples(matched.groupBy("outcome").count()))
