Scan the place names once in corrected_register

Symptom: corrected_register read the raw export five times.
Evidence: On 1,000,000 raw rows it read 8,852,280 rows; the known regions, the name variants and the row count each had a scan of their own.
Fix: Count the spellings of regions and towns once and derive all three from that small table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1413 -> 857 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5584 -> 3172 s, shuffle 14.27 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 19.65 -> 19.60 GB, longest task 59 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 646 -> 843 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -46,12 +46,12 @@ def correct(raw: DataFrame, store: Store) -> None:
     spark = store.spark
     with logged_run(store, "correct") as log, temporary_files(spark), store.update() as update:
         corrected = correct_register(raw)
-        register, corrections, set_aside, raw_rows = concurrently(
+        raw_rows = corrected.raw_rows
+        register, corrections, set_aside = concurrently(
             spark,
             partial(update.replace, CORRECTED, corrected.register),
             lambda: update.replace(CORRECTIONS, corrected.log).count(),
             lambda: update.replace(SET_ASIDE, corrected.set_aside).count(),
-            raw.count,
         )
         records, competed = register.agg(F.count("*"), F.sum("source_rows")).fillna(0).first()
         log.record(raw_rows=raw_rows, records=records, corrections=corrections, set_aside=set_aside)

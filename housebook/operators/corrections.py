@@ -13,7 +13,7 @@ from housebook.functions.repairs import repaired_count, repaired_number, repaire
 from housebook.operators.cleaning import is_complete, known_year, parsed
 from housebook.operators.duplicates import has_usable_id, record_standing
 from housebook.operators.joins import join_lookup, join_written
-from housebook.operators.spelling import known_regions, leading_name, name_variants
+from housebook.operators.spelling import count_spellings, known_regions, leading_name, name_variants
 from housebook.schema import REGISTER_COLUMNS, REQUIRED_COLUMNS
 from housebook.sources.scratch import materialize
 
@@ -29,11 +29,15 @@ _PLACES = ("region", "locality_name")
 
 @dataclass(frozen=True)
 class CorrectedRegister:
-    """The ``register``, the ``log`` of its corrections and the raw rows that were ``set_aside``."""
+    """The ``register``, the ``log`` of its corrections and the raw rows that were ``set_aside``.
+
+    ``raw_rows`` is the size of the export, counted before any row was joined or judged.
+    """
 
     register: DataFrame
     log: DataFrame
     set_aside: DataFrame
+    raw_rows: int
 
 
 def _read_plainly(column: str) -> Column:
@@ -44,10 +48,10 @@ def _read_or_repaired(column: str) -> Column:
     return F.coalesce(_read_plainly(column), _REPAIRS[column](F.col(column)))
 
 
-def _with_known_region(raw: DataFrame) -> DataFrame:
+def _with_known_region(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``known_region``: a row's own, or else the one that its full address begins with."""
     named = raw.withColumn("name", F.when(F.col("region").isNull(), leading_name()))
-    joined = join_lookup(named, known_regions(raw), ["name"], "left")
+    joined = join_lookup(named, regions, ["name"], "left")
     return joined.withColumn("known_region", F.coalesce("region", "recovered_region"))
 
 
@@ -60,10 +64,9 @@ def _winners(candidates: DataFrame) -> DataFrame:
     return winners.select(*texts, "best.known_region", "source_rows")
 
 
-def _respelled(winners: DataFrame, raw: DataFrame) -> DataFrame:
+def _respelled(winners: DataFrame, variants: DataFrame) -> DataFrame:
     """Add ``preferred_region`` and ``preferred_locality_name``."""
-    variants = name_variants(raw, _PLACES).where(F.col("spelling") != F.col("preferred_spelling"))
-    variants = materialize(variants)
+    variants = materialize(variants.where(F.col("spelling") != F.col("preferred_spelling")))
     for place, spelling in zip(_PLACES, ("known_region", "locality_name")):
         own = variants.where(F.col("column_name") == place).select("spelling", "preferred_spelling")
         preferred = f"preferred_{place}"
@@ -103,13 +106,20 @@ def correct_register(raw: DataFrame) -> CorrectedRegister:
     Rows that are still incomplete or have no positive id are set aside unchanged. Their number and
     the records' ``source_rows`` add up to the export.
     """
-    rows = _with_known_region(raw.select(*REGISTER_COLUMNS))
+    # One scan of the place names gives the known regions, the variants and the number of rows.
+    spellings = count_spellings(raw, _PLACES)
+    region_counts = spellings.where(F.col("column_name") == "region").select(
+        F.col("spelling").alias("region"), F.col("row_count").alias("count")
+    )
+    variants = name_variants(raw, _PLACES, spellings)
+    rows = _with_known_region(raw.select(*REGISTER_COLUMNS), known_regions(raw, region_counts))
     required = tuple("known_region" if name == "region" else name for name in REQUIRED_COLUMNS)
     is_usable = is_complete(required) & has_usable_id()
-    records = materialize(_corrected(_respelled(_winners(rows.where(is_usable)), raw)))
+    records = materialize(_corrected(_respelled(_winners(rows.where(is_usable)), variants)))
     names = F.array_join("corrections.column_name", ",")
     return CorrectedRegister(
         register=records.withColumn("corrected_columns", names).drop("corrections"),
         log=records.select("house_id", F.inline("corrections")),
         set_aside=rows.where(~is_usable).select(*REGISTER_COLUMNS),
+        raw_rows=region_counts.agg(F.sum("count")).first()[0] or 0,
     )

@@ -18,18 +18,30 @@ from housebook.sources.scratch import materialize
 SLIP_RATIO = 4
 
 
-def name_variants(
-    raw: DataFrame, columns: Sequence[str] = ("region", "locality_name")
-) -> DataFrame:
-    """Every spelling that shares its normal form with another, and the commonest of them."""
-    spellings = materialize(
+def count_spellings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A written table with the ``row_count`` of each column's spellings, null among them."""
+    return materialize(
         value_counts(raw, *columns).select(
             "column_name",
             F.col("value").alias("spelling"),
             normal_name(F.col("value")).alias("normal_form"),
             F.col("count").alias("row_count"),
         )
-    ).where(F.col("normal_form") != "")
+    )
+
+
+def name_variants(
+    raw: DataFrame,
+    columns: Sequence[str] = ("region", "locality_name"),
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Every spelling that shares its normal form with another, and the commonest of them.
+
+    The rows are not read again if ``count_spellings`` has already ``counted`` these columns.
+    """
+    if counted is None:
+        counted = count_spellings(raw, columns)
+    spellings = counted.where(F.col("normal_form") != "")
     preferred = most_frequent(F.col("spelling"), F.col("row_count"))
     forms = spellings.groupBy("column_name", "normal_form").agg(
         preferred.alias("preferred_spelling"), F.count("*").alias("spellings")
@@ -48,12 +60,15 @@ def leading_name() -> Column:
     return _comparable(F.substring_index("full_address", ",", 1))
 
 
-def known_regions(raw: DataFrame) -> DataFrame:
-    """Each region's ``name`` in lower case, and its commonest spelling, ``recovered_region``."""
+def known_regions(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Each region's ``name`` in lower case, and its commonest spelling, ``recovered_region``.
+
+    The rows are not read again if they are already ``counted``, as ``region`` and ``count``.
+    """
+    if counted is None:
+        counted = raw.groupBy("region").count()
     return (
-        raw.groupBy("region")
-        .count()
-        .groupBy(_comparable(F.col("region")).alias("name"))
+        counted.groupBy(_comparable(F.col("region")).alias("name"))
         .agg(most_frequent(F.col("region"), F.col("count")).alias("recovered_region"))
         .where(F.col("name") != "")
     )

@@ -1,5 +1,7 @@
 """The corrected register, on rows that are made up and worked out by hand."""
 
+import pytest
+
 from housebook.jobs import triage
 from housebook.jobs.runlog import past_runs
 from housebook.sources.store import Store
@@ -52,3 +54,33 @@ def test_every_row_is_corrected_or_set_aside_and_a_rerun_replaces_all(spark, tmp
     tables = triage.CORRECTED, triage.CORRECTIONS, triage.SET_ASIDE
     assert [store.read(table).count() for table in tables] == [1, 0, 0]
     assert [run["corrections"] for run in past_runs(store)] == [7, 0]
+
+
+def test_the_export_is_read_once_each_for_its_places_its_records_and_the_rest(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    raw = frame(spark, USABLE + UNUSABLE)
+    triage.correct(raw.mapInArrow(counting, raw.schema), Store(spark, str(tmp_path)))
+    assert rows_read.value == 3 * len(USABLE + UNUSABLE)
+
+
+@pytest.mark.parametrize(
+    ("rows", "counts"),
+    [
+        ([], [0, 0, 0, 0]),
+        (2 * [dict.fromkeys(house())], [2, 0, 0, 2]),
+        (2 * (USABLE + UNUSABLE), [24, 6, 7, 8]),
+        # The name of a town recovers no region.
+        ([house(), house(region=None, full_address="Альфа, д. 1")], [2, 1, 0, 1]),
+    ],
+)
+def test_the_run_log_accounts_for_null_and_repeated_rows(spark, tmp_path, rows, counts):
+    store = Store(spark, str(tmp_path))
+    triage.correct(frame(spark, rows), store)
+    (run,) = past_runs(store)
+    assert [run[name] for name in ("raw_rows", "records", "corrections", "set_aside")] == counts
