Count the outputs of corrected_register while writing them

Symptom: corrected_register scanned the register, the log and the set-aside rows again only to count them.
Evidence: On 1,000,000 raw rows it read 6,873,792 rows and ran 12 exchanges, three of them for these counts.
Fix: Take the counts and the sum of source_rows during the three writes. Nothing is committed unless they add up to the export, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1413 -> 857 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5584 -> 3172 s, shuffle 14.27 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 19.65 -> 19.60 GB, longest task 59 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 646 -> 843 s, shuffle 2.36 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -13,6 +13,7 @@ from housebook.operators.quality import unpublished_rows
 from housebook.session import concurrently
 from housebook.sources.scratch import temporary_files
 from housebook.sources.store import Store
+from housebook.sources.tally import Tally
 
 QUARANTINE = "quarantine"
 REGISTER = "register"
@@ -41,19 +42,29 @@ def deduplicate(raw: DataFrame, store: Store) -> None:
 def correct(raw: DataFrame, store: Store) -> None:
     """Replace the corrected register, the log of its corrections and the rows set aside.
 
-    The three change together, and only if they account for every raw row.
+    The three change together, and only if they account for every raw row. They are counted while
+    they are written.
     """
     spark = store.spark
+    tallies = {
+        CORRECTED: Tally(records=F.lit(True)).summing("source_rows"),
+        CORRECTIONS: Tally(corrections=F.lit(True)),
+        SET_ASIDE: Tally(set_aside=F.lit(True)),
+    }
     with logged_run(store, "correct") as log, temporary_files(spark), store.update() as update:
+
+        def write(table: str, rows: DataFrame) -> dict[str, int]:
+            update.replace(table, tallies[table].watch(rows))
+            return tallies[table].totals()
+
         corrected = correct_register(raw)
-        raw_rows = corrected.raw_rows
-        register, corrections, set_aside = concurrently(
+        register, corrections, rest = concurrently(
             spark,
-            partial(update.replace, CORRECTED, corrected.register),
-            lambda: update.replace(CORRECTIONS, corrected.log).count(),
-            lambda: update.replace(SET_ASIDE, corrected.set_aside).count(),
+            partial(write, CORRECTED, corrected.register),
+            partial(write, CORRECTIONS, corrected.log),
+            partial(write, SET_ASIDE, corrected.set_aside),
         )
-        records, competed = register.agg(F.count("*"), F.sum("source_rows")).fillna(0).first()
-        log.record(raw_rows=raw_rows, records=records, corrections=corrections, set_aside=set_aside)
-        if competed + set_aside != raw_rows:
-            raise CountMismatch(f"read {raw_rows} rows but accounted for {competed + set_aside}")
+        raw_rows, accounted = corrected.raw_rows, register["source_rows"] + rest["set_aside"]
+        log.record(raw_rows=raw_rows, records=register["records"], **corrections, **rest)
+        if accounted != raw_rows:
+            raise CountMismatch(f"read {raw_rows} rows but accounted for {accounted}")

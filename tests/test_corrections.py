@@ -1,10 +1,13 @@
 """The corrected register, on rows that are made up and worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from housebook.jobs import triage
+from housebook.jobs.publish import CountMismatch
 from housebook.jobs.runlog import past_runs
-from housebook.sources.store import Store
+from housebook.operators import corrections
+from housebook.sources.store import Store, Update
 from tests.support import assert_same_rows, frame, house, tuples
 
 UNUSABLE = [
@@ -84,3 +87,15 @@ def test_the_run_log_accounts_for_null_and_repeated_rows(spark, tmp_path, rows,
     triage.correct(frame(spark, rows), store)
     (run,) = past_runs(store)
     assert [run[name] for name in ("raw_rows", "records", "corrections", "set_aside")] == counts
+
+
+def test_lost_rows_are_noticed_without_reading_the_outputs_back(spark, tmp_path, monkeypatch):
+    winners, read_files = corrections._winners, Update.read_files
+    fails = F.raise_error("an output was read back").cast("boolean")
+    monkeypatch.setattr(Update, "read_files", lambda *args: read_files(*args).where(fails))
+    # A made-up fault: both rows of one building go missing.
+    monkeypatch.setattr(corrections, "_winners", lambda rows: winners(rows).where("house_id <> 4"))
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(CountMismatch, match="read 12 rows but accounted for 10"):
+        triage.correct(frame(spark, USABLE + UNUSABLE), store)
+    assert not store.current().tables
