@@ -12,11 +12,15 @@ from housebook.operators.cleaning import is_complete
 from housebook.operators.joins import join_lookup
 from housebook.operators.quality import value_counts
 from housebook.schema import REQUIRED_COLUMNS
+from housebook.session import shuffle_partitions
 from housebook.sources.scratch import materialize
 
 # A street name is taken for a slip when a name one edit away is this many times as common.
 SLIP_RATIO = 4
 
+# Texts of one block and with the same numbers are searched by a single task up to this many.
+CROWDED_BLOCK = 10_000
+
 
 def count_spellings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A written table with the ``row_count`` of each column's spellings, null among them."""
@@ -83,18 +87,64 @@ def recover_regions(raw: DataFrame) -> DataFrame:
     return join_lookup(orphans, known_regions(raw), ["name"], "left").drop("name")
 
 
-def _shared_deletions(wordings: DataFrame) -> DataFrame:
-    """Each ``_cut`` that leaves a wording with a ``_remainder`` which its block has more than once.
+def _halves(wordings: DataFrame) -> DataFrame:
+    """Each wording under every ``_half`` that it may share with a wording one slip away.
 
-    Cut 0 leaves the wording whole. Blocks, wordings and remainders are passed on as hashes.
+    A slip spares the head or the tail, so the cuts from ``_first`` to ``_last`` lie in the other
+    half. Each wording also comes as the shorter one of a pair, with cut 0, which leaves it whole.
     """
-    cut, wording = F.col("_cut"), F.col("_wording")
+    wording, is_shorter, is_head = F.col("_wording"), F.col("is_shorter"), F.col("is_head")
+    either = F.explode(F.lit([True, False]))
+    roles = wordings.withColumn("is_shorter", either).withColumn("is_head", either)
+    longer = F.length(wording) + is_shorter.cast("int")
+    kept = (longer / 2).cast("int")
+    spared = F.when(is_head, F.left(wording, kept)).otherwise(F.right(wording, kept))
+    return roles.where(longer > 0).select(
+        "_block",
+        wording,
+        F.xxhash64("_block", longer, is_head, spared).alias("_half"),
+        F.when(is_shorter, 0).when(is_head, kept + 1).otherwise(1).alias("_first"),
+        F.when(is_shorter, 0).when(is_head, longer).otherwise(longer - kept).alias("_last"),
+    )
+
+
+def _matching_cuts(halves: DataFrame, dealt_by: str) -> DataFrame:
+    """The cuts that show a slip. The halves are partitioned by ``dealt_by`` and stay in place."""
+    cut, wording, count = F.col("_cut"), F.col("_wording"), F.count("*")
+    with_half = count.over(Window.partitionBy("_half", "_block"))
+    met = halves.withColumn("sharing", with_half).where("sharing > 1")
+    cuts = met.withColumn("_form", F.xxhash64("_block", wording)).withColumn(
+        "_cut", F.explode(F.sequence("_first", "_last"))
+    )
     remainder = F.when(cut == 0, wording).otherwise(F.overlay(wording, F.lit(""), cut, 1))
-    cuts = wordings.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(wording))))
-    deletions = cuts.select("_form", cut, F.xxhash64("_block", remainder).alias("_remainder"))
+    hashed = F.xxhash64("_half", remainder).alias("_remainder")
+    deletions = cuts.select(dealt_by, "_form", cut, hashed)
+
     # A remainder is shared by one wording per position and letter of the alphabet at most.
-    is_shared = F.count("*").over(Window.partitionBy("_remainder")) > 1
-    return deletions.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+    alike = Window.partitionBy("_remainder", dealt_by).orderBy(cut)
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = deletions.withColumn("sharing", count.over(whole)).where("sharing > 1")
+    # Doubled and swapped letters also leave equal remainders, but by two different cuts.
+    is_slip = (F.min(cut).over(whole) == 0) | (count.over(alike.rangeBetween(0, 0)) > 1)
+    return shared.withColumn("is_slip", is_slip).where("is_slip").select("_form", cut, "_remainder")
+
+
+def _shared_deletions(wordings: DataFrame) -> DataFrame:
+    """Each ``_cut`` that leaves a wording with a ``_remainder`` through which it may have a slip.
+
+    Only wordings are shuffled; their deletions are made and compared where they arrive. A block
+    goes to one task, unless it is crowded: then it is spread by its halves. Blocks, wordings and
+    remainders are passed on as hashes.
+    """
+    size = F.col("count")
+    crowded = wordings.groupBy("_block").count().where(size > CROWDED_BLOCK)
+    sized = join_lookup(wordings, crowded, ["_block"], "left")
+    # A wording grows into four halves and their deletions, so it needs more partitions than its
+    # bytes suggest. Spark does not merge partitions whose number is given.
+    partitions = 4 * shuffle_partitions(wordings.sparkSession)
+    together = _halves(sized.where(size.isNull()).repartition(partitions, "_block"))
+    spread = _halves(sized.where(size.isNotNull())).repartition(partitions, "_half")
+    return _matching_cuts(together, "_block").unionByName(_matching_cuts(spread, "_half"))
 
 
 def one_slip_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -102,19 +152,16 @@ def one_slip_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFra
 
     ``texts`` has one row per block and text, without nulls in either; ``a`` has the lower text.
     Two texts are one replacement apart if deleting the same position makes them equal, and one
-    insertion apart if a deletion from one gives the other. Deletions are tried once per wording,
-    which is a text with its numbers blanked out and so stands for a whole street. Rows then meet
-    only where they really match, however large a block is.
+    insertion apart if a deletion from one gives the other. Blocks are split by the numbers in their
+    texts, and deletions are tried on the wording, which is a text with its numbers blanked out.
+    Rows then meet only where they really match, however large a block is.
     """
-    keys = {"_block": F.xxhash64(*block), "_wording": without_numbers(F.col(text))}
-    rows = materialize(texts.withColumns(keys)).withColumn("_form", F.xxhash64(*keys))
-    shared = _shared_deletions(rows.select("_form", *keys).distinct())
+    numbered = texts.withColumn("_numbers", digit_runs(F.col(text)))
+    keys = {"_block": F.xxhash64(*block, "_numbers"), "_wording": without_numbers(F.col(text))}
+    rows = materialize(numbered.withColumns(keys)).withColumn("_form", F.xxhash64(*keys))
+    shared = _shared_deletions(rows.select(*keys))
     candidates = join_lookup(rows, shared, ["_form"]).select(
-        "_remainder",
-        digit_runs(F.col(text)).alias("_numbers"),
-        *block,
-        "_cut",
-        F.struct(*texts.drop(*block).columns),
+        "_remainder", "_numbers", *block, "_cut", F.struct(*texts.drop(*block).columns)
     )
     meeting = ["_remainder", "_numbers", *block]
     left, right = (candidates.toDF(*meeting, f"{side}_cut", side) for side in ("left", "right"))

@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from housebook.operators import spelling
 from housebook.operators.components import connected_components
 from housebook.operators.neighbours import count_neighbours
 from housebook.operators.ordering import running_counts, with_previous
 from housebook.operators.quantiles import exact_quantiles
 from housebook.operators.spelling import one_slip_pairs
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -145,7 +146,9 @@ def words_of(alphabet, longest):
     return ["".join(each) for size in range(longest + 1) for each in product(alphabet, repeat=size)]
 
 
-def test_every_pair_one_slip_apart_is_found_once(spark):
+@pytest.mark.parametrize("crowded", [spelling.CROWDED_BLOCK, 6])
+def test_every_pair_one_slip_apart_is_found_once(spark, monkeypatch, crowded):
+    monkeypatch.setattr(spelling, "CROWDED_BLOCK", crowded)
     rng = random.Random(5)
     blocks = {
         "letters": rng.sample(words_of("аб😀", 5), 200),
@@ -163,6 +166,21 @@ def test_every_pair_one_slip_apart_is_found_once(spark):
     assert Counter(tuples(pairs.select("block", "a.w", "b.w"))) == Counter(expected)
 
 
+def test_deletions_are_not_shuffled_and_only_slips_are_looked_up(spark, monkeypatch):
+    lookups, join_lookup = [], spelling.join_lookup
+
+    def recording(rows, lookup, *args):
+        lookups.append(lookup)
+        return join_lookup(rows, lookup, *args)
+
+    monkeypatch.setattr(spelling, "join_lookup", recording)
+    words = "мира 1", "мура 1", "мира 2а", "мира 3б", "анны 4", "миар 1"
+    pairs = one_slip_pairs(table(spark, product("t", words), "block", "w"), ["block"], "w")
+    assert tuples(pairs.select("a.w", "b.w")) == [("мира 1", "мура 1")]
+    assert not re.search("Exchange.*_remainder", plan_of(lookups[-1]))
+    assert lookups[-1].count() == 2
+
+
 def test_components_leave_only_their_result_in_scratch(spark, shared_dir):
     before = set(shared_dir.glob("*/*"))
     chain = spark.range(12).selectExpr("id AS a", "id + 1 AS b")

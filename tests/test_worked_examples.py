@@ -68,6 +68,18 @@ def test_name_variants_prefer_the_lowest_of_equally_common_spellings(run):
     )
 
 
+def test_similar_addresses_count_repeats_and_skip_nulls_and_empty_keys(run):
+    rows = varied("address", "Мира 1", "МИРА, 1", "Мира 1", "Мир 1", "Мир 01", None, "", "—", "я")
+    rows += varied("address", "Мира 1", "Мир 1", locality_name=None)
+    rows += varied("address", "Мира 1", "Мир 1", region=None)
+    rows += varied("address", "ю", "я", locality_name="")
+    check(
+        run("similar_addresses", rows),
+        ("Север", "Альфа", "мир 1", "мира 1", 1, 3),
+        ("Север", "", "ю", "я", 1, 1),
+    )
+
+
 def test_a_missing_region_takes_the_commonest_matching_spelling(run):
     rows = varied("region", "юг", "Юг ", "Юг ", " ")
     rows += varied("full_address", " ЮГ , д. 1", "юг", "Юго-Запад, д. 1", ", д. 1", region=None)
