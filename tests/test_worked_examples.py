@@ -40,6 +40,12 @@ def test_column_profile_breaks_a_tie_by_code_point(run):
     )
 
 
+def test_column_profile_counts_repeated_null_and_empty_rows_in_every_column(run):
+    rows = 3 * [house()] + 4 * [dict.fromkeys(house())] + 2 * [dict.fromkeys(house(), "")]
+    expected = ((name, 9, 4, 2, 2, len(text), text, 3) for name, text in house().items())
+    check(run("column_profile", rows), *expected)
+
+
 def test_cast_losses_spare_nan_and_a_real_1900(run):
     rows = varied("maintenance_year", "1900", "1799", "—", latitude=None, longitude="NaN")
     rows += [house(latitude=None, longitude="37,5"), house(square=None, longitude="—")]
