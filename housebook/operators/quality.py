Give each column_profile task three columns instead of twelve

Symptom: Each scan task of column_profile kept the distinct values of all twelve columns in one hash table, which spills on large input splits.
Evidence: 1,000,000 rows made 6,023,456 entries, and a task of 125,000 rows already held 117 MB.
Fix: Count the columns in groups of three, each in tasks of its own. Every Parquet column is still read once; columns_per_task sets the group size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 732 s, shuffle 1.25 -> 1.40 GB, spill 0.48 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 85 -> 18 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 5772 -> 2649 s, shuffle 6.27 -> 8.20 GB, spill 3.84 -> 0.00 GB, read 3.59 -> 3.60 GB, longest task 136 -> 19 s, peak JVM execution memory of a task 1174 -> 503 MB; with hot keys, at 1 GB of input CPU 1048 -> 678 s, shuffle 1.24 -> 1.39 GB, spill 0.48 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 71 -> 18 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -1,5 +1,6 @@
 """How empty and how dirty a raw export is, and which of its rows are not published."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -32,13 +33,21 @@ def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
     return values.groupBy("column_name", "value").count()
 
 
-def profile_columns(raw: DataFrame) -> DataFrame:
-    """One row per text column: its nulls, blanks, distinct values, longest and commonest value."""
+def profile_columns(raw: DataFrame, columns_per_task: int = 3) -> DataFrame:
+    """One row per text column: its nulls, blanks, distinct values, longest and commonest value.
+
+    A task holds every distinct value that it reads, so each is given only a few of the columns.
+    From Parquet, every column is still read once. A source that can only give whole rows is read
+    once per group of columns: write it down first, or raise ``columns_per_task``.
+    """
     value, count = F.col("value"), F.col("count")
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(raw.columns)).alias("column_name"), F.lit(0).alias("count")
     )
-    counts = value_counts(raw, *raw.columns).unionByName(every_column, allowMissingColumns=True)
+    # Neighbouring columns tend to be alike, so dealing them out in turn parts the heavy ones.
+    groups = math.ceil(len(raw.columns) / columns_per_task)
+    parts = (value_counts(raw, *raw.columns[first::groups]) for first in range(groups))
+    counts = reduce(DataFrame.union, parts).unionByName(every_column, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, count).otherwise(0)
